@@ -1,0 +1,74 @@
+"""Files and folders on any file system that Spark can reach.
+
+Only names pass through here, never rows. Nothing is ever deleted: an output that is replaced
+moves to a ``_replaced`` folder beside it, where the site's retention rules can expire it.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrameWriter, SparkSession
+
+FINISHED_MARKER = "_SUCCESS"
+
+
+class Location:
+    """A path on the session's Hadoop file systems, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        matches = self._files.globStatus((self / pattern)._location) or []
+        return sorted(match.getPath().getName() for match in matches)
+
+    def finished_names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the matching folders that were written to the end."""
+        markers = self._files.globStatus((self / f"{pattern}/{FINISHED_MARKER}")._location) or []
+        return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
+    def is_finished(self) -> bool:
+        return (self / FINISHED_MARKER).exists()
+
+    def mark_finished(self) -> None:
+        self._files.createNewFile((self / FINISHED_MARKER)._location)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this entry to a path that is still free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._files.mkdirs(target._location.getParent())
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self} to {target}")
+
+    def put(self, name: str, writer: DataFrameWriter) -> Location:
+        """Make the writer's files the whole content of the entry ``name``.
+
+        They are written aside and moved into place when complete. A job that stops while it
+        writes therefore leaves the earlier output as it was, and never half of a new one.
+        """
+        attempt = f"{name}.{uuid.uuid4().hex}"
+        draft, target = self / "_drafts" / attempt, self / name
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(draft.path)
+        if target.exists():
+            target.move_to(self / "_replaced" / attempt)
+        draft.move_to(target)
+        target.mark_finished()
+        return target

@@ -1,0 +1,56 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bintally.errors import CampaignError
+from bintally.sources.locations import Location
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session, whose tasks share one disk, may fall back on a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if shared:
+        if current is None or not (Location(spark, shared) / current.rsplit("/", 1)[-1]).exists():
+            context.setCheckpointDir(shared)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
+            raise CampaignError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="bintally-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A path on shared storage that nothing else uses."""
+    return Location(spark, f"{_checkpoint_folder(spark)}/work-{uuid.uuid4().hex}")
+
+
+def work_folder(spark: SparkSession, path: str | None) -> Location:
+    """The folder in which a job keeps its files: the given one, or else a new scratch folder."""
+    return scratch_folder(spark) if path is None else Location(spark, path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, keeping their partitions as they are."""
+    _checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stashed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now into a scratch Parquet table, and read them from there.
+
+    Unlike a checkpoint, the table can be read by column and has a true size, by which Spark
+    decides whether to broadcast it.
+    """
+    path = scratch_folder(rows.sparkSession).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

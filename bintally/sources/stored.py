@@ -1,0 +1,151 @@
+"""Parquet tables that jobs keep from one run or batch to the next. Each has a single writer."""
+
+from __future__ import annotations
+
+import secrets
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from bintally.sources.locations import Location
+
+Dates = set[date | None]
+
+_WHOLE, _CHANGES = "whole", "changes"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def write_table(rows: DataFrame, folder: Location, name: str) -> DataFrame:
+    """Replace the Parquet table ``name`` in the folder, and return its rows."""
+    target = folder.put(name, rows.write.format("parquet"))
+    return folder.spark.read.schema(rows.schema).parquet(target.path)
+
+
+class KeyedTable:
+    """A table with a non-null key that changes by numbered commits.
+
+    A commit is a folder that holds either the whole table or just the changed rows, and that
+    counts only once it is finished. A job that stops midway thus leaves the previous state
+    readable, and a DataFrame from ``read`` keeps showing the state in which it was made.
+    """
+
+    def __init__(
+        self, folder: Location, schema: str, key: Sequence[str], compact_after: int = 10
+    ) -> None:
+        self.folder = folder
+        self.key = list(key)
+        self._schema = StructType.fromDDL(schema)
+        self._compact_after = compact_after
+
+    def exists(self) -> bool:
+        return bool(self._live_commits())
+
+    def read(self) -> DataFrame:
+        """The present rows. Only the later commits are shuffled to find each key's last row."""
+        commits = self._live_commits()
+        base = self._scan(*commits[:1])
+        if len(commits) < 2:
+            return base
+        changes = self._last_rows(commits[1:])
+        kept = base.join(self._scan(*commits[1:]), self.key, "left_anti")
+        return kept.unionByName(changes).select(self._schema.names)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole table, and return them as stored."""
+        return self._commit(rows, _WHOLE)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert the rows or put them in place of those with their key; return them as stored."""
+        if len(self._live_commits()) > self._compact_after:
+            self.replace(self.read())
+        return self._commit(rows, _CHANGES)
+
+    def expired_commits(self) -> list[Location]:
+        """The folders that the table no longer needs, for the site's retention job to remove."""
+        live = self._live_commits()
+        return [self.folder / name for name in self.folder.names() if live and name < live[0]]
+
+    def _live_commits(self) -> list[str]:
+        names = self.folder.finished_names()
+        wholes = [index for index, name in enumerate(names) if name.endswith(_WHOLE)]
+        return names[max(wholes, default=0) :]
+
+    def _scan(self, *commits: str) -> DataFrame:
+        paths = [f"{self.folder}/{commit}" for commit in commits]
+        return self.folder.spark.read.schema(self._schema).parquet(*paths)
+
+    def _last_rows(self, commits: Sequence[str]) -> DataFrame:
+        if len(commits) == 1:
+            return self._scan(*commits)
+        tagged = (self._scan(commit).withColumn("_commit", F.lit(commit)) for commit in commits)
+        last = F.max_by(F.struct(*self._schema.names), "_commit").alias("row")
+        return reduce(DataFrame.unionByName, tagged).groupBy(self.key).agg(last).select("row.*")
+
+    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+        taken = [int(name.partition("-")[0]) for name in self.folder.names("[0-9]*")]
+        commit = f"{max(taken, default=0) + 1:010d}-{kind}"
+        writer = rows.select(self._schema.names).to(self._schema).write
+        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marking.parquet(f"{self.folder}/{commit}")
+        return self._scan(commit)
+
+
+class DatedLog:
+    """A table that only grows, with a folder for each value of the date column ``divided_by``.
+
+    Rows with the same ``key`` are copies of each other, and so have the same date. To store each
+    just once, new rows need only be compared with the folders of their own dates, however long
+    the log has become.
+    """
+
+    def __init__(self, folder: Location, schema: str, key: Sequence[str], divided_by: str) -> None:
+        self.folder = folder
+        self.key = list(key)
+        self._schema = StructType.fromDDL(schema)
+        self._divided_by = divided_by
+
+    def exists(self) -> bool:
+        """Whether a first write has run to its end."""
+        return self.folder.is_finished()
+
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The stored rows, or only those of some dates. Other folders are not even listed."""
+        names = self._date_folders()
+        if dates is not None:
+            wanted = {f"{self._divided_by}={day or _NULL_PARTITION}" for day in dates}
+            names = [name for name in names if name in wanted]
+        reader = self.folder.spark.read.schema(self._schema)
+        if names:
+            reader = reader.option("basePath", self.folder.path)
+        paths = [f"{self.folder}/{name}" for name in names]
+        return reader.parquet(*paths).select(self._schema.names)
+
+    def add(self, rows: DataFrame, dates: Dates | None = None) -> Dates:
+        """Store the rows that are not stored yet. Repeating a stopped call completes it.
+
+        Returns the dates on which the rows fall, whose number the calendar bounds. A caller that
+        knows them saves a pass over the rows by giving them.
+        """
+        if dates is None:
+            dates = {row[0] for row in rows.select(self._divided_by).distinct().collect()}
+        distinct = rows.select(self._schema.names).distinct()
+        self.append(distinct.join(self.read(dates), self.key, "left_anti"))
+        return dates
+
+    def append(self, rows: DataFrame) -> None:
+        """Store rows that are known to be new. A busy date is spread over several tasks."""
+        balanced = rows.select(self._schema.names).hint("rebalance", self._divided_by)
+        options = {
+            # Under a shared attempt id, this write would commit what a crashed one left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+        }
+        writer = balanced.write.options(**options).partitionBy(self._divided_by)
+        writer.mode("append").parquet(self.folder.path)
+
+    def _date_folders(self) -> list[str]:
+        return self.folder.names(f"{self._divided_by}=*")
