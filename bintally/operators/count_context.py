@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bintally.functions.numbers import quantity_sum
 from bintally.functions.times import aggregate_instant, local_date
-from bintally.operators.activity import bin_flows, bin_touches
+from bintally.operators.activity import bin_flows, bin_touches, distinct_touches
 from bintally.operators.ordering import scan_groups
 from bintally.sources.scratch import checkpointed
 
@@ -48,6 +48,25 @@ def last_movement_before_count(counts: DataFrame, movements: DataFrame, zone: st
     )
 
 
+def attach_prior_touches(counts: DataFrame, movements: DataFrame) -> DataFrame:
+    """The timed counts with the ``touch_count`` of the movements strictly before each."""
+    timed, earliest = _timed(counts)
+
+    # The history before the earliest count is one number per bin, under a null time.
+    touches = (
+        distinct_touches(movements.where(F.isnotnull("ts")), "ts")
+        .groupBy("bin", F.when(F.col("ts") >= earliest, F.col("ts")).alias("count_ts"))
+        .agg(F.count("*").alias("touches"))
+    )
+    counted = scan_groups(
+        timed.unionByName(touches, allowMissingColumns=True),
+        ["bin"],
+        [F.asc_nulls_first("count_ts"), F.asc_nulls_last("audit_name")],
+        totals={"touch_count": F.col("touches")},
+    )
+    return counted.where(F.isnull("touches")).drop("touches")
+
+
 def movements_between_counts(counts: DataFrame, movements: DataFrame) -> DataFrame:
     """What entered and left a bin after each timed count, up to and including the next one."""
     timed, earliest = _timed(counts)

@@ -35,8 +35,8 @@ def _longest_idle_first() -> Column:
     return F.asc_nulls_last("last_activity_date")
 
 
-def _priority() -> list[Column]:
-    return [F.asc("tier"), _longest_idle_first(), F.asc("bin")]
+def _priority(*first_by: Column) -> list[Column]:
+    return [F.asc("tier"), *first_by, _longest_idle_first(), F.asc("bin")]
 
 
 def prioritise_bins(pending: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -48,9 +48,14 @@ def prioritise_bins(pending: DataFrame, within: Sequence[str] = ()) -> DataFrame
     return numbered(pending, within, _priority(), "priority_rank")
 
 
-def select_bins(pending: DataFrame, bin_count: int, within: Sequence[str] = ()) -> DataFrame:
-    """The ``bin_count`` bins that rank first, or all if there are fewer."""
-    return first_rows(pending, within, _priority(), bin_count, "priority_rank")
+def select_bins(
+    pending: DataFrame, bin_count: int, within: Sequence[str] = (), first_by: Sequence[Column] = ()
+) -> DataFrame:
+    """The ``bin_count`` bins that rank first, or all if there are fewer.
+
+    ``first_by`` orders the bins of a tier ahead of their idleness.
+    """
+    return first_rows(pending, within, _priority(*first_by), bin_count, "priority_rank")
 
 
 def select_bins_random_ties(pending: DataFrame, bin_count: int, seed: str) -> DataFrame:
@@ -89,14 +94,20 @@ def split_into_tasks(shuffled: DataFrame, task_count: int, within: Sequence[str]
     return tasks.withColumn("task_position", F.row_number().over(in_task))
 
 
-def plan_tasks(pending: DataFrame, config: CampaignConfig, within: Sequence[str] = ()) -> DataFrame:
-    """Select, shuffle and split the pending bins, and give each its ``task_name``."""
-    selected = select_bins(pending, config.bin_count, within)
+def deal_into_tasks(
+    selected: DataFrame, config: CampaignConfig, within: Sequence[str] = ()
+) -> DataFrame:
+    """Shuffle and split the selected bins, and give each its ``task_name``."""
     shuffled = shuffle_bins(selected, config.draw_seed, within)
     tasks = split_into_tasks(shuffled, config.task_count, within)
     return tasks.withColumn("task_name", task_name(config.stamp, "task_no"))
 
 
+def plan_tasks(pending: DataFrame, config: CampaignConfig, within: Sequence[str] = ()) -> DataFrame:
+    """Select one run's bins from the pending ones, and deal them into tasks."""
+    return deal_into_tasks(select_bins(pending, config.bin_count, within), config, within)
+
+
 def balance_workload(selected: DataFrame, task_count: int) -> DataFrame:
     """Deal the selected bins into tasks of near-equal work, measured in stock lines.
 

@@ -59,14 +59,19 @@ class Location:
             raise OSError(f"could not move {self} to {target}")
 
     def put(self, name: str, writer: DataFrameWriter) -> Location:
-        """Make the writer's files the whole content of the entry ``name``.
+        """Make the writer's files the whole content of the entry ``name``."""
+        unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        return self.put_with(name, unmarked.save)
 
-        They are written aside and moved into place when complete. A job that stops while it
-        writes therefore leaves the earlier output as it was, and never half of a new one.
+    def put_with(self, name: str, save: Callable[[str], None]) -> Location:
+        """Make what ``save`` writes to a new path the whole content of the entry ``name``.
+
+        It is written aside and moved into place when complete. A job that stops while it writes
+        therefore leaves the earlier output as it was, and never half of a new one.
         """
         attempt = f"{name}.{uuid.uuid4().hex}"
         draft, target = self / "_drafts" / attempt, self / name
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(draft.path)
+        save(draft.path)
         if target.exists():
             target.move_to(self / "_replaced" / attempt)
         draft.move_to(target)
