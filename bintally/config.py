@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, tzinfo
+from datetime import datetime, timezone, tzinfo
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from bintally.vocabulary import CANCELLED, MOVEMENT_TYPES
@@ -23,6 +23,12 @@ def time_zone(name: str) -> tzinfo:
         raise ValueError(f"unknown time zone {name!r}") from error
 
 
+def parse_stamp(stamp: str, zone: str) -> datetime:
+    """The instant that a stamp stands for in the zone."""
+    local = datetime.strptime(stamp, STAMP_FORMAT).replace(tzinfo=time_zone(zone))
+    return local.astimezone(timezone.utc)
+
+
 @dataclass(frozen=True)
 class CampaignConfig:
     """What to count, and how to divide the work.

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 # Spark's trim knows only the plain space unless it is told otherwise. U+3000 is the last space.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# The letters that a trip through upper and lower case does not fold correctly.
 _CAPITAL_SHARP_S = "\u1e9e"
 _DOTLESS_I = "\u0131"
 _FINAL_SIGMA = "\u03c2"
 _SMALL_CHEROKEE = "".join(map(chr, [*range(0x13F8, 0x13FE), *range(0xAB70, 0xABC0)]))
-_FOLDS_IRREGULARLY = r"[\u0131\p{IsGreek}\p{IsCherokee}]"
+
+# Unicode reserves this code point for use inside a program.
+_PLACEHOLDER = "\ufdd0"
 
 
 def stripped(text: Column | str) -> Column:
@@ -20,21 +23,13 @@ def stripped(text: Column | str) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
-def case_folded(text: Column) -> Column:
-    """Unicode case folding, under which ``Große`` and ``GROSSE`` are the same word.
-
-    A trip through upper case folds nearly everything. The exceptions take a slower way: the
-    dotless i must stay as it is, and the final sigma and Cherokee do not fold to lower case.
-    """
-
-    def through_upper_case(part: Column) -> Column:
-        # The step in between also keeps Spark from shortening lower(upper(x)) to lower(x).
-        return F.lower(F.replace(F.upper(part), F.lit(_CAPITAL_SHARP_S), F.lit("SS")))
-
+def case_folded(text: Column | str) -> Column:
+    """Unicode case folding, under which ``Große`` and ``GROSSE`` are the same word."""
+    upper = F.upper(F.replace(text, F.lit(_DOTLESS_I), F.lit(_PLACEHOLDER)))
+    # The step in between also keeps Spark from shortening lower(upper(x)) to lower(x).
+    lower = F.lower(F.replace(upper, F.lit(_CAPITAL_SHARP_S), F.lit("SS")))
     leftovers = _FINAL_SIGMA + _SMALL_CHEROKEE
-    parts = F.transform(F.split(text, _DOTLESS_I), through_upper_case)
-    careful = F.translate(F.array_join(parts, _DOTLESS_I), leftovers, leftovers.casefold())
-    return F.when(text.rlike(_FOLDS_IRREGULARLY), careful).otherwise(through_upper_case(text))
+    return F.translate(lower, _PLACEHOLDER + leftovers, _DOTLESS_I + leftovers.casefold())
 
 
 def normalise_name(name: Column | str) -> Column:

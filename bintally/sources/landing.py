@@ -77,8 +77,8 @@ def scan_bin_groups(source: Location) -> DataFrame:
     )
 
 
-def landed_feeds(landing: Location, bin_groups: DataFrame) -> Feeds:
-    """The feeds in a landing folder, with the groups given as configuration."""
+def landed_feeds(landing: Location) -> Feeds:
+    """The feeds in a landing folder. ``bin_groups`` is configuration and must be added."""
 
     def open_table(name: str) -> DataFrame:
         if name in FEED_ENDPOINTS:
@@ -90,4 +90,4 @@ def landed_feeds(landing: Location, bin_groups: DataFrame) -> Feeds:
             return scan_audit_export(landing / AUDIT_EXPORT.file_name)
         raise FeedError(f"a landing folder has no {name}")
 
-    return Feeds(open_table).replacing(bin_groups=bin_groups)
+    return Feeds(open_table)

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bintally.config import STAMP_FORMAT, STAMP_PATTERN, CampaignConfig, time_zone
+from bintally.config import STAMP_PATTERN, CampaignConfig, parse_stamp
 from bintally.errors import BaselineError
 from bintally.functions.text import empty_as_null
 from bintally.operators.stock import site_inventory
@@ -60,10 +60,9 @@ def baseline_stamp(name: str) -> str:
 def campaign_start(name: str, zone: str) -> datetime:
     """The instant that a baseline's name stands for."""
     try:
-        local = datetime.strptime(baseline_stamp(name), STAMP_FORMAT)
+        return parse_stamp(baseline_stamp(name), zone)
     except ValueError as error:
         raise BaselineError(f"the stamp of the baseline {name} is not a time") from error
-    return local.replace(tzinfo=time_zone(zone)).astimezone(timezone.utc)
 
 
 def _snapshot_lines(inventory: DataFrame, site: str) -> DataFrame:
