@@ -1,6 +1,12 @@
 """The exact results of ``handling``, stated in DuckDB SQL."""
 
-from bintally.plans.warehouse_sql import IS_MOVEMENT, IS_TRANSFER, STOCK_BINS_SQL, TOUCHES_SQL
+from bintally.plans.warehouse_sql import (
+    IS_MOVEMENT,
+    IS_TRANSFER,
+    STOCK_BINS_SQL,
+    TOUCHES_SQL,
+    local_date,
+)
 
 VELOCITY_CLASSES_SQL = f"""
 SELECT bin, touch_count, row_number() OVER w AS velocity_rank,
@@ -33,3 +39,16 @@ FROM (
     SELECT unnest(list_distinct([src_bin, dst_bin])) AS bin FROM inventory_txns WHERE {IS_MOVEMENT}
 ) GROUP BY bin QUALIFY estimated_load * 2000 >= total_load
 """
+
+EXACT_ACTIVE_BINS_SQL = f"""
+SELECT CAST(date_trunc('month', {local_date("ts")}) AS DATE) AS month_start, txn_type,
+    count(DISTINCT bin) AS active_bins
+FROM ({TOUCHES_SQL}) WHERE ts IS NOT NULL GROUP BY CUBE (month_start, txn_type)
+"""
+
+IDLE_GAPS_SQL = f"""
+SELECT bin_type,
+    (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY bin ORDER BY ts)) / 3600000000 AS hours
+FROM ({TOUCHES_SQL}) JOIN ({STOCK_BINS_SQL}) USING (bin)
+WHERE ts IS NOT NULL QUALIFY hours IS NOT NULL
+"""

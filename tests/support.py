@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -103,3 +104,18 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     actual_rows, expected_rows = bag(actual.to_pylist()), bag(expected.to_pylist())
     extra, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
     assert not extra and not missing, f"unexpected: {extra[:5]}, missing: {missing[:5]}"
+
+
+def csv_rows(folder: Path) -> list[list[str]]:
+    """The header and the records of a folder of CSV files, read without Spark."""
+    header, rows = [], []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as file:
+            header, *own_rows = csv.reader(file)
+        rows += own_rows
+    return [header, *rows]
+
+
+def fingerprint(folder: Path) -> dict[str, bytes]:
+    """The names and contents of all files in a folder."""
+    return {str(path): path.read_bytes() for path in folder.rglob("*") if path.is_file()}

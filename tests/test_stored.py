@@ -1,0 +1,72 @@
+from __future__ import annotations
+
+from datetime import date
+from types import SimpleNamespace
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from bintally.errors import CampaignError
+from bintally.sources.scratch import scratch_folder, stashed
+from bintally.sources.stored import DatedLog, KeyedTable
+from tests.support import arrow_table, bag, table
+
+PAIRS = "value string, id int"
+EVENTS = "id int, day date"
+MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
+
+
+def test_upserts_replace_by_key_also_across_a_compaction(spark, folder):
+    stored, expected = KeyedTable(folder, PAIRS, ["id"], compact_after=3), {}
+    assert not stored.exists() and stored.read().isEmpty()
+    for step in range(6):
+        changes = {step: f"first in {step}", step // 2: None, 0: f"last in {step}"}
+        stored.upsert(table(spark, "id int, value string", changes.items()))
+        expected |= changes
+        assert bag(stored.read()) == bag((value, key) for key, value in expected.items())
+    needed = " ".join(stored.read().inputFiles())
+    assert stored.expired_commits() and all(c.path not in needed for c in stored.expired_commits())
+
+
+def test_a_failed_commit_leaves_the_previous_state(spark, folder, tmp_path):
+    stored = KeyedTable(folder, PAIRS, ["id"])
+    before = stored.replace(table(spark, PAIRS, [("old", 1)]))
+    (tmp_path / "0000000002-whole").mkdir()
+    pq.write_table(arrow_table(PAIRS, [("half", 1)]), tmp_path / "0000000002-whole" / "part.parquet")
+    with pytest.raises(Exception, match="disk full"):
+        stored.upsert(before.withColumn("value", F.raise_error("disk full").cast("string")))
+    assert bag(stored.read()) == bag([("old", 1)])
+
+    stored.upsert(table(spark, PAIRS, [("new", 1)]))
+    assert (bag(before), bag(stored.read())) == (bag([("old", 1)]), bag([("new", 1)]))
+
+
+def test_a_log_stores_each_row_once_and_reads_only_the_dates_asked_for(spark, folder):
+    log = DatedLog(folder / "log", EVENTS, ["id"], "day")
+    log.add(table(spark, EVENTS, [(1, MONDAY), (1, MONDAY), (2, None)]))
+    log.add(table(spark, EVENTS, [(1, MONDAY), (2, None), (3, MONDAY), (4, TUESDAY)]))
+    assert bag(log.read()) == bag([(1, MONDAY), (2, None), (3, MONDAY), (4, TUESDAY)])
+    assert bag(log.read({TUESDAY, None})) == bag([(2, None), (4, TUESDAY)])
+    assert all("day=2024-07-02" in path for path in log.read({TUESDAY}).inputFiles())
+
+
+def test_a_log_does_not_pick_up_what_a_crashed_write_left_behind(spark, folder, tmp_path):
+    leftover = tmp_path / "_temporary" / "0" / "task_1_0000_m_000000" / "day=2024-07-01"
+    leftover.mkdir(parents=True)
+    pq.write_table(arrow_table("id int", [(1,)]), leftover / "part-crashed.parquet")
+    log = DatedLog(folder, EVENTS, ["id"], "day")
+    log.add(table(spark, EVENTS, [(1, MONDAY)]))
+    assert bag(log.read()) == bag([(1, MONDAY)])
+
+
+def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
+    files = stashed(spark.range(3)).inputFiles()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(CampaignError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
