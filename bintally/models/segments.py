@@ -19,9 +19,9 @@ def segment_bins(bins: DataFrame, segment_count: int, seed: int = 0) -> DataFram
     Adds ``segment_no``, which counts from 1 for the most handled segment.
     """
     bins = checkpointed(bins.select("bin", *FEATURES))
-    if bins.isEmpty():
-        return bins.withColumn("segment_no", F.lit(1))
     scaled = _standardised(bins)
+    if scaled is None:
+        return bins.withColumn("segment_no", F.lit(1))
     points = bins.select(array_to_vector(F.array(*scaled)).alias("features"))
     model = KMeans(k=segment_count, seed=seed, maxIter=100, tol=0.01).fit(points)
 
@@ -36,11 +36,13 @@ def segment_bins(bins: DataFrame, segment_count: int, seed: int = 0) -> DataFram
     return measured.select(*bins.columns, nearest.alias("segment_no"))
 
 
-def _standardised(bins: DataFrame) -> list[Column]:
-    """The features with mean 0 and variance 1 over the bins. A constant feature becomes 0."""
+def _standardised(bins: DataFrame) -> list[Column] | None:
+    """The features with mean 0 and variance 1, a constant one as 0; None if none of them varies."""
     logs = [log_scaled(name) for name in FEATURES]
-    moments = bins.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    moments = bins.agg(*(F.struct(F.avg(x), F.round(F.stddev_pop(x), 9)) for x in logs)).first()
+    if not any(spread for _, spread in moments):
+        return None
     return [
-        (log - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        (log - mean) / spread if spread else F.lit(0.0)
         for log, (mean, spread) in zip(logs, moments)
     ]
