@@ -7,8 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DATE_AND_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
 _MICROSECOND = timedelta(microseconds=1)
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -22,11 +21,9 @@ def parse_instant(text: Column, strict: bool = False, pattern: str | None = None
     if pattern:
         instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
     else:
-        instant = (
-            F.when(text.rlike(rf"\A{_DATE_AND_TIME}{_OFFSET}\z"), text)
-            .when(text.rlike(rf"\A{_DATE_AND_TIME}\z"), F.concat(text, F.lit("Z")))
-            .try_cast("timestamp")
-        )
+        has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+        zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
+        instant = F.when(text.rlike(_TIME_TEXT), zoned.try_cast("timestamp"))
     if not strict:
         return instant
     failure = F.raise_error(F.concat(F.lit("unreadable time: "), text))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bintally.functions.times import local_date, parse_instant
+from bintally.operators.joins import having_key_in
 from bintally.operators.ordering import first_rows, scan_groups
 from bintally.vocabulary import CANCELLED, CONTAINER_AUDIT
 
@@ -35,7 +36,7 @@ def counted_audits(audits: DataFrame, ignored_statuses: Sequence[str] = (CANCELL
 
 def lines_of_audits(lines: DataFrame, audits: DataFrame) -> DataFrame:
     """The rows whose ``audit_name`` is that of one of the audits, however many share it."""
-    return lines.join(audits.select("audit_name"), "audit_name", "left_semi").select(lines.columns)
+    return having_key_in(lines, audits, ["audit_name"])
 
 
 def audits_per_bin(audit_lines: DataFrame, *measures: Column) -> DataFrame:

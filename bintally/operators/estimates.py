@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bintally.functions.times import elapsed, local_date
-from bintally.operators.activity import bin_touches, distinct_touches
+from bintally.operators.activity import bin_touches
 from bintally.operators.ordering import scan_groups
 from bintally.sources.scratch import checkpointed
 
@@ -39,8 +39,8 @@ def active_bin_totals(sketches: DataFrame) -> DataFrame:
 
 def idle_gap_quantiles(bins: DataFrame, movements: DataFrame) -> DataFrame:
     """For each bin type, quantiles of the hours from one movement of a bin to its next."""
-    touches = distinct_touches(movements.where(F.isnotnull("ts")), "ts")
-    typed = touches.join(bins.select("bin", "bin_type"), "bin")
+    touches = bin_touches(movements.where(F.isnotnull("ts"))).select("bin", "txn_id", "ts")
+    typed = touches.join(bins.select("bin", "bin_type"), "bin").distinct()
     gaps = scan_groups(typed, ["bin"], ["ts", "txn_id"], previous={"since": F.col("ts")})
     hours = elapsed("since", "ts", timedelta(hours=1))
     quantiles = F.percentile_approx(hours, list(_QUANTILES.values()), _QUANTILE_ACCURACY)

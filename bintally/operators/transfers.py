@@ -73,7 +73,7 @@ def _merge_targets(links: DataFrame, pass_no: int) -> DataFrame:
         F.struct(F.xxhash64(end, F.lit(pass_no)).alias("lot"), F.col(end).alias("name"))
         for end in ("node", "other")
     ]
-    picks = links.groupBy("node").agg(F.min(F.least(*lots))["name"].alias("pick"))
+    picks = stashed(links.groupBy("node").agg(F.min(F.least(*lots))["name"].alias("pick")))
     onward = picks.select(F.col("node").alias("pick"), F.col("pick").alias("label"))
     return picks.join(onward, "pick").select("node", "label")
 

@@ -14,8 +14,8 @@ from bintally.sources import csv_documents
 from bintally.sources.bulk_import import export_import_batches, import_manifest
 from bintally.sources.endpoints import DESCRIPTORS, INVENTORY_TXNS, Endpoint
 from bintally.sources.locations import Location
-from bintally.sources.pages import FETCH, PageLoad, judge_fetches, page_facts
-from bintally.sources.scratch import work_folder
+from bintally.sources.pages import FETCH, PageLoad, judge_fetches, page_facts, standing_pages
+from bintally.sources.scratch import checkpointed, work_folder
 from bintally.sources.stored import write_table
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,8 @@ def load_pages(pages: DataFrame, endpoint: Endpoint, folder: Location) -> PageLo
 def paged_fetch_check(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Tell for every paged request whether it arrived whole, and set aside the pages if not."""
     pages, output = open_feeds(spark, data_dir)["api_pages"], work_folder(spark, folder)
-    verdicts = write_table(judge_fetches(page_facts(pages)), output, "fetch_verdicts")
+    standing = checkpointed(standing_pages(page_facts(pages)))
+    verdicts = write_table(judge_fetches(standing), output, "fetch_verdicts")
     reasons = verdicts.where(~F.col("complete")).select(*FETCH, "reason")
     set_aside(pages.join(reasons, FETCH), output, "rejected_pages")
     return verdicts.select(

@@ -1,6 +1,6 @@
 """Files and folders on any file system that Spark can reach.
 
-Only names pass through here, never rows. Nothing is ever deleted: an output that is replaced
+Only names pass through here, never rows. No output is ever deleted: one that is replaced
 moves to a ``_replaced`` folder beside it, where the site's retention rules can expire it.
 """
 
@@ -19,8 +19,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -30,32 +30,32 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        matches = self._files.globStatus((self / pattern)._location) or []
+        matches = self.file_system.globStatus((self / pattern).hadoop_path) or []
         return sorted(match.getPath().getName() for match in matches)
 
     def finished_names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the matching folders that were written to the end."""
-        markers = self._files.globStatus((self / f"{pattern}/{FINISHED_MARKER}")._location) or []
+        markers = self.file_system.globStatus((self / f"{pattern}/{FINISHED_MARKER}").hadoop_path) or []
         return sorted(marker.getPath().getParent().getName() for marker in markers)
 
     def exists(self) -> bool:
-        return self._files.exists(self._location)
+        return self.file_system.exists(self.hadoop_path)
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._location)
+        return self.file_system.isFile(self.hadoop_path)
 
     def is_finished(self) -> bool:
         return (self / FINISHED_MARKER).exists()
 
     def mark_finished(self) -> None:
-        self._files.createNewFile((self / FINISHED_MARKER)._location)
+        self.file_system.createNewFile((self / FINISHED_MARKER).hadoop_path)
 
     def move_to(self, target: Location) -> None:
         """Rename this entry to a path that is still free."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._files.mkdirs(target._location.getParent())
-        if not self._files.rename(self._location, target._location):
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
     def put(self, name: str, writer: DataFrameWriter) -> Location:

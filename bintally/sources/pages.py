@@ -9,77 +9,76 @@ Bodies are parsed where they are read. Fetches are then judged on one small row
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bintally.functions.times import parse_instant
 from bintally.operators.ordering import scan_groups
 from bintally.sources.endpoints import Endpoint
-from bintally.sources.scratch import stashed
+from bintally.sources.scratch import checkpointed, stashed
 
 # What identifies a fetch, and the order in which one endpoint's records were received.
 FETCH = ["fetch_id", "endpoint"]
 FETCH_ORDER = ("fetch_id", "page_no", "position")
 
 _PAGE = [*FETCH, "page_no", "page_id", "fetched_at"]
-_END_MARK = "end of page"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def _opened(pages: DataFrame, item_type: str) -> DataFrame:
     """The pages with their ``items``, ``item_count`` and ``pages``; all null for a bad body."""
     # The parser stops after the first value, so a mark behind the body exposes any trailing text.
-    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("json", "$[1]", "string") == _END_MARK
-    items = F.try_variant_get("json", "$[0].items", f"array<{item_type}>")
-    declared = F.try_variant_get("json", "$[0].pages", "variant")
-    is_count = F.isnotnull("items") & (F.schema_of_variant(declared) == "BIGINT")
-    return (
-        pages.withColumn("json", framed)
-        .withColumn("items", F.when(whole, items))
-        .select(
-            *_PAGE,
-            "items",
-            F.array_size("items").alias("item_count"),
-            F.when(is_count, declared.try_cast("int")).alias("pages"),
-        )
+    framed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_mark":true}]}'))
+    part = f"struct<items array<{item_type}>, pages variant, end_mark boolean>"
+    parsed = F.from_json(framed, f"parts array<{part}>, fault string", _STRICT_JSON)
+    page, after = F.get("json.parts", 0), F.get("json.parts", 1)
+    good = F.isnull("json.fault") & after["end_mark"] & page["items"].isNotNull()
+    is_count = F.schema_of_variant(page["pages"]) == "BIGINT"
+    return pages.withColumn("json", parsed).select(
+        *_PAGE,
+        F.when(good, page["items"]).alias("items"),
+        F.when(good, F.array_size(page["items"])).alias("item_count"),
+        F.when(good & is_count, page["pages"].try_cast("int")).alias("pages"),
     )
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
     """What is needed of each page to judge its fetch, whatever the endpoint."""
-    return _opened(pages, "struct<>").drop("items").withColumn("bad_time", F.lit(False))
+    return _opened(pages, "string").drop("items").withColumn("bad_time", F.lit(False))
 
 
-def _standing_pages(facts: DataFrame) -> DataFrame:
-    """The last copy of each page, with its fetch's ``pages_declared`` and ``is_needed``."""
-    last_copy = ("item_count", "pages", "bad_time")
-    standing = facts.groupBy(*FETCH, "page_no").agg(
+def standing_pages(facts: DataFrame) -> DataFrame:
+    """The facts of the last copy of each page, with the number of its ``copies``."""
+    return facts.groupBy(*FETCH, "page_no").agg(
         F.max("page_id").alias("page_id"),
-        *(F.max_by(fact, "page_id").alias(fact) for fact in last_copy),
+        *(F.max_by(fact, "page_id").alias(fact) for fact in ("item_count", "pages", "bad_time")),
         F.count("*").alias("copies"),
         F.max("fetched_at").alias("fetched_at"),
     )
-    declared = standing.where(F.col("page_no") == 1).select(
-        *FETCH, F.col("pages").alias("pages_declared")
-    )
-    is_needed = F.col("page_no").between(1, _last_needed_page())
-    return standing.join(declared, FETCH, "left").withColumn("is_needed", is_needed)
 
 
 def _last_needed_page() -> Column:
     return F.greatest("pages_declared", F.lit(1))
 
 
-def judge_fetches(facts: DataFrame) -> DataFrame:
-    """One row per fetch, telling whether it is ``complete``.
+def _is_needed() -> Column:
+    return F.col("page_no").between(1, _last_needed_page())
+
+
+def judge_fetches(standing: DataFrame) -> DataFrame:
+    """From the standing pages, one row per fetch that tells whether it is ``complete``.
 
     ``reason`` is why it cannot be loaded, or null if it can.
     """
-    needed = F.col("is_needed")
+    first_pages = standing.where(F.col("page_no") == 1)
+    declared = first_pages.select(*FETCH, F.col("pages").alias("pages_declared"))
+    needed = _is_needed()
     fetches = (
-        _standing_pages(facts)
+        standing.join(declared, FETCH, "left")
         .groupBy(*FETCH, "pages_declared")
         .agg(
             (_last_needed_page() - F.count_if(needed)).cast("int").alias("pages_missing"),
@@ -126,20 +125,20 @@ def _parsed_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 
 class PageLoad:
-    """The pages of one endpoint, parsed once and then judged and read from a scratch table."""
+    """The pages of one endpoint, parsed once into a scratch table, and their ``verdicts``.
+
+    A value that does not have its declared type makes its page bad.
+    """
 
     def __init__(self, pages: DataFrame, endpoint: Endpoint) -> None:
         self.endpoint = endpoint
         own_pages = pages.where(F.col("endpoint") == endpoint.name)
         self.parsed = stashed(_parsed_records(own_pages, endpoint))
-        self._facts = self.parsed.groupBy(*_PAGE, "item_count", "pages").agg(
+        facts = self.parsed.groupBy(*_PAGE, "item_count", "pages").agg(
             F.some("bad_time").alias("bad_time")
         )
-
-    @cached_property
-    def verdicts(self) -> DataFrame:
-        """The rows of ``judge_fetches``."""
-        return judge_fetches(self._facts)
+        self._standing = checkpointed(standing_pages(facts))
+        self.verdicts = checkpointed(judge_fetches(self._standing))
 
     def rejected_fetches(self) -> DataFrame:
         """The fetches of which nothing is loaded, with the ``reason``."""
@@ -159,8 +158,8 @@ class PageLoad:
         return self._records_of(starts).select("fetch_id", seq, *self.endpoint.columns)
 
     def _accepted_pages(self) -> DataFrame:
-        needed = _standing_pages(self._facts).where("is_needed")
-        return needed.join(self.rejected_fetches(), FETCH, "left_anti")
+        accepted = self.verdicts.where(F.isnull("reason")).select("fetch_id", "pages_declared")
+        return self._standing.join(accepted, "fetch_id").where(_is_needed())
 
     def _records_of(self, pages: DataFrame) -> DataFrame:
         return self.parsed.where(F.isnotnull("position")).join(pages, "page_id")

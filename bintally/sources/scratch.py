@@ -49,8 +49,9 @@ def stashed(rows: DataFrame) -> DataFrame:
     """Compute the rows now into a scratch Parquet table, and read them from there.
 
     Unlike a checkpoint, the table can be read by column and has a true size, by which Spark
-    decides whether to broadcast it.
+    decides whether to broadcast it. It goes away when the application ends.
     """
-    path = scratch_folder(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = scratch_folder(rows.sparkSession)
+    rows.write.mode("errorifexists").parquet(table.path)
+    table.file_system.deleteOnExit(table.hadoop_path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bintally.operators import activity, cycles, groups, planning
+from bintally.operators.joins import having_key_in
 from bintally.plans.warehouse import Warehouse
 from bintally.sources.locations import Location
 from bintally.sources.stored import KeyedTable
@@ -68,9 +69,9 @@ class CycleStatus(_SiteJob):
 
     def apply(self, batch: DataFrame) -> None:
         stored = _counts_table(self.folder)
-        changed_bins = stored.upsert(batch).select("bin")
-        theirs = stored.read().join(changed_bins, "bin", "left_semi")
-        counts = cycles.lines_of_audits(theirs, self._warehouse.audits)
+        changed = stored.upsert(batch)
+        of_changed_bins = having_key_in(stored.read(), changed, ["bin"])
+        counts = cycles.lines_of_audits(of_changed_bins, self._warehouse.audits)
         totals = counts.groupBy("bin").agg(F.count("*").alias("count_total"))
         self._status.upsert(totals.join(cycles.cycles_per_bin(counts, self._config.zone), "bin"))
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bintally.operators.joins import having_key_in
 from bintally.sources.locations import Location
-from bintally.sources.pages import FETCH, judge_fetches, page_facts
+from bintally.sources.pages import FETCH, judge_fetches, page_facts, standing_pages
 from bintally.sources.stored import KeyedTable
 from bintally.streaming.job import StreamJob
 
@@ -38,8 +39,8 @@ class PageAssembly(StreamJob):
         return self._start(page_facts(api_pages))
 
     def apply(self, batch: DataFrame) -> None:
-        arrived = self._pages.upsert(batch).select(FETCH)
-        verdicts = judge_fetches(self._pages.read().join(arrived, FETCH, "left_semi"))
+        arrived = self._pages.upsert(batch)
+        verdicts = judge_fetches(standing_pages(having_key_in(self._pages.read(), arrived, FETCH)))
         state = (
             F.when(F.col("complete"), "complete")
             .when(F.col("reason") == "missing_page", "waiting")

@@ -66,11 +66,11 @@ class CountInterference(StreamJob):
         touches = touches.withColumn("month", month_of("day"))
         periods = _quiet_periods(lines_of_audits(batch, self._warehouse.audits))
 
-        touch_months, period_months = self._touches.add(touches), self._periods.add(periods)
-        alerts = _clashes(self._periods.read(touch_months), touches).unionByName(
-            _clashes(periods, self._touches.read(period_months))
-        )
-        self._alerts.add(alerts, {*touch_months, *period_months})
+        period_months = self._periods.add(periods)
+        of_new_periods = _clashes(periods, self._touches.read(period_months))
+        touch_months = self._touches.add(touches)
+        of_new_touches = _clashes(self._periods.read(touch_months), touches)
+        self._alerts.add(of_new_periods.unionByName(of_new_touches), period_months | touch_months)
 
     def alerts(self) -> DataFrame:
         """One row per audit, bin and interfering movement."""
@@ -92,8 +92,6 @@ def _quiet_periods(lines: DataFrame) -> DataFrame:
 
 
 def _clashes(periods: DataFrame, touches: DataFrame) -> DataFrame:
-    return (
-        periods.join(touches, _MEETING)
-        .where((F.col("ts") >= F.col("opens")) & (F.col("ts") < F.col("closes")))
-        .select("audit_name", "bin", "txn_id", "txn_type", F.col("ts").alias("movement_ts"), "month")
-    )
+    in_period = (F.col("ts") >= F.col("opens")) & (F.col("ts") < F.col("closes"))
+    clashes = periods.join(touches, _MEETING).where(in_period).withColumnRenamed("ts", "movement_ts")
+    return clashes.select("audit_name", "bin", "txn_id", "txn_type", "movement_ts", "month")

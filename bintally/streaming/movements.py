@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,8 @@ from bintally.config import CampaignConfig
 from bintally.functions.numbers import quantity_sum
 from bintally.functions.times import local_date, period_start, shifted
 from bintally.operators.activity import bin_touches, stock_movements
-from bintally.operators.ordering import scan_groups
+from bintally.operators.joins import having_key_in
+from bintally.plans.warehouse import Warehouse
 from bintally.sources.feeds import SCHEMAS
 from bintally.sources.locations import Location
 from bintally.sources.stored import DatedLog, KeyedTable
@@ -25,6 +26,8 @@ LATE_AFTER = timedelta(hours=24)
 # A longer pause than this between two movements ends a visit to a bin.
 VISIT_GAP = timedelta(minutes=30)
 
+_DAY = timedelta(days=1)
+
 
 class MovementLanding(StreamJob):
     """Stores each transaction once: in ``movements`` if it can date a bin, else in quarantine."""
@@ -64,12 +67,9 @@ class MovementLanding(StreamJob):
         )
 
 
-def _recount(
-    batch: DataFrame, seen: DatedLog, totals: KeyedTable, measures: Sequence[Column]
-) -> None:
-    """Note the batch's rows once each, and work out anew the totals that they belong to."""
-    touched = seen.read(seen.add(batch)).join(batch.select(totals.key), totals.key, "left_semi")
-    totals.upsert(touched.groupBy(totals.key).agg(*measures))
+def _all_rows_like(batch: DataFrame, seen: DatedLog, key: Sequence[str]) -> DataFrame:
+    """Log the batch's rows once each, and return all logged rows that share a key with them."""
+    return having_key_in(seen.read(seen.add(batch)), batch, key)
 
 
 class HourlyMovements(StreamJob):
@@ -102,64 +102,81 @@ class HourlyMovements(StreamJob):
         return self._start(movements.where(F.isnotnull("ts")).withColumns(facts))
 
     def apply(self, batch: DataFrame) -> None:
-        measures = [
-            F.count("*").alias("movement_count"),
-            quantity_sum("quantity").alias("total_quantity"),
-            F.count_if("is_late").alias("late_count"),
-        ]
-        _recount(batch, self._seen, self.hours, measures)
+        movements = _all_rows_like(batch, self._seen, self.hours.key)
+        self.hours.upsert(
+            movements.groupBy(self.hours.key).agg(
+                F.count("*").alias("movement_count"),
+                quantity_sum("quantity").alias("total_quantity"),
+                F.count_if("is_late").alias("late_count"),
+            )
+        )
 
 
 class BinVisits(StreamJob):
-    """Keeps the spells in which each bin was being worked on.
+    """Keeps the spells in which each stock bin was being worked on.
 
-    Time is cut into slices as long as the allowed pause, so all of a bin's movements in one slice
-    belong to one visit. A late row changes only its own slice, whether or not it joins two visits.
+    Visits are stored per bin and UTC day, which has room for at most 48. A batch works out anew
+    the days that it touches, so a late row may join two visits but never reopens a whole history.
     """
 
-    def __init__(self, folder: Location, config: CampaignConfig, interval: str | None = None):
+    def __init__(self, folder: Location, warehouse: Warehouse, interval: str | None = None):
         super().__init__(folder, interval)
-        self._config = config
+        self._warehouse = warehouse
         self._seen = DatedLog(
             folder / "seen",
-            "bin string, txn_id bigint, ts timestamp, slice_start timestamp, month date",
+            "bin string, txn_id bigint, ts timestamp, day timestamp, month date",
             ["bin", "txn_id"],
             "month",
         )
-        self._slices = KeyedTable(
-            folder / "slices",
-            "bin string, slice_start timestamp, first_ts timestamp, last_ts timestamp, "
-            "movement_count bigint",
-            ["bin", "slice_start"],
+        self._days = KeyedTable(
+            folder / "days",
+            "bin string, day timestamp, "
+            "visits array<struct<first_ts timestamp, last_ts timestamp, movement_count bigint>>",
+            ["bin", "day"],
         )
 
     def start(self, inventory_txns: DataFrame) -> StreamingQuery:
-        movements = stock_movements(inventory_txns, self._config.movement_types)
+        movements = stock_movements(inventory_txns, self._warehouse.config.movement_types)
         touches = bin_touches(movements.where(F.isnotnull("ts"))).select("bin", "txn_id", "ts")
-        facts = {"slice_start": period_start("ts", VISIT_GAP), "month": month_of("ts")}
+        facts = {"day": period_start("ts", _DAY), "month": month_of("ts")}
         return self._start(touches.withColumns(facts))
 
     def apply(self, batch: DataFrame) -> None:
-        measures = [
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("movement_count"),
-        ]
-        _recount(batch, self._seen, self._slices, measures)
-
-    def visits(self, bins: DataFrame) -> DataFrame:
-        """The visits to the given bins so far, the ones still going on included."""
-        slices = self._slices.read().join(bins, "bin", "left_semi")
-        paused = scan_groups(slices, ["bin"], ["first_ts"], previous={"since": F.col("last_ts")})
-        goes_on = F.col("first_ts") <= shifted("since", VISIT_GAP)
-        opens = F.when(goes_on, 0).otherwise(1)
-        return (
-            scan_groups(paused, ["bin"], ["first_ts"], totals={"visit_no": opens})
-            .groupBy("bin", "visit_no")
+        listed = batch.join(self._warehouse.bins, "bin", "left_semi")
+        # Within a slice as long as the allowed pause, all movements belong to one visit.
+        slices = (
+            _all_rows_like(listed, self._seen, self._days.key)
+            .groupBy("bin", "day", period_start("ts", VISIT_GAP))
             .agg(
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.sum("movement_count").alias("movement_count"),
+                F.min("ts").alias("first_ts"),
+                F.max("ts").alias("last_ts"),
+                F.count("*").alias("movement_count"),
             )
-            .drop("visit_no")
         )
+        visits = F.collect_list(F.struct("first_ts", "last_ts", "movement_count")).alias("visits")
+        self._days.upsert(_joined_up(slices, self._days.key).groupBy(self._days.key).agg(visits))
+
+    def visits(self) -> DataFrame:
+        """All visits so far. Only those near midnight remain to be joined across days."""
+        stored = self._days.read().select("bin", F.inline("visits"))
+        earliest, latest = shifted("first_ts", -VISIT_GAP), shifted("last_ts", VISIT_GAP)
+        near_midnight = period_start(earliest, _DAY) != period_start(latest, _DAY)
+        overnight = _joined_up(stored.where(near_midnight), ["bin"])
+        return stored.where(~near_midnight).unionByName(overnight)
+
+
+def _joined_up(spells: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merge spells that follow each other closely. A key has at most one per slice of time."""
+    in_time = Window.partitionBy(*key).orderBy("first_ts")
+    goes_on = F.col("first_ts") <= shifted(F.lag("last_ts").over(in_time), VISIT_GAP)
+    return (
+        spells.withColumn("opens", F.when(goes_on, 0).otherwise(1))
+        .withColumn("visit_no", F.sum("opens").over(in_time))
+        .groupBy(*key, "visit_no")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("movement_count").alias("movement_count"),
+        )
+        .drop("visit_no")
+    )

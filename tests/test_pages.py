@@ -12,7 +12,7 @@ from bintally.operators.bins import classify_descriptors
 from bintally.plans import loads
 from bintally.sources.endpoints import AUDITS, DESCRIPTORS, INVENTORY_TXNS
 from bintally.sources.landing import scan_paged_json
-from bintally.sources.pages import judge_fetches, page_facts
+from bintally.sources.pages import judge_fetches, page_facts, standing_pages
 from tests.support import bag, records, table, utc, write_feeds
 
 NOW = utc("2024-07-01")
@@ -35,7 +35,8 @@ def test_only_one_whole_object_with_an_array_of_items_is_a_good_page(spark):
         *('{"items":[NaN],"pages":1}', '{"items":[1,],"pages":1}', '{"Items":[],"pages":1}'),
     ]
     rows = [(n, n, "audits", 1, NOW, body) for n, body in enumerate(good + bad)]
-    verdicts = judge_fetches(page_facts(table(spark, "api_pages", rows))).orderBy("fetch_id")
+    facts = page_facts(table(spark, "api_pages", rows))
+    verdicts = judge_fetches(standing_pages(facts)).orderBy("fetch_id")
     assert [(row["reason"], row["record_count"]) for row in records(verdicts)] == [
         (None, 0),
         (None, 3),

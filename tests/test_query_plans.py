@@ -60,4 +60,4 @@ def test_a_document_is_split_once_and_not_shuffled(warehouse, plan_of):
 
 
 def test_a_page_is_parsed_once(warehouse, plan_of):
-    assert plan_of(pages.page_facts(warehouse.feeds["api_pages"])).count("parseJson") == 1
+    assert plan_of(pages.page_facts(warehouse.feeds["api_pages"])).count("from_json") == 1

@@ -143,8 +143,8 @@ def test_hourly_movements(folder, query, run_with_a_crash):
     )
 
 
-def test_bin_visits(folder, like_a_cluster, warehouse, query, run_with_a_crash):
-    job = BinVisits(folder, DEFAULT_CONFIG)
+def test_bin_visits(folder, warehouse, query, run_with_a_crash):
+    job = BinVisits(folder, warehouse)
     run_with_a_crash(job, "inventory_txns")
     touches = query(
         f"""SELECT bin, ts FROM ({warehouse_sql.TOUCHES_SQL})
@@ -156,7 +156,7 @@ def test_bin_visits(folder, like_a_cluster, warehouse, query, run_with_a_crash):
             visits[-1][2:] = ts, visits[-1][3] + 1
         else:
             visits.append([name, ts, ts, 1])
-    assert bag(job.visits(warehouse.bins)) == bag(visits)
+    assert bag(job.visits()) == bag(visits)
 
 
 def test_count_interference(folder, warehouse, query, run_with_a_crash):
