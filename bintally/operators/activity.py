@@ -100,11 +100,6 @@ def activity_events(movements: DataFrame, stows: DataFrame) -> DataFrame:
     )
 
 
-def latest_times() -> list[Column]:
-    """Aggregates over activity events: the latest time of each kind."""
-    return [F.max(time).alias(time) for time in ACTIVITY_TIMES]
-
-
 def activity_per_bin(events: DataFrame) -> DataFrame:
     """Both activity times of each bin that has at least one. The events may be a stream."""
-    return events.groupBy("bin").agg(*latest_times())
+    return events.groupBy("bin").agg(*(F.max(time).alias(time) for time in ACTIVITY_TIMES))

@@ -59,6 +59,13 @@ def raise_times(table: KeyedTable, rows: DataFrame, times: Sequence[str]) -> Non
     table.upsert(raised.where(_differs(times)))
 
 
+def keep_first_lines(table: KeyedTable, counts: DataFrame) -> None:
+    """Store each count that is new, or that a line from earlier in the export now retimes."""
+    compared = _beside_stored(counts, table.read(), table.key, "left")
+    is_earlier = F.col("first_line_no") < F.col("stored.first_line_no")
+    table.upsert(compared.where(F.isnull("stored") | is_earlier))
+
+
 def add_first_seen(log: DatedLog, records: DataFrame) -> None:
     """Append the first fetched record of each key that the log does not have on any date.
 

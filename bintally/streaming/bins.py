@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bintally.operators import activity, cycles, groups, planning
+from bintally.operators import activity, cycles, groups, merges, planning
 from bintally.operators.joins import having_key_in
 from bintally.plans.warehouse import Warehouse
 from bintally.sources.locations import Location
@@ -24,6 +24,11 @@ def _counts_table(folder: Location) -> KeyedTable:
     return KeyedTable(folder / "counts", columns, ["bin", "audit_name"])
 
 
+def _count_lines(audit_lines: DataFrame) -> DataFrame:
+    named = audit_lines.dropna(subset=["bin", "audit_name"])
+    return named.select("bin", "audit_name", "line_no", "ts_raw")
+
+
 class _SiteJob(StreamJob):
     """A job that takes the configuration and the static feeds from a warehouse."""
 
@@ -40,7 +45,10 @@ class _SiteJob(StreamJob):
 
 
 class LastActivity(_SiteJob):
-    """Keeps each container's last movement and last stow. The state is two times per container."""
+    """Keeps each container's last movement and last stow.
+
+    Two times per container fit in the state store, which then emits just the rows to upsert.
+    """
 
     def start(self, inventory_txns: DataFrame, container_txns: DataFrame) -> StreamingQuery:
         events = self._activity_events(inventory_txns, container_txns)
@@ -57,20 +65,19 @@ class LastActivity(_SiteJob):
 
 
 class CycleStatus(_SiteJob):
-    """Keeps each bin's first two counts. The state is one row per count.
+    """Keeps each bin's first two counts.
 
     A late line can retime its count and so reorder the bin's others, so all counts are kept and
     the bins in a batch are ranked anew.
     """
 
     def start(self, audit_lines: DataFrame) -> StreamingQuery:
-        named = audit_lines.where(F.isnotnull("audit_name"))
-        return self._start(cycles.audits_per_bin(named), "update")
+        return self._start(_count_lines(audit_lines))
 
     def apply(self, batch: DataFrame) -> None:
         stored = _counts_table(self.folder)
-        changed = stored.upsert(batch)
-        of_changed_bins = having_key_in(stored.read(), changed, ["bin"])
+        merges.keep_first_lines(stored, cycles.audits_per_bin(batch))
+        of_changed_bins = having_key_in(stored.read(), batch, ["bin"])
         counts = cycles.lines_of_audits(of_changed_bins, self._warehouse.audits)
         totals = counts.groupBy("bin").agg(F.count("*").alias("count_total"))
         self._status.upsert(totals.join(cycles.cycles_per_bin(counts, self._config.zone), "bin"))
@@ -91,22 +98,21 @@ class CycleStatus(_SiteJob):
 class NextBins(_SiteJob):
     """Keeps the list of the bins that a run would select now.
 
-    One aggregation follows all three feeds: its state has a row for each count, and one without an
-    audit for each container's activity. The list is then made from per-bin tables alone.
+    The three feeds are followed as one stream, so that a single writer sees all changes. A batch is
+    merged into the tables of activity and counts, and the list is made from those alone.
     """
 
     def start(
         self, inventory_txns: DataFrame, container_txns: DataFrame, audit_lines: DataFrame
     ) -> StreamingQuery:
-        events = self._activity_events(inventory_txns, container_txns).unionByName(
-            audit_lines.where(F.isnotnull("audit_name")), allowMissingColumns=True
-        )
-        return self._start(cycles.audits_per_bin(events, *activity.latest_times()), "update")
+        events = self._activity_events(inventory_txns, container_txns)
+        return self._start(events.unionByName(_count_lines(audit_lines), allowMissingColumns=True))
 
     def apply(self, batch: DataFrame) -> None:
         times, all_counts = _activity_table(self.folder), _counts_table(self.folder)
-        times.upsert(batch.where(F.isnull("audit_name")))
-        all_counts.upsert(batch.where(F.isnotnull("audit_name")))
+        events, lines = batch.where(F.isnull("audit_name")), batch.where(F.isnotnull("audit_name"))
+        merges.raise_times(times, activity.activity_per_bin(events), activity.ACTIVITY_TIMES)
+        merges.keep_first_lines(all_counts, cycles.audits_per_bin(lines))
 
         warehouse, zone = self._warehouse, self._config.zone
         counts = cycles.lines_of_audits(all_counts.read(), warehouse.audits)

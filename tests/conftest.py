@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Neither UTC nor the site's zone, so that any dependence on it shows.
             "spark.sql.session.timeZone": "America/New_York",
         }
