@@ -18,10 +18,10 @@ from bintally.plans.catalog import JOBS
 from bintally.session import build_session
 from bintally.sources.feeds import Feeds, parquet_feeds
 from bintally.sources.landing import landed_feeds, scan_bin_groups
-from bintally.sources.locations import Location
 from bintally.sources.outbox import publish_tasks
 from bintally.sources.snapshots import take_baseline
-from bintally.sources.stored import write_table
+from bintally.workspace.locations import Location
+from bintally.workspace.tables import write_table
 
 log = logging.getLogger("bintally")
 

@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bintally.sources.locations import Location
-from bintally.sources.scratch import checkpointed
+from bintally.workspace.locations import Location
+from bintally.workspace.scratch import checkpointed
 
 
 def log_scaled(count: Column | str) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from bintally.functions.times import local_date
 from bintally.operators.audit_checks import ongoing_audits
-from bintally.sources.scratch import stashed
 from bintally.vocabulary import CANCELLED, ONGOING_STATUSES
+from bintally.workspace.scratch import stashed
 
 # The range runs from the 10th to the 90th percentile, this many standard deviations to either side.
 _RANGE_Z = 1.2816

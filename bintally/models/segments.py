@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bintally.models.classifier import log_scaled
-from bintally.sources.scratch import checkpointed
+from bintally.workspace.scratch import checkpointed
 
 FEATURES = ("line_count", "total_pieces", "touch_count", "idle_days")
 

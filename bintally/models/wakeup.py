@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bintally.functions.times import elapsed
 from bintally.models.classifier import Classifier
 from bintally.operators.activity import distinct_touches
-from bintally.sources.scratch import checkpointed
+from bintally.workspace.scratch import checkpointed
 
 # How far back each of the recent movement counts looks.
 _LOOK_BACK = {f"touches_{days}d": timedelta(days=days) for days in (30, 90, 180)}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bintally.functions.numbers import whole_count
 from bintally.functions.times import local_date
-from bintally.sources.scratch import stashed
+from bintally.workspace.scratch import stashed
 
 # The weight of a past week falls by this factor with each further week: it halves in two.
 _DECAY = 0.5**0.5

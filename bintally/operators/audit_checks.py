@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from bintally.functions.numbers import whole_count
 from bintally.functions.tasks import TASK_NAME_PATTERN
 from bintally.operators.cycles import lines_of_audits
-from bintally.sources.scratch import stashed
 from bintally.vocabulary import CANCELLED, ONGOING_STATUSES
+from bintally.workspace.scratch import stashed
 
 
 def _is_cancelled() -> Column:

@@ -13,7 +13,7 @@ from bintally.functions.numbers import quantity_sum
 from bintally.functions.times import aggregate_instant, local_date
 from bintally.operators.activity import bin_flows, bin_touches, distinct_touches
 from bintally.operators.ordering import scan_groups
-from bintally.sources.scratch import checkpointed
+from bintally.workspace.scratch import checkpointed
 
 
 def _timed(counts: DataFrame) -> tuple[DataFrame, Column]:

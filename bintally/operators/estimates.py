@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bintally.functions.times import elapsed, local_date
 from bintally.operators.activity import bin_touches
 from bintally.operators.ordering import scan_groups
-from bintally.sources.scratch import checkpointed
+from bintally.workspace.scratch import checkpointed
 
 # 2**14 registers give distinct counts a standard error of 0.8%, in 8 KB.
 _SKETCH_BITS = 14

@@ -1,7 +1,8 @@
 """Bringing stored tables up to date from new rows alone.
 
 Every merge writes only the rows that change, and changes nothing when it is run again, so a job
-that stopped can simply be repeated.
+that stopped can simply be repeated. ``order`` names the columns that tell which of two fetched
+records was received first.
 """
 
 from __future__ import annotations
@@ -16,9 +17,8 @@ from pyspark.sql import functions as F
 from bintally.functions.numbers import quantity_sum
 from bintally.operators.cycles import CYCLE_COLUMNS
 from bintally.operators.ordering import runs, scan_groups
-from bintally.sources.pages import FETCH_ORDER
-from bintally.sources.scratch import stashed
-from bintally.sources.stored import DatedLog, KeyedTable
+from bintally.workspace.scratch import stashed
+from bintally.workspace.tables import DatedLog, KeyedTable
 
 # The parts of the status report whose changes are told apart.
 REPORT_PARTS = {
@@ -37,13 +37,13 @@ def _differs(columns: Iterable[str]) -> Column:
     return reduce(or_, (~F.col(name).eqNullSafe(F.col("stored")[name]) for name in columns))
 
 
-def upsert_latest(table: KeyedTable, records: DataFrame) -> DataFrame:
+def upsert_latest(table: KeyedTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
     """Store the last fetched record of each key.
 
     Returns the keys that changed, with the ``outcome`` inserted or updated.
     """
-    values = [name for name in records.columns if name not in (*table.key, *FETCH_ORDER)]
-    last = F.max(F.struct(*FETCH_ORDER, *values)).alias("last")
+    values = [name for name in records.columns if name not in (*table.key, *order)]
+    last = F.max(F.struct(*order, *values)).alias("last")
     latest = records.groupBy(table.key).agg(last).select(*table.key, "last.*")
     before = table.read()
     compared = _beside_stored(latest, before, table.key, "left")
@@ -66,20 +66,20 @@ def keep_first_lines(table: KeyedTable, counts: DataFrame) -> None:
     table.upsert(compared.where(F.isnull("stored") | is_earlier))
 
 
-def add_first_seen(log: DatedLog, records: DataFrame) -> None:
+def add_first_seen(log: DatedLog, records: DataFrame, order: Sequence[str]) -> None:
     """Append the first fetched record of each key that the log does not have on any date.
 
     A fetched record may disagree with the stored one on its date, so all dates are searched. Only
     the log's key column is read, and it is not shuffled while the new keys fit in a broadcast.
     """
-    values = [name for name in records.columns if name not in (*log.key, *FETCH_ORDER)]
-    first = F.min(F.struct(*FETCH_ORDER, *values)).alias("first")
+    values = [name for name in records.columns if name not in (*log.key, *order)]
+    first = F.min(F.struct(*order, *values)).alias("first")
     fetched = stashed(records.groupBy(log.key).agg(first).select(*log.key, "first.*"))
     known = log.read().join(fetched, log.key, "left_semi")
     log.append(fetched.join(known, log.key, "left_anti"))
 
 
-def extend_status_history(history: KeyedTable, records: DataFrame) -> None:
+def extend_status_history(history: KeyedTable, records: DataFrame, order: Sequence[str]) -> None:
     """Open a version for each change of ``audit_status`` in the fetched audit records.
 
     An audit's current version notes the last fetch that showed it, in ``seen_fetch_id``. Records
@@ -94,11 +94,11 @@ def extend_status_history(history: KeyedTable, records: DataFrame) -> None:
 
     # Without a place in the fetch order, the current version sorts before the new records.
     ongoing = audits.where(F.isnotnull("stored")).select("audit_id", "stored.audit_status")
-    observed = news.select("audit_id", "audit_status", *FETCH_ORDER).unionByName(
+    observed = news.select("audit_id", "audit_status", *order).unionByName(
         ongoing, allowMissingColumns=True
     )
     closed_before = F.coalesce(F.col("stored.version_no") - 1, F.lit(0))
-    versions = runs(observed, ["audit_id"], FETCH_ORDER, "audit_status").join(audits, "audit_id")
+    versions = runs(observed, ["audit_id"], order, "audit_status").join(audits, "audit_id")
     history.upsert(
         versions.withColumns(
             {

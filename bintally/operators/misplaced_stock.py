@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bintally.functions.times import shifted
 from bintally.operators.ordering import scan_groups
-from bintally.sources.scratch import checkpointed
+from bintally.workspace.scratch import checkpointed
 
 _ALIKE = ["item_code", "amount"]
 _TIME_LINE = ["ts", "side", "turn"]

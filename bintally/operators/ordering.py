@@ -9,59 +9,52 @@ window inside each block, and pass one summary row from block to block.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from bintally.sources.scratch import checkpointed
+from bintally.workspace.scratch import checkpointed
 
 Order = Sequence[Column | str]
 
 
-class _Total:
-    """The sum over the row and all rows before it."""
+class _Scan(NamedTuple):
+    """How one kind of column is worked out from a column of values."""
 
-    @staticmethod
-    def from_others(name: str, window: WindowSpec) -> Column:
-        return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    # What a row takes from the other rows of a window, be they rows of a block or whole blocks.
+    from_others: Callable[[str, WindowSpec], Column]
+    # The aggregate that sums up a block for the others.
+    of_block: Callable[[str], Column]
+    # The result, from the row's own value, the rest of its block and the other blocks.
+    combine: Callable[[Column, Column, Column], Column]
 
-    @staticmethod
-    def of_block(name: str) -> Column:
-        return F.sum(name)
 
-    @staticmethod
-    def combine(own: Column, near: Column, far: Column) -> Column:
-        return F.zeroifnull(own) + F.zeroifnull(near) + F.zeroifnull(far)
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-class _Previous:
-    """The nearest value before the row that is not null."""
+def _position_if_filled(name: str) -> Column:
+    return F.when(F.isnotnull(name), F.col("_position"))
 
-    @staticmethod
-    def from_others(name: str, window: WindowSpec) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(name, ignorenulls=True).over(earlier)
 
-    @staticmethod
-    def of_block(name: str) -> Column:
-        return F.max_by(name, F.when(F.isnotnull(name), F.col("_position")))
-
-    @staticmethod
-    def combine(own: Column, near: Column, far: Column) -> Column:
-        return F.coalesce(near, far)
-
-
-class _Following(_Previous):
-    """The nearest value after the row that is not null."""
-
-    @staticmethod
-    def from_others(name: str, window: WindowSpec) -> Column:
-        return F.expr(f"lead(`{name}`) ignore nulls").over(window)
-
-    @staticmethod
-    def of_block(name: str) -> Column:
-        return F.min_by(name, F.when(F.isnotnull(name), F.col("_position")))
+_TOTAL = _Scan(
+    from_others=lambda name, window: F.sum(name).over(_earlier(window)),
+    of_block=F.sum,
+    combine=lambda own, near, far: F.zeroifnull(own) + F.zeroifnull(near) + F.zeroifnull(far),
+)
+_PREVIOUS = _Scan(
+    from_others=lambda name, window: F.last(name, ignorenulls=True).over(_earlier(window)),
+    of_block=lambda name: F.max_by(name, _position_if_filled(name)),
+    combine=lambda own, near, far: F.coalesce(near, far),
+)
+_FOLLOWING = _Scan(
+    # A frame that reaches to the end of the window would be evaluated anew for every row.
+    from_others=lambda name, window: F.expr(f"lead(`{name}`) ignore nulls").over(window),
+    of_block=lambda name: F.min_by(name, _position_if_filled(name)),
+    combine=lambda own, near, far: F.coalesce(near, far),
+)
 
 
 def scan_groups(
@@ -83,7 +76,7 @@ def scan_groups(
         previous: The nearest value before the row that is not null.
         following: The nearest value after the row that is not null.
     """
-    wanted = {_Total: totals or {}, _Previous: previous or {}, _Following: following or {}}
+    wanted = {_TOTAL: totals or {}, _PREVIOUS: previous or {}, _FOLLOWING: following or {}}
     kinds = {name: kind for kind, values in wanted.items() for name in values}
 
     # Range bounds come from a sample, so the blocks are fixed before they are read twice.
@@ -116,7 +109,9 @@ def scan_groups(
     )
 
 
-def _from_other_blocks(valued: DataFrame, keys: Sequence[str], kinds: Mapping) -> DataFrame:
+def _from_other_blocks(
+    valued: DataFrame, keys: Sequence[str], kinds: Mapping[str, _Scan]
+) -> DataFrame:
     """What each part of a group that spans several blocks takes over from its other parts."""
     parts = valued.groupBy("_block", *keys).agg(
         *(kind.of_block(name).alias(name) for name, kind in kinds.items())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bintally.operators.activity import container_moves
 from bintally.operators.ordering import runs
-from bintally.sources.scratch import stashed
+from bintally.workspace.scratch import stashed
 
 
 def location_mismatches(containers: DataFrame, container_txns: DataFrame) -> DataFrame:

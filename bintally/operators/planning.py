@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bintally.config import CampaignConfig
 from bintally.functions.tasks import lottery_ticket, task_name, task_payload
 from bintally.operators.ordering import first_rows, numbered, scan_groups
-from bintally.sources.scratch import checkpointed
+from bintally.workspace.scratch import checkpointed
 
 
 def tier() -> Column:
@@ -74,6 +74,30 @@ def select_bins_random_ties(pending: DataFrame, bin_count: int, seed: str) -> Da
     )
 
 
+def selection_reasons(
+    containers: DataFrame, group: DataFrame, pending: DataFrame, config: CampaignConfig
+) -> DataFrame:
+    """The ``reason`` for each marked container's fate, and its ``priority_rank`` if it is pending.
+
+    The reason is the first that applies of elsewhere, order_bin, other_group, done, waiting and
+    selected.
+    """
+    queue = prioritise_bins(pending.select("bin", "tier", "last_activity_date"))
+    reason = (
+        F.when(~F.col("parent_name").eqNullSafe(config.site), "elsewhere")
+        .when(F.col("is_order_bin"), "order_bin")
+        .when(F.isnull("group_name"), "other_group")
+        .when(F.isnull("priority_rank"), "done")
+        .when(F.col("priority_rank") > config.bin_count, "waiting")
+        .otherwise("selected")
+    )
+    return (
+        containers.join(group, "bin_type", "left")
+        .join(queue, "bin", "left")
+        .select("bin", "bin_type", "parent_name", reason.alias("reason"), "priority_rank")
+    )
+
+
 def shuffle_bins(selected: DataFrame, seed: str, within: Sequence[str] = ()) -> DataFrame:
     """Give the selected bins a random ``position``, so that no task gets all the idlest ones.
 

@@ -11,7 +11,7 @@ from bintally.functions.numbers import quantity_sum, whole_count
 from bintally.functions.tasks import lottery_ticket
 from bintally.operators.ordering import numbered, scan_groups
 from bintally.operators.planning import tier
-from bintally.sources.scratch import stashed
+from bintally.workspace.scratch import checkpointed, stashed
 
 # The first number of idle days that is too many for each band.
 IDLE_BANDS = {"under_30": 30, "30_89": 90, "90_179": 180, "180_364": 365}
@@ -38,36 +38,33 @@ def campaign_progress(group_bins: DataFrame) -> DataFrame:
     )
 
 
-def finish_date() -> Column:
+def _finish_date() -> Column:
     """The date of the last count that a bin is due in its group, or null while it is pending."""
     return F.when(F.col("cycles") == 2, F.col("cycle2_date")).otherwise(F.col("cycle1_date"))
 
 
 def campaign_burndown(group_bins: DataFrame, first_date: date, last_date: date) -> DataFrame:
     """Finished and remaining bins per group on every date of the range, and the week's pace."""
-    finished = group_bins.groupBy("group_name", finish_date().alias("report_date")).count()
+    finish = _finish_date().alias("report_date")
+    finished = checkpointed(group_bins.groupBy("group_name", finish).count())
 
     # From here on there is one row per group and date.
-    per_group = finished.groupBy("group_name").agg(
-        F.collect_list(F.struct("report_date", "count")).alias("days")
-    )
+    still_open = F.when(F.col("report_date") < first_date, 0).otherwise(F.col("count"))
     calendar = F.sequence(F.lit(first_date), F.lit(max(first_date, last_date)))
-    today = F.col("report_date")
-
-    def bins_where(condition) -> Column:
-        chosen = F.filter("days", lambda day: condition(day["report_date"]))
-        return F.aggregate(chosen, F.lit(0).cast("long"), lambda total, day: total + day["count"])
-
-    week = Window.partitionBy("group_name").orderBy("report_date").rowsBetween(-6, 0)
+    by_date = Window.partitionBy("group_name").orderBy("report_date")
+    finished_bins = whole_count("count")
     return (
-        per_group.withColumn("report_date", F.explode(calendar))
+        finished.groupBy("group_name")
+        .agg(F.sum(still_open).alias("open_at_start"))
+        .withColumn("report_date", F.explode(calendar))
+        .join(finished, ["group_name", "report_date"], "left")
         .select(
             "group_name",
             "report_date",
-            bins_where(lambda finish: finish == today).alias("finished_bins"),
-            bins_where(lambda finish: finish.isNull() | (finish > today)).alias("remaining_bins"),
+            finished_bins.alias("finished_bins"),
+            (F.col("open_at_start") - F.sum(finished_bins).over(by_date)).alias("remaining_bins"),
+            F.avg(finished_bins).over(by_date.rowsBetween(-6, 0)).alias("weekly_pace"),
         )
-        .withColumn("weekly_pace", F.avg("finished_bins").over(week))
     )
 
 

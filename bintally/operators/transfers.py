@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bintally.operators.activity import stock_movements
-from bintally.sources.scratch import stashed
 from bintally.vocabulary import TRANSFER_TYPES
+from bintally.workspace.scratch import stashed
 
 # The results of this many passes are gathered into one table, to keep their union short.
 _PASSES_PER_TABLE = 8

@@ -26,7 +26,7 @@ def _variance(counted: Column, book: Column) -> Column:
 
 
 def typed_lines(audit_lines: DataFrame) -> DataFrame:
-    """The lines with their time and quantities read. The last recount made is the one that holds."""
+    """The lines with their time and quantities read. The last recount is the one that holds."""
     return audit_lines.select(
         "line_no",
         "audit_name",

@@ -21,10 +21,10 @@ from bintally.session import split_skewed_joins
 from bintally.sources.csv_files import write_audit_export, write_csv
 from bintally.sources.feeds import Feeds, parquet_feeds
 from bintally.sources.layouts import STATUS_REPORT
-from bintally.sources.locations import Location
 from bintally.sources.outbox import Outbox, publish_tasks
-from bintally.sources.scratch import checkpointed, work_folder
 from bintally.sources.snapshots import campaign_start, latest_baseline, snapshot_inventory
+from bintally.workspace.locations import Location
+from bintally.workspace.scratch import checkpointed, work_folder
 
 log = logging.getLogger(__name__)
 

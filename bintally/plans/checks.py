@@ -14,7 +14,7 @@ from bintally.operators.stock import stock_per_bin
 from bintally.plans.campaign import warn_about_undated
 from bintally.plans.tasks import DEFAULT_SITES
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse, open_feeds
-from bintally.sources.scratch import stashed
+from bintally.workspace.scratch import stashed
 
 
 def input_checks(

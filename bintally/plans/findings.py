@@ -10,8 +10,8 @@ from bintally.config import CampaignConfig
 from bintally.operators import count_context, cycles, misplaced_stock, transfers, variances
 from bintally.plans.loads import set_aside
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
-from bintally.sources.scratch import work_folder
-from bintally.sources.stored import write_table
+from bintally.workspace.scratch import work_folder
+from bintally.workspace.tables import write_table
 
 
 def campaign_audit_lines(

@@ -9,8 +9,8 @@ from bintally.operators import estimates, transfers
 from bintally.operators.activity import attach_touch_count
 from bintally.operators.progress import velocity_classes
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse, open_feeds
-from bintally.sources.scratch import work_folder
-from bintally.sources.stored import write_table
+from bintally.workspace.scratch import work_folder
+from bintally.workspace.tables import write_table
 
 
 def bin_velocity_classes(

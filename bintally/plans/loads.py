@@ -13,10 +13,10 @@ from bintally.plans.warehouse import DEFAULT_CONFIG, open_feeds
 from bintally.sources import csv_documents
 from bintally.sources.bulk_import import export_import_batches, import_manifest
 from bintally.sources.endpoints import DESCRIPTORS, INVENTORY_TXNS, Endpoint
-from bintally.sources.locations import Location
-from bintally.sources.pages import FETCH, PageLoad, judge_fetches, page_facts, standing_pages
-from bintally.sources.scratch import checkpointed, work_folder
-from bintally.sources.stored import write_table
+from bintally.sources.pages import FETCH, PageLoad, check_fetches, page_facts, standing_pages
+from bintally.workspace.locations import Location
+from bintally.workspace.scratch import checkpointed, work_folder
+from bintally.workspace.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def paged_fetch_check(spark: SparkSession, data_dir: str, folder: str | None = N
     """Tell for every paged request whether it arrived whole, and set aside the pages if not."""
     pages, output = open_feeds(spark, data_dir)["api_pages"], work_folder(spark, folder)
     standing = checkpointed(standing_pages(page_facts(pages)))
-    verdicts = write_table(judge_fetches(standing), output, "fetch_verdicts")
+    verdicts = write_table(check_fetches(standing), output, "fetch_verdicts")
     reasons = verdicts.where(~F.col("complete")).select(*FETCH, "reason")
     set_aside(pages.join(reasons, FETCH), output, "rejected_pages")
     return verdicts.select(

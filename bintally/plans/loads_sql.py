@@ -4,7 +4,8 @@ from bintally.plans.warehouse_sql import folded, instant
 
 STANDING_PAGES_SQL = """
 SELECT fetch_id, endpoint, page_no,
-    CASE WHEN json_type(page, '$.items') = 'ARRAY' THEN json_extract(page, '$.items[*]') END AS items,
+    CASE WHEN json_type(page, '$.items') = 'ARRAY'
+        THEN json_extract(page, '$.items[*]') END AS items,
     CASE WHEN items IS NOT NULL AND json_type(page, '$.pages') IN ('BIGINT', 'UBIGINT')
         THEN TRY_CAST(page ->> '$.pages' AS INT) END AS pages,
     max(pages) FILTER (page_no = 1) OVER (PARTITION BY fetch_id, endpoint) AS pages_declared,
@@ -28,7 +29,8 @@ FETCHED_RECORDS_SQL = f"""
 SELECT fetch_id, endpoint, item,
     row_number() OVER (PARTITION BY fetch_id, endpoint ORDER BY page_no, place) - 1 AS seq
 FROM (
-    SELECT fetch_id, endpoint, page_no, unnest(items) AS item, generate_subscripts(items, 1) AS place
+    SELECT fetch_id, endpoint, page_no, unnest(items) AS item,
+        generate_subscripts(items, 1) AS place
     FROM ({STANDING_PAGES_SQL}) JOIN ({FETCH_VERDICTS_SQL}) USING (fetch_id, endpoint)
     WHERE needed AND complete
 )
@@ -52,7 +54,8 @@ SELECT fetch_id, seq, item ->> 'name' AS type_name,
     coalesce(CAST(item ->> 'isUsableForOrders' AS BOOLEAN),
         NOT json_exists(item, 'isUsableForOrders')) AS for_orders,
     coalesce(CAST(item ->> 'isItemContainable' AS BOOLEAN), false) AS holds_items,
-    CASE WHEN for_orders THEN 'order' WHEN holds_items THEN 'stock' ELSE 'neither' END AS type_class,
+    CASE WHEN for_orders THEN 'order' WHEN holds_items THEN 'stock' ELSE 'neither' END
+        AS type_class,
     coalesce(CAST(item ->> 'subDivisionLength' AS INT), 1)
         * coalesce(CAST(item ->> 'subDivisionWidth' AS INT), 1) AS slot_count,
     CASE WHEN type_name <> '' THEN {folded("type_name")} END AS match_name

@@ -19,7 +19,7 @@ from bintally.operators.activity import attach_touch_count
 from bintally.operators.cycles import campaign_audits
 from bintally.operators.progress import idle_days
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
-from bintally.sources.scratch import work_folder
+from bintally.workspace.scratch import work_folder
 
 DEFAULT_TRAINING_END = datetime(2024, 5, 15, tzinfo=timezone.utc)
 
@@ -36,7 +36,7 @@ def count_error_risk(
     folder: str | None = None,
     training_end: datetime = DEFAULT_TRAINING_END,
 ) -> DataFrame:
-    """Learn which counts find a wrong record, save the model, and score the later counts with it."""
+    """Learn which counts find a wrong record, save the model, and score later counts with it."""
     examples = _count_examples(Warehouse.open(spark, data_dir, config))
     earlier = F.col("count_ts") < training_end
     saved = error_risk.fit(examples.where(earlier)).save(work_folder(spark, folder), "error_risk")

@@ -12,9 +12,9 @@ from bintally.functions.times import local_time
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
 from bintally.sources.csv_files import write_audit_export, write_csv
 from bintally.sources.layouts import BIN_LIST, STATUS_REPORT
-from bintally.sources.locations import Location
-from bintally.sources.scratch import work_folder
 from bintally.sources.snapshots import snapshot_inventory, stored_snapshots
+from bintally.workspace.locations import Location
+from bintally.workspace.scratch import work_folder
 
 
 def write_bin_list(stowed_bins: DataFrame, zone: str, folder: Location) -> DataFrame:

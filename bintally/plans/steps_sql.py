@@ -43,7 +43,9 @@ SELECT *, CAST(row_number() OVER (ORDER BY {TICKET}) AS INT) AS position FROM ({
 
 SPLIT_BINS_SQL = f"""
 SELECT *, CAST(row_number() OVER (PARTITION BY task_no ORDER BY position) AS INT) AS task_position
-FROM (SELECT *, CAST(ntile(13) OVER (ORDER BY position) AS INT) AS task_no FROM ({SHUFFLED_BINS_SQL}))
+FROM (
+    SELECT *, CAST(ntile(13) OVER (ORDER BY position) AS INT) AS task_no FROM ({SHUFFLED_BINS_SQL})
+)
 """
 
 TASK_CONTAINERS_SQL = f"""

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from bintally.config import CampaignConfig
 from bintally.operators import activity, bins, groups, planning
+from bintally.plans.reports import status_report
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
 from bintally.sources import outbox
 from bintally.sources.csv_files import csv_writer, scan_csv, write_csv
 from bintally.sources.layouts import STATUS_REPORT, TASK_LIST
-from bintally.sources.locations import Location
-from bintally.sources.scratch import checkpointed, work_folder
+from bintally.workspace.locations import Location
+from bintally.workspace.scratch import checkpointed, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +27,13 @@ _QUEUE_COLUMNS = ("bin", "tier", "last_activity_date", "priority_rank")
 
 
 def write_task_list(pending: DataFrame, config: CampaignConfig, output: Location) -> DataFrame:
-    """Plan one run from a group's pending bins and write its task list, task by task."""
+    """Plan one run from a group's pending bins and write its task list as one file."""
     tasks = checkpointed(planning.plan_tasks(pending, config))
     selected = tasks.count()
     if selected < config.bin_count:
         log.warning("%d bins were asked for, but only %d are pending", config.bin_count, selected)
-    write_csv(tasks.orderBy("position").select(*TASK_LIST.headers), output, TASK_LIST)
+    in_order = tasks.coalesce(1).sortWithinPartitions("position")
+    write_csv(in_order.select(*TASK_LIST.headers), output, TASK_LIST)
     return tasks.select(*_QUEUE_COLUMNS, "task_name", "task_position")
 
 
@@ -59,6 +61,23 @@ def next_tasks(
     return write_task_list(pending, config, work_folder(spark, folder))
 
 
+def next_tasks_from_report(
+    spark: SparkSession,
+    data_dir: str,
+    config: CampaignConfig = DEFAULT_CONFIG,
+    folder: str | None = None,
+) -> DataFrame:
+    """Plan from the status report in the folder, writing that first if there is none yet.
+
+    Further groups, sizes or seeds can so be planned without another pass over the logs.
+    """
+    output = work_folder(spark, folder)
+    report = output / STATUS_REPORT.file_name
+    if not report.exists():
+        status_report(spark, data_dir, config, output.path)
+    return next_tasks(spark, data_dir, config, output.path, report.path)
+
+
 def publish_tasks(
     spark: SparkSession,
     data_dir: str,
@@ -109,6 +128,17 @@ def count_queue(
     return planning.prioritise_bins(queue, ["group_name"])
 
 
+def selection_reasons(
+    spark: SparkSession, data_dir: str, config: CampaignConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Tell for every container why it is in the next run, or at which step it drops out."""
+    warehouse = Warehouse.open(spark, data_dir, config)
+    containers = bins.flatten_containers(warehouse.feeds["containers"])
+    marked = bins.mark_order_bins(containers, warehouse.feeds["descriptors"])
+    pending = warehouse.pending(warehouse.own_group)
+    return planning.selection_reasons(marked, warehouse.own_group, pending, config)
+
+
 def select_bins_random_ties(
     spark: SparkSession, data_dir: str, config: CampaignConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from bintally.plans.warehouse_sql import (
     NUMBERED_COUNTS_SQL,
     PRIORITY,
     STAMP,
+    STOCK_BINS_SQL,
     TICKET,
     TIER,
     local_date,
@@ -69,6 +70,16 @@ SELECT *, printf(
 FROM selected
 """
 
+SELECTION_REASONS_SQL = f"""
+SELECT bin, bin_descriptor.name AS bin_type, parent_name, CASE
+        WHEN priority_rank <= 700 THEN 'selected' WHEN priority_rank > 700 THEN 'waiting'
+        WHEN bin IN (SELECT bin FROM ({GROUP_BINS_SQL}) WHERE group_name = '書籍') THEN 'done'
+        WHEN bin IN (SELECT bin FROM ({STOCK_BINS_SQL})) THEN 'other_group'
+        WHEN parent_name = 'ASRS-1' THEN 'order_bin' ELSE 'elsewhere'
+    END AS reason, priority_rank
+FROM containers LEFT JOIN ({GROUP_QUEUE_SQL}) USING (bin)
+"""
+
 RANDOM_TIES_SQL = f"""
 SELECT row_number() OVER (ORDER BY tier, last_activity_date NULLS LAST, {TICKET}) AS priority_rank,
     bin, tier, last_activity_date,

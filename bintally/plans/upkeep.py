@@ -23,8 +23,8 @@ from bintally.sources import endpoints
 from bintally.sources.feeds import SCHEMAS
 from bintally.sources.layouts import STATUS_REPORT
 from bintally.sources.pages import FETCH_ORDER
-from bintally.sources.scratch import checkpointed, work_folder
-from bintally.sources.stored import DatedLog, KeyedTable, write_table
+from bintally.workspace.scratch import checkpointed, work_folder
+from bintally.workspace.tables import DatedLog, KeyedTable, write_table
 
 # When earlier runs took place, for the jobs that go back to them unless told other times.
 FIRST_RUN = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -63,7 +63,7 @@ def merge_movement_log(
     records = load_pages(feeds["api_pages"], endpoints.INVENTORY_TXNS, state).records()
     set_aside(records.where(F.isnull("txn_id")), state, "transactions_without_id")
     dated = records.withColumns({"landed_at": F.col("fetched_at"), "txn_date": txn_date})
-    merges.add_first_seen(log, dated.where(F.isnotnull("txn_id")))
+    merges.add_first_seen(log, dated.where(F.isnotnull("txn_id")), FETCH_ORDER)
     return (
         log.read()
         .groupBy("txn_date")
@@ -85,7 +85,7 @@ def merge_containers(spark: SparkSession, data_dir: str, folder: str | None = No
     records = load_pages(feeds["api_pages"], endpoints.CONTAINERS, state).records()
     set_aside(records.where(F.isnull("bin")), state, "containers_without_name")
     named = flatten_containers(records.where(F.isnotnull("bin")), *FETCH_ORDER)
-    outcomes = merges.upsert_latest(table, named)
+    outcomes = merges.upsert_latest(table, named, FETCH_ORDER)
     return table.read().join(outcomes, "bin", "left").fillna("unchanged", "outcome")
 
 
@@ -121,7 +121,7 @@ def merge_audit_statuses(
 
     records = load_pages(feeds["api_pages"], endpoints.AUDITS, state).records()
     statuses = records.select("audit_id", "audit_status", *FETCH_ORDER)
-    merges.extend_status_history(history, statuses.where(F.isnotnull("audit_id")))
+    merges.extend_status_history(history, statuses.where(F.isnotnull("audit_id")), FETCH_ORDER)
     return history.read().drop("seen_fetch_id")
 
 

@@ -1 +1 @@
-"""Readers and writers: the feeds that come in, the files that go out and the state in between."""
+"""Readers and writers for the feeds that come in and the files that go out."""

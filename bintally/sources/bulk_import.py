@@ -9,7 +9,7 @@ from bintally.functions.numbers import whole_count
 from bintally.functions.text import empty_as_null
 from bintally.sources.csv_files import csv_writer, scan_csv
 from bintally.sources.layouts import CsvLayout
-from bintally.sources.locations import Location
+from bintally.workspace.locations import Location
 
 # The most rows that the import accepts in one file, for each kind of import.
 ROW_LIMITS = {

@@ -41,7 +41,7 @@ def _value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def _judged(documents: DataFrame) -> DataFrame:
+def _examined(documents: DataFrame) -> DataFrame:
     """The documents with their ``records``, ``header`` and ``verdict``."""
     records, header = F.col("records"), F.col("header")
     required = F.when(
@@ -70,7 +70,7 @@ def check_documents(documents: DataFrame) -> DataFrame:
     missing_column and long_record (fields have shifted). Short records do no harm.
     """
     record_count = F.when(F.col("verdict") == "ok", F.array_size("records") - 1).cast("long")
-    return _judged(documents).select(
+    return _examined(documents).select(
         "document_id", "export_kind", "verdict", record_count.alias("record_count")
     )
 
@@ -87,7 +87,7 @@ def document_records(documents: DataFrame, kind: str, layout: CsvLayout) -> Data
     # A filter on the verdict would be pushed below the split, and repeat it for every condition.
     sound_records = F.when(F.col("verdict") == "ok", F.col("records"))
     return (
-        _judged(documents.where(F.col("export_kind") == kind))
+        _examined(documents.where(F.col("export_kind") == kind))
         .select("document_id", "verdict", "records", *places)
         .select("*", F.posexplode(sound_records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)

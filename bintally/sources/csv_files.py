@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from bintally.errors import FeedError
 from bintally.functions.numbers import QUANTITY, parse_quantity
 from bintally.sources.layouts import AUDIT_EXPORT, CsvLayout
-from bintally.sources.locations import Location
+from bintally.workspace.locations import Location
 
 _DIALECT = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {

@@ -23,8 +23,8 @@ from bintally.sources.csv_files import scan_audit_export, scan_csv
 from bintally.sources.endpoints import FEED_ENDPOINTS, Endpoint
 from bintally.sources.feeds import Feeds
 from bintally.sources.layouts import AUDIT_EXPORT, INVENTORY
-from bintally.sources.locations import Location
 from bintally.sources.pages import PageLoad
+from bintally.workspace.locations import Location
 
 INVENTORY_FILE = "inventory.csv"
 

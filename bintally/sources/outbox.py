@@ -19,7 +19,7 @@ from bintally.errors import PublishError
 from bintally.operators.planning import task_payloads
 from bintally.sources.csv_files import scan_csv
 from bintally.sources.layouts import TASK_LIST
-from bintally.sources.locations import Location
+from bintally.workspace.locations import Location
 
 log = logging.getLogger(__name__)
 

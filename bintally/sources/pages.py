@@ -4,7 +4,7 @@ A fetch is one paged request. Its first page declares how many pages there are,
 when all of those are present and readable. Loading part of a fetch would silently lose bins or
 movements. Of a page that was received several times, the last copy stands.
 
-Bodies are parsed where they are read. Fetches are then judged on one small row per page.
+Bodies are parsed where they are read. Fetches are then checked on one small row per page.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bintally.functions.times import parse_instant
 from bintally.operators.ordering import scan_groups
 from bintally.sources.endpoints import Endpoint
-from bintally.sources.scratch import checkpointed, stashed
+from bintally.workspace.scratch import checkpointed, stashed
 
 # What identifies a fetch, and the order in which one endpoint's records were received.
 FETCH = ["fetch_id", "endpoint"]
@@ -47,7 +47,7 @@ def _opened(pages: DataFrame, item_type: str) -> DataFrame:
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
-    """What is needed of each page to judge its fetch, whatever the endpoint."""
+    """What is needed of each page to check its fetch, whatever the endpoint."""
     return _opened(pages, "string").drop("items").withColumn("bad_time", F.lit(False))
 
 
@@ -69,7 +69,7 @@ def _is_needed() -> Column:
     return F.col("page_no").between(1, _last_needed_page())
 
 
-def judge_fetches(standing: DataFrame) -> DataFrame:
+def check_fetches(standing: DataFrame) -> DataFrame:
     """From the standing pages, one row per fetch that tells whether it is ``complete``.
 
     ``reason`` is why it cannot be loaded, or null if it can.
@@ -138,7 +138,7 @@ class PageLoad:
             F.some("bad_time").alias("bad_time")
         )
         self._standing = checkpointed(standing_pages(facts))
-        self.verdicts = checkpointed(judge_fetches(self._standing))
+        self.verdicts = checkpointed(check_fetches(self._standing))
 
     def rejected_fetches(self) -> DataFrame:
         """The fetches of which nothing is loaded, with the ``reason``."""

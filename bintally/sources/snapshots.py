@@ -20,7 +20,7 @@ from bintally.functions.text import empty_as_null
 from bintally.operators.stock import site_inventory
 from bintally.sources.csv_files import scan_csv, write_csv
 from bintally.sources.layouts import INVENTORY
-from bintally.sources.locations import Location
+from bintally.workspace.locations import Location
 
 # The name of a baseline around its stamp, and the status that marks its lines.
 BASELINE_NAME = "asrs_initial_inventory_{}.csv"

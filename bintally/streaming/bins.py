@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from bintally.operators import activity, cycles, groups, merges, planning
 from bintally.operators.joins import having_key_in
 from bintally.plans.warehouse import Warehouse
-from bintally.sources.locations import Location
-from bintally.sources.stored import KeyedTable
 from bintally.streaming.job import StreamJob
+from bintally.workspace.locations import Location
+from bintally.workspace.tables import KeyedTable
 
 
 def _activity_table(folder: Location) -> KeyedTable:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bintally.operators.joins import having_key_in
-from bintally.sources.locations import Location
-from bintally.sources.pages import FETCH, judge_fetches, page_facts, standing_pages
-from bintally.sources.stored import KeyedTable
+from bintally.sources.pages import FETCH, check_fetches, page_facts, standing_pages
 from bintally.streaming.job import StreamJob
+from bintally.workspace.locations import Location
+from bintally.workspace.tables import KeyedTable
 
 
 class PageAssembly(StreamJob):
@@ -40,7 +40,7 @@ class PageAssembly(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         arrived = self._pages.upsert(batch)
-        verdicts = judge_fetches(standing_pages(having_key_in(self._pages.read(), arrived, FETCH)))
+        verdicts = check_fetches(standing_pages(having_key_in(self._pages.read(), arrived, FETCH)))
         state = (
             F.when(F.col("complete"), "complete")
             .when(F.col("reason") == "missing_page", "waiting")

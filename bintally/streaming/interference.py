@@ -12,9 +12,9 @@ from bintally.functions.times import parse_instant, period_start, shifted
 from bintally.operators.activity import bin_touches, stock_movements
 from bintally.operators.cycles import lines_of_audits
 from bintally.plans.warehouse import Warehouse
-from bintally.sources.locations import Location
-from bintally.sources.stored import DatedLog
 from bintally.streaming.job import StreamJob, month_of
+from bintally.workspace.locations import Location
+from bintally.workspace.tables import DatedLog
 
 # How long a bin should be left alone once its count is issued.
 QUIET_PERIOD = timedelta(hours=24)
@@ -61,14 +61,20 @@ class CountInterference(StreamJob):
         return self._start(both.dropna(subset=["bin", "ts"]))
 
     def apply(self, batch: DataFrame) -> None:
-        day = period_start("ts", QUIET_PERIOD)
-        touches = batch.where(F.isnotnull("txn_id")).drop("audit_name").withColumn("day", day)
-        touches = touches.withColumn("month", month_of("day"))
+        touches = (
+            batch.where(F.isnotnull("txn_id"))
+            .drop("audit_name")
+            .distinct()
+            .withColumns({"day": period_start("ts", QUIET_PERIOD), "month": month_of("ts")})
+        )
         periods = _quiet_periods(lines_of_audits(batch, self._warehouse.audits))
+        touch_months = self._touches.dates_of(touches)
+        period_months = self._periods.dates_of(periods)
 
-        period_months = self._periods.add(periods)
+        # New periods meet the earlier touches, and new touches meet all periods.
         of_new_periods = _clashes(periods, self._touches.read(period_months))
-        touch_months = self._touches.add(touches)
+        self._periods.add(periods, period_months)
+        self._touches.add(touches, touch_months)
         of_new_touches = _clashes(self._periods.read(touch_months), touches)
         self._alerts.add(of_new_periods.unionByName(of_new_touches), period_months | touch_months)
 
@@ -93,5 +99,6 @@ def _quiet_periods(lines: DataFrame) -> DataFrame:
 
 def _clashes(periods: DataFrame, touches: DataFrame) -> DataFrame:
     in_period = (F.col("ts") >= F.col("opens")) & (F.col("ts") < F.col("closes"))
-    clashes = periods.join(touches, _MEETING).where(in_period).withColumnRenamed("ts", "movement_ts")
-    return clashes.select("audit_name", "bin", "txn_id", "txn_type", "movement_ts", "month")
+    clashes = periods.join(touches, _MEETING).where(in_period)
+    movement_ts = F.col("ts").alias("movement_ts")
+    return clashes.select("audit_name", "bin", "txn_id", "txn_type", movement_ts, "month")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bintally.functions.times import local_date
 from bintally.session import split_skewed_joins
 from bintally.sources.feeds import SCHEMAS
-from bintally.sources.locations import Location
+from bintally.workspace.locations import Location
 
 
 def feed_stream(

@@ -16,9 +16,9 @@ from bintally.operators.activity import bin_touches, stock_movements
 from bintally.operators.joins import having_key_in
 from bintally.plans.warehouse import Warehouse
 from bintally.sources.feeds import SCHEMAS
-from bintally.sources.locations import Location
-from bintally.sources.stored import DatedLog, KeyedTable
 from bintally.streaming.job import StreamJob, month_of
+from bintally.workspace.locations import Location
+from bintally.workspace.tables import DatedLog, KeyedTable
 
 # A movement that lands more than this long after it happened is reported as late.
 LATE_AFTER = timedelta(hours=24)
@@ -69,7 +69,9 @@ class MovementLanding(StreamJob):
 
 def _all_rows_like(batch: DataFrame, seen: DatedLog, key: Sequence[str]) -> DataFrame:
     """Log the batch's rows once each, and return all logged rows that share a key with them."""
-    return having_key_in(seen.read(seen.add(batch)), batch, key)
+    months = seen.dates_of(batch)
+    seen.add(batch, months)
+    return having_key_in(seen.read(months), batch, key)
 
 
 class HourlyMovements(StreamJob):

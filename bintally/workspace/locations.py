@@ -7,10 +7,15 @@ moves to a ``_replaced`` folder beside it, where the site's retention rules can
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrameWriter, SparkSession
 
+# The file that marks a folder as written to the end, and the option that has a writer leave it.
 FINISHED_MARKER = "_SUCCESS"
+LEAVE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Location:
@@ -19,8 +24,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def hadoop_path(self) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def file_system(self) -> JavaObject:
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -30,13 +41,12 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        matches = self.file_system.globStatus((self / pattern).hadoop_path) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return sorted(match.getName() for match in self._glob(pattern))
 
     def finished_names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the matching folders that were written to the end."""
-        markers = self.file_system.globStatus((self / f"{pattern}/{FINISHED_MARKER}").hadoop_path) or []
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
+        markers = self._glob(f"{pattern}/{FINISHED_MARKER}")
+        return sorted(marker.getParent().getName() for marker in markers)
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
@@ -60,8 +70,7 @@ class Location:
 
     def put(self, name: str, writer: DataFrameWriter) -> Location:
         """Make the writer's files the whole content of the entry ``name``."""
-        unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        return self.put_with(name, unmarked.save)
+        return self.put_with(name, writer.option(LEAVE_MARKER, False).save)
 
     def put_with(self, name: str, save: Callable[[str], None]) -> Location:
         """Make what ``save`` writes to a new path the whole content of the entry ``name``.
@@ -77,3 +86,7 @@ class Location:
         draft.move_to(target)
         target.mark_finished()
         return target
+
+    def _glob(self, pattern: str) -> list[JavaObject]:
+        matches = self.file_system.globStatus((self / pattern).hadoop_path) or []
+        return [match.getPath() for match in matches]

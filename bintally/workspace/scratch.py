@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from bintally.errors import CampaignError
-from bintally.sources.locations import Location
+from bintally.workspace.locations import Location
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bintally.sources.locations import Location
+from bintally.workspace.locations import LEAVE_MARKER, Location
 
 Dates = set[date | None]
 
@@ -89,8 +89,7 @@ class KeyedTable:
         taken = [int(name.partition("-")[0]) for name in self.folder.names("[0-9]*")]
         commit = f"{max(taken, default=0) + 1:010d}-{kind}"
         writer = rows.select(self._schema.names).to(self._schema).write
-        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marking.parquet(f"{self.folder}/{commit}")
+        writer.option(LEAVE_MARKER, True).parquet(f"{self.folder}/{commit}")
         return self._scan(commit)
 
 
@@ -124,17 +123,20 @@ class DatedLog:
         paths = [f"{self.folder}/{name}" for name in names]
         return reader.parquet(*paths).select(self._schema.names)
 
-    def add(self, rows: DataFrame, dates: Dates | None = None) -> Dates:
+    def dates_of(self, rows: DataFrame) -> Dates:
+        """The dates on which the rows fall. The calendar bounds their number."""
+        return {row[0] for row in rows.select(self._divided_by).distinct().collect()}
+
+    def add(self, rows: DataFrame, dates: Dates | None = None) -> None:
         """Store the rows that are not stored yet. Repeating a stopped call completes it.
 
-        Returns the dates on which the rows fall, whose number the calendar bounds. A caller that
-        knows them saves a pass over the rows by giving them.
+        A caller that knows the rows' dates saves a pass over them by giving them.
         """
-        if dates is None:
-            dates = {row[0] for row in rows.select(self._divided_by).distinct().collect()}
-        distinct = rows.select(self._schema.names).distinct()
-        self.append(distinct.join(self.read(dates), self.key, "left_anti"))
-        return dates
+        new = rows.select(self._schema.names).distinct()
+        if self._date_folders():
+            stored = self.read(self.dates_of(rows) if dates is None else dates)
+            new = new.join(stored, self.key, "left_anti")
+        self.append(new)
 
     def append(self, rows: DataFrame) -> None:
         """Store rows that are known to be new. A busy date is spread over several tasks."""
@@ -142,7 +144,7 @@ class DatedLog:
         options = {
             # Under a shared attempt id, this write would commit what a crashed one left behind.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            LEAVE_MARKER: True,
         }
         writer = balanced.write.options(**options).partitionBy(self._divided_by)
         writer.mode("append").parquet(self.folder.path)

@@ -15,7 +15,7 @@ from tests.support import utc
 
 ODD_NAMES = ["", "007", "NA", " pad ", 'x "y", z', "a\nb", "a\r\nb", "back\\", "ｚ", "𠀋", "b01"]
 BINS = [f"B{number:02d}" for number in range(50)] + ODD_NAMES
-TYPES = ["書籍 Bin", "書籍 Bin", "書籍 Bin", "STD Bin", "Shared", "std bin ", "GROSSE Kiste", "", None]
+TYPES = ["書籍 Bin"] * 3 + ["STD Bin", "Shared", "std bin ", "GROSSE Kiste", "", None]
 SITES = ["ASRS-1"] * 6 + ["　ASRS-1\t", "asrs-1", "ASRS-2", None]
 ITEMS = ["hot", "hot", "01", "1", "", None]
 OWNERS = ["A", "a", None]

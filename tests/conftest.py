@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from bintally.session import build_session
-from bintally.sources.locations import Location
+from bintally.workspace.locations import Location
 from tests.awkward_feeds import awkward_feeds
 from tests.support import session_settings, write_feeds
 
@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The queries are too short for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",

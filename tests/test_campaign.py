@@ -20,7 +20,7 @@ from tests.support import bag, csv_rows, fingerprint, read_feed, table, utc, wri
 IN_MARCH = replace(DEFAULT_CONFIG, run_time=utc("2024-03-01"))
 MARCH_BASELINE = "asrs_initial_inventory_20240301_090000.csv"
 SITE_ARGUMENTS = ["--site", "ASRS-1", "--group", "書籍", "--zone", "Asia/Tokyo"]
-REPORT_AS_TEXT = [["" if value is None else str(value) for value in row] for row in small_site.REPORT]
+REPORT_AS_TEXT = [["" if cell is None else str(cell) for cell in row] for row in small_site.REPORT]
 
 
 def site_feeds(spark, without: str | None = None, **changed) -> Feeds:
@@ -39,7 +39,7 @@ def landing(tmp_path, data_dir):
     folder = tmp_path / "landing"
     for feed, endpoint in FEED_ENDPOINTS.items():
         items = [
-            {key: row[column] for column, key in endpoint.columns.items() if row[column] is not None}
+            {key: row[name] for name, key in endpoint.columns.items() if row[name] is not None}
             for row in read_feed(data_dir, feed)
         ]
         pages = [items[at : at + 2] for at in range(0, len(items), 2)]
@@ -56,7 +56,7 @@ def landing(tmp_path, data_dir):
     return folder
 
 
-def test_a_stopped_run_can_be_started_again_without_moving_the_start(spark, folder, tmp_path, caplog):
+def test_a_stopped_run_can_be_repeated_without_moving_the_start(spark, folder, tmp_path, caplog):
     state, output = folder / "state", folder / "output"
     with pytest.raises(CampaignError, match="exporting the audits"):
         run_campaign(site_feeds(spark, without="audit_lines"), IN_MARCH, state, output)
@@ -79,7 +79,8 @@ def test_a_stopped_run_can_be_started_again_without_moving_the_start(spark, fold
     exported = csv_rows(tmp_path / "state" / "audit_export.csv")
     assert [line[1] for line in exported] == ["Audit name", "A1", "A1", "A1", "A1", "A2", "A4"]
     assert ",".join(csv_rows(tmp_path / "output" / "status_report.csv")[0]) == (
-        "Bin,Type,Slot数,商品数,総Pcs,入出庫日,Cycle1実施日,Cycle1棚卸し名,Cycle2実施日,Cycle2棚卸し名"
+        "Bin,Type,Slot数,商品数,総Pcs,入出庫日,"
+        "Cycle1実施日,Cycle1棚卸し名,Cycle2実施日,Cycle2棚卸し名"
     )
 
 
@@ -124,7 +125,8 @@ def test_feeding_tasks_back_as_audits_plays_out_the_schedule(spark, tmp_path, da
         run_dir = write_feeds(tmp_path / str(run_no), **feeds)
         for task in tasks.next_tasks(spark, run_dir, config).collect():
             played.append((task.bin, task.tier + 1, run_no, task.priority_rank))
-            audits.append((task.task_name, task.task_name, "RECEIVED", "CONTAINER", config.run_time))
+            audit_id = str(len(audits))
+            audits.append((audit_id, task.task_name, "RECEIVED", "CONTAINER", config.run_time))
             lines.append((len(lines), "ASRS-1", task.task_name, str(config.run_time), task.bin))
     assert sorted(name for name, *_ in played) == ["B1", "B1", "B2", "B2", "B3", "B3", "B4"]
     assert bag(played) == schedule

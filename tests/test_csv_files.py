@@ -13,7 +13,8 @@ from bintally.sources.csv_files import scan_csv, write_csv
 from bintally.sources.layouts import INVENTORY, STATUS_REPORT, TASK_LIST
 from tests.support import bag, csv_rows, records, table, write_feeds
 
-NAMES = ["007", "NA", "null", " pad ", 'x "y", z', '"', "a\nb", "a\r\nb", "a\rb", "\\", "#", "", None]
+NAMES = ["007", "NA", "null", " pad ", 'x "y", z', '"']
+NAMES += ["a\nb", "a\r\nb", "a\rb", "\\", "#", "", None]
 
 
 def test_names_survive_a_round_trip(spark, folder, tmp_path):
@@ -34,8 +35,9 @@ def test_an_empty_table_is_written_with_its_header(spark, folder, tmp_path):
 def test_a_file_is_replaced_whole_or_not_at_all(spark, folder, tmp_path):
     write_csv(table(spark, TASK_LIST.schema, [("t", "old")]), folder, TASK_LIST)
     new = table(spark, TASK_LIST.schema, [("t", "new")])
+    failing = new.withColumn("bin", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
-        write_csv(new.withColumn("bin", F.raise_error("disk full").cast("string")), folder, TASK_LIST)
+        write_csv(failing, folder, TASK_LIST)
     assert csv_rows(tmp_path / TASK_LIST.file_name)[1:] == [["t", "old"]]
 
     write_csv(new, folder, TASK_LIST)
@@ -45,7 +47,8 @@ def test_a_file_is_replaced_whole_or_not_at_all(spark, folder, tmp_path):
 
 
 def test_an_export_is_read_by_header_name_and_keeps_unknown_columns(folder, tmp_path):
-    export = 'Inventory quantity,Note (v1.0),Inventory container,Inventory MHE\r\n 5,"a,b",007,S\r\nx\r\n'
+    header = "Inventory quantity,Note (v1.0),Inventory container,Inventory MHE"
+    export = header + '\r\n 5,"a,b",007,S\r\nx\r\n'
     (tmp_path / "stock.csv").write_bytes(export.encode("utf-8-sig"))
     lines = scan_csv(folder / "stock.csv", INVENTORY)
     assert bag(lines.select("site", "bin", "quantity", "item_code", "`Note (v1.0)`")) == bag(

@@ -34,7 +34,8 @@ def test_every_kind_of_white_space_is_stripped_from_the_ends_only(spark):
 
 def test_only_plain_decimal_text_is_a_quantity(spark):
     readable = {"7": "7", "007": "7", "\t-1.25 ": "-1.25", "9" * 15 + ".999": "9" * 15 + ".999"}
-    unreadable = [None, "", "-", "+1", "1.", ".5", "1.2345", "1e3", "1,200", "１２", "9" * 16, "NaN"]
+    unreadable = [None, "", "-", "+1", "1.", ".5", "1.2345", "1e3", "1,200", "１２", "NaN"]
+    unreadable.append("9" * 16)
     parsed = evaluate(spark, numbers.parse_quantity("x"), [*readable, *unreadable])
     assert parsed == [*map(Decimal, readable.values()), *[None] * len(unreadable)]
 
@@ -76,7 +77,8 @@ def test_a_strict_time_fails_on_text_but_not_on_null(spark):
 
 def test_times_in_another_format_can_be_read_with_a_pattern(spark):
     slashed = times.parse_instant(F.col("x"), pattern="yyyy/MM/dd HH:mm:ss")
-    assert evaluate(spark, slashed, ["2024/01/02 03:04:05", "?"]) == [utc("2024-01-02 03:04:05"), None]
+    parsed = evaluate(spark, slashed, ["2024/01/02 03:04:05", "?"])
+    assert parsed == [utc("2024-01-02 03:04:05"), None]
 
 
 @pytest.mark.parametrize("zone", ["Asia/Tokyo", "+09:00"])

@@ -52,7 +52,8 @@ def test_a_trace_moves_forward_in_time_and_may_arrive_earlier_by_a_longer_way(sp
     detour = [(f"d{n}", f"d{n + 1}", n + 1) for n in range(10)]
     legs = [
         *(("short", "d0", 0), *detour, ("d10", "hub", 20), ("short", "hub", 50)),
-        *(("hub", "early", 30), ("hub", "late", 60), ("hub", "too early", 20), ("hub", "short", 70)),
+        *(("hub", "early", 30), ("hub", "late", 60), ("hub", "too early", 20)),
+        ("hub", "short", 70),
     ]
     schema = "item_code string, bin string, variance_qty decimal(28,3)"
     lines = table(spark, schema, [("item", "short", Decimal(-1)), ("other", "hub", Decimal(-1))])

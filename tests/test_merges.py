@@ -9,7 +9,7 @@ import pytest
 from bintally.plans import upkeep, upkeep_sql
 from bintally.plans.warehouse import DEFAULT_CONFIG
 from bintally.sources.layouts import STATUS_REPORT
-from bintally.sources.stored import KeyedTable
+from bintally.workspace.tables import KeyedTable
 from tests import small_site
 from tests.awkward_feeds import awkward_feeds
 from tests.support import assert_matches_sql, bag, run_sql, utc, write_feeds
@@ -36,7 +36,7 @@ def early_fetches(tmp_path) -> str:
     ],
     ids=["movement_log", "audit_statuses"],
 )
-def test_fetches_can_be_merged_in_steps_and_again(spark, folder, data_dir, early_fetches, merge, sql):
+def test_fetches_merge_in_steps_and_again(spark, folder, data_dir, early_fetches, merge, sql):
     merge(spark, early_fetches, folder=folder.path)
     for _ in range(2):
         assert_matches_sql(merge(spark, data_dir, folder=folder.path), data_dir, sql)

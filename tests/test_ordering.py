@@ -41,9 +41,8 @@ def test_a_scan_in_blocks_equals_a_scan_of_each_whole_group(spark, pairs):
         neighbours = (before[-1] if before else None, after[0] if after else None)
         expected.append((key, step, value, sum(before) + (value or 0), *neighbours))
     value = F.col("value")
-    scanned = scan_groups(
-        source, ["key"], ["step"], totals={"t": value}, previous={"p": value}, following={"f": value}
-    )
+    columns = {"totals": {"t": value}, "previous": {"p": value}, "following": {"f": value}}
+    scanned = scan_groups(source, ["key"], ["step"], **columns)
     assert bag(scanned) == bag(expected)
 
 

@@ -12,7 +12,7 @@ from bintally.operators.bins import classify_descriptors
 from bintally.plans import loads
 from bintally.sources.endpoints import AUDITS, DESCRIPTORS, INVENTORY_TXNS
 from bintally.sources.landing import scan_paged_json
-from bintally.sources.pages import judge_fetches, page_facts, standing_pages
+from bintally.sources.pages import check_fetches, page_facts, standing_pages
 from tests.support import bag, records, table, utc, write_feeds
 
 NOW = utc("2024-07-01")
@@ -36,7 +36,7 @@ def test_only_one_whole_object_with_an_array_of_items_is_a_good_page(spark):
     ]
     rows = [(n, n, "audits", 1, NOW, body) for n, body in enumerate(good + bad)]
     facts = page_facts(table(spark, "api_pages", rows))
-    verdicts = judge_fetches(standing_pages(facts)).orderBy("fetch_id")
+    verdicts = check_fetches(standing_pages(facts)).orderBy("fetch_id")
     assert [(row["reason"], row["record_count"]) for row in records(verdicts)] == [
         (None, 0),
         (None, 3),
@@ -81,6 +81,7 @@ def test_page_files_are_read_in_the_order_of_their_numbers(folder, tmp_path):
         ("missing_page", {}),
         ("missing_page", {"page-1.json": page(pages=3), "page-3.json": page()}),
         ("bad_page", {"page-1.json": page(pages=2), "page-2.json": '{"items": ['}),
+        ("bad_page", {"page-1.json": page({"id": "not a number"})}),
         ("repeated_page", {"page-1.json": page(), "page-01.json": page()}),
         ("unreadable_time", {"page-1.json": page({"insertTime": "soon"})}),
     ],
@@ -93,12 +94,14 @@ def test_a_faulty_folder_of_pages_is_refused(folder, tmp_path, reason, bodies):
 
 def test_an_unreadable_audit_time_is_only_null(folder, tmp_path):
     land(tmp_path, {"page-1.json": page({"id": "a", "createTime": "soon"})})
-    assert bag(scan_paged_json(folder, AUDITS).select("audit_id", "created_ts")) == bag([("a", None)])
+    audits = scan_paged_json(folder, AUDITS)
+    assert bag(audits.select("audit_id", "created_ts")) == bag([("a", None)])
 
 
 def test_an_absent_order_flag_is_true_but_a_null_one_is_false(folder, tmp_path):
     absent = {"name": "absent", "isItemContainable": True}
-    land(tmp_path, {"page-1.json": page(absent, absent | {"name": "null", "isUsableForOrders": None})})
+    null = absent | {"name": "null", "isUsableForOrders": None}
+    land(tmp_path, {"page-1.json": page(absent, null)})
     classified = classify_descriptors(scan_paged_json(folder, DESCRIPTORS))
     assert bag(classified.select("type_name", "type_class")) == bag(
         [("absent", "order"), ("null", "stock")]

@@ -29,7 +29,8 @@ def stock(spark, name: str):
 def test_the_first_run_takes_the_baseline_and_later_runs_leave_it(spark, folder, tmp_path):
     snapshot_inventory(stock(spark, "first"), IN_MARCH, folder)
     header, line = csv_rows(tmp_path / MARCH)
-    assert (header[-2:], line[1], line[-2:]) == (["Remarks", "status"], "first", ["kept", "Initial"])
+    assert header[-2:] == ["Remarks", "status"]
+    assert (line[1], line[-2:]) == ("first", ["kept", "Initial"])
     assert csv_rows(tmp_path / CURRENT) == [header, line]
 
     baseline = fingerprint(tmp_path / MARCH)

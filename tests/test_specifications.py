@@ -30,6 +30,8 @@ JOB_SQL = {
     "activity_report": reports_sql.ACTIVITY_REPORT_SQL,
     "status_report": reports_sql.STATUS_REPORT_SQL,
     "next_tasks": tasks_sql.NEXT_TASKS_SQL,
+    "next_tasks_from_report": tasks_sql.NEXT_TASKS_SQL,
+    "selection_reasons": tasks_sql.SELECTION_REASONS_SQL,
     "publish_tasks": tasks_sql.TASK_PAYLOADS_SQL,
     "count_queue": tasks_sql.COUNT_QUEUE_SQL,
     "next_tasks_all_sites": tasks_sql.ALL_SITES_TASKS_SQL,

@@ -17,13 +17,13 @@ from bintally.plans import warehouse_sql
 from bintally.plans.loads_sql import FETCH_VERDICTS_SQL
 from bintally.plans.tasks_sql import GROUP_QUEUE_SQL
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
-from bintally.sources.stored import DatedLog, KeyedTable
 from bintally.streaming.bins import CycleStatus, LastActivity, NextBins
 from bintally.streaming.fetches import PageAssembly
 from bintally.streaming.interference import CountInterference
 from bintally.streaming.job import feed_stream
 from bintally.streaming.movements import BinVisits, HourlyMovements, MovementLanding
 from bintally.vocabulary import MOVEMENT_TYPES
+from bintally.workspace.tables import DatedLog, KeyedTable
 from tests.support import assert_matches_sql, bag, read_feed, run_sql
 
 DAY = timedelta(hours=24)
@@ -109,7 +109,8 @@ def test_cycle_status(folder, warehouse, query, run_with_a_crash):
 
 
 def test_next_bins(spark, folder, awkward_data, run_with_a_crash):
-    job = NextBins(folder, Warehouse.open(spark, awkward_data, replace(DEFAULT_CONFIG, bin_count=3)))
+    config = replace(DEFAULT_CONFIG, bin_count=3)
+    job = NextBins(folder, Warehouse.open(spark, awkward_data, config))
     run_with_a_crash(job, "inventory_txns", "container_txns", "audit_lines")
     assert job.read().count() == 3
     assert_matches_sql(job.read(), awkward_data, f"{GROUP_QUEUE_SQL} AND priority_rank <= 3")

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bintally.errors import CampaignError
-from bintally.sources.scratch import scratch_folder, stashed
-from bintally.sources.stored import DatedLog, KeyedTable
+from bintally.workspace.scratch import scratch_folder, stashed
+from bintally.workspace.tables import DatedLog, KeyedTable
 from tests.support import arrow_table, bag, table
 
 PAIRS = "value string, id int"
@@ -32,8 +32,9 @@ def test_upserts_replace_by_key_also_across_a_compaction(spark, folder):
 def test_a_failed_commit_leaves_the_previous_state(spark, folder, tmp_path):
     stored = KeyedTable(folder, PAIRS, ["id"])
     before = stored.replace(table(spark, PAIRS, [("old", 1)]))
-    (tmp_path / "0000000002-whole").mkdir()
-    pq.write_table(arrow_table(PAIRS, [("half", 1)]), tmp_path / "0000000002-whole" / "part.parquet")
+    unfinished = tmp_path / "0000000002-whole"
+    unfinished.mkdir()
+    pq.write_table(arrow_table(PAIRS, [("half", 1)]), unfinished / "part.parquet")
     with pytest.raises(Exception, match="disk full"):
         stored.upsert(before.withColumn("value", F.raise_error("disk full").cast("string")))
     assert bag(stored.read()) == bag([("old", 1)])
