@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Spark's trim knows only the plain space unless it is told otherwise. U+3000 is the last space.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+_LATIN = "".join(c for c in map(chr, range(0x100)) if c.casefold() not in (c, "ss"))
+_OTHER_CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}\p{Cn}&&[^\x00-\xff]]"
+
 # The letters that a trip through upper and lower case does not fold correctly.
 _CAPITAL_SHARP_S = "\u1e9e"
 _DOTLESS_I = "\u0131"
@@ -23,8 +26,17 @@ def stripped(text: Column | str) -> Column:
     return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
-def case_folded(text: Column | str) -> Column:
-    """Unicode case folding, under which ``Große`` and ``GROSSE`` are the same word."""
+def case_folded(text: Column) -> Column:
+    """Unicode case folding, under which ``Große`` and ``GROSSE`` are the same word.
+
+    Spark's case tables take seconds to load in each JVM, so text whose only cased letters are
+    those of Latin-1 is folded without them.
+    """
+    latin = F.translate(F.replace(text, F.lit("ß"), F.lit("ss")), _LATIN, _LATIN.casefold())
+    return F.when(text.rlike(_OTHER_CASED_LETTER), _folded_by_tables(text)).otherwise(latin)
+
+
+def _folded_by_tables(text: Column) -> Column:
     upper = F.upper(F.replace(text, F.lit(_DOTLESS_I), F.lit(_PLACEHOLDER)))
     # The step in between also keeps Spark from shortening lower(upper(x)) to lower(x).
     lower = F.lower(F.replace(upper, F.lit(_CAPITAL_SHARP_S), F.lit("SS")))

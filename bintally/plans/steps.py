@@ -72,7 +72,7 @@ def stow_moves(
 def last_stow_per_bin(
     spark: SparkSession, data_dir: str, config: CampaignConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Give the latest of those moves for each container, listed or not."""
+    """Give each container's latest move into the site, whether it is listed or not."""
     return activity.last_stow_per_bin(stow_moves(spark, data_dir, config))
 
 
@@ -126,7 +126,7 @@ def campaign_audits(
 def counted_audits(
     spark: SparkSession, data_dir: str, config: CampaignConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """List those of them that count, which are all but the cancelled."""
+    """List the campaign's audits that count, which are all but the cancelled."""
     return Warehouse.open(spark, data_dir, config).audits
 
 
@@ -140,7 +140,7 @@ def lines_of_audits(
 def audits_per_bin(
     spark: SparkSession, data_dir: str, config: CampaignConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Reduce those lines to one timed count per audit and container."""
+    """Reduce the campaign's audit lines to one timed count per audit and container."""
     return Warehouse.open(spark, data_dir, config).counts
 
 
@@ -170,7 +170,7 @@ def bins_in_group(
 def pending_bins(
     spark: SparkSession, data_dir: str, config: CampaignConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """List those of them that still await a count, with their tier and activity date."""
+    """List the group's bins that still await a count, with their tier and activity date."""
     warehouse = Warehouse.open(spark, data_dir, config)
     return warehouse.pending(warehouse.own_group).select("bin", "tier", "last_activity_date")
 
@@ -185,7 +185,7 @@ def prioritise_bins(
 def select_bins(
     spark: SparkSession, data_dir: str, config: CampaignConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Take as many of the first as one run counts."""
+    """Take as many of the first-ranked pending bins as one run counts."""
     return planning.select_bins(pending_bins(spark, data_dir, config), config.bin_count)
 
 
@@ -199,7 +199,7 @@ def shuffle_bins(
 def split_into_tasks(
     spark: SparkSession, data_dir: str, config: CampaignConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Cut that order into near-equal tasks."""
+    """Cut the shuffled bins into near-equal tasks."""
     return planning.split_into_tasks(shuffle_bins(spark, data_dir, config), config.task_count)
 
 

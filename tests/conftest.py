@@ -8,7 +8,7 @@ from tests.awkward_feeds import awkward_feeds
 from tests.support import session_settings, write_feeds
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     session = build_session(
         {
@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             # The queries are too short for the optimising compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.shuffle.sort.bypassMergeThreshold": "0",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             # Neither UTC nor the site's zone, so that any dependence on it shows.

@@ -21,7 +21,8 @@ def evaluate(spark, expression, values, value_type="string") -> list:
 def test_names_fold_as_unicode_says_for_every_character(spark):
     characters = map(chr, range(sys.maxunicode))
     assigned = "".join(c for c in characters if unicodedata.category(c) not in ("Cn", "Cs", "Co"))
-    names = [assigned[at : at + 40] for at in range(0, len(assigned), 40)] + ["ΟΔΟΣ", " Große\t"]
+    words = [assigned[at : at + 40] for at in range(0, len(assigned), 40)]
+    names = [*assigned, *words, "ΟΔΟΣ", " Große\t", "Größe Ω"]
     folded = evaluate(spark, text.normalise_name("x"), [*names, None])
     assert folded == [*(name.strip().casefold() for name in names), ""]
 
