@@ -60,7 +60,7 @@ def attach_ignored_txns(
     mentions = container_txns.select("bin", "txn_id", F.lit("container").alias("log")).unionByName(
         stock_touches.select("bin", "txn_id", F.lit("stock").alias("log"))
     )
-    counts = mentions.join(bins, "bin", "left_semi").distinct().groupBy("bin").count()
+    counts = mentions.distinct().join(bins, "bin", "left_semi").groupBy("bin").count()
     return bins.join(counts, "bin", "left").select(
         *bins.columns, whole_count("count").alias("ignored_txns")
     )

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bintally.functions.times import elapsed, local_date
-from bintally.operators.activity import bin_touches
+from bintally.operators.activity import bin_touches, distinct_touches
 from bintally.operators.ordering import scan_groups
-from bintally.workspace.scratch import checkpointed
 
 # 2**14 registers give distinct counts a standard error of 0.8%, in 8 KB.
 _SKETCH_BITS = 14
@@ -20,6 +18,9 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
+# Every scanning task makes a frequent-items sketch, and one task merges them all.
+_MOST_SKETCHES = 10_000
+
 
 def active_bin_sketches(movements: DataFrame, zone: str) -> DataFrame:
     """A HyperLogLog ``sketch`` of the containers handled, per ``month_start`` and ``txn_type``."""
@@ -39,8 +40,8 @@ def active_bin_totals(sketches: DataFrame) -> DataFrame:
 
 def idle_gap_quantiles(bins: DataFrame, movements: DataFrame) -> DataFrame:
     """For each bin type, quantiles of the hours from one movement of a bin to its next."""
-    touches = bin_touches(movements.where(F.isnotnull("ts"))).select("bin", "txn_id", "ts")
-    typed = touches.join(bins.select("bin", "bin_type"), "bin").distinct()
+    touches = distinct_touches(movements.where(F.isnotnull("ts")), "ts")
+    typed = touches.join(bins.select("bin", "bin_type"), "bin")
     gaps = scan_groups(typed, ["bin"], ["ts", "txn_id"], previous={"since": F.col("ts")})
     hours = elapsed("since", "ts", timedelta(hours=1))
     quantiles = F.percentile_approx(hours, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
@@ -57,19 +58,15 @@ def idle_gap_quantiles(bins: DataFrame, movements: DataFrame) -> DataFrame:
 def busiest_containers(movements: DataFrame, one_in: int = 2000) -> DataFrame:
     """The containers that take at least one in so many of all touches, repeated rows included.
 
-    A first scan finds candidates with a frequent-items summary of ``2 * one_in`` counters, which
-    misses none that qualifies. A second counts just those, and all other names as one.
+    A frequent-items sketch finds them in one scan. Its estimates are never too low, and too high
+    by at most a quarter of the share looked for, so none is missed and few are reported in excess.
     """
-    touches = bin_touches(movements).select("bin")
-    (candidates,) = touches.stat.freqItems(["bin"], support=1 / (2 * one_in)).first()
-    names = pa.table({"candidate": pa.array(candidates, pa.string())})
-    shortlist = movements.sparkSession.createDataFrame(names)
-    loads = checkpointed(
-        touches.join(F.broadcast(shortlist), F.col("bin") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("bin"))
-        .agg(F.count("*").alias("estimated_load"))
-    )
-    total = loads.agg(F.sum("estimated_load")).scalar()
-    return loads.withColumn("total_load", total).where(
-        F.isnotnull("bin") & (F.col("estimated_load") * one_in >= F.col("total_load"))
+    # The error is at most 2.625 / counters of the total, so fewer than 2 * one_in can qualify.
+    most_frequent = F.expr(f"approx_top_k(bin, {2 * one_in}, {11 * one_in})")
+    return (
+        bin_touches(movements)
+        .coalesce(_MOST_SKETCHES)
+        .agg(most_frequent.alias("busiest"), F.count("*").alias("total_load"))
+        .select(F.inline("busiest").alias("bin", "estimated_load"), "total_load")
+        .where(F.col("estimated_load") * one_in >= F.col("total_load"))
     )

@@ -33,11 +33,11 @@ FROM (SELECT bin, min(origin) AS cluster_id FROM reached GROUP BY bin)
 JOIN (SELECT bin, count(*) AS neighbour_count FROM links GROUP BY bin) USING (bin)
 """
 
-BUSIEST_CONTAINERS_SQL = f"""
-SELECT bin, count(*) AS estimated_load, CAST(sum(count(*)) OVER () AS BIGINT) AS total_load
+CONTAINER_LOADS_SQL = f"""
+SELECT bin, count(*) AS load
 FROM (
     SELECT unnest(list_distinct([src_bin, dst_bin])) AS bin FROM inventory_txns WHERE {IS_MOVEMENT}
-) GROUP BY bin QUALIFY estimated_load * 2000 >= total_load
+) GROUP BY bin
 """
 
 EXACT_ACTIVE_BINS_SQL = f"""

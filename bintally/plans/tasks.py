@@ -37,6 +37,13 @@ def write_task_list(pending: DataFrame, config: CampaignConfig, output: Location
     return tasks.select(*_QUEUE_COLUMNS, "task_name", "task_position")
 
 
+def _write_task_lists(tasks: DataFrame, within: Sequence[str], output: Location) -> None:
+    named = tasks.withColumns({name: output.folder_name(F.col(name)) for name in within})
+    in_order = named.repartition(*within).sortWithinPartitions(*within, "position")
+    writer = csv_writer(in_order.select(*within, *TASK_LIST.headers), TASK_LIST)
+    output.put("task_lists", writer.partitionBy(*within))
+
+
 def pending_in_report(report: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The pending bins of the configured group, going by a finished status report."""
     return planning.pending_bins(groups.bins_in_group(report, warehouse.own_group))
@@ -112,9 +119,7 @@ def next_tasks_all_sites(
     )
     pending = warehouse.with_activity(due.join(stows, ["bin", "site"], "left"))
     tasks = checkpointed(planning.plan_tasks(pending, config, pair))
-    lists = tasks.repartition(*pair).sortWithinPartitions(*pair, "position")
-    writer = csv_writer(lists.select(*pair, *TASK_LIST.headers), TASK_LIST).partitionBy(*pair)
-    work_folder(spark, folder).put("task_lists", writer)
+    _write_task_lists(tasks, pair, work_folder(spark, folder))
     return tasks.select(*pair, "bin", "tier", "priority_rank", "task_name")
 
 

@@ -144,7 +144,7 @@ class BinVisits(StreamJob):
         return self._start(touches.withColumns(facts))
 
     def apply(self, batch: DataFrame) -> None:
-        listed = batch.join(self._warehouse.bins, "bin", "left_semi")
+        listed = batch.distinct().join(self._warehouse.bins, "bin", "left_semi")
         # Within a slice as long as the allowed pause, all movements belong to one visit.
         slices = (
             _all_rows_like(listed, self._seen, self._days.key)

@@ -11,7 +11,8 @@ from collections.abc import Callable
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 # The file that marks a folder as written to the end, and the option that has a writer leave it.
 FINISHED_MARKER = "_SUCCESS"
@@ -60,6 +61,11 @@ class Location:
     def mark_finished(self) -> None:
         self.file_system.createNewFile((self / FINISHED_MARKER).hadoop_path)
 
+    def folder_name(self, name: Column) -> Column:
+        """A value as a folder name: percent-encoded if the JVM's locale could not write it."""
+        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
+        return name if encoding == "UTF-8" else F.url_encode(name)
+
     def move_to(self, target: Location) -> None:
         """Rename this entry to a path that is still free."""
         if target.exists():

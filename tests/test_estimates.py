@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bintally.operators.estimates import busiest_containers
 from bintally.plans import handling
-from bintally.plans.handling_sql import EXACT_ACTIVE_BINS_SQL, IDLE_GAPS_SQL
+from bintally.plans.handling_sql import CONTAINER_LOADS_SQL, EXACT_ACTIVE_BINS_SQL, IDLE_GAPS_SQL
 from tests.support import bag, records, run_sql, sample_data, write_feeds
 
 
@@ -45,12 +45,27 @@ def test_gap_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
             assert hours[lowest - 1] <= row[name] <= hours[highest - 1]
 
 
+def assert_busiest_within_bounds(result, loads: dict[str, int], one_in: int) -> None:
+    total = sum(loads.values())
+    reported = records(result)
+    names = [row["bin"] for row in reported]
+    assert len(set(names)) == len(names)
+    assert set(names) >= {name for name, load in loads.items() if load * one_in >= total}
+    for row in reported:
+        assert row["total_load"] == total and row["estimated_load"] * one_in >= total
+        assert 0 <= row["estimated_load"] - loads[row["bin"]] <= total / one_in / 4
+
+
+def test_the_busiest_containers_are_all_found_with_nearly_their_load(spark, data_dir):
+    loads = dict(bag(run_sql(data_dir, CONTAINER_LOADS_SQL).to_pylist()).keys())
+    assert_busiest_within_bounds(handling.approx_busiest_containers(spark, data_dir), loads, 2000)
+
+
 def test_no_busy_container_is_lost_among_far_more_names_than_counters(spark):
     number = F.col("id")
     name = F.when(number % 3 == 0, "hot").when(number % 30 == 1, "just enough")
     movements = spark.range(0, 60_000, 1, 16).select(
         name.otherwise(number.cast("string")).alias("src_bin"), F.lit(None).alias("dst_bin")
     )
-    assert bag(busiest_containers(movements, one_in=30)) == bag(
-        [("hot", 20_000, 60_000), ("just enough", 2_000, 60_000)]
-    )
+    loads = dict(movements.groupBy("src_bin").count().collect())
+    assert_busiest_within_bounds(busiest_containers(movements, one_in=30), loads, 30)

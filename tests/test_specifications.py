@@ -82,7 +82,6 @@ JOB_SQL = {
     "container_root_location": stock_sql.ROOT_LOCATIONS_SQL,
     "bin_velocity_classes": handling_sql.VELOCITY_CLASSES_SQL,
     "transfer_clusters": handling_sql.TRANSFER_CLUSTERS_SQL,
-    "approx_busiest_containers": handling_sql.BUSIEST_CONTAINERS_SQL,
 }
 
 STEP_SQL = {
