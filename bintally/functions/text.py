@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Spark's trim knows only the plain space unless it is told otherwise. U+3000 is the last space.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# The Latin-1 letters that fold to one other letter, and a pattern for all cased letters beyond.
 _LATIN = "".join(c for c in map(chr, range(0x100)) if c.casefold() not in (c, "ss"))
 _OTHER_CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}\p{Cn}&&[^\x00-\xff]]"
 

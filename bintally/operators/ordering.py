@@ -91,19 +91,21 @@ def scan_groups(
     valued = blocks.withColumns({name: wanted[kind][name] for name, kind in kinds.items()})
 
     in_block = Window.partitionBy("_block", *keys).orderBy("_position")
-    scanned = valued.repartitionById(max(block_count, 1), "_block").withColumns(
-        {f"_near_{name}": kind.from_others(name, in_block) for name, kind in kinds.items()}
-    )
-    far = dict.fromkeys(kinds, F.lit(None))
+    near = {f"_near_{name}": kind.from_others(name, in_block) for name, kind in kinds.items()}
     if block_count > 1:
         # Only the first and the last group of a block can reach beyond it: two rows per block.
-        carried = F.broadcast(_from_other_blocks(valued, keys, kinds))
-        scanned = scanned.join(carried, F.struct("_block", *keys) == F.col("_part"), "left")
-        far = {name: F.col(f"_far_{name}") for name in kinds}
+        far = F.broadcast(_from_other_blocks(valued, keys, kinds))
+        scanned = (
+            valued.repartitionById(block_count, "_block")
+            .withColumns(near)
+            .join(far, F.struct("_block", *keys) == F.col("_part"), "left")
+        )
+    else:
+        scanned = valued.withColumns(near | {f"_far_{name}": F.lit(None) for name in kinds})
     return scanned.select(
         *rows.columns,
         *(
-            kind.combine(F.col(name), F.col(f"_near_{name}"), far[name]).alias(name)
+            kind.combine(F.col(name), F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
             for name, kind in kinds.items()
         ),
     )
@@ -143,6 +145,8 @@ def first_rows(
     threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit > threshold:
         return numbered(rows, keys, order, name).where(F.col(name) <= limit)
+    if not keys:
+        rows = rows.orderBy(*order).limit(limit)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     first = rows.withColumn(name, rank).where(F.col(name) <= limit)
     return first.withColumn(name, F.col(name).cast("long"))

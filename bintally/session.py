@@ -16,6 +16,7 @@ _SETTINGS = {
     _SPLIT_SKEWED_JOINS: "true",
     # A run is many short queries over the same tables. These cut the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bintally.config import CampaignConfig
 from bintally.errors import PublishError
+from bintally.functions.tasks import TASK_NAME_PATTERN
 from bintally.operators.planning import task_payloads
 from bintally.sources.csv_files import scan_csv
 from bintally.sources.layouts import TASK_LIST
@@ -84,6 +85,15 @@ def publish_tasks(
         log.warning("run %s keeps the payloads of its first attempt", config.stamp)
     else:
         tasks = scan_csv(output / TASK_LIST.file_name, TASK_LIST, line_numbers=True)
+        _refuse_other_runs(tasks, config.stamp)
         outbox.prepare(task_payloads(tasks.dropna(subset=["task_name", "bin"]), "line_no"))
     outbox.deliver(hand_over)
     return outbox
+
+
+def _refuse_other_runs(tasks: DataFrame, stamp: str) -> None:
+    """A run that fails early leaves the previous list in place, which must not go out again."""
+    named_for = F.regexp_extract("task_name", TASK_NAME_PATTERN, 1)
+    stale = tasks.where(~named_for.isin("", stamp)).first()
+    if stale:
+        raise PublishError(f"{stale.task_name} is not a task of run {stamp}")

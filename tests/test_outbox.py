@@ -35,6 +35,13 @@ def test_nothing_is_published_while_publishing_is_off(folder, tmp_path):
     assert folder.names() == ["next_tasks.csv"]
 
 
+def test_the_task_list_of_an_earlier_run_is_not_sent_again(folder, tmp_path):
+    write_task_list(tmp_path, "Audit_20240630_090000_01,A")
+    with pytest.raises(PublishError, match="not a task of run 20240701_090000"):
+        publish_tasks(folder, PUBLISHING)
+    assert folder.names() == ["next_tasks.csv"]
+
+
 def test_a_retry_sends_the_rest_of_the_first_plan_and_nothing_twice(folder, tmp_path):
     write_task_list(tmp_path, *(f"T_{number},B{number}" for number in range(98, 103)))
     sent = []
