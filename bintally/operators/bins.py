@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bintally.functions.numbers import slot_count
@@ -19,19 +19,25 @@ def site_containers(containers: DataFrame, *sites: str) -> DataFrame:
     return containers.where(F.col("parent_name").isin(*sites))
 
 
+def _for_orders() -> Column:
+    return F.coalesce("for_orders", F.lit(True))
+
+
+def _holds_items() -> Column:
+    return F.coalesce("holds_items", F.lit(False))
+
+
 def classify_descriptors(descriptors: DataFrame) -> DataFrame:
     """Fill in the flags that a container type leaves out, and say what it is used for.
 
     A type is for orders unless it says otherwise, and holds items only if it says so. Adds
     ``type_class`` (order, stock or neither), ``slot_count`` and ``match_name``.
     """
-    for_orders = F.coalesce("for_orders", F.lit(True))
-    holds_items = F.coalesce("holds_items", F.lit(False))
-    type_class = F.when(for_orders, "order").when(holds_items, "stock").otherwise("neither")
+    type_class = F.when(_for_orders(), "order").when(_holds_items(), "stock").otherwise("neither")
     return descriptors.withColumns(
         {
-            "for_orders": for_orders,
-            "holds_items": holds_items,
+            "for_orders": _for_orders(),
+            "holds_items": _holds_items(),
             "type_class": type_class,
             "slot_count": slot_count("div_length", "div_width"),
             "match_name": F.when(F.col("type_name") != "", normalise_name("type_name")),
@@ -41,17 +47,16 @@ def classify_descriptors(descriptors: DataFrame) -> DataFrame:
 
 def order_type_names(descriptors: DataFrame) -> DataFrame:
     """The distinct ``match_name`` of the types that carry orders and so are never counted."""
-    order_types = classify_descriptors(descriptors).where(F.col("type_class") == "order")
-    return order_types.where(F.col("type_name") != "").select("match_name").distinct()
+    order_types = descriptors.where(_for_orders() & (F.col("type_name") != ""))
+    return order_types.select(normalise_name("type_name").alias("match_name")).distinct()
 
 
 def stock_type_slots(descriptors: DataFrame) -> DataFrame:
     """The ``slot_count`` of each stock ``bin_type``. The last entry in the feed holds."""
     return (
-        classify_descriptors(descriptors)
-        .where(F.col("type_class") == "stock")
+        descriptors.where(_holds_items() & ~_for_orders())
         .groupBy(F.col("type_name").alias("bin_type"))
-        .agg(F.max_by("slot_count", "seq").alias("slot_count"))
+        .agg(F.max_by(slot_count("div_length", "div_width"), "seq").alias("slot_count"))
     )
 
 
