@@ -28,6 +28,18 @@ from bintally.workspace.scratch import checkpointed, work_folder
 
 log = logging.getLogger(__name__)
 
+# Opening a landed feed checks it, so a run opens all of its feeds before it writes anything.
+_RUN_FEEDS = (
+    "containers",
+    "descriptors",
+    "bin_groups",
+    "inventory",
+    "container_txns",
+    "inventory_txns",
+    "audits",
+    "audit_lines",
+)
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -56,6 +68,7 @@ def run_campaign(
     """
     split_skewed_joins(state.spark)
     with _stage("checking the inputs"):
+        feeds.open_now(state.spark, _RUN_FEEDS)
         _check_inputs(Warehouse(feeds, config))
     with _stage("saving the stock"):
         snapshot_inventory(feeds["inventory"], config, state)
@@ -110,7 +123,6 @@ def warn_about_undated(undated_bins: DataFrame) -> None:
 
 
 def _check_inputs(warehouse: Warehouse) -> None:
-    """Everything that can refuse a run is looked at before the first write."""
     config, feeds = warehouse.config, warehouse.feeds
     if config.refuse_ongoing and not ongoing_audits(feeds["audits"]).isEmpty():
         raise OngoingAuditError("some audits are still in progress")

@@ -10,6 +10,7 @@ from bintally.config import CampaignConfig
 from bintally.operators import count_context, cycles, misplaced_stock, transfers, variances
 from bintally.plans.loads import set_aside
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
+from bintally.session import at_once
 from bintally.workspace.scratch import work_folder
 from bintally.workspace.tables import write_table
 
@@ -25,8 +26,12 @@ def campaign_audit_lines(
     Values that cannot be read become null and are reported beside it; their lines stay.
     """
     lines, output = Warehouse.open(spark, data_dir, config).audit_lines, work_folder(spark, folder)
-    set_aside(variances.unreadable_values(lines), output, "unreadable_audit_values")
-    return write_table(variances.typed_lines(lines), output, "campaign_audit_lines")
+    typed, _ = at_once(
+        spark,
+        lambda: write_table(variances.typed_lines(lines), output, "campaign_audit_lines"),
+        lambda: set_aside(variances.unreadable_values(lines), output, "unreadable_audit_values"),
+    )
+    return typed
 
 
 def audit_history(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bintally.config import CampaignConfig
 from bintally.functions.times import local_time
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
+from bintally.session import at_once
 from bintally.sources.csv_files import write_audit_export, write_csv
 from bintally.sources.layouts import BIN_LIST, STATUS_REPORT
 from bintally.sources.snapshots import snapshot_inventory, stored_snapshots
@@ -69,8 +70,12 @@ def status_report(
 ) -> DataFrame:
     """Write the whole report, with each bin's first two counts, and the campaign's audit export."""
     warehouse, output = Warehouse.open(spark, data_dir, config), work_folder(spark, folder)
-    write_audit_export(warehouse.audit_lines, output)
-    return write_csv(warehouse.with_status(warehouse.slotted_bins), output, STATUS_REPORT)
+    report, _ = at_once(
+        spark,
+        lambda: write_csv(warehouse.with_status(warehouse.slotted_bins), output, STATUS_REPORT),
+        lambda: write_audit_export(warehouse.audit_lines, output),
+    )
+    return report
 
 
 def inventory_snapshot(

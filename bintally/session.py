@@ -1,9 +1,11 @@
-"""Spark settings that the jobs are designed for."""
+"""The Spark session, as the jobs are designed to use it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -38,3 +40,13 @@ def split_skewed_joins(spark: SparkSession) -> None:
     """
     if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
         spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+
+
+def at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions together, so that each fills the cores the others leave idle.
+
+    Returns their results. If any fails, the first failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Iterable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bintally.session import at_once
+
 _STOCK_LINE = (
     "site string, bin string, slot_no int, item_code string, owner_code string, "
     "lot_number string, quantity decimal(18,3)"
@@ -56,6 +58,10 @@ class Feeds:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def open_now(self, spark: SparkSession, names: Iterable[str]) -> None:
+        """Open several tables at once, so that a fault in any of them shows early."""
+        at_once(spark, *(partial(self._open_table, name) for name in names))
+
     @classmethod
     def of(cls, **tables: DataFrame) -> Feeds:
         """Feeds made of DataFrames that are already at hand."""

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from bintally.cli import main
 from bintally.errors import CampaignError, EmptyInputError, OngoingAuditError
@@ -23,9 +24,9 @@ SITE_ARGUMENTS = ["--site", "ASRS-1", "--group", "書籍", "--zone", "Asia/Tokyo
 REPORT_AS_TEXT = [["" if cell is None else str(cell) for cell in row] for row in small_site.REPORT]
 
 
-def site_feeds(spark, without: str | None = None, **changed) -> Feeds:
+def site_feeds(spark, **changed) -> Feeds:
     feeds = small_site.FEEDS | changed
-    return Feeds.of(**{name: table(spark, name, feeds[name]) for name in feeds if name != without})
+    return Feeds.of(**{name: table(spark, name, rows) for name, rows in feeds.items()})
 
 
 @pytest.fixture
@@ -58,12 +59,14 @@ def landing(tmp_path, data_dir):
 
 def test_a_stopped_run_can_be_repeated_without_moving_the_start(spark, folder, tmp_path, caplog):
     state, output = folder / "state", folder / "output"
+    feeds = site_feeds(spark)
+    unreadable = feeds["audit_lines"].withColumn("bin", F.raise_error("read error").cast("string"))
     with pytest.raises(CampaignError, match="exporting the audits"):
-        run_campaign(site_feeds(spark, without="audit_lines"), IN_MARCH, state, output)
+        run_campaign(feeds.replacing(audit_lines=unreadable), IN_MARCH, state, output)
     assert (state / "asrs_bin_list.csv").is_finished() and not output.exists()
     baseline = fingerprint(tmp_path / "state" / MARCH_BASELINE)
 
-    run = run_campaign(site_feeds(spark), DEFAULT_CONFIG, state, output)
+    run = run_campaign(feeds, DEFAULT_CONFIG, state, output)
     assert run.campaign_start == utc("2024-03-01")
     assert state.names("asrs_initial*") == [MARCH_BASELINE]
     assert fingerprint(tmp_path / "state" / MARCH_BASELINE) == baseline
@@ -150,10 +153,11 @@ def test_the_command_line_runs_a_campaign_from_landed_files(spark, tmp_path, lan
     payloads = [json.loads(path.read_text()) for path in sorted(output.glob("outbox/*/*.json"))]
     assert [[p["name"], entry["name"]] for p in payloads for entry in p["containers"]] == listed
 
-    before = fingerprint(output)
-    (landing / "containers" / "page-2.json").write_text("<html>")
+    # The broken page is made up for the test.
+    before = fingerprint(state), fingerprint(output)
+    (landing / "audits" / "page-2.json").write_text("<html>")
     assert main(run) == 1
-    assert fingerprint(output) == before
+    assert (fingerprint(state), fingerprint(output)) == before
 
 
 def test_the_command_line_begins_a_new_campaign(spark, tmp_path, data_dir):
