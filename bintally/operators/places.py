@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bintally.operators.activity import container_moves
@@ -58,12 +58,12 @@ def root_locations(containers: DataFrame) -> DataFrame:
         )
     )
     settled = latest.where("settled")
-    while latest.select("settled").distinct().count() == 2:
+    while _partly_settled(latest):
         latest = stashed(_jump(latest.where(~F.col("settled")), known))
         known = settled.unionByName(latest)
         settled = known.where("settled")
 
-    def if_settled(name: str):
+    def if_settled(name: str) -> Column:
         return F.when(F.col("settled"), F.col(name))
 
     return known.select(
@@ -75,6 +75,10 @@ def root_locations(containers: DataFrame) -> DataFrame:
     )
 
 
+def _partly_settled(containers: DataFrame) -> bool:
+    return bool(containers.agg(F.some("settled") & ~F.every("settled")).first()[0])
+
+
 def _jump(open_containers: DataFrame, known: DataFrame) -> DataFrame:
     inner = open_containers.select(
         F.col("bin").alias("inner"), F.col("depth").alias("steps"), F.col("ancestor").alias("bin")

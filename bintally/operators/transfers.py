@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bintally.operators.activity import stock_movements
+from bintally.operators.joins import having_key_in
 from bintally.vocabulary import TRANSFER_TYPES
 from bintally.workspace.scratch import stashed
 
@@ -93,16 +94,17 @@ def shortage_trace(lines: DataFrame, inventory_txns: DataFrame) -> DataFrame:
     arrival can take every transfer that a later one can. Chains are never enumerated.
     """
     place = ["item_code", "bin"]
-    legs = stashed(
+    short = lines.where(F.col("variance_qty") < 0).select(place).dropna().distinct()
+    # An origin's stock was there from the beginning, which a null arrival stands for.
+    start = {"arrival": F.lit(None).cast("timestamp"), "hops": F.lit(0)}
+    frontier = arrivals = stashed(short.withColumns(start))
+    all_legs = (
         transfers(inventory_txns)
         .select("item_code", F.col("src_bin").alias("bin"), "dst_bin", "ts")
         .dropna()
         .distinct()
     )
-    short = lines.where(F.col("variance_qty") < 0).select(place).dropna().distinct()
-    # An origin's stock was there from the beginning, which a null arrival stands for.
-    start = {"arrival": F.lit(None).cast("timestamp"), "hops": F.lit(0)}
-    frontier = arrivals = stashed(short.withColumns(start))
+    legs = stashed(having_key_in(all_legs, frontier, ["item_code"]))
     for hops in count(1):
         reached = (
             legs.join(frontier, place)

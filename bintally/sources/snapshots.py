@@ -76,7 +76,8 @@ def take_baseline(inventory: DataFrame, config: CampaignConfig, state: Location)
     if any(existing >= name for existing in baselines(state)):
         raise BaselineError(f"{state} already has a baseline from {config.stamp} or later")
     lines = _snapshot_lines(inventory, config.site)
-    marked = lines.withColumn("line_status", F.lit(BASELINE_STATUS))
+    # The mark takes the place of a status column that the export may have of its own.
+    marked = lines.drop("status").withColumn("line_status", F.lit(BASELINE_STATUS))
     return write_csv(marked, state, replace(SNAPSHOT, file_name=name))
 
 

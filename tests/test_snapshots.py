@@ -40,6 +40,11 @@ def test_the_first_run_takes_the_baseline_and_later_runs_leave_it(spark, folder,
     assert csv_rows(tmp_path / CURRENT) == [header[:-1], ["ASRS-1", "second", *line[2:-1]]]
 
 
+def test_the_mark_of_a_baseline_replaces_the_exports_own_status(spark, folder):
+    lines = take_baseline(stock(spark, "B").withColumn("status", F.lit("held")), IN_MARCH, folder)
+    assert [line.line_status for line in lines.collect()] == ["Initial"]
+
+
 def test_a_baseline_is_never_replaced(spark, folder):
     take_baseline(stock(spark, "first"), IN_MARCH, folder)
     with pytest.raises(BaselineError, match="already has"):
