@@ -9,7 +9,7 @@ reject it as it would if all had to pass.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -79,12 +79,13 @@ def quality_signals(docs: DataFrame, stop_words: Collection[str] = STOP_WORDS) -
 
     spellings = sorted({*stop_words, *(word.capitalize() for word in stop_words)})
     word_chars = F.length(F.concat_ws("", own_words))
+    in_repeats = F.transform("repeated", lambda place: F.array(place, place + 1, place + 2))
     signals = {
         "n_words": F.size(own_words),
         "word_chars": word_chars,
         "n_symbols": matches(r"[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": F.size(F.array_distinct(F.flatten(in_repeats))),
         "n_lines": F.size(lines),
         "n_letters": word_chars - matches(r"[^\p{L}\s\p{M}]"),
         "n_capitals": matches(r"\p{Lu}"),
@@ -94,30 +95,41 @@ def quality_signals(docs: DataFrame, stop_words: Collection[str] = STOP_WORDS) -
         "n_stop_words": F.size(F.filter(own_words, lambda word: word.isin(spellings))),
         "n_sentences": matches(r"[.!?](?!\S)"),
     }
-    return split.withColumn("windows", _sorted_windows(own_words)).select(
+    return _with_repeated_windows(split).select(
         "doc_id", *(signal.cast("long").alias(name) for name, signal in signals.items())
     )
 
 
-def _sorted_windows(own_words: Column) -> Column:
-    """Every three consecutive words with their place, sorted so that equal ones are neighbours."""
+def _with_repeated_windows(split: DataFrame) -> DataFrame:
+    """Add ``repeated``: the places at which three ``words`` begin that also stand elsewhere.
 
-    def window(word: Column, place: Column) -> Column:
-        three = F.concat_ws(" ", word, own_words[place + 1], own_words[place + 2])
+    Sorting brings equal windows together. It is done first on numbers that hold a hash above the
+    place, which is cheap and rules out most windows, and then on the words of those that are left.
+    """
+    own_words = F.col("words")
+
+    def keyed(word: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, own_words[place + 1], own_words[place + 2]), 32) + place
+
+    def spelt_out(key: Column) -> Column:
+        place = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        three = F.concat_ws(" ", own_words[place], own_words[place + 1], own_words[place + 2])
         return F.struct(three.alias("words"), place.alias("place"))
 
     firsts = F.slice(own_words, 1, F.greatest(F.size(own_words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(firsts, window))
+    suspects = _like_a_neighbour(F.col("keys"), lambda key: F.shiftright(key, 32))
+    return (
+        split.withColumn("keys", F.sort_array(F.transform(firsts, keyed)))
+        .withColumn("windows", F.sort_array(F.transform(suspects, spelt_out)))
+        .withColumn("repeated", _like_a_neighbour(F.col("windows"), lambda x: x["words"])["place"])
+    )
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    def is_repeated(window: Column, index: Column) -> Column:
-        before, after = F.get(windows, index - 1), F.get(windows, index + 1)
-        return (window["words"] == before["words"]) | (window["words"] == after["words"])
+def _like_a_neighbour(items: Column, trait: Callable[[Column], Column]) -> Column:
+    def is_alike(item: Column, index: Column) -> Column:
+        return trait(item).isin(trait(F.get(items, index - 1)), trait(F.get(items, index + 1)))
 
-    places = F.filter(windows, is_repeated)["place"]
-    covered = F.flatten(F.transform(places, lambda place: F.array(place, place + 1, place + 2)))
-    return F.size(F.array_distinct(covered))
+    return F.filter(items, is_alike)
 
 
 @dataclass(frozen=True)
