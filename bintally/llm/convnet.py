@@ -17,6 +17,10 @@ import numpy as np
 
 from bintally.llm.arrays import WordHashes, letter_words, scramble
 
+# Among so many words, only a share this many standard deviations above chance is evidence. Beyond
+# that it saturates quickly, so that the words of a small language weigh as much as any.
+_EVIDENCE_Z, _EVIDENCE_GAIN = 4.0, 8.0
+
 
 @dataclass(frozen=True)
 class ConvSettings:
@@ -139,8 +143,8 @@ def _class_evidence(examples: Sequence[np.ndarray], labels: np.ndarray, buckets:
     counts = np.zeros((2, buckets))
     for rows, label in zip(examples, labels):
         counts[label, rows.ravel()] += 1
-    positive, seen, z = counts[1], counts.sum(axis=0), 3.0
+    positive, seen, z = counts[1], counts.sum(axis=0), _EVIDENCE_Z
     spread = z * np.sqrt(positive * counts[0] / np.maximum(seen, 1) + z * z / 4)
     lower_bound = (positive + z * z / 2 - spread) / (seen + z * z)
-    excess = np.maximum(lower_bound - positive.sum() / max(seen.sum(), 1), 0)
-    return excess / max(excess.max(), 0.1)
+    chance = positive.sum() / (seen.sum() + 1)
+    return np.tanh(_EVIDENCE_GAIN * np.maximum(lower_bound - chance, 0) / (1 - chance))
