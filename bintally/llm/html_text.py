@@ -142,10 +142,12 @@ def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
     blocks = F.col("blocks")
 
     def claim(block: Column, index: Column) -> Column:
-        """A block's claim to be the heart of the page. One in an article element has the best."""
+        """A block's claim to be the heart of the page. An article's title or prose has the best."""
+        is_good, in_article = block["label"] == _GOOD, block["zone"] == ARTICLE
         merits = F.struct(
-            (block["label"] == _GOOD).alias("is_good"),
-            (block["zone"] == ARTICLE).alias("in_article"),
+            (in_article & (is_good | (block["tag"] == "h1"))).alias("is_no_teaser"),
+            is_good.alias("is_good"),
+            in_article.alias("in_article"),
             F.length(block["text"]).alias("length"),
             (-index).alias("earliness"),
             block["container"].alias("container"),
