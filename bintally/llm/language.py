@@ -1,7 +1,7 @@
 """Language identification by logistic regression on TF-IDF character n-grams.
 
 Document frequencies are counted over all labelled texts. The weights are fitted on a bounded sample
-by follow-the-regularised-leader, and the temperature on all labelled texts that were kept from it.
+by follow-the-regularised-leader, and the temperature on the whole eighth that is set aside.
 Prediction and filtering are then one scan without a shuffle, and depend on the text alone.
 """
 
@@ -140,13 +140,13 @@ def fit_languages(
     ship_library(docs.sparkSession)
     rows = docs.select(text_of().alias("text"), F.col("lang").cast("string").alias("label"))
     examples = rows.where((F.col("label") != UNDETERMINED) & has_letter(F.col("text")))
-    set_aside = for_calibration(F.col("text"))
-    sample = draw_sample(examples.where(~set_aside), max_training_chars, seed).examples
+    sample = draw_sample(examples, max_training_chars, seed).examples
     if not len(sample):
         return LanguageModel(None)
     classifier = _fit(sample, inverse_document_frequencies(examples), epochs, settings, seed)
     model = LanguageModel(docs.sparkSession.sparkContext.broadcast(classifier))
-    return replace(model, temperature=_temperature(examples.where(set_aside), model.classifier))
+    set_aside = examples.where(for_calibration(F.col("text")))
+    return replace(model, temperature=_temperature(set_aside, model.classifier))
 
 
 def inverse_document_frequencies(rows: DataFrame) -> np.ndarray:

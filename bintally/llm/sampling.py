@@ -17,6 +17,8 @@ MAX_LABELS = 256
 # Every text is charged this many characters more, so that a budget bounds the rows as well.
 _ROW_CHARS = 200
 _CALIBRATION_PERIOD = 8
+# A label with fewer texts can spare none for calibration alone.
+_PLENTY = 64
 
 
 class Sample(NamedTuple):
@@ -35,16 +37,19 @@ def draw_sample(examples: DataFrame, max_chars: int, seed: int) -> Sample:
     """Draw whole texts of at most ``max_chars`` in all from rows of ``text`` and ``label``.
 
     Each label has an equal share of the budget, filled in the order of a seeded hash; a text that
-    would take over half a share is not drawn. Copies count once, under their greatest label. Only
-    hashes and lengths are shuffled to choose, and the result does not depend on partitioning.
+    would take over half a share is not drawn. Texts ``for_calibration`` are drawn only for a label
+    with very few. Copies count once, under their greatest label. Only hashes and lengths are
+    shuffled to choose, and the result does not depend on partitioning.
     """
     lot = F.xxhash64(F.lit(seed), "text").alias("lot")
-    priced = examples.select(lot, (F.length("text") + _ROW_CHARS).alias("cost"), "label")
-    distinct = stashed(priced.groupBy("lot", "cost").agg(F.max("label").alias("label")))
+    cost, spare = F.length("text") + _ROW_CHARS, for_calibration(F.col("text"))
+    priced = examples.select(lot, cost.alias("cost"), spare.alias("spare"), "label")
+    distinct = stashed(priced.groupBy("lot", "cost", "spare").agg(F.max("label").alias("label")))
     population = dict(few_rows(distinct.groupBy("label").count(), MAX_LABELS, "labels"))
     share = max_chars // max(len(population), 1)
+    is_rare = F.col("label").isin([label for label, count in population.items() if count < _PLENTY])
     spent = scan_groups(
-        distinct.where(F.col("cost") <= share // 2),
+        distinct.where((F.col("cost") <= share // 2) & (is_rare | ~F.col("spare"))),
         ["label"],
         ["lot"],
         totals={"spent": F.col("cost")},

@@ -1,7 +1,7 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
 The network is fitted on a bounded sample of the labelled texts. The thresholds are calibrated on
-all labelled texts that were kept from fitting. Scoring and filtering are then one scan without a
+the whole eighth of them that is set aside. Scoring and filtering are then one scan without a
 shuffle. A score depends on the text alone; the language only picks the threshold.
 """
 
@@ -90,14 +90,14 @@ def fit_toxicity(
     marks = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
     texts = docs.select("doc_id", text_of().alias("text"), F.col("lang").cast("string"))
     examples = texts.join(lookup_side(marks), "doc_id").where(has_letter(F.col("text")))
-    set_aside = for_calibration(F.col("text"))
 
-    sample = draw_sample(examples.where(~set_aside), max_training_chars, settings.seed)
+    sample = draw_sample(examples, max_training_chars, settings.seed)
     if len(sample.examples["label"].unique()) < 2:
         return ToxicityModel(None, default_threshold, {})
     network = docs.sparkSession.sparkContext.broadcast(_fitted_network(sample, settings))
     model = ToxicityModel(network, default_threshold, {})
-    scored = examples.where(set_aside).withColumn("score", model.score(F.col("text")))
+    set_aside = examples.where(for_calibration(F.col("text")))
+    scored = set_aside.withColumn("score", model.score(F.col("text")))
     return replace(model, thresholds=calibrate_thresholds(scored, default_threshold))
 
 
