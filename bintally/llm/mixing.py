@@ -98,8 +98,8 @@ def mix_sources(
         shard_blocks: The blocks in a shard.
 
     Null is a source of its own. Nothing is taken of a text without words. Every row is a document,
-    whether its id is null or repeats. Equal bids go to the source that sorts first. The result
-    depends on the seed, but not on the order or the partitioning of the rows.
+    whether its id is null or repeats. Of bids that are equal in double precision, that of the first
+    source wins. The result depends on the seed, but not on the order or partitioning of the rows.
     """
     size = word_count(text_of()).alias("size")
     sized = stashed(docs.select("doc_id", F.col("source").cast("string"), size, _lot(seed)))
