@@ -47,6 +47,8 @@ class CampaignConfig:
         refuse_ongoing: Whether an audit in progress stops the run.
         ignored_statuses: Audits in these statuses do not count.
         movement_types: Stock transactions of these types count as activity.
+        time_format: The Spark pattern of the times in pages and exports, which then mean UTC.
+            Without it they are ISO 8601.
     """
 
     site: str
@@ -61,6 +63,7 @@ class CampaignConfig:
     refuse_ongoing: bool = False
     ignored_statuses: tuple[str, ...] = (CANCELLED,)
     movement_types: tuple[str, ...] = MOVEMENT_TYPES
+    time_format: str | None = None
 
     def __post_init__(self) -> None:
         if self.bin_count < 1 or self.task_count < 1:

@@ -7,7 +7,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bintally.functions.text import stripped
+
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
+_DATE_TEXT = (
+    r"\A(?:(\d{4})([-/])(\d\d?)\2(\d\d?)|(\d\d?)/(\d\d?)/(\d{4}))"
+    r"(?: (?:[01]?\d|2[0-3])(?::[0-5]\d){1,2})?\z"
+)
 _MICROSECOND = timedelta(microseconds=1)
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -19,7 +25,8 @@ def parse_instant(text: Column, strict: bool = False, pattern: str | None = None
     ``pattern`` gives the Spark datetime pattern of its UTC times.
     """
     if pattern:
-        instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+        read = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+        instant = F.when(F.year(local_date(read, "UTC")).between(1, 9999), read)
     else:
         has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
         zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
@@ -30,6 +37,18 @@ def parse_instant(text: Column, strict: bool = False, pattern: str | None = None
     return F.when(text.isNotNull(), F.coalesce(instant, failure))
 
 
+def parse_date(text: Column | str) -> Column:
+    """A date of 1900 to 2099 as spreadsheets save it: yyyy-M-d, yyyy/M/d or M/d/yyyy.
+
+    Padding and a time of day after it are ignored. Anything else gives null, be it a serial number,
+    a year alone or a date followed by words.
+    """
+    bare = stripped(text)
+    year_first = F.regexp_replace(bare, _DATE_TEXT, "$1$7-$3$5-$4$6")
+    day = F.when(bare.rlike(_DATE_TEXT), year_first.try_cast("date"))
+    return F.when(F.year(day).between(1900, 2099), day)
+
+
 def local_time(instant: Column | str, zone: str) -> Column:
     """What a clock in the zone shows at the instant."""
     since_epoch = F.unix_micros(F.from_utc_timestamp(instant, zone))
@@ -52,6 +71,12 @@ def period_start(instant: Column | str, length: timedelta) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(length // _MICROSECOND)))
 
 
+def period_no(instant: Column | str, length: timedelta) -> Column:
+    """The number of the period that holds the instant, with periods counted from the epoch."""
+    start = F.unix_micros(period_start(instant, length))
+    return F.call_function("div", start, F.lit(length // _MICROSECOND))
+
+
 def elapsed(earlier: Column | str, later: Column | str, unit: timedelta) -> Column:
     """The time from one instant to another, in units and their fractions."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / (unit // _MICROSECOND)

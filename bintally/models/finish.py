@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from bintally.functions.times import local_date
 from bintally.operators.audit_checks import ongoing_audits
-from bintally.vocabulary import CANCELLED, ONGOING_STATUSES
+from bintally.vocabulary import CANCELLED, MOVE, ONGOING_STATUSES
 from bintally.workspace.scratch import stashed
 
 # The range runs from the 10th to the 90th percentile, this many standard deviations to either side.
 _RANGE_Z = 1.2816
 
-# A finish further off than this is reported as none in sight.
-_HORIZON_DAYS = 36500
-
 
 def cancellation_share(campaign: DataFrame) -> Column:
     """A scalar: the share of the campaign's closed audits that ended by being cancelled."""
@@ -31,13 +28,30 @@ def cancellation_share(campaign: DataFrame) -> Column:
     return closed.agg(F.coalesce(F.avg((status == CANCELLED).cast("int")), F.lit(0.0))).scalar()
 
 
-def due_counts(group_bins: DataFrame, stows: DataFrame, audits: DataFrame, zone: str) -> DataFrame:
+def arrival_dates(container_txns: DataFrame, site: str, stations: str, zone: str) -> DataFrame:
+    """The date ``due_since`` on which each bin that came from outside was first stowed at the site.
+
+    A first logged stow proves nothing by itself: the bin may have been there since before the log
+    began, and be on its way back from one of the places that the pattern ``stations`` matches. So
+    an earlier event must show it somewhere else, and none at the site.
+    """
+    place = F.col("parent_name")
+
+    def first(event: Column) -> Column:
+        return F.min(F.when(event, F.col("ts")))
+
+    stowed = first((place == site) & (F.col("txn_type") == MOVE))
+    outside = first((place != site) & ~place.rlike(stations))
+    arrived = F.when((outside < stowed) & (first(place == site) == stowed), stowed)
+    return container_txns.groupBy("bin").agg(local_date(arrived, zone).alias("due_since")).dropna()
+
+
+def due_counts(group_bins: DataFrame, arrivals: DataFrame, audits: DataFrame) -> DataFrame:
     """One row for each count that a group's bin is due in the campaign, made or not.
 
-    ``due_since`` is the date on which the bin first came to the site, ``counted_on`` that of the
-    count, and ``is_open`` tells whether its audit is still in progress.
+    ``due_since`` is the date on which the bin arrived, if it is known to have, ``counted_on`` that
+    of the count, and ``is_open`` tells whether its audit is still in progress.
     """
-    arrivals = stows.groupBy("bin").agg(local_date(F.min("ts"), zone).alias("due_since"))
     both = F.arrays_zip(
         F.array("cycle1_date", "cycle2_date").alias("counted_on"),
         F.array("cycle1_audit", "cycle2_audit").alias("audit_name"),
@@ -56,7 +70,7 @@ def forecast_finish(due: DataFrame, cancel_share: Column, today: date, weeks: in
 
     ``outlook`` is finished, on_course, or stalled if the backlog is not shrinking. The earliest and
     latest dates enclose the finish with a probability of 80%, allowing both for future weeks to
-    vary and for the pace being measured on few weeks. A date is null if no end is in sight.
+    vary and for the pace being measured on few weeks. A date is null if no calendar holds it.
     """
 
     def in_week(day: str, weeks_back: int) -> Column:
@@ -87,11 +101,11 @@ def forecast_finish(due: DataFrame, cancel_share: Column, today: date, weeks: in
 
     def finish(weeks_ahead: Column) -> Column:
         days = F.ceil(weeks_ahead * 7).try_cast("int")
-        ahead = F.when(days.between(1, _HORIZON_DAYS), F.date_add(F.lit(today), days))
+        ahead = F.when(days.between(1, (date.max - today).days), F.date_add(F.lit(today), days))
         return F.when(finished, F.col("last_count")).otherwise(ahead)
 
     expected = finish(F.try_divide(backlog, pace))
-    outlook = F.when(finished, "finished").when(expected.isNull(), "stalled").otherwise("on_course")
+    outlook = F.when(finished, "finished").when(pace > 0, "on_course").otherwise("stalled")
     return groups.withColumn("cancel_share", cancel_share).select(
         "group_name",
         "due_counts",

@@ -15,10 +15,7 @@ from bintally.workspace.scratch import checkpointed
 # How far back each of the recent movement counts looks.
 _LOOK_BACK = {f"touches_{days}d": timedelta(days=days) for days in (30, 90, 180)}
 
-# A bin that was never handled is taken to have been idle this long, and no bin longer.
-_LONGEST_IDLE_DAYS = 730
-
-FEATURES = ("idle_days", "touches_ever", *_LOOK_BACK)
+FEATURES = ("idle_days", "never_handled", "touches_ever", *_LOOK_BACK)
 
 
 def predict_wakeups(
@@ -60,7 +57,7 @@ def _seen_from(moment: datetime, horizon: timedelta) -> Column:
 def _examples(views: DataFrame, view: str) -> DataFrame:
     return views.select("bin", f"{view}.*").withColumns(
         {
-            "idle_days": F.least("idle_days", F.lit(_LONGEST_IDLE_DAYS)),
+            "never_handled": F.isnull("last_before_ts").cast("int"),
             "was_handled": F.coalesce("was_handled", F.lit(False)),
         }
     )

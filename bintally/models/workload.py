@@ -15,8 +15,8 @@ from bintally.workspace.scratch import stashed
 # The weight of a past week falls by this factor with each further week: it halves in two.
 _DECAY = 0.5**0.5
 
-# The weekday pattern is taken from this many weeks.
-_PATTERN_WEEKS = 26
+# The weekday pattern changes more slowly than the volume: its weights halve in half a year.
+_PATTERN_DECAY = 0.5 ** (1 / 26)
 
 # A type's own weekday pattern counts as much as that of all types once it has this many movements.
 _PATTERN_PRIOR = 2000
@@ -32,7 +32,7 @@ def daily_movements(movements: DataFrame, zone: str) -> DataFrame:
 def forecast_movements(
     daily: DataFrame, types: Sequence[str], first_date: date, days: int
 ) -> DataFrame:
-    """The ``forecast_count`` for each type and date, from the days before the first date.
+    """The ``forecast_count`` for each type and date, from all days before the first date.
 
     The expected count is a type's recent weekly volume times the weekday's share of a week. The
     forecast is the median of a Poisson count with that mean, which has the least absolute error.
@@ -40,8 +40,12 @@ def forecast_movements(
     """
     daily = stashed(daily)
     weeks_back = F.floor((F.datediff(F.lit(first_date), "day") - 1) / 7)
-    past = daily.withColumns({"weeks_back": weeks_back, "weekday": F.weekday("day")}).where(
-        F.col("weeks_back").between(0, _PATTERN_WEEKS - 1)
+    past = daily.where(weeks_back >= 0).withColumns(
+        {
+            "weeks_back": weeks_back,
+            "weekday": F.weekday("day"),
+            "faded": F.col("count") * F.pow(F.lit(_PATTERN_DECAY), weeks_back),
+        }
     )
 
     # Weeks without a movement count as zero, back to the first week on record.
@@ -49,11 +53,11 @@ def forecast_movements(
     all_weights = (1 - F.pow(F.lit(_DECAY), weeks)) / (1 - _DECAY)
     per_type = past.groupBy("txn_type").agg(
         F.sum(F.col("count") * F.pow(F.lit(_DECAY), "weeks_back")).alias("weighted"),
-        F.sum("count").alias("of_type"),
+        F.sum("faded").alias("of_type"),
     )
-    per_weekday = past.groupBy("weekday").agg(F.sum("count").alias("on_weekday"))
-    per_both = past.groupBy("txn_type", "weekday").agg(F.sum("count").alias("of_both"))
-    common_share = F.zeroifnull("on_weekday") / past.agg(F.sum("count")).scalar()
+    per_weekday = past.groupBy("weekday").agg(F.sum("faded").alias("on_weekday"))
+    per_both = past.groupBy("txn_type", "weekday").agg(F.sum("faded").alias("of_both"))
+    common_share = F.try_divide(F.zeroifnull("on_weekday"), past.agg(F.sum("faded")).scalar())
     share = (F.zeroifnull("of_both") + _PATTERN_PRIOR * common_share) / (
         F.col("of_type") + _PATTERN_PRIOR
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bintally.functions.times import elapsed, local_date
 from bintally.operators.activity import bin_touches, distinct_touches
 from bintally.operators.ordering import scan_groups
+from bintally.workspace.scratch import stashed
 
 # 2**14 registers give distinct counts a standard error of 0.8%, in 8 KB.
 _SKETCH_BITS = 14
@@ -18,9 +19,6 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 _QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
-# Every scanning task makes a frequent-items sketch, and one task merges them all.
-_MOST_SKETCHES = 10_000
-
 
 def active_bin_sketches(movements: DataFrame, zone: str) -> DataFrame:
     """A HyperLogLog ``sketch`` of the containers handled, per ``month_start`` and ``txn_type``."""
@@ -58,15 +56,11 @@ def idle_gap_quantiles(bins: DataFrame, movements: DataFrame) -> DataFrame:
 def busiest_containers(movements: DataFrame, one_in: int = 2000) -> DataFrame:
     """The containers that take at least one in so many of all touches, repeated rows included.
 
-    A frequent-items sketch finds them in one scan. Its estimates are never too low, and too high
-    by at most a quarter of the share looked for, so none is missed and few are reported in excess.
+    Each scanning task counts its own rows by container, so one number per container and task is
+    shuffled, and the loads are exact.
     """
-    # The error is at most 2.625 / counters of the total, so fewer than 2 * one_in can qualify.
-    most_frequent = F.expr(f"approx_top_k(bin, {2 * one_in}, {11 * one_in})")
-    return (
-        bin_touches(movements)
-        .coalesce(_MOST_SKETCHES)
-        .agg(most_frequent.alias("busiest"), F.count("*").alias("total_load"))
-        .select(F.inline("busiest").alias("bin", "estimated_load"), "total_load")
-        .where(F.col("estimated_load") * one_in >= F.col("total_load"))
+    load = F.count("*").alias("estimated_load")
+    loads = stashed(bin_touches(movements).groupBy("bin").agg(load))
+    return loads.withColumn("total_load", loads.agg(F.sum("estimated_load")).scalar()).where(
+        F.col("estimated_load") * one_in >= F.col("total_load")
     )

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bintally.functions.numbers import QUANTITY_SUM, quantity_sum, whole_count
+from bintally.functions.numbers import QUANTITY, QUANTITY_SUM, quantity_sum, whole_count
 from bintally.functions.text import stripped
 from bintally.operators.activity import bin_flows
 
@@ -17,6 +17,21 @@ def site_inventory(inventory: DataFrame, site: str) -> DataFrame:
     return inventory.where(stripped("site") == site)
 
 
+def _exported_quantity() -> Column:
+    return stripped("quantity").try_cast(QUANTITY)
+
+
+def with_quantities(lines: DataFrame) -> DataFrame:
+    """The lines with ``quantity`` as a number, also if it came as text such as ``1e3``."""
+    is_text = ("quantity", "string") in lines.dtypes
+    return lines.withColumn("quantity", _exported_quantity()) if is_text else lines
+
+
+def unreadable_quantities(lines: DataFrame) -> DataFrame:
+    """The lines of a text export whose quantity is filled in but is no number, and so adds none."""
+    return lines.where((stripped("quantity") != "") & _exported_quantity().isNull())
+
+
 def stock_per_bin(inventory: DataFrame) -> DataFrame:
     """The ``line_count`` and exact ``quantity`` of each bin; lines without a bin form one row."""
     return inventory.groupBy("bin").agg(

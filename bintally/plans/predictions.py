@@ -25,8 +25,7 @@ DEFAULT_TRAINING_END = datetime(2024, 5, 15, tzinfo=timezone.utc)
 
 
 def _count_examples(warehouse: Warehouse) -> DataFrame:
-    lines = warehouse.feeds["audit_lines"]
-    return error_risk.count_examples(lines, warehouse.audits, warehouse.movements)
+    return error_risk.count_examples(warehouse.all_lines, warehouse.audits, warehouse.movements)
 
 
 def count_error_risk(
@@ -112,12 +111,21 @@ def movement_forecast(
 
 
 def campaign_finish_forecast(
-    spark: SparkSession, data_dir: str, config: CampaignConfig = DEFAULT_CONFIG, weeks: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    config: CampaignConfig = DEFAULT_CONFIG,
+    weeks: int = 8,
+    stations: str = "^STATION",
 ) -> DataFrame:
-    """Forecast when each group will finish, with a range, from the pace of the last weeks."""
+    """Forecast when each group will finish, with a range, from the pace of the last weeks.
+
+    The pattern ``stations`` matches the work places that a bin visits without leaving the site.
+    """
     warehouse = Warehouse.open(spark, data_dir, config)
     weeks = max(1, min(weeks, (config.run_time - config.campaign_start).days // 7))
     campaign = campaign_audits(warehouse.feeds["audits"], config.campaign_start)
     group_bins = warehouse.group_bins(warehouse.all_groups)
-    due = finish.due_counts(group_bins, warehouse.stows, campaign, config.zone)
+    events = warehouse.feeds["container_txns"]
+    arrivals = finish.arrival_dates(events, config.site, stations, config.zone)
+    due = finish.due_counts(group_bins, arrivals, campaign)
     return finish.forecast_finish(due, finish.cancellation_share(campaign), warehouse.today, weeks)

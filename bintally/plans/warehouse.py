@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from bintally.config import CampaignConfig
 from bintally.errors import EmptyInputError
-from bintally.functions.times import aggregate_instant
+from bintally.functions.times import aggregate_instant, local_time, parse_instant
 from bintally.operators import activity, bins, checks, cycles, groups, planning, stock, variances
 from bintally.session import split_skewed_joins
 from bintally.sources.feeds import Feeds, parquet_feeds
+from bintally.workspace.scratch import stashed
 
 # The campaign that jobs work on unless they are given another.
 DEFAULT_CONFIG = CampaignConfig(
@@ -62,7 +63,8 @@ class Warehouse:
     @cached_property
     def stock_lines(self) -> DataFrame:
         """The site's lines of the current stock export."""
-        return stock.site_inventory(self.feeds["inventory"], self.config.site)
+        lines = stock.site_inventory(self.feeds["inventory"], self.config.site)
+        return stock.with_quantities(lines)
 
     @cached_property
     def movements(self) -> DataFrame:
@@ -79,10 +81,15 @@ class Warehouse:
         return cycles.counted_audits(campaign, self.config.ignored_statuses)
 
     @cached_property
-    def audit_lines(self) -> DataFrame:
-        """Their lines, as text."""
+    def audit_export(self) -> DataFrame:
+        """Their lines as they were exported."""
         return cycles.lines_of_audits(self.feeds["audit_lines"], self.audits)
 
+    @cached_property
+    def audit_lines(self) -> DataFrame:
+        """Their lines, as text with ISO times."""
+        return self.with_iso_times(self.audit_export)
+
     @cached_property
     def typed_lines(self) -> DataFrame:
         """Their lines with times, quantities and variances."""
@@ -90,12 +97,13 @@ class Warehouse:
 
     @cached_property
     def counts(self) -> DataFrame:
-        """Their counts.
+        """Their counts."""
+        return cycles.audits_per_bin(self.audit_lines)
 
-        Lines are reduced before the join so that no audit's lines meet in one task. When the
-        audits are few enough to broadcast, Spark moves the join back in front by itself.
-        """
-        return cycles.lines_of_audits(cycles.audits_per_bin(self.feeds["audit_lines"]), self.audits)
+    @cached_property
+    def all_lines(self) -> DataFrame:
+        """The lines of all audits, in the campaign or not, as text with ISO times."""
+        return self.with_iso_times(self.feeds["audit_lines"])
 
     @cached_property
     def all_groups(self) -> DataFrame:
@@ -105,6 +113,23 @@ class Warehouse:
     def own_group(self) -> DataFrame:
         return groups.resolve_group(self.feeds["bin_groups"], self.config.group)
 
+    def keep_audit_export(self) -> DataFrame:
+        """Pick out the campaign's lines now, so that all that follows starts from those alone."""
+        self.audit_export = stashed(self.audit_export)
+        return self.audit_export
+
+    def with_iso_times(self, lines: DataFrame) -> DataFrame:
+        """Audit lines with ``ts_raw`` turned from the configured format, if any, into ISO 8601.
+
+        Text in any other form is put in brackets, so that it stays unreadable but can be reported.
+        """
+        if not self.config.time_format:
+            return lines
+        text = F.col("ts_raw")
+        iso = local_time(parse_instant(text, pattern=self.config.time_format), "UTC").cast("string")
+        unreadable = F.when(text != "", F.format_string("[%s]", text))
+        return lines.withColumn("ts_raw", F.coalesce(iso, unreadable))
+
     def past_export(self, exported_at: Column) -> tuple[datetime | None, DataFrame]:
         """The time and the lines of the past stock export that an aggregate such as min picks."""
         past = self.feeds["past_inventory"]
