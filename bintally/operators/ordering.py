@@ -115,6 +115,8 @@ def _from_other_blocks(
     valued: DataFrame, keys: Sequence[str], kinds: Mapping[str, _Scan]
 ) -> DataFrame:
     """What each part of a group that spans several blocks takes over from its other parts."""
+    if keys:
+        valued = _in_edge_groups(valued, keys)
     parts = valued.groupBy("_block", *keys).agg(
         *(kind.of_block(name).alias(name) for name, kind in kinds.items())
     )
@@ -129,6 +131,14 @@ def _from_other_blocks(
     ).where(F.col("_part_count") > 1)
 
 
+def _in_edge_groups(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the first and the last group of each block. One row per block is broadcast."""
+    key = F.struct(*keys)
+    edges = blocks.groupBy("_block").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    at_edge = (key == F.col("_first")) | (key == F.col("_last"))
+    return blocks.join(F.broadcast(edges), "_block").where(at_edge)
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1, in the bigint column ``name``."""
     return scan_groups(rows, keys, order, totals={name: F.lit(1)})

@@ -6,6 +6,7 @@ so plans stay short and a lost executor costs at most part of one pass.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from bintally.operators.joins import having_key_in
 from bintally.vocabulary import TRANSFER_TYPES
 from bintally.workspace.scratch import stashed
 
-# The results of this many passes are gathered into one table, to keep their union short.
+# The arrivals of at most this many passes are gathered into one table, to keep their union short.
 _PASSES_PER_TABLE = 8
 
 
@@ -92,6 +93,9 @@ def shortage_trace(lines: DataFrame, inventory_txns: DataFrame) -> DataFrame:
     A chain of transfers must move forward in time. Pass n finds the earliest arrival at each bin
     over at most n transfers, and goes on only from the bins whose arrival it improved: an earlier
     arrival can take every transfer that a later one can. Chains are never enumerated.
+
+    Most items come to rest within a few passes. Whenever the frontier has halved, their transfers
+    and arrivals are put away, so the long tail of passes works on little data.
     """
     place = ["item_code", "bin"]
     short = lines.where(F.col("variance_qty") < 0).select(place).dropna().distinct()
@@ -105,6 +109,7 @@ def shortage_trace(lines: DataFrame, inventory_txns: DataFrame) -> DataFrame:
         .distinct()
     )
     legs = stashed(having_key_in(all_legs, frontier, ["item_code"]))
+    at_rest, widest = [], 0
     for hops in count(1):
         reached = (
             legs.join(frontier, place)
@@ -113,15 +118,23 @@ def shortage_trace(lines: DataFrame, inventory_txns: DataFrame) -> DataFrame:
             .agg(F.min("ts").alias("arrival"), F.lit(hops).alias("hops"))
         )
         frontier = stashed(_improved(reached, arrivals))
-        if frontier.isEmpty():
+        width = frontier.count()
+        if not width:
             break
-        arrivals = arrivals.unionByName(frontier)
-        if hops % _PASSES_PER_TABLE == 0:
-            arrivals = stashed(arrivals)
-    best = arrivals.groupBy(place).agg(
-        F.min("arrival").alias("earliest_ts"), F.min("hops").alias("fewest_hops")
-    )
-    return best.where(F.col("fewest_hops") > 0)
+        arrivals, widest = arrivals.unionByName(frontier), max(widest, width)
+        if width <= widest // 2 or hops % _PASSES_PER_TABLE == 0:
+            moving = stashed(frontier.select("item_code").distinct())
+            at_rest.append(arrivals.join(moving, "item_code", "left_anti"))
+            arrivals = stashed(_best(arrivals.join(moving, "item_code", "left_semi")))
+            legs, widest = stashed(legs.join(moving, "item_code", "left_semi")), width
+    best = _best(reduce(DataFrame.unionByName, at_rest, arrivals)).where(F.col("hops") > 0)
+    return best.withColumnsRenamed({"arrival": "earliest_ts", "hops": "fewest_hops"})
+
+
+def _best(arrivals: DataFrame) -> DataFrame:
+    """One row per place. An origin is never reached again, so it keeps its null arrival."""
+    least = (F.min(name).alias(name) for name in ("arrival", "hops"))
+    return arrivals.groupBy("item_code", "bin").agg(*least)
 
 
 def _improved(reached: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from bintally.operators import planning
+from bintally.operators import ordering, planning
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
 from bintally.sources import csv_documents, pages
 
@@ -42,6 +42,17 @@ def test_the_reports_five_inputs_are_shuffled_by_bin_once_each(warehouse, plan_o
     assert re.search(r"WindowGroupLimit .* 2, Partial", plan)
 
 
+def test_lines_of_other_campaigns_go_before_any_time_is_parsed(warehouse, plan_of):
+    above, below = plan_of(warehouse.counts).split("LeftSemi")
+    assert "min_by" in above and "min_by" not in below and "RLIKE" not in below
+
+
+def test_a_scan_summarises_two_groups_of_each_block(spark):
+    blocks = spark.range(1000).selectExpr("id div 100 as _block", "nullif(id div 3, 0) as key")
+    groups = ordering._in_edge_groups(blocks, ["key"]).distinct()
+    assert groups.count() == 20 and groups.where("key is null or key = 33").count() == 3
+
+
 def test_a_selection_is_cut_down_before_it_meets_in_one_task(warehouse, plan_of):
     plan = plan_of(planning.plan_tasks(warehouse.pending(warehouse.own_group), DEFAULT_CONFIG))
     assert "TakeOrderedAndProject(limit=700" in plan
