@@ -13,13 +13,12 @@ from pyspark.sql import SparkSession
 
 from bintally.config import CampaignConfig, parse_stamp
 from bintally.errors import CampaignError
-from bintally.plans.campaign import rebuild_report, run_campaign
+from bintally.plans.campaign import begin_campaign, run_campaign
 from bintally.plans.catalog import JOBS
 from bintally.session import build_session
 from bintally.sources.feeds import Feeds, parquet_feeds
 from bintally.sources.landing import landed_feeds, scan_bin_groups
 from bintally.sources.outbox import publish_tasks
-from bintally.sources.snapshots import take_baseline
 from bintally.workspace.locations import Location
 from bintally.workspace.tables import write_table
 
@@ -62,9 +61,8 @@ def _run(spark: SparkSession, config: CampaignConfig, args: argparse.Namespace)
 
 def _new_campaign(spark: SparkSession, config: CampaignConfig, args: argparse.Namespace) -> None:
     """Begin a new campaign with a new baseline, and write the status report for it."""
-    feeds, state = _feeds(spark, args), Location(spark, args.state)
-    take_baseline(feeds["inventory"], config, state)
-    rebuild_report(feeds, config, state, Location(spark, args.output))
+    state, output = Location(spark, args.state), Location(spark, args.output)
+    begin_campaign(_feeds(spark, args), config, state, output)
 
 
 def _publish(spark: SparkSession, config: CampaignConfig, args: argparse.Namespace) -> None:
@@ -75,14 +73,20 @@ def _publish(spark: SparkSession, config: CampaignConfig, args: argparse.Namespa
 def _job(spark: SparkSession, config: CampaignConfig, args: argparse.Namespace) -> None:
     """Run one ready-made job, and store its result as Parquet in FOLDER/results/NAME."""
     job = JOBS[args.name]
-    offered = {"config": config, "folder": args.folder}
+    offered = {
+        "config": config,
+        "folder": args.folder,
+        "sites": args.sites or [config.site],
+        "report_csv": args.report,
+        "previous_run": parse_stamp(args.previous_run or args.start, args.zone),
+    }
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     write_table(job(spark, args.data, **taken), Location(spark, args.folder) / "results", args.name)
 
 
 def _feeds(spark: SparkSession, args: argparse.Namespace) -> Feeds:
     if args.landing:
-        feeds = landed_feeds(Location(spark, args.landing))
+        feeds = landed_feeds(Location(spark, args.landing), args.time_format)
     else:
         feeds = parquet_feeds(spark, args.data)
     if args.groups:
@@ -95,6 +99,8 @@ def _config(args: argparse.Namespace) -> CampaignConfig:
     now = datetime.now(timezone.utc).replace(microsecond=0)
     given["run_time"] = parse_stamp(args.stamp, args.zone) if args.stamp else now
     given["start"] = given["start"] and parse_stamp(given["start"], args.zone)
+    if args.ignored_statuses is not None:
+        given["ignored_statuses"] = tuple(args.ignored_statuses)
     return CampaignConfig(**{name: value for name, value in given.items() if value is not None})
 
 
@@ -107,6 +113,10 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--bins", dest="bin_count", type=int, help="bins per run")
     settings.add_argument("--tasks", dest="task_count", type=int, help="tasks per run")
     settings.add_argument("--seed", help="fixes the random choices; default the stamp")
+    settings.add_argument("--time-format", help="the feeds' UTC times, e.g. 'yyyy/MM/dd HH:mm:ss'")
+    settings.add_argument(
+        "--ignored-statuses", nargs="*", help="audits in these do not count; default CANCELLED"
+    )
 
     folders = argparse.ArgumentParser(add_help=False)
     source = folders.add_mutually_exclusive_group(required=True)
@@ -139,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", required=True, help="a folder of Parquet feeds")
     job.add_argument("--folder", required=True, help="where the job keeps its files")
     job.add_argument("--start", required=True, help="the stamp of the campaign's baseline")
+    job.add_argument("--sites", nargs="+", help="for jobs over several sites; default --site")
+    job.add_argument("--report", help="a status report CSV to plan from, instead of the logs")
+    job.add_argument("--previous-run", help="the stamp that a first refresh compares with")
     job.add_argument("--publish", action="store_true", help="let the job fill the outbox")
 
     commands.add_parser("jobs", help="List the ready-made jobs.")

@@ -57,6 +57,12 @@ def audits_per_bin(audit_lines: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
+def untimed_counts(counts: DataFrame) -> DataFrame:
+    """The number of ``untimed_counts`` of each bin that has any."""
+    untimed = counts.where(F.isnull("count_ts"))
+    return untimed.groupBy("bin").agg(F.count("*").alias("untimed_counts"))
+
+
 def _count_order() -> list[Column]:
     return [F.asc_nulls_last("count_ts"), F.asc("first_line_no")]
 

@@ -2,7 +2,7 @@
 
 Every merge writes only the rows that change, and changes nothing when it is run again, so a job
 that stopped can simply be repeated. ``order`` names the columns that tell which of two fetched
-records was received first.
+records was received first, and ``part`` is a condition that confines the reading of a table.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bintally.functions.numbers import quantity_sum
 from bintally.operators.cycles import CYCLE_COLUMNS
+from bintally.operators.joins import having_key_in
 from bintally.operators.ordering import runs, scan_groups
 from bintally.workspace.scratch import stashed
 from bintally.workspace.tables import DatedLog, KeyedTable
@@ -37,31 +38,51 @@ def _differs(columns: Iterable[str]) -> Column:
     return reduce(or_, (~F.col(name).eqNullSafe(F.col("stored")[name]) for name in columns))
 
 
+def _stored_order(order: Sequence[str]) -> Column:
+    return F.struct(*(F.col("stored")[name].alias(name) for name in order))
+
+
 def upsert_latest(table: KeyedTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Store the last fetched record of each key.
+    """Store the last fetched record of each key, unless a later one is stored already.
 
-    Returns the keys that changed, with the ``outcome`` inserted or updated.
+    The table has the ``order`` columns, which are null in rows that were never fetched. Returns
+    the keys whose values changed, with the ``outcome`` inserted or updated.
     """
-    values = [name for name in records.columns if name not in (*table.key, *order)]
+    values = [name for name in table.columns if name not in (*table.key, *order)]
     last = F.max(F.struct(*order, *values)).alias("last")
     latest = records.groupBy(table.key).agg(last).select(*table.key, "last.*")
     before = table.read()
     compared = _beside_stored(latest, before, table.key, "left")
-    changed = table.upsert(compared.where(F.isnull("stored") | _differs(values)))
-    outcome = F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("outcome")
-    return _beside_stored(changed, before, table.key, "left").select(*table.key, outcome)
+    written = table.upsert(compared.where(F.struct(*order) > _stored_order(order)))
+    outcome = F.when(F.isnull("stored"), "inserted").when(_differs(values), "updated")
+    outcomes = _beside_stored(written, before, table.key, "left")
+    return outcomes.select(*table.key, outcome.alias("outcome")).dropna(subset="outcome")
+
 
+def earlier_records(table: KeyedTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first fetched record of each key, where the table has none or only a later one.
 
-def raise_times(table: KeyedTable, rows: DataFrame, times: Sequence[str]) -> None:
+    The row that it would displace is given as the struct ``stored``.
+    """
+    values = [name for name in table.columns if name not in (*table.key, *order)]
+    first = F.min(F.struct(*order, *values)).alias("first")
+    earliest = records.groupBy(table.key).agg(first).select(*table.key, "first.*")
+    compared = _beside_stored(earliest, table.read(table.part_with(records)), table.key, "left")
+    return compared.where(F.isnull("stored") | (F.struct(*order) < _stored_order(order)))
+
+
+def raise_times(
+    table: KeyedTable, rows: DataFrame, times: Sequence[str], part: Column | None = None
+) -> None:
     """Store each key's row if it has a later time in any of the columns. No time ever falls."""
     latest = {time: F.greatest(time, F.col("stored")[time]) for time in times}
-    raised = _beside_stored(rows, table.read(), table.key, "left").withColumns(latest)
+    raised = _beside_stored(rows, table.read(part), table.key, "left").withColumns(latest)
     table.upsert(raised.where(_differs(times)))
 
 
-def keep_first_lines(table: KeyedTable, counts: DataFrame) -> None:
+def keep_first_lines(table: KeyedTable, counts: DataFrame, part: Column | None = None) -> None:
     """Store each count that is new, or that a line from earlier in the export now retimes."""
-    compared = _beside_stored(counts, table.read(), table.key, "left")
+    compared = _beside_stored(counts, table.read(part), table.key, "left")
     is_earlier = F.col("first_line_no") < F.col("stored.first_line_no")
     table.upsert(compared.where(F.isnull("stored") | is_earlier))
 
@@ -79,31 +100,29 @@ def add_first_seen(log: DatedLog, records: DataFrame, order: Sequence[str]) -> N
     log.append(fetched.join(known, log.key, "left_anti"))
 
 
-def extend_status_history(history: KeyedTable, records: DataFrame, order: Sequence[str]) -> None:
-    """Open a version for each change of ``audit_status`` in the fetched audit records.
+def extend_status_history(
+    history: KeyedTable, observations: KeyedTable, records: DataFrame, order: Sequence[str]
+) -> None:
+    """Keep a version for each change of ``audit_status`` in the fetched audit records.
 
-    An audit's current version notes the last fetch that showed it, in ``seen_fetch_id``. Records
-    of that fetch or an earlier one are old news and are passed over.
+    A fetch that completes late belongs in the middle of a history. So all observations are kept,
+    and the versions of the audits in the new ones are worked out anew. More observations never
+    make fewer versions, so none has to be removed.
     """
-    current = history.read().where("is_current")
-    unseen = ~F.coalesce(F.col("fetch_id") <= F.col("stored.seen_fetch_id"), F.lit(False))
-    news = stashed(_beside_stored(records, current, ["audit_id"], "left").where(unseen))
-    audits = stashed(
-        news.groupBy("audit_id", "stored").agg(F.max("fetch_id").alias("seen_fetch_id"))
-    )
-
-    # Without a place in the fetch order, the current version sorts before the new records.
-    ongoing = audits.where(F.isnotnull("stored")).select("audit_id", "stored.audit_status")
-    observed = news.select("audit_id", "audit_status", *order).unionByName(
-        ongoing, allowMissingColumns=True
+    news = observations.upsert(records)
+    part = observations.part_with(news)
+    # The status that was known before any fetch has no place in their order, and so sorts first.
+    unfetched = history.read(part).where(F.isnull("from_fetch_id"))
+    observed = observations.read(part).unionByName(
+        unfetched.select("audit_id", "audit_status"), allowMissingColumns=True
     )
-    closed_before = F.coalesce(F.col("stored.version_no") - 1, F.lit(0))
-    versions = runs(observed, ["audit_id"], order, "audit_status").join(audits, "audit_id")
+    touched = having_key_in(observed, news, ["audit_id"])
+    versions = runs(touched, ["audit_id"], order, "audit_status")
     history.upsert(
         versions.withColumns(
             {
-                "version_no": (closed_before + F.col("run_no")).cast("int"),
-                "from_fetch_id": F.coalesce("fetch_id", "stored.from_fetch_id"),
+                "version_no": F.col("run_no").cast("int"),
+                "from_fetch_id": F.col("fetch_id"),
                 "to_fetch_id": F.col("next_run.fetch_id"),
                 "is_current": F.isnull("next_run"),
             }

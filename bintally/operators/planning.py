@@ -6,7 +6,7 @@ its own is made.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -145,17 +145,32 @@ def balance_workload(selected: DataFrame, task_count: int) -> DataFrame:
     return dealt.withColumn("task_workload", F.sum("workload").over(Window.partitionBy("task_no")))
 
 
-def nest_task_bins(tasks: DataFrame, order: str) -> DataFrame:
+def with_rejections(rows: DataFrame, required: Iterable[str]) -> DataFrame:
+    """Add ``record_no`` and the ``reason``, if any, not to use a row of a file that staff edited.
+
+    It is ``no_<column>`` where a required column is null. Of the other rows with one ``bin``, all
+    but that with the lowest ``line_no`` are a ``repeated_bin``.
+    """
+    gap = F.coalesce(*(F.when(F.isnull(name), f"no_{name}") for name in required))
+    firsts = rows.where(gap.isNull()).groupBy("bin").agg(F.min("line_no").alias("first_line_no"))
+    marked = rows.join(firsts.select("first_line_no"), F.expr("line_no = first_line_no"), "left")
+    reason = F.coalesce(gap, F.when(F.isnull("first_line_no"), "repeated_bin"))
+    verdict = {"record_no": F.col("line_no") + 1, "reason": reason}
+    return marked.withColumns(verdict).drop("first_line_no")
+
+
+def nest_task_bins(tasks: DataFrame, order: str, *measures: Column) -> DataFrame:
     """One row per ``task_name``, whose ``containers`` are its bins by the column ``order``."""
     bins = F.sort_array(F.collect_list(F.struct(order, "bin")))
     containers = F.transform(bins, lambda entry: F.struct(entry["bin"].alias("name")))
-    return tasks.groupBy("task_name").agg(containers.alias("containers"))
+    return tasks.groupBy("task_name").agg(containers.alias("containers"), *measures)
 
 
 def task_payloads(tasks: DataFrame, order: str) -> DataFrame:
-    """One row per ``task_name`` with the ``payload`` that creates its audit."""
+    """One row per ``task_name`` with its ``first_line_no`` and the ``payload`` for its audit."""
     payload = task_payload(F.col("task_name"), F.col("containers"))
-    return nest_task_bins(tasks, order).select("task_name", payload.alias("payload"))
+    nested = nest_task_bins(tasks, order, F.min(order).alias("first_line_no"))
+    return nested.select("task_name", "first_line_no", payload.alias("payload"))
 
 
 def schedule_runs(pending: DataFrame, bin_count: int) -> DataFrame:

@@ -25,7 +25,7 @@ def _variance(counted: Column, book: Column) -> Column:
     return (counted - book).cast(QUANTITY_SUM)
 
 
-def typed_lines(audit_lines: DataFrame) -> DataFrame:
+def typed_lines(audit_lines: DataFrame, *further: Column) -> DataFrame:
     """The lines with their time and quantities read. The last recount is the one that holds."""
     return audit_lines.select(
         "line_no",
@@ -36,6 +36,7 @@ def typed_lines(audit_lines: DataFrame) -> DataFrame:
         parse_instant(F.col("ts_raw")).alias("ts"),
         parse_quantity("quantity").alias("book_qty"),
         _counted_quantity().alias("counted_qty"),
+        *further,
     ).withColumn("variance_qty", _variance(F.col("counted_qty"), F.col("book_qty")))
 
 

@@ -9,11 +9,14 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bintally.config import CampaignConfig
 from bintally.errors import CampaignError, OngoingAuditError
 from bintally.operators.audit_checks import ongoing_audits
 from bintally.operators.checks import bins_without_activity
+from bintally.operators.cycles import untimed_counts
+from bintally.operators.stock import site_inventory, unreadable_quantities
 from bintally.plans.reports import write_bin_list
 from bintally.plans.tasks import pending_in_report, write_task_list
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
@@ -22,14 +25,20 @@ from bintally.sources.csv_files import write_audit_export, write_csv
 from bintally.sources.feeds import Feeds, parquet_feeds
 from bintally.sources.layouts import STATUS_REPORT
 from bintally.sources.outbox import Outbox, publish_tasks
-from bintally.sources.snapshots import campaign_start, latest_baseline, snapshot_inventory
+from bintally.sources.snapshots import (
+    campaign_start,
+    latest_baseline,
+    snapshot_inventory,
+    take_baseline,
+)
 from bintally.workspace.locations import Location
 from bintally.workspace.scratch import checkpointed, work_folder
+from bintally.workspace.tables import set_aside
 
 log = logging.getLogger(__name__)
 
 # Opening a landed feed checks it, so a run opens all of its feeds before it writes anything.
-_RUN_FEEDS = (
+RUN_FEEDS = (
     "containers",
     "descriptors",
     "bin_groups",
@@ -49,6 +58,7 @@ class RunResult:
     report: DataFrame
     tasks: DataFrame
     outbox: Outbox
+    untimed_counts: DataFrame
 
 
 def run_campaign(
@@ -66,26 +76,41 @@ def run_campaign(
     Raises:
         CampaignError: A check or a stage failed.
     """
-    split_skewed_joins(state.spark)
-    with _stage("checking the inputs"):
-        feeds.open_now(state.spark, _RUN_FEEDS)
-        _check_inputs(Warehouse(feeds, config))
+    _prepare(feeds, config, state, output)
     with _stage("saving the stock"):
         snapshot_inventory(feeds["inventory"], config, state)
+        if ("quantity", "string") in feeds["inventory"].dtypes:
+            unreadable = unreadable_quantities(site_inventory(feeds["inventory"], config.site))
+            set_aside(unreadable, output, "unreadable_quantities")
         warehouse = _in_campaign(feeds, config, state)
     with _stage("listing the bins"):
         stowed_bins = checkpointed(warehouse.with_stows(warehouse.slotted_bins))
         write_bin_list(stowed_bins, config.zone, state)
     with _stage("exporting the audits"):
-        write_audit_export(warehouse.audit_lines, state)
+        write_audit_export(warehouse.keep_audit_export(), state)
     with _stage("writing the status report"):
         report = write_csv(warehouse.with_status(stowed_bins), output, STATUS_REPORT)
         warn_about_undated(bins_without_activity(report))
+        untimed = untimed_counts(warehouse.counts).join(stowed_bins, "bin", "left_semi")
+        if total := untimed.agg(F.sum("untimed_counts")).first()[0]:
+            log.warning("%d counts have no readable time and leave their bins pending", total)
     with _stage("planning the tasks"):
         tasks = write_task_list(pending_in_report(report, warehouse), config, output)
     with _stage("publishing the tasks"):
         outbox = publish_tasks(output, config)
-    return RunResult(warehouse.config.campaign_start, report, tasks, outbox)
+    return RunResult(warehouse.config.campaign_start, report, tasks, outbox, untimed)
+
+
+def begin_campaign(feeds: Feeds, config: CampaignConfig, state: Location, output: Location) -> None:
+    """Take a new baseline, from which counts are numbered anew, and write the status report.
+
+    A baseline cannot be taken back, so the inputs must first pass the checks of a run.
+    """
+    _prepare(feeds, config, state, output)
+    with _stage("saving the stock"):
+        take_baseline(feeds["inventory"], config, state)
+    with _stage("writing the status report"):
+        rebuild_report(feeds, config, state, output)
 
 
 def rebuild_report(
@@ -122,6 +147,15 @@ def warn_about_undated(undated_bins: DataFrame) -> None:
         log.warning("%d bins have no activity date and will be counted last", undated)
 
 
+def _prepare(feeds: Feeds, config: CampaignConfig, state: Location, output: Location) -> None:
+    split_skewed_joins(state.spark)
+    with _stage("checking the inputs"):
+        state.recover()
+        output.recover()
+        feeds.open_now(state.spark, RUN_FEEDS)
+        _check_inputs(Warehouse(feeds, config))
+
+
 def _check_inputs(warehouse: Warehouse) -> None:
     config, feeds = warehouse.config, warehouse.feeds
     if config.refuse_ongoing and not ongoing_audits(feeds["audits"]).isEmpty():

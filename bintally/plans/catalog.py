@@ -12,6 +12,7 @@ from bintally.plans import (
     checks,
     findings,
     handling,
+    incremental,
     loads,
     predictions,
     progress,
@@ -24,6 +25,7 @@ from bintally.plans import (
 
 _MODULES = (
     campaign,
+    incremental,
     reports,
     tasks,
     loads,

@@ -115,5 +115,5 @@ def cancelled_count_backlog(
     """List the bins whose count was cancelled and that have not been counted since."""
     warehouse = Warehouse.open(spark, data_dir, config)
     campaign = cycles.campaign_audits(warehouse.feeds["audits"], config.campaign_start)
-    all_counts = cycles.audits_per_bin(warehouse.feeds["audit_lines"])
+    all_counts = cycles.audits_per_bin(warehouse.all_lines)
     return audit_checks.cancelled_count_backlog(warehouse.bins, campaign, all_counts)

@@ -5,14 +5,22 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bintally.config import CampaignConfig
-from bintally.operators import count_context, cycles, misplaced_stock, transfers, variances
-from bintally.plans.loads import set_aside
+from bintally.operators import (
+    count_context,
+    cycles,
+    misplaced_stock,
+    statement,
+    transfers,
+    variances,
+)
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
 from bintally.session import at_once
-from bintally.workspace.scratch import work_folder
-from bintally.workspace.tables import write_table
+from bintally.sources.csv_files import csv_writer
+from bintally.workspace.scratch import stashed, work_folder
+from bintally.workspace.tables import set_aside, write_table
 
 
 def campaign_audit_lines(
@@ -60,7 +68,7 @@ def cycle_comparison(
 ) -> DataFrame:
     """Show whether the bins that were wrong in their first count were right in the second."""
     warehouse = Warehouse.open(spark, data_dir, config)
-    outcomes = variances.count_outcomes(warehouse.feeds["audit_lines"])
+    outcomes = variances.count_outcomes(warehouse.all_lines)
     in_campaign = cycles.lines_of_audits(outcomes, warehouse.audits)
     return variances.cycle_comparison(warehouse.bins, in_campaign)
 
@@ -106,3 +114,30 @@ def movements_between_counts(
     """Sum what entered and left each bin from one count to the next, to see counts go stale."""
     warehouse = Warehouse.open(spark, data_dir, config)
     return count_context.movements_between_counts(warehouse.counts, warehouse.movements)
+
+
+def campaign_count_statement(
+    spark: SparkSession,
+    data_dir: str,
+    config: CampaignConfig = DEFAULT_CONFIG,
+    folder: str | None = None,
+) -> DataFrame:
+    """Close the campaign with a statement of every owner's items as they were last counted.
+
+    Writes three CSV folders: ``statement``, divided by the owner's percent-encoded code;
+    ``open_corrections.csv``, the lines whose difference is not fully booked; and
+    ``uncounted_bins.csv``, the stock bins that the statement does not cover.
+    """
+    warehouse, output = Warehouse.open(spark, data_dir, config), work_folder(spark, folder)
+    final = stashed(statement.final_lines(warehouse.audit_lines, warehouse.bins))
+    totals = stashed(statement.owner_statement(final))
+    by_owner = totals.withColumn("owner", F.url_encode("owner_code")).hint("rebalance", "owner")
+    corrections = final.where(F.col("unbooked_qty") != 0)
+    uncounted = warehouse.bins.join(final.select("bin").distinct(), "bin", "left_anti")
+    at_once(
+        spark,
+        lambda: output.put("statement", csv_writer(by_owner).partitionBy("owner")),
+        lambda: output.put("open_corrections.csv", csv_writer(corrections)),
+        lambda: output.put("uncounted_bins.csv", csv_writer(uncounted)),
+    )
+    return totals

@@ -6,6 +6,7 @@ from bintally.plans.warehouse_sql import (
     COUNTS_SQL,
     IS_TRANSFER,
     NUMBERED_COUNTS_SQL,
+    STOCK_BINS_SQL,
     TOUCHES_SQL,
     TYPED_LINES_SQL,
     local_date,
@@ -109,3 +110,23 @@ FROM ({NUMBERED_COUNTS_SQL}) c LEFT JOIN ({TOUCHES_SQL}) t
     ON t.bin = c.bin AND ts > count_ts AND ts <= coalesce(next_count_ts, 'infinity')
 WHERE count_ts IS NOT NULL GROUP BY c.bin, cycle_no, count_ts, next_count_ts
 """
+
+COUNT_STATEMENT_SQL = f"""
+WITH final AS (
+    SELECT *, variance_qty - coalesce(adjusted, 0) AS unbooked
+    FROM ({TYPED_LINES_SQL}) JOIN ({NUMBERED_COUNTS_SQL}) USING (bin, audit_name)
+    JOIN ({STOCK_BINS_SQL}) USING (bin)
+    JOIN (
+        SELECT line_no, {number("adjusted")} AS adjusted, {number("damaged")} AS damaged,
+            {number("expired")} AS expired
+        FROM audit_lines
+    ) USING (line_no)
+    WHERE count_ts IS NOT NULL AND variance_qty IS NOT NULL
+    QUALIFY cycle_no = max(cycle_no) OVER (PARTITION BY bin)
+)
+SELECT owner_code, item_code, count(DISTINCT bin) AS bin_count, {total("book_qty")} AS book_qty,
+    {total("counted_qty")} AS counted_qty, {total("adjusted")} AS adjusted_qty,
+    {total("damaged")} AS damaged_qty, {total("expired")} AS expired_qty,
+    {total("unbooked")} AS unbooked_qty, count(*) FILTER (unbooked <> 0) AS unbooked_lines
+FROM final WHERE item_code IS NOT NULL GROUP BY owner_code, item_code
+"""

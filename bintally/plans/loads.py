@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,11 @@ from bintally.plans.warehouse import DEFAULT_CONFIG, open_feeds
 from bintally.sources import csv_documents
 from bintally.sources.bulk_import import export_import_batches, import_manifest
 from bintally.sources.endpoints import DESCRIPTORS, INVENTORY_TXNS, Endpoint
+from bintally.sources.feeds import SCHEMAS
 from bintally.sources.pages import FETCH, PageLoad, check_fetches, page_facts, standing_pages
 from bintally.workspace.locations import Location
 from bintally.workspace.scratch import checkpointed, work_folder
-from bintally.workspace.tables import write_table
-
-log = logging.getLogger(__name__)
-
-
-def set_aside(rows: DataFrame, folder: Location, name: str) -> None:
-    """Keep what could not be used in the table ``name``, and warn if there is anything."""
-    if not write_table(rows, folder, name).isEmpty():
-        log.warning("see %s for input that was set aside", folder / name)
+from bintally.workspace.tables import KeyedTable, set_aside, write_table
 
 
 def load_pages(pages: DataFrame, endpoint: Endpoint, folder: Location) -> PageLoad:
@@ -34,6 +28,26 @@ def load_pages(pages: DataFrame, endpoint: Endpoint, folder: Location) -> PageLo
     return load
 
 
+@contextmanager
+def newly_fetched(pages: DataFrame, endpoint: Endpoint, state: Location) -> Iterator[DataFrame]:
+    """The records of the fetches that this delivery of pages completes, for a block to apply.
+
+    The pages of other fetches wait in the state folder for a later delivery. When the block ends
+    well its fetches are final, and any of their pages that come again are not even parsed.
+    """
+    applied = KeyedTable(state / f"applied_{endpoint.name}", "fetch_id bigint", ["fetch_id"])
+    waiting = KeyedTable(state / f"waiting_{endpoint.name}", SCHEMAS["api_pages"], ["page_id"])
+    pages = pages.where(F.col("endpoint") == endpoint.name)
+    if waiting.exists():
+        pages = pages.unionByName(waiting.read().join(pages, "page_id", "left_anti"))
+    if applied.exists():
+        pages = pages.join(applied.read(), "fetch_id", "left_anti")
+    load = load_pages(pages, endpoint, state)
+    yield load.records()
+    applied.upsert(load.verdicts.where(F.isnull("reason")))
+    waiting.replace(pages.join(load.rejected_fetches(), "fetch_id", "left_semi"))
+
+
 def paged_fetch_check(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Tell for every paged request whether it arrived whole, and set aside the pages if not."""
     pages, output = open_feeds(spark, data_dir)["api_pages"], work_folder(spark, folder)

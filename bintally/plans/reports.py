@@ -70,10 +70,11 @@ def status_report(
 ) -> DataFrame:
     """Write the whole report, with each bin's first two counts, and the campaign's audit export."""
     warehouse, output = Warehouse.open(spark, data_dir, config), work_folder(spark, folder)
+    lines = warehouse.keep_audit_export()
     report, _ = at_once(
         spark,
         lambda: write_csv(warehouse.with_status(warehouse.slotted_bins), output, STATUS_REPORT),
-        lambda: write_audit_export(warehouse.audit_lines, output),
+        lambda: write_audit_export(lines, output),
     )
     return report
 

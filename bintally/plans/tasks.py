@@ -14,10 +14,11 @@ from bintally.operators import activity, bins, groups, planning
 from bintally.plans.reports import status_report
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
 from bintally.sources import outbox
-from bintally.sources.csv_files import csv_writer, scan_csv, write_csv
+from bintally.sources.csv_files import csv_writer, scan_csv
 from bintally.sources.layouts import STATUS_REPORT, TASK_LIST
 from bintally.workspace.locations import Location
-from bintally.workspace.scratch import checkpointed, work_folder
+from bintally.workspace.scratch import checkpointed, stashed, work_folder
+from bintally.workspace.tables import set_aside
 
 log = logging.getLogger(__name__)
 
@@ -27,18 +28,19 @@ _QUEUE_COLUMNS = ("bin", "tier", "last_activity_date", "priority_rank")
 
 
 def write_task_list(pending: DataFrame, config: CampaignConfig, output: Location) -> DataFrame:
-    """Plan one run from a group's pending bins and write its task list as one file."""
+    """Plan one run from a group's pending bins and write its task list as one plain file."""
     tasks = checkpointed(planning.plan_tasks(pending, config))
     selected = tasks.count()
     if selected < config.bin_count:
         log.warning("%d bins were asked for, but only %d are pending", config.bin_count, selected)
     in_order = tasks.coalesce(1).sortWithinPartitions("position")
-    write_csv(in_order.select(*TASK_LIST.headers), output, TASK_LIST)
+    output.put_file(TASK_LIST.file_name, csv_writer(in_order.select(*TASK_LIST.headers), TASK_LIST))
     return tasks.select(*_QUEUE_COLUMNS, "task_name", "task_position")
 
 
 def _write_task_lists(tasks: DataFrame, within: Sequence[str], output: Location) -> None:
-    named = tasks.withColumns({name: output.folder_name(F.col(name)) for name in within})
+    """Folder names are percent-encoded, which every locale and file system can write."""
+    named = tasks.withColumns({name: F.url_encode(name) for name in within})
     in_order = named.repartition(*within).sortWithinPartitions(*within, "position")
     writer = csv_writer(in_order.select(*within, *TASK_LIST.headers), TASK_LIST)
     output.put("task_lists", writer.partitionBy(*within))
@@ -59,13 +61,19 @@ def next_tasks(
     """Choose the bins most in need of a count and deal them at random into near-equal tasks.
 
     Given ``report_csv``, the plan is made from that status report and the logs are not read.
+    Staff may have edited it: unreadable dates are null, and rows without a bin or with that of an
+    earlier row are set aside in ``unused_report_rows``.
     """
-    warehouse = Warehouse.open(spark, data_dir, config)
+    warehouse, output = Warehouse.open(spark, data_dir, config), work_folder(spark, folder)
     if report_csv:
-        pending = pending_in_report(scan_csv(Location(spark, report_csv), STATUS_REPORT), warehouse)
+        listed = scan_csv(Location(spark, report_csv), STATUS_REPORT, line_numbers=True)
+        filled = listed.select("line_no", *STATUS_REPORT.headers).replace("", None, "bin")
+        rows = planning.with_rejections(stashed(filled), ["bin"])
+        set_aside(rows.dropna(subset="reason").drop("line_no"), output, "unused_report_rows")
+        pending = pending_in_report(rows.where(F.isnull("reason")), warehouse)
     else:
         pending = warehouse.pending(warehouse.own_group)
-    return write_task_list(pending, config, work_folder(spark, folder))
+    return write_task_list(pending, config, output)
 
 
 def next_tasks_from_report(
@@ -79,7 +87,7 @@ def next_tasks_from_report(
     Further groups, sizes or seeds can so be planned without another pass over the logs.
     """
     output = work_folder(spark, folder)
-    report = output / STATUS_REPORT.file_name
+    report = output.output(STATUS_REPORT.file_name)
     if not report.exists():
         status_report(spark, data_dir, config, output.path)
     return next_tasks(spark, data_dir, config, output.path, report.path)

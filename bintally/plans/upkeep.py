@@ -1,45 +1,47 @@
 """Jobs that keep a stored table current, so that a run need not fetch all history again.
 
-Each fills its table from the feeds when the folder is new, and from then on only merges.
+Each fills its table from the feeds when the folder is new, and from then on only merges. Pages may
+be delivered in any order, and a fetch may span deliveries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bintally.config import CampaignConfig
 from bintally.functions.numbers import quantity_sum
-from bintally.functions.times import local_date
+from bintally.functions.times import aggregate_instant, local_date
 from bintally.operators import activity, merges
 from bintally.operators.bins import flatten_containers
 from bintally.operators.stock import site_inventory
-from bintally.plans.loads import load_pages, set_aside
+from bintally.plans.loads import newly_fetched
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse, open_feeds
 from bintally.sources import endpoints
 from bintally.sources.feeds import SCHEMAS
 from bintally.sources.layouts import STATUS_REPORT
-from bintally.sources.pages import FETCH_ORDER
+from bintally.sources.pages import FETCH_ORDER, FETCH_ORDER_SCHEMA, unfetched
+from bintally.workspace.locations import Location
 from bintally.workspace.scratch import checkpointed, work_folder
-from bintally.workspace.tables import DatedLog, KeyedTable, write_table
+from bintally.workspace.tables import DatedLog, KeyedTable, set_aside, write_table
 
-# When earlier runs took place, for the jobs that go back to them unless told other times.
-FIRST_RUN = datetime(2024, 3, 1, tzinfo=timezone.utc)
+# The run before that of the default configuration.
 PREVIOUS_RUN = datetime(2024, 5, 1, tzinfo=timezone.utc)
 
 _LOGS = ("container_txns", "inventory_txns")
 
 _MOVEMENT_LOG = f"{SCHEMAS['inventory_txns']}, fetch_id bigint, txn_date date"
-_CONTAINERS = "bin string, bin_type string, parent_name string"
+_CONTAINERS = f"bin string, bin_type string, parent_name string, {FETCH_ORDER_SCHEMA}"
 _STOW_TIMES = "bin string, stow_ts timestamp"
 _ACTIVITY = "bin string, last_movement_ts timestamp, stow_ts timestamp, changed_in_load int"
 _STATUS_HISTORY = (
     "audit_id string, version_no int, audit_status string, from_fetch_id bigint, "
-    "to_fetch_id bigint, is_current boolean, seen_fetch_id bigint"
+    "to_fetch_id bigint, is_current boolean"
 )
+_OBSERVATIONS = f"audit_id string, audit_status string, {FETCH_ORDER_SCHEMA}"
 _STOCK_HISTORY = (
     "bin string, item_code string, valid_from timestamp, valid_to timestamp, "
     "quantity decimal(28,3)"
@@ -60,10 +62,10 @@ def merge_movement_log(
         origin = {"fetch_id": F.lit(None).cast("long"), "txn_date": txn_date}
         log.add(feeds["inventory_txns"].withColumns(origin))
 
-    records = load_pages(feeds["api_pages"], endpoints.INVENTORY_TXNS, state).records()
-    set_aside(records.where(F.isnull("txn_id")), state, "transactions_without_id")
-    dated = records.withColumns({"landed_at": F.col("fetched_at"), "txn_date": txn_date})
-    merges.add_first_seen(log, dated.where(F.isnotnull("txn_id")), FETCH_ORDER)
+    with newly_fetched(feeds["api_pages"], endpoints.INVENTORY_TXNS, state) as records:
+        set_aside(records.where(F.isnull("txn_id")), state, "transactions_without_id")
+        dated = records.withColumns({"landed_at": F.col("fetched_at"), "txn_date": txn_date})
+        merges.add_first_seen(log, dated.where(F.isnotnull("txn_id")), FETCH_ORDER)
     return (
         log.read()
         .groupBy("txn_date")
@@ -80,13 +82,14 @@ def merge_containers(spark: SparkSession, data_dir: str, folder: str | None = No
     feeds, state = open_feeds(spark, data_dir), work_folder(spark, folder)
     table = KeyedTable(state / "containers", _CONTAINERS, ["bin"])
     if not table.exists():
-        table.replace(flatten_containers(feeds["containers"]))
+        table.replace(unfetched(flatten_containers(feeds["containers"])))
 
-    records = load_pages(feeds["api_pages"], endpoints.CONTAINERS, state).records()
-    set_aside(records.where(F.isnull("bin")), state, "containers_without_name")
-    named = flatten_containers(records.where(F.isnotnull("bin")), *FETCH_ORDER)
-    outcomes = merges.upsert_latest(table, named, FETCH_ORDER)
-    return table.read().join(outcomes, "bin", "left").fillna("unchanged", "outcome")
+    with newly_fetched(feeds["api_pages"], endpoints.CONTAINERS, state) as records:
+        set_aside(records.where(F.isnull("bin")), state, "containers_without_name")
+        named = flatten_containers(records.where(F.isnotnull("bin")), *FETCH_ORDER)
+        outcomes = merges.upsert_latest(table, named, FETCH_ORDER)
+    merged = table.read().drop(*FETCH_ORDER)
+    return merged.join(outcomes, "bin", "left").fillna("unchanged", "outcome")
 
 
 def merge_stow_times(
@@ -102,9 +105,9 @@ def merge_stow_times(
         table.replace(activity.last_stow_per_bin(warehouse.stows))
 
     before = table.read().withColumnRenamed("stow_ts", "previous_ts")
-    records = load_pages(warehouse.feeds["api_pages"], endpoints.CONTAINER_TXNS, state).records()
-    fetched = activity.last_stow_per_bin(activity.stow_moves(records, config.site))
-    merges.raise_times(table, fetched, ["stow_ts"])
+    with newly_fetched(warehouse.feeds["api_pages"], endpoints.CONTAINER_TXNS, state) as records:
+        fetched = activity.last_stow_per_bin(activity.stow_moves(records, config.site))
+        merges.raise_times(table, fetched, ["stow_ts"])
     return table.read().join(before, "bin", "left").select("bin", "previous_ts", "stow_ts")
 
 
@@ -114,15 +117,16 @@ def merge_audit_statuses(
     """Extend the history of every audit's status from the fetched audits. Returns the history."""
     feeds, state = open_feeds(spark, data_dir), work_folder(spark, folder)
     history = KeyedTable(state / "audit_statuses", _STATUS_HISTORY, ["audit_id", "version_no"])
+    observations = KeyedTable(state / "seen_statuses", _OBSERVATIONS, ["audit_id", *FETCH_ORDER])
     if not history.exists():
-        unfetched = dict.fromkeys(("from_fetch_id", "to_fetch_id", "seen_fetch_id"), F.lit(None))
-        first_version = {"version_no": F.lit(1), "is_current": F.lit(True), **unfetched}
+        open_ended = dict.fromkeys(("from_fetch_id", "to_fetch_id"), F.lit(None))
+        first_version = {"version_no": F.lit(1), "is_current": F.lit(True), **open_ended}
         history.replace(feeds["audits"].withColumns(first_version))
 
-    records = load_pages(feeds["api_pages"], endpoints.AUDITS, state).records()
-    statuses = records.select("audit_id", "audit_status", *FETCH_ORDER)
-    merges.extend_status_history(history, statuses.where(F.isnotnull("audit_id")), FETCH_ORDER)
-    return history.read().drop("seen_fetch_id")
+    with newly_fetched(feeds["api_pages"], endpoints.AUDITS, state) as records:
+        identified = records.where(F.isnotnull("audit_id"))
+        merges.extend_status_history(history, observations, identified, FETCH_ORDER)
+    return history.read()
 
 
 def merge_activity_state(
@@ -130,26 +134,39 @@ def merge_activity_state(
     data_dir: str,
     config: CampaignConfig = DEFAULT_CONFIG,
     folder: str | None = None,
-    cutoffs: Sequence[datetime] = (FIRST_RUN, PREVIOUS_RUN),
-    loads: Sequence[int] = (1, 2, 3, 2),
 ) -> DataFrame:
-    """Keep every container's last activity current load by load. Returns the stored table.
+    """Raise every container's last activity from the rows that have landed since the last call.
 
-    ``cutoffs`` divide the logs into loads, numbered from 1, by when their rows landed. ``loads``
-    are the ones to apply, in that order; one may come again, as when a scheduler retries it.
+    Each call is a load, numbered from 1. The filter on ``landed_at`` reaches the scan, so files of
+    older rows are skipped. Returns the stored table.
     """
-    feeds = open_feeds(spark, data_dir)
-    table = KeyedTable(work_folder(spark, folder) / "activity", _ACTIVITY, ["bin"])
-    for load_no in loads:
-        in_load = F.lit(True)
-        if load_no > 1:
-            in_load &= F.col("landed_at") >= cutoffs[load_no - 2]
-        if load_no <= len(cutoffs):
-            in_load &= F.col("landed_at") < cutoffs[load_no - 1]
-        load = Warehouse(feeds.replacing(**{n: feeds[n].where(in_load) for n in _LOGS}), config)
-        times = activity.activity_per_bin(activity.activity_events(load.movements, load.stows))
-        tagged = times.withColumn("changed_in_load", F.lit(load_no))
-        merges.raise_times(table, tagged, activity.ACTIVITY_TIMES)
+    warehouse, state = Warehouse.open(spark, data_dir, config), work_folder(spark, folder)
+    marks = KeyedTable(state / "loads", "log string, load_no int, landed_at timestamp", ["log"])
+    earlier = {mark["log"]: mark for mark in marks.read().toArrow().to_pylist()}
+    load_no = 1 + max((mark["load_no"] for mark in earlier.values()), default=0)
+
+    # Rows that landed in the very instant of the mark are read again, since more may have joined.
+    since = {name: earlier.get(name, {}).get("landed_at") for name in _LOGS}
+    landed = {name: F.col("landed_at") >= at if at else F.lit(True) for name, at in since.items()}
+    stored = apply_activity_load(warehouse, state, load_no, landed)
+    for name, is_new in landed.items():
+        latest = aggregate_instant(warehouse.feeds[name].where(is_new), F.max("landed_at"))
+        since[name] = latest or since[name]
+    reached = [(name, load_no, at) for name, at in since.items()]
+    marks.replace(spark.createDataFrame(reached, marks.read().schema))
+    return stored
+
+
+def apply_activity_load(
+    warehouse: Warehouse, state: Location, load_no: int, landed: Mapping[str, Column]
+) -> DataFrame:
+    """Merge the rows of each log that meet its condition into the activity table, and return it."""
+    logs = {name: warehouse.feeds[name].where(landed[name]) for name in _LOGS}
+    load = Warehouse(warehouse.feeds.replacing(**logs), warehouse.config)
+    times = activity.activity_per_bin(activity.activity_events(load.movements, load.stows))
+    table = KeyedTable(state / "activity", _ACTIVITY, ["bin"])
+    tagged = times.withColumn("changed_in_load", F.lit(load_no))
+    merges.raise_times(table, tagged, activity.ACTIVITY_TIMES)
     return table.read()
 
 

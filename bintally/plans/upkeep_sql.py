@@ -9,11 +9,10 @@ from bintally.plans.reports_sql import STATUS_REPORT_SQL
 from bintally.plans.warehouse_sql import (
     AT_SITE,
     IS_STOW,
+    LAST_MOVEMENTS_SQL,
     LAST_STOWS_SQL,
     PREVIOUS_RUN,
     RUN_TIME,
-    START,
-    TOUCHES_SQL,
     local_date,
     total,
 )
@@ -69,19 +68,10 @@ SELECT audit_id, CAST(row_number() OVER w AS INT) AS version_no, audit_status,
 FROM changes WINDOW w AS (PARTITION BY audit_id ORDER BY fetch_id NULLS FIRST, seq)
 """
 
-ACTIVITY_STATE_SQL = f"""
-WITH events AS (
-    SELECT bin, 'movement' AS kind, ts, landed_at FROM ({TOUCHES_SQL}) WHERE ts IS NOT NULL
-    UNION ALL SELECT bin, 'stow', ts, landed_at FROM container_txns WHERE {IS_STOW}
-), latest AS (
-    SELECT * FROM events
-    QUALIFY row_number() OVER (PARTITION BY bin, kind ORDER BY ts DESC, landed_at) = 1
-)
-SELECT bin, max(ts) FILTER (kind = 'movement') AS last_movement_ts,
-    max(ts) FILTER (kind = 'stow') AS stow_ts,
-    max(CASE WHEN landed_at < {START} THEN 1 WHEN landed_at < {PREVIOUS_RUN} THEN 2 ELSE 3 END)
-        AS changed_in_load
-FROM latest GROUP BY bin
+FIRST_ACTIVITY_LOAD_SQL = f"""
+SELECT *, 1 AS changed_in_load
+FROM ({LAST_MOVEMENTS_SQL}) FULL JOIN ({LAST_STOWS_SQL}) USING (bin)
+WHERE coalesce(last_movement_ts, stow_ts) IS NOT NULL
 """
 
 EARLIER_REPORT_SQL = f"""

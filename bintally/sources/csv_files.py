@@ -9,6 +9,7 @@ file is read by one task; large tables must come as many files, as Spark writes
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from bintally.errors import FeedError
 from bintally.functions.numbers import QUANTITY, parse_quantity
+from bintally.functions.times import parse_date
 from bintally.sources.layouts import AUDIT_EXPORT, CsvLayout
 from bintally.workspace.locations import Location
 
@@ -28,8 +30,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-# With a noncharacter as the null marker, the reader no longer takes a quoted empty field for null.
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": "\uffff"}
+# With a null marker that no file holds, the reader no longer takes a quoted empty field for null.
+_READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
 
 # monotonically_increasing_id counts the rows of a task in its lower 33 bits.
 _ROW_BITS = 33
@@ -37,8 +39,7 @@ _ROW_BITS = 33
 
 def csv_writer(rows: DataFrame, layout: CsvLayout | None = None) -> DataFrameWriter:
     """A writer for the rows under the layout's headers. Other columns keep their names."""
-    headed = rows.withColumnsRenamed(dict(layout.headers)) if layout else rows
-    return headed.write.format("csv").options(**_WRITE_OPTIONS)
+    return rows.toDF(*_headers_of(rows, layout)).write.format("csv").options(**_WRITE_OPTIONS)
 
 
 def write_csv(rows: DataFrame, folder: Location, layout: CsvLayout) -> DataFrame:
@@ -46,27 +47,53 @@ def write_csv(rows: DataFrame, folder: Location, layout: CsvLayout) -> DataFrame
 
     A table without rows gives a file with its header alone.
     """
-    target = folder.put(layout.file_name, csv_writer(rows, layout))
-    return _typed(_text(target, [layout.headers.get(name, name) for name in rows.columns]), layout)
+    text = _text(folder.put(layout.file_name, csv_writer(rows, layout)), _headers_of(rows, layout))
+    return text.select(
+        *(
+            text[place].try_cast(field.dataType).alias(field.name, metadata=field.metadata)
+            for place, field in enumerate(rows.schema)
+        )
+    )
 
 
-def scan_csv(source: Location, layout: CsvLayout, line_numbers: bool = False) -> DataFrame:
-    """Read CSV by header name, with the columns in any order.
+def scan_csv(
+    source: Location, layout: CsvLayout, line_numbers: bool = False, verbatim: bool = False
+) -> DataFrame:
+    """Read CSV by header name, with the columns in any order. Of equal headers the first counts.
 
     Unreadable numbers and dates give null, and so do optional columns that are missing. Columns
-    that the layout does not know pass through as text. ``line_numbers`` adds ``line_no``, which
-    rises through each file and from file to file by name, with gaps.
+    that the layout does not know pass through as text; where the name is empty or taken, its place
+    is added, as in ``Site (8)``. ``line_numbers`` adds ``line_no``, which counts a file's records
+    from 0 and rises from file to file by name, with gaps. ``verbatim`` keeps all values as text
+    and adds no column that the file lacks.
     """
     if not source.exists():
         raise FeedError(f"{source} does not exist")
-    text = _text(source)
-    missing = [header for header in layout.required_headers if header not in text.columns]
+    headers = [header or "" for header in _records(source).first() or ()]
+    missing = [header for header in layout.required_headers if header not in headers]
     if missing:
         raise FeedError(f"{source} lacks the columns {missing}")
+    text = _text(source, headers)
     if line_numbers:
         text = _with_line_numbers(text)
-    absent = [header for header in layout.headers.values() if header not in text.columns]
-    return _typed(text.withColumns(dict.fromkeys(absent, F.lit(None).cast("string"))), layout)
+
+    wanted = {header: name for name, header in layout.headers.items()}
+    taken, columns = {"", "line_no", *layout.headers}, []
+    written = {header.lower() for header in wanted}
+    for place, header in enumerate(headers):
+        if name := wanted.pop(header, None):
+            spark_type = "string" if verbatim else layout.types.get(name, "string")
+            columns.append(_parsed(text[place], spark_type).alias(name))
+            continue
+        numbered = f"{header} ({place + 1})"
+        header = numbered if header.lower() in written else header
+        name = numbered if header.lower() in taken else header
+        columns.append(text[place].alias(name, metadata={"header": header}))
+        written.add(header.lower())
+        taken.add(name.lower())
+    for name in () if verbatim else wanted.values():
+        columns.append(F.lit(None).cast(layout.types.get(name, "string")).alias(name))
+    return text.select(*columns, "line_no") if line_numbers else text.select(columns)
 
 
 def scan_audit_export(source: Location) -> DataFrame:
@@ -80,28 +107,41 @@ def write_audit_export(lines: DataFrame, folder: Location) -> DataFrame:
     return write_csv(lines.orderBy("line_no").select(*AUDIT_EXPORT.headers), folder, AUDIT_EXPORT)
 
 
-def _text(source: Location, headers: Sequence[str] | None = None) -> DataFrame:
-    """All columns as text. Headers that are not known beforehand are taken from the first file."""
+def _headers_of(rows: DataFrame, layout: CsvLayout | None) -> list[str]:
+    known = layout.headers if layout else {}
+    return [known.get(f.name, f.metadata.get("header", f.name)) for f in rows.schema]
+
+
+def _records(source: Location, schema: StructType | None = None) -> DataFrame:
+    """All records as text, those of the headers included."""
+    return source.spark.read.options(**_READ_OPTIONS).csv(source.path, schema, header=False)
+
+
+def _text(source: Location, headers: Sequence[str]) -> DataFrame:
+    """All columns as text, named by their places. Every file must have these headers."""
+    places = [f"_c{place}" for place in range(len(headers))]
     reader = source.spark.read.options(**_READ_OPTIONS)
-    if headers:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in headers]))
-    return reader.csv(source.path)
+    if all(headers) and len({header.lower() for header in headers}) == len(headers):
+        return reader.csv(source.path, _all_text(headers), enforceSchema=False).toDF(*places)
+
+    # Spark checks headers only if it can use them as names, so these take a pass of their own.
+    text = reader.csv(source.path, _all_text(places))
+    if len(text.inputFiles()) > 1:
+        fields = F.array(*(F.coalesce(place, F.lit("")) for place in places))
+        files = _records(source, text.schema).groupBy("_metadata.file_path")
+        headed = files.agg(F.some(fields == F.lit(list(headers))).alias("has_header"))
+        if not headed.where(~F.col("has_header")).isEmpty():
+            raise FeedError(f"the files in {source} differ in their headers")
+    return text
 
 
-def _typed(text: DataFrame, layout: CsvLayout) -> DataFrame:
-    names = {header: name for name, header in layout.headers.items()}
-    named = text.toDF(*(names.get(header, header) for header in text.columns))
-    typed = [name for name in named.columns if name in layout.types]
-    return named.withColumns({name: _parsed(F.col(name), layout.types[name]) for name in typed})
+def _all_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _parsed(text: Column, spark_type: str) -> Column:
-    if spark_type == QUANTITY:
-        return parse_quantity(text)
-    if spark_type == "date":
-        # A report that was saved from a spreadsheet has slashes in its dates.
-        text = F.translate(text, "/", "-")
-    return text.try_cast(spark_type)
+    parsers = {QUANTITY: parse_quantity, "date": parse_date}
+    return parsers[spark_type](text) if spark_type in parsers else text.try_cast(spark_type)
 
 
 def _with_line_numbers(text: DataFrame) -> DataFrame:

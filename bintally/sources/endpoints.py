@@ -15,6 +15,7 @@ class Endpoint:
         record_schema: The declared keys of a record. Other keys are ignored.
         columns: The key from which each column is taken.
         time: The column that holds a time as text.
+        time_format: The Spark pattern of that text, in UTC, if it is not ISO 8601.
         strict_time: Whether one unreadable time rejects the whole fetch. It does for the logs,
             where a lost time would silently make a bin look idle.
         flags: Boolean columns in which an explicit JSON null means false, while an absent key
@@ -25,6 +26,7 @@ class Endpoint:
     record_schema: str
     columns: Mapping[str, str]
     time: str | None = None
+    time_format: str | None = None
     strict_time: bool = False
     flags: tuple[str, ...] = ()
 

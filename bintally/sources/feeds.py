@@ -46,6 +46,11 @@ SCHEMAS = {
         "body string"
     ),
     "csv_exports": "document_id bigint, export_kind string, body string",
+    "edited_report": (
+        "row_no bigint, bin string, bin_type string, slots string, stock_lines string, "
+        "pieces string, activity_raw string, cycle1_raw string, cycle1_audit string, "
+        "cycle2_raw string, cycle2_audit string, checked_by string, remarks string"
+    ),
 }
 
 

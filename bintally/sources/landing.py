@@ -15,6 +15,8 @@ A page's number is the last ``page-<n>``, ``page_<n>`` or ``page=<n>`` in its pa
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from bintally.sources.feeds import Feeds
 from bintally.sources.layouts import AUDIT_EXPORT, INVENTORY
 from bintally.sources.pages import PageLoad
 from bintally.workspace.locations import Location
+from bintally.workspace.scratch import stashed
 
 INVENTORY_FILE = "inventory.csv"
 
@@ -77,17 +80,20 @@ def scan_bin_groups(source: Location) -> DataFrame:
     )
 
 
-def landed_feeds(landing: Location) -> Feeds:
-    """The feeds in a landing folder. ``bin_groups`` is configuration and must be added."""
+def landed_feeds(landing: Location, time_format: str | None = None) -> Feeds:
+    """The feeds in a landing folder. ``bin_groups`` is configuration and must be added.
+
+    Every file is parsed once. The stock export stays text, so that a snapshot loses nothing of it.
+    """
 
     def open_table(name: str) -> DataFrame:
         if name in FEED_ENDPOINTS:
-            endpoint = FEED_ENDPOINTS[name]
+            endpoint = replace(FEED_ENDPOINTS[name], time_format=time_format)
             return scan_paged_json(landing / endpoint.name, endpoint)
         if name == "inventory":
-            return scan_csv(landing / INVENTORY_FILE, INVENTORY)
+            return stashed(scan_csv(landing / INVENTORY_FILE, INVENTORY, verbatim=True))
         if name == "audit_lines":
-            return scan_audit_export(landing / AUDIT_EXPORT.file_name)
+            return stashed(scan_audit_export(landing / AUDIT_EXPORT.file_name))
         raise FeedError(f"a landing folder has no {name}")
 
     return Feeds(open_table)

@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 from bintally.config import CampaignConfig
 from bintally.errors import PublishError
 from bintally.functions.tasks import TASK_NAME_PATTERN
-from bintally.operators.planning import task_payloads
+from bintally.operators.planning import task_payloads, with_rejections
 from bintally.sources.csv_files import scan_csv
 from bintally.sources.layouts import TASK_LIST
 from bintally.workspace.locations import Location
+from bintally.workspace.scratch import checkpointed
+from bintally.workspace.tables import set_aside
 
 log = logging.getLogger(__name__)
 
 HandOver = Callable[[Location, Location], None]
 
+UNPUBLISHED = "unpublished_rows"
+
 _PENDING = "_pending"
-_TASK_FOLDER = "task_name="
+# Staff may call a task anything. One whose name would not do for a file goes under its hash.
+_FILE_NAME = r"\A[A-Za-z0-9][\w-]{0,99}\z"
 
 
 class Outbox:
@@ -46,13 +51,17 @@ class Outbox:
         return self.folder.is_finished()
 
     def prepare(self, payloads: DataFrame) -> None:
-        """Fix the run's payloads, given as ``task_name`` and ``payload``."""
-        self.folder.put(_PENDING, payloads.write.partitionBy("task_name").format("text"))
+        """Fix the run's payloads, given as ``task_name``, ``first_line_no`` and ``payload``."""
+        name = F.col("task_name")
+        file_name = F.when(name.rlike(_FILE_NAME), name).otherwise(F.sha2(name, 256))
+        entry = F.format_string("%020d-%s", "first_line_no", file_name).alias("entry")
+        writer = payloads.select(entry, "payload").write.partitionBy("entry").format("text")
+        self.folder.put(_PENDING, writer)
 
     def deliver(self, hand_over: HandOver = Location.move_to) -> None:
-        """Hand over the pending payloads in task order, and stop at the first that fails."""
-        for task in sorted(self._pending.names(f"{_TASK_FOLDER}*"), key=len):
-            name = task.removeprefix(_TASK_FOLDER)
+        """Hand over the pending payloads in list order, and stop at the first that fails."""
+        for task in self._pending.names("entry=*"):
+            name = task.partition("-")[2]
             for file in (self._pending / task).names("part-*"):
                 try:
                     hand_over(self._pending / task / file, self.folder / f"{name}.json")
@@ -76,7 +85,9 @@ def publish_tasks(
 ) -> Outbox:
     """Hand over the task list in the output folder, if publishing is on.
 
-    The list is read from its file, so that staff can amend it before it goes out.
+    The list is read from its file, so that staff can amend it before it goes out. Rows without a
+    task or a bin are left out, and of the other rows with one bin all but the first. They are
+    listed in the table ``UNPUBLISHED``, each with its ``record_no`` from 1 and the ``reason``.
     """
     outbox = Outbox(output, config.stamp)
     if not config.publish:
@@ -84,9 +95,12 @@ def publish_tasks(
     if outbox.is_prepared():
         log.warning("run %s keeps the payloads of its first attempt", config.stamp)
     else:
-        tasks = scan_csv(output / TASK_LIST.file_name, TASK_LIST, line_numbers=True)
+        listed = scan_csv(output.output(TASK_LIST.file_name), TASK_LIST, line_numbers=True)
+        filled = listed.select("line_no", *TASK_LIST.headers).replace("", None)
+        tasks = checkpointed(with_rejections(filled, TASK_LIST.headers))
         _refuse_other_runs(tasks, config.stamp)
-        outbox.prepare(task_payloads(tasks.dropna(subset=["task_name", "bin"]), "line_no"))
+        set_aside(tasks.dropna(subset="reason").drop("line_no"), output, UNPUBLISHED)
+        outbox.prepare(task_payloads(tasks.where(F.isnull("reason")), "line_no"))
     outbox.deliver(hand_over)
     return outbox
 

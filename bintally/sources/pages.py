@@ -20,6 +20,7 @@ from bintally.workspace.scratch import checkpointed, stashed
 # What identifies a fetch, and the order in which one endpoint's records were received.
 FETCH = ["fetch_id", "endpoint"]
 FETCH_ORDER = ("fetch_id", "page_no", "position")
+FETCH_ORDER_SCHEMA = "fetch_id bigint, page_no int, position int"
 
 _PAGE = [*FETCH, "page_no", "page_id", "fetched_at"]
 _STRICT_JSON = {
@@ -29,14 +30,21 @@ _STRICT_JSON = {
 }
 
 
+def unfetched(rows: DataFrame) -> DataFrame:
+    """Rows that were known before any fetch, and so come first in ``FETCH_ORDER``."""
+    return rows.withColumns(dict.fromkeys(FETCH_ORDER, F.lit(None)))
+
+
 def _opened(pages: DataFrame, item_type: str) -> DataFrame:
     """The pages with their ``items``, ``item_count`` and ``pages``; all null for a bad body."""
     # The parser stops after the first value, so a mark behind the body exposes any trailing text.
-    framed = F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_mark":true}]}'))
-    part = f"struct<items array<{item_type}>, pages variant, end_mark boolean>"
+    # It is the body's own hash, which the body cannot hold.
+    mark = F.xxhash64("body")
+    framed = F.concat(F.lit('{"parts":['), "body", F.format_string(',{"end_mark":%d}]}', mark))
+    part = f"struct<items array<{item_type}>, pages variant, end_mark bigint>"
     parsed = F.from_json(framed, f"parts array<{part}>, fault string", _STRICT_JSON)
     page, after = F.get("json.parts", 0), F.get("json.parts", 1)
-    good = F.isnull("json.fault") & after["end_mark"] & page["items"].isNotNull()
+    good = F.isnull("json.fault") & (after["end_mark"] == mark) & page["items"].isNotNull()
     is_count = F.schema_of_variant(page["pages"]) == "BIGINT"
     return pages.withColumn("json", parsed).select(
         *_PAGE,
@@ -110,7 +118,7 @@ def _parsed_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     bad_time = F.lit(False)
     if endpoint.time:
         text = values[endpoint.time]
-        values[endpoint.time] = parse_instant(text)
+        values[endpoint.time] = parse_instant(text, pattern=endpoint.time_format)
         if endpoint.strict_time:
             bad_time = text.isNotNull() & values[endpoint.time].isNull()
     for name in endpoint.flags:

@@ -94,7 +94,7 @@ def stored_snapshots(state: Location) -> DataFrame:
     """The lines of the baseline in force and of the current snapshot, by ``snapshot_kind``."""
 
     def lines(kind: str, name: str, stamp: str | None) -> DataFrame:
-        return scan_csv(state / name, SNAPSHOT).select(
+        return scan_csv(state.output(name), SNAPSHOT).select(
             F.lit(kind).alias("snapshot_kind"),
             F.lit(stamp).cast("string").alias("stamp"),
             *SNAPSHOT.headers,

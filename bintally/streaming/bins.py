@@ -24,11 +24,6 @@ def _counts_table(folder: Location) -> KeyedTable:
     return KeyedTable(folder / "counts", columns, ["bin", "audit_name"])
 
 
-def _count_lines(audit_lines: DataFrame) -> DataFrame:
-    named = audit_lines.dropna(subset=["bin", "audit_name"])
-    return named.select("bin", "audit_name", "line_no", "ts_raw")
-
-
 class _SiteJob(StreamJob):
     """A job that takes the configuration and the static feeds from a warehouse."""
 
@@ -43,6 +38,10 @@ class _SiteJob(StreamJob):
             activity.stow_moves(container_txns, self._config.site),
         )
 
+    def _count_lines(self, audit_lines: DataFrame) -> DataFrame:
+        named = self._warehouse.with_iso_times(audit_lines).dropna(subset=["bin", "audit_name"])
+        return named.select("bin", "audit_name", "line_no", "ts_raw")
+
 
 class LastActivity(_SiteJob):
     """Keeps each container's last movement and last stow.
@@ -72,12 +71,13 @@ class CycleStatus(_SiteJob):
     """
 
     def start(self, audit_lines: DataFrame) -> StreamingQuery:
-        return self._start(_count_lines(audit_lines))
+        return self._start(self._count_lines(audit_lines))
 
     def apply(self, batch: DataFrame) -> None:
         stored = _counts_table(self.folder)
-        merges.keep_first_lines(stored, cycles.audits_per_bin(batch))
-        of_changed_bins = having_key_in(stored.read(), batch, ["bin"])
+        part = stored.part_with(batch)
+        merges.keep_first_lines(stored, cycles.audits_per_bin(batch), part)
+        of_changed_bins = having_key_in(stored.read(part), batch, ["bin"])
         counts = cycles.lines_of_audits(of_changed_bins, self._warehouse.audits)
         totals = counts.groupBy("bin").agg(F.count("*").alias("count_total"))
         self._status.upsert(totals.join(cycles.cycles_per_bin(counts, self._config.zone), "bin"))
@@ -99,32 +99,60 @@ class NextBins(_SiteJob):
     """Keeps the list of the bins that a run would select now.
 
     The three feeds are followed as one stream, so that a single writer sees all changes. A batch is
-    merged into the tables of activity and counts, and the list is made from those alone.
+    merged into the tables of activity and counts, and only its own bins get a new tier and date in
+    the queue. The whole queue is ranked again only if one of them was on the list.
+
+    The containers and audits may have changed while no job ran, so the first batch of a job works
+    out the queue for all bins.
     """
 
+    _has_queue = False
+
     def start(
         self, inventory_txns: DataFrame, container_txns: DataFrame, audit_lines: DataFrame
     ) -> StreamingQuery:
         events = self._activity_events(inventory_txns, container_txns)
-        return self._start(events.unionByName(_count_lines(audit_lines), allowMissingColumns=True))
+        lines = self._count_lines(audit_lines)
+        return self._start(events.unionByName(lines, allowMissingColumns=True))
 
     def apply(self, batch: DataFrame) -> None:
         times, all_counts = _activity_table(self.folder), _counts_table(self.folder)
         events, lines = batch.where(F.isnull("audit_name")), batch.where(F.isnotnull("audit_name"))
-        merges.raise_times(times, activity.activity_per_bin(events), activity.ACTIVITY_TIMES)
-        merges.keep_first_lines(all_counts, cycles.audits_per_bin(lines))
-
-        warehouse, zone = self._warehouse, self._config.zone
-        counts = cycles.lines_of_audits(all_counts.read(), warehouse.audits)
-        group_bins = groups.bins_in_group(warehouse.bins, warehouse.own_group)
-        due = planning.pending_bins(cycles.attach_cycles(group_bins, counts, zone))
-        pending = activity.attach_activity_date(due.join(times.read(), "bin", "left"), zone)
+        part = times.part_with(batch) if self._has_queue else None
+        merges.raise_times(times, activity.activity_per_bin(events), activity.ACTIVITY_TIMES, part)
+        merges.keep_first_lines(all_counts, cycles.audits_per_bin(lines), part)
+
+        if self._has_queue:
+            members = having_key_in(self._queue.read(part), batch, ["bin"])
+            changed, listed = self._queue.upsert(self._queued(members, part)), self.read()
+            if listed.join(changed, "bin", "left_semi").isEmpty():
+                contenders = listed.unionByName(changed, allowMissingColumns=True)
+            else:
+                contenders = self._queue.read()
+        else:
+            members = groups.bins_in_group(self._warehouse.bins, self._warehouse.own_group)
+            contenders = self._queue.replace(self._queued(members, part))
+        pending = contenders.where(F.isnotnull("tier")).select("bin", "tier", "last_activity_date")
         self._selection.replace(planning.select_bins(pending, self._config.bin_count))
+        self._has_queue = True
 
     def read(self) -> DataFrame:
         """The list after the last batch."""
         return self._selection.read()
 
+    def _queued(self, members: DataFrame, part: Column | None) -> DataFrame:
+        """Some bins of the group with their activity date and tier, which is null if not due."""
+        times, all_counts = _activity_table(self.folder), _counts_table(self.folder)
+        counts = cycles.lines_of_audits(all_counts.read(part), self._warehouse.audits)
+        counted = cycles.attach_cycles(members.select("bin", "cycles"), counts, self._config.zone)
+        timed = counted.withColumn("tier", planning.tier()).join(times.read(part), "bin", "left")
+        return activity.attach_activity_date(timed, self._config.zone)
+
+    @property
+    def _queue(self) -> KeyedTable:
+        columns = "bin string, cycles int, tier int, last_activity_date date"
+        return KeyedTable(self.folder / "queue", columns, ["bin"])
+
     @property
     def _selection(self) -> KeyedTable:
         columns = "bin string, tier int, last_activity_date date, priority_rank bigint"

@@ -26,7 +26,7 @@ class PageAssembly(StreamJob):
             folder / "pages",
             "page_id bigint, fetch_id bigint, endpoint string, page_no int, fetched_at timestamp, "
             "item_count int, pages int, bad_time boolean",
-            ["page_id"],
+            ["fetch_id", "page_id"],
         )
         self.fetches = KeyedTable(
             folder / "fetches",
@@ -40,7 +40,8 @@ class PageAssembly(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         arrived = self._pages.upsert(batch)
-        verdicts = check_fetches(standing_pages(having_key_in(self._pages.read(), arrived, FETCH)))
+        nearby = self._pages.read(self._pages.part_with(arrived))
+        verdicts = check_fetches(standing_pages(having_key_in(nearby, arrived, FETCH)))
         state = (
             F.when(F.col("complete"), "complete")
             .when(F.col("reason") == "missing_page", "waiting")

@@ -4,22 +4,27 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bintally.functions.times import parse_instant, period_start, shifted
+from bintally.functions.times import parse_instant, period_no, shifted
 from bintally.operators.activity import bin_touches, stock_movements
 from bintally.operators.cycles import lines_of_audits
+from bintally.operators.joins import having_key_in
 from bintally.plans.warehouse import Warehouse
-from bintally.streaming.job import StreamJob, month_of
+from bintally.streaming.job import StreamJob
 from bintally.workspace.locations import Location
-from bintally.workspace.tables import DatedLog
+from bintally.workspace.scratch import checkpointed
+from bintally.workspace.tables import KeyedTable
 
 # How long a bin should be left alone once its count is issued.
 QUIET_PERIOD = timedelta(hours=24)
 
-_MEETING = ["bin", "day", "month"]
+# A bin and day with more pairs than this to try is dealt over several lanes.
+PAIRS_PER_LANE = 1_000_000
+
+_MEETING = ["day_no", "bin"]
 
 
 class CountInterference(StreamJob):
@@ -32,55 +37,54 @@ class CountInterference(StreamJob):
     def __init__(self, folder: Location, warehouse: Warehouse, interval: str | None = None):
         super().__init__(folder, interval)
         self._warehouse = warehouse
-        self._touches = DatedLog(
+        self._touches = KeyedTable(
             folder / "touches",
-            "bin string, txn_id bigint, txn_type string, ts timestamp, day timestamp, month date",
-            ["bin", "txn_id"],
-            "month",
+            "day_no bigint, bin string, txn_id bigint, txn_type string, ts timestamp",
+            [*_MEETING, "txn_id"],
+            grows_only=True,
         )
-        self._periods = DatedLog(
+        self._periods = KeyedTable(
             folder / "quiet_periods",
-            "audit_name string, bin string, opens timestamp, closes timestamp, day timestamp, "
-            "month date",
-            ["audit_name", "bin", "opens", "closes", "day"],
-            "month",
+            "day_no bigint, bin string, audit_name string, opens timestamp, closes timestamp",
+            [*_MEETING, "audit_name", "opens", "closes"],
+            grows_only=True,
         )
-        self._alerts = DatedLog(
+        self._alerts = KeyedTable(
             folder / "alerts",
-            "audit_name string, bin string, txn_id bigint, txn_type string, "
-            "movement_ts timestamp, month date",
-            ["audit_name", "bin", "txn_id"],
-            "month",
+            "audit_name string, bin string, txn_id bigint, txn_type string, movement_ts timestamp",
+            ["txn_id", "bin", "audit_name"],
         )
 
     def start(self, audit_lines: DataFrame, inventory_txns: DataFrame) -> StreamingQuery:
-        lines = audit_lines.select("bin", parse_instant(F.col("ts_raw")).alias("ts"), "audit_name")
+        issued = parse_instant(F.col("ts_raw")).alias("ts")
+        lines = self._warehouse.with_iso_times(audit_lines).select("bin", issued, "audit_name")
         movements = stock_movements(inventory_txns, self._warehouse.config.movement_types)
         touches = bin_touches(movements).select("bin", "ts", "txn_id", "txn_type")
-        both = lines.unionByName(touches, allowMissingColumns=True)
-        return self._start(both.dropna(subset=["bin", "ts"]))
+        both = lines.unionByName(touches, allowMissingColumns=True).dropna(subset=["bin", "ts"])
+        return self._start(both.withColumn("day_no", period_no("ts", QUIET_PERIOD)))
 
     def apply(self, batch: DataFrame) -> None:
-        touches = (
-            batch.where(F.isnotnull("txn_id"))
-            .drop("audit_name")
-            .distinct()
-            .withColumns({"day": period_start("ts", QUIET_PERIOD), "month": month_of("ts")})
-        )
+        touches = batch.where(F.isnotnull("txn_id")).select(self._touches.columns).distinct()
         periods = _quiet_periods(lines_of_audits(batch, self._warehouse.audits))
-        touch_months = self._touches.dates_of(touches)
-        period_months = self._periods.dates_of(periods)
-
-        # New periods meet the earlier touches, and new touches meet all periods.
-        of_new_periods = _clashes(periods, self._touches.read(period_months))
-        self._periods.add(periods, period_months)
-        self._touches.add(touches, touch_months)
-        of_new_touches = _clashes(self._periods.read(touch_months), touches)
-        self._alerts.add(of_new_periods.unionByName(of_new_touches), period_months | touch_months)
+        met = checkpointed(touches.select(_MEETING).union(periods.select(_MEETING)).distinct())
+        part = self._touches.part_with(met)
+
+        def with_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
+            stored = having_key_in(table.read(part), met, _MEETING)
+            both = rows.withColumn("is_new", F.lit(True)).unionByName(
+                stored.withColumn("is_new", F.lit(False))
+            )
+            return checkpointed(both.groupBy(table.columns).agg(F.every("is_new").alias("is_new")))
+
+        # Rows are logged only after their alerts, so that they are still new after a stop.
+        touches, periods = with_stored(touches, self._touches), with_stored(periods, self._periods)
+        self._alerts.upsert(_new_clashes(periods, touches))
+        self._periods.upsert(periods.where("is_new"))
+        self._touches.upsert(touches.where("is_new"))
 
     def alerts(self) -> DataFrame:
         """One row per audit, bin and interfering movement."""
-        return self._alerts.read().drop("month")
+        return self._alerts.read()
 
 
 def _quiet_periods(lines: DataFrame) -> DataFrame:
@@ -88,17 +92,38 @@ def _quiet_periods(lines: DataFrame) -> DataFrame:
 
     The periods of one count's lines on one day all overlap, and so are merged into one.
     """
-    first_day = F.col("first_day")
     return (
-        lines.groupBy("audit_name", "bin", period_start("ts", QUIET_PERIOD).alias("first_day"))
+        lines.groupBy(*_MEETING, "audit_name")
         .agg(F.min("ts").alias("opens"), shifted(F.max("ts"), QUIET_PERIOD).alias("closes"))
-        .withColumn("day", F.explode(F.array(first_day, shifted(first_day, QUIET_PERIOD))))
-        .withColumn("month", month_of("day"))
+        .withColumn("day_no", F.explode(F.array("day_no", F.col("day_no") + 1)))
+    )
+
+
+def _new_clashes(periods: DataFrame, touches: DataFrame) -> DataFrame:
+    """The touches within periods, where either is new.
+
+    Adaptive execution sees the size of a join's input but not of its output. So a busy meeting's
+    touches are dealt over lanes here, each lane gets all its periods, and no lanes are coalesced.
+    """
+    pairs = F.col("period_count") * F.col("touch_count")
+    lanes = checkpointed(
+        periods.groupBy(_MEETING)
+        .agg(F.count("*").alias("period_count"))
+        .join(touches.groupBy(_MEETING).agg(F.count("*").alias("touch_count")), _MEETING)
+        .select(*_MEETING, F.ceil(pairs / PAIRS_PER_LANE).alias("lanes"))
     )
+    tasks = int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def dealt(rows: DataFrame, lane: Column, side: str) -> DataFrame:
+        in_lanes = rows.join(lanes, _MEETING).withColumn("lane", lane)
+        return in_lanes.withColumnRenamed("is_new", side).repartition(tasks, *_MEETING, "lane")
 
-def _clashes(periods: DataFrame, touches: DataFrame) -> DataFrame:
-    in_period = (F.col("ts") >= F.col("opens")) & (F.col("ts") < F.col("closes"))
-    clashes = periods.join(touches, _MEETING).where(in_period)
-    movement_ts = F.col("ts").alias("movement_ts")
-    return clashes.select("audit_name", "bin", "txn_id", "txn_type", movement_ts, "month")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    own_lane = F.pmod(F.xxhash64("txn_id"), "lanes")
+    return (
+        dealt(periods, every_lane, "new_period")
+        .join(dealt(touches, own_lane, "new_touch"), [*_MEETING, "lane"])
+        .where("ts >= opens and ts < closes and (new_period or new_touch)")
+        .select("audit_name", "bin", "txn_id", "txn_type", F.col("ts").alias("movement_ts"))
+        .distinct()
+    )

@@ -25,7 +25,7 @@ def feed_stream(
 
 
 def month_of(instant: Column | str) -> Column:
-    """The first day of the instant's UTC month, by which the jobs divide their own logs."""
+    """The first day of the instant's UTC month."""
     return F.trunc(local_date(instant, "UTC"), "month")
 
 

@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bintally.config import CampaignConfig
 from bintally.functions.numbers import quantity_sum
-from bintally.functions.times import local_date, period_start, shifted
+from bintally.functions.times import local_date, period_no, period_start, shifted
 from bintally.operators.activity import bin_touches, stock_movements
 from bintally.operators.joins import having_key_in
 from bintally.plans.warehouse import Warehouse
 from bintally.sources.feeds import SCHEMAS
 from bintally.streaming.job import StreamJob, month_of
 from bintally.workspace.locations import Location
+from bintally.workspace.scratch import checkpointed
 from bintally.workspace.tables import DatedLog, KeyedTable
 
 # A movement that lands more than this long after it happened is reported as late.
@@ -26,7 +27,7 @@ LATE_AFTER = timedelta(hours=24)
 # A longer pause than this between two movements ends a visit to a bin.
 VISIT_GAP = timedelta(minutes=30)
 
-_DAY = timedelta(days=1)
+_HOUR, _DAY = timedelta(hours=1), timedelta(days=1)
 
 
 class MovementLanding(StreamJob):
@@ -67,11 +68,13 @@ class MovementLanding(StreamJob):
         )
 
 
-def _all_rows_like(batch: DataFrame, seen: DatedLog, key: Sequence[str]) -> DataFrame:
+def _all_rows_like(batch: DataFrame, seen: KeyedTable, key: Sequence[str]) -> DataFrame:
     """Log the batch's rows once each, and return all logged rows that share a key with them."""
-    months = seen.dates_of(batch)
-    seen.add(batch, months)
-    return having_key_in(seen.read(months), batch, key)
+    rows = batch.select(seen.columns).distinct()
+    if not seen.exists():
+        return seen.upsert(rows)
+    known = checkpointed(having_key_in(seen.read(seen.part_with(batch)), batch, key))
+    return known.unionByName(seen.upsert(rows.join(known, seen.key, "left_anti")))
 
 
 class HourlyMovements(StreamJob):
@@ -80,12 +83,12 @@ class HourlyMovements(StreamJob):
     def __init__(self, folder: Location, config: CampaignConfig, interval: str | None = None):
         super().__init__(folder, interval)
         self._config = config
-        self._seen = DatedLog(
+        self._seen = KeyedTable(
             folder / "seen",
-            "txn_id bigint, hour_start timestamp, txn_type string, quantity decimal(18,3), "
-            "is_late boolean, month date",
-            ["txn_id"],
-            "month",
+            "hour_no bigint, txn_id bigint, hour_start timestamp, txn_type string, "
+            "quantity decimal(18,3), is_late boolean",
+            ["hour_no", "txn_id"],
+            grows_only=True,
         )
         self.hours = KeyedTable(
             folder / "hours",
@@ -97,9 +100,9 @@ class HourlyMovements(StreamJob):
     def start(self, inventory_txns: DataFrame) -> StreamingQuery:
         movements = stock_movements(inventory_txns, self._config.movement_types)
         facts = {
-            "hour_start": period_start("ts", timedelta(hours=1)),
+            "hour_start": period_start("ts", _HOUR),
             "is_late": F.col("landed_at") > shifted("ts", LATE_AFTER),
-            "month": month_of("ts"),
+            "hour_no": period_no("ts", _HOUR),
         }
         return self._start(movements.where(F.isnotnull("ts")).withColumns(facts))
 
@@ -124,31 +127,30 @@ class BinVisits(StreamJob):
     def __init__(self, folder: Location, warehouse: Warehouse, interval: str | None = None):
         super().__init__(folder, interval)
         self._warehouse = warehouse
-        self._seen = DatedLog(
+        self._seen = KeyedTable(
             folder / "seen",
-            "bin string, txn_id bigint, ts timestamp, day timestamp, month date",
-            ["bin", "txn_id"],
-            "month",
+            "day_no bigint, bin string, txn_id bigint, ts timestamp",
+            ["day_no", "bin", "txn_id"],
+            grows_only=True,
         )
         self._days = KeyedTable(
             folder / "days",
-            "bin string, day timestamp, "
+            "day_no bigint, bin string, "
             "visits array<struct<first_ts timestamp, last_ts timestamp, movement_count bigint>>",
-            ["bin", "day"],
+            ["day_no", "bin"],
         )
 
     def start(self, inventory_txns: DataFrame) -> StreamingQuery:
         movements = stock_movements(inventory_txns, self._warehouse.config.movement_types)
         touches = bin_touches(movements.where(F.isnotnull("ts"))).select("bin", "txn_id", "ts")
-        facts = {"day": period_start("ts", _DAY), "month": month_of("ts")}
-        return self._start(touches.withColumns(facts))
+        return self._start(touches.withColumn("day_no", period_no("ts", _DAY)))
 
     def apply(self, batch: DataFrame) -> None:
-        listed = batch.distinct().join(self._warehouse.bins, "bin", "left_semi")
+        listed = batch.join(self._warehouse.bins, "bin", "left_semi")
         # Within a slice as long as the allowed pause, all movements belong to one visit.
         slices = (
             _all_rows_like(listed, self._seen, self._days.key)
-            .groupBy("bin", "day", period_start("ts", VISIT_GAP))
+            .groupBy("day_no", "bin", period_start("ts", VISIT_GAP))
             .agg(
                 F.min("ts").alias("first_ts"),
                 F.max("ts").alias("last_ts"),

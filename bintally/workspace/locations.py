@@ -10,14 +10,16 @@ import uuid
 from collections.abc import Callable
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from py4j.java_gateway import JavaObject, is_instance_of
+from pyspark.sql import DataFrameWriter, SparkSession
 
 # The file that marks a folder as written to the end, and the option that has a writer leave it.
 FINISHED_MARKER = "_SUCCESS"
 LEAVE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# A draft takes its output's name with this suffix once it is complete.
+_DRAFTS, _READY = "_drafts", ".ready"
+
 
 class Location:
     """A path on the session's Hadoop file systems, which need not exist yet."""
@@ -61,10 +63,9 @@ class Location:
     def mark_finished(self) -> None:
         self.file_system.createNewFile((self / FINISHED_MARKER).hadoop_path)
 
-    def folder_name(self, name: Column) -> Column:
-        """A value as a folder name: percent-encoded if the JVM's locale could not write it."""
-        encoding = self.spark._jvm.System.getProperty("sun.jnu.encoding")
-        return name if encoding == "UTF-8" else F.url_encode(name)
+    def size(self) -> int:
+        """The bytes in this file or folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def move_to(self, target: Location) -> None:
         """Rename this entry to a path that is still free."""
@@ -82,16 +83,51 @@ class Location:
         """Make what ``save`` writes to a new path the whole content of the entry ``name``.
 
         It is written aside and moved into place when complete. A job that stops while it writes
-        therefore leaves the earlier output as it was, and never half of a new one.
+        therefore leaves the earlier output as it was, and never half of a new one. One that stops
+        between the moves is completed by the next ``output`` or ``put``.
         """
-        attempt = f"{name}.{uuid.uuid4().hex}"
-        draft, target = self / "_drafts" / attempt, self / name
+        self._install(name)
+        draft = self / _DRAFTS / f"{name}.{uuid.uuid4().hex}"
         save(draft.path)
+        draft.move_to(self / _DRAFTS / (name + _READY))
+        self._install(name)
+        return self / name
+
+    def put_file(self, name: str, writer: DataFrameWriter) -> Location:
+        """Make the entry ``name`` a plain file, from a writer of a single partition."""
+
+        def save(path: str) -> None:
+            parts = Location(self.spark, f"{path}.parts")
+            writer.save(parts.path)
+            (part,) = parts.names("part-*")
+            # A checksum that moved along would make the file unreadable once it is edited by hand.
+            files, gateway = self.file_system, self.spark.sparkContext._gateway
+            if is_instance_of(gateway, files, "org.apache.hadoop.fs.ChecksumFileSystem"):
+                files = files.getRawFileSystem()
+            files.rename((parts / part).hadoop_path, Location(self.spark, path).hadoop_path)
+
+        return self.put_with(name, save)
+
+    def output(self, name: str) -> Location:
+        """The entry ``name`` for reading, restored if a job stopped while it was replacing it."""
+        if not (self / name).exists():
+            self._install(name)
+        return self / name
+
+    def recover(self) -> None:
+        """Restore all entries that a stopped job was replacing."""
+        for ready in (self / _DRAFTS).names(f"*{_READY}"):
+            self.output(ready.removesuffix(_READY))
+
+    def _install(self, name: str) -> None:
+        ready, target = self / _DRAFTS / (name + _READY), self / name
+        if not ready.exists():
+            return
         if target.exists():
-            target.move_to(self / "_replaced" / attempt)
-        draft.move_to(target)
-        target.mark_finished()
-        return target
+            target.move_to(self / "_replaced" / f"{name}.{uuid.uuid4().hex}")
+        ready.move_to(target)
+        if not target.is_file():
+            target.mark_finished()
 
     def _glob(self, pattern: str) -> list[JavaObject]:
         matches = self.file_system.globStatus((self / pattern).hadoop_path) or []

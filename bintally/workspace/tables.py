@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+import math
 import secrets
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bintally.workspace.locations import LEAVE_MARKER, Location
 
+log = logging.getLogger(__name__)
+
 Dates = set[date | None]
 
-_WHOLE, _CHANGES = "whole", "changes"
+_WHOLE, _CHANGES, _SINCE = "whole", "changes", "since"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# So many values of a key are turned into a filter, of at most so many ranges.
+_MOST_VALUES, _MOST_RANGES = 4096, 32
+
 
 def write_table(rows: DataFrame, folder: Location, name: str) -> DataFrame:
     """Replace the Parquet table ``name`` in the folder, and return its rows."""
@@ -25,34 +33,65 @@ def write_table(rows: DataFrame, folder: Location, name: str) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(target.path)
 
 
+def set_aside(rows: DataFrame, folder: Location, name: str) -> None:
+    """Keep what could not be used in the table ``name``, and warn if there is anything."""
+    if not write_table(rows, folder, name).isEmpty():
+        log.warning("see %s for input that was set aside", folder / name)
+
+
 class KeyedTable:
     """A table with a non-null key that changes by numbered commits.
 
     A commit is a folder that holds either the whole table or just the changed rows, and that
     counts only once it is finished. A job that stops midway thus leaves the previous state
     readable, and a DataFrame from ``read`` keeps showing the state in which it was made.
+
+    Files are sorted by the first column of the key, so a filter on it skips the rest of them. It
+    should be a number or a name, for which Parquet always keeps statistics. Small commits are
+    merged with each other, and a large one is rewritten only when the later ones rival its size.
+
+    Args:
+        grows_only: Whether the caller never writes a key twice, so that reading needs no shuffle.
     """
 
     def __init__(
-        self, folder: Location, schema: str, key: Sequence[str], compact_after: int = 10
+        self,
+        folder: Location,
+        schema: str,
+        key: Sequence[str],
+        compact_after: int = 10,
+        grows_only: bool = False,
     ) -> None:
         self.folder = folder
         self.key = list(key)
         self._schema = StructType.fromDDL(schema)
         self._compact_after = compact_after
+        self._grows_only = grows_only
+
+    @property
+    def columns(self) -> list[str]:
+        return self._schema.names
 
     def exists(self) -> bool:
         return bool(self._live_commits())
 
-    def read(self) -> DataFrame:
-        """The present rows. Only the later commits are shuffled to find each key's last row."""
-        commits = self._live_commits()
-        base = self._scan(*commits[:1])
-        if len(commits) < 2:
-            return base
-        changes = self._last_rows(commits[1:])
-        kept = base.join(self._scan(*commits[1:]), self.key, "left_anti")
-        return kept.unionByName(changes).select(self._schema.names)
+    def read(self, part: Column | None = None) -> DataFrame:
+        """The present rows, or only those whose key meets a condition."""
+        return self._merged(self._live_commits(), F.lit(True) if part is None else part)
+
+    def part_with(self, rows: DataFrame) -> Column:
+        """A condition for ``read`` that holds at least for the keys of these rows.
+
+        It can be pushed into the scan. Rows with very many keys touch most of the table anyway,
+        and get a condition that always holds.
+        """
+        leading = F.col(self.key[0])
+        found = rows.select(leading).dropna().distinct().limit(_MOST_VALUES + 1).collect()
+        if len(found) > _MOST_VALUES:
+            return F.lit(True)
+        values, step = sorted(row[0] for row in found), math.ceil(len(found) / _MOST_RANGES)
+        runs = (values[at : at + step] for at in range(0, len(values), step or 1))
+        return reduce(or_, (leading.between(run[0], run[-1]) for run in runs), F.lit(False))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
@@ -60,35 +99,56 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert the rows or put them in place of those with their key; return them as stored."""
-        if len(self._live_commits()) > self._compact_after:
-            self.replace(self.read())
+        commits = self._live_commits()
+        if len(commits) > self._compact_after:
+            self._compact(commits)
         return self._commit(rows, _CHANGES)
 
     def expired_commits(self) -> list[Location]:
         """The folders that the table no longer needs, for the site's retention job to remove."""
         live = self._live_commits()
-        return [self.folder / name for name in self.folder.names() if live and name < live[0]]
+        names = self.folder.names("[0-9]*") if live else []
+        return [self.folder / name for name in names if name < live[-1] and name not in live]
+
+    def _compact(self, commits: Sequence[str]) -> None:
+        sizes, first = [(self.folder / commit).size() for commit in commits], len(commits) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = self._merged(commits[first:], F.lit(True)).repartitionByRange(*self.key)
+        self._commit(rows, f"{_SINCE}-{commits[first].partition('-')[0]}")
 
     def _live_commits(self) -> list[str]:
-        names = self.folder.finished_names()
-        wholes = [index for index, name in enumerate(names) if name.endswith(_WHOLE)]
-        return names[max(wholes, default=0) :]
+        """``<n>-whole`` supersedes all earlier commits, and ``<n>-since-<k>`` those from k on."""
+        live = []
+        for name in self.folder.finished_names():
+            _, kind, *since = name.split("-")
+            if kind != _CHANGES:
+                live = [earlier for earlier in live if since and earlier < since[0]]
+            live.append(name)
+        return live
 
     def _scan(self, *commits: str) -> DataFrame:
         paths = [f"{self.folder}/{commit}" for commit in commits]
         return self.folder.spark.read.schema(self._schema).parquet(*paths)
 
-    def _last_rows(self, commits: Sequence[str]) -> DataFrame:
-        if len(commits) == 1:
-            return self._scan(*commits)
+    def _merged(self, commits: Sequence[str], part: Column) -> DataFrame:
+        """Each key's last row. Only the commits after the first are shuffled to find it."""
+        if self._grows_only or len(commits) < 2:
+            return self._scan(*commits).where(part)
+        base, later = self._scan(commits[0]).where(part), self._scan(*commits[1:]).where(part)
+        changes = later if len(commits) == 2 else self._last_rows(commits[1:], part)
+        return base.join(later, self.key, "left_anti").unionByName(changes).select(self.columns)
+
+    def _last_rows(self, commits: Sequence[str], part: Column) -> DataFrame:
         tagged = (self._scan(commit).withColumn("_commit", F.lit(commit)) for commit in commits)
-        last = F.max_by(F.struct(*self._schema.names), "_commit").alias("row")
-        return reduce(DataFrame.unionByName, tagged).groupBy(self.key).agg(last).select("row.*")
+        last = F.max_by(F.struct(*self.columns), "_commit").alias("row")
+        rows = reduce(DataFrame.unionByName, tagged).where(part)
+        return rows.groupBy(self.key).agg(last).select("row.*")
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         taken = [int(name.partition("-")[0]) for name in self.folder.names("[0-9]*")]
         commit = f"{max(taken, default=0) + 1:010d}-{kind}"
-        writer = rows.select(self._schema.names).to(self._schema).write
+        writer = rows.select(self.columns).to(self._schema).sortWithinPartitions(self.key[0]).write
         writer.option(LEAVE_MARKER, True).parquet(f"{self.folder}/{commit}")
         return self._scan(commit)
 

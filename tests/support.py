@@ -22,6 +22,8 @@ from bintally.sources.feeds import SCHEMAS
 
 def sample_data(scale: str) -> str:
     """The folder with the sample feeds of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -107,9 +109,9 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def csv_rows(folder: Path) -> list[list[str]]:
-    """The header and the records of a folder of CSV files, read without Spark."""
+    """The header and the records of a CSV file or a folder of them, read without Spark."""
     header, rows = [], []
-    for part in sorted(folder.glob("part-*")):
+    for part in [folder] if folder.is_file() else sorted(folder.glob("part-*")):
         with part.open(newline="", encoding="utf-8") as file:
             header, *own_rows = csv.reader(file)
         rows += own_rows

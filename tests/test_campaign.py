@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import replace
 from datetime import timedelta
 
@@ -14,7 +15,8 @@ from bintally.plans.campaign import run_campaign
 from bintally.plans.warehouse import DEFAULT_CONFIG
 from bintally.sources.endpoints import FEED_ENDPOINTS
 from bintally.sources.feeds import Feeds
-from bintally.sources.layouts import AUDIT_EXPORT, INVENTORY
+from bintally.sources.layouts import AUDIT_EXPORT, INVENTORY, STATUS_REPORT
+from bintally.sources.outbox import publish_tasks
 from tests import small_site
 from tests.support import bag, csv_rows, fingerprint, read_feed, table, utc, write_feeds
 
@@ -117,6 +119,23 @@ def test_tasks_can_be_planned_from_a_written_report(spark, tmp_path, data_dir):
     assert bag(planned) == bag(tasks.next_tasks(spark, data_dir))
 
 
+def test_an_edited_report_and_an_amended_list_send_each_bin_once(spark, folder, tmp_path, data_dir):
+    first_counts = [("B1", "45356"), ("", ""), ("B2", "3/5/2024"), ("B1", "2024-03-05")]
+    first_counts += [("B3", "2024-03-05 not counted"), ("B4", "2024"), ("B2", "")]
+    lines = [f"{name},書籍 Bin 2x2,4,0,0,,{day},,," for name, day in first_counts]
+    edited = tmp_path / "edited.csv"
+    edited.write_text("\n".join([",".join(STATUS_REPORT.headers.values()), *lines]), "utf-8")
+    planned = tasks.next_tasks(spark, data_dir, folder=folder.path, report_csv=str(edited))
+    assert dict(planned.select("bin", "tier").collect()) == {"B1": 0, "B2": 1, "B3": 0, "B4": 0}
+    unused = spark.read.parquet(str(tmp_path / "unused_report_rows")).select("record_no", "reason")
+    assert dict(unused.collect()) == {2: "no_bin", 4: "repeated_bin", 7: "repeated_bin"}
+
+    with (tmp_path / "next_tasks.csv").open("a") as task_list:
+        task_list.write("Extra,B1\nExtra,B9\n")
+    sent = publish_tasks(folder, replace(DEFAULT_CONFIG, publish=True)).payloads()
+    assert sorted(name for row in sent.collect() for name in row.bins) == "B1 B2 B3 B4 B9".split()
+
+
 def test_feeding_tasks_back_as_audits_plays_out_the_schedule(spark, tmp_path, data_dir):
     config = replace(DEFAULT_CONFIG, bin_count=2, task_count=2)
     schedule = bag(tasks.campaign_schedule(spark, data_dir, config))
@@ -160,6 +179,51 @@ def test_the_command_line_runs_a_campaign_from_landed_files(spark, tmp_path, lan
     assert (fingerprint(state), fingerprint(output)) == before
 
 
+def run_from(landing, tmp_path, command: str, *settings: str) -> int:
+    source = ["--landing", str(landing), "--groups", str(landing / "groups.json")]
+    folders = ["--state", str(tmp_path / "state"), "--output", str(tmp_path / "output")]
+    stamp = ["--stamp", "20240301_090000"]
+    return main([command, *source, *folders, *SITE_ARGUMENTS, *stamp, *settings])
+
+
+def test_a_landed_export_reaches_both_snapshots_field_for_field(spark, tmp_path, landing):
+    header = [*(INVENTORY.headers[name] for name in ("site", "bin", "slot_no", "quantity")), "Site"]
+    values = [("A-1", "2.5000"), ("01", "1e3"), ("", "1,200")]
+    lines = [["ASRS-1", "B1", slot, quantity, "north"] for slot, quantity in values]
+    quoted = (",".join(f'"{field}"' for field in line) for line in [header, *lines])
+    (landing / "inventory.csv").write_text("\n".join(quoted))
+    assert run_from(landing, tmp_path, "run") == 0
+    marked = [[*header, "status"], *([*line, "Initial"] for line in lines)]
+    for name in (MARCH_BASELINE, INVENTORY.file_name):
+        assert csv_rows(tmp_path / "state" / name) == marked
+    report = csv_rows(tmp_path / "output" / "status_report.csv")
+    assert [row[3:5] for row in report if row[0] == "B1"] == [["3", "1002"]]
+    unreadable = spark.read.parquet(str(tmp_path / "output" / "unreadable_quantities"))
+    assert [row.quantity for row in unreadable.collect()] == ["1,200"]
+
+
+def test_a_site_may_have_its_own_time_format_and_statuses(spark, tmp_path, landing, caplog):
+    for file in [*landing.glob("*/*.json"), landing / "audit_export.csv"]:
+        slashed = re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\1/\2/\3", file.read_text())
+        file.write_text(slashed.replace("+00:00", ""))
+    assert run_from(landing, tmp_path, "run") == 1
+    assert "unreadable_time" in caplog.text
+
+    own = ["--time-format", "yyyy/MM/dd HH:mm:ss", "--ignored-statuses", "CANCELLED", "RECEIVED"]
+    assert run_from(landing, tmp_path, "run", *own) == 0
+    report = {row[0]: row[5:] for row in csv_rows(tmp_path / "output" / "status_report.csv")}
+    assert report["B5"] == ["2023-11-01", "2024-03-02", "A1", "2024-03-09", "A4"]
+    assert "1 counts have no readable time" in caplog.text
+
+
+def test_a_new_campaign_on_faulty_input_changes_no_file(spark, tmp_path, landing):
+    assert run_from(landing, tmp_path, "new-campaign", "--site", "ASRS-l") == 1
+    # The broken page is made up for the test.
+    (landing / "audits" / "page-2.json").write_text("<html>")
+    assert run_from(landing, tmp_path, "new-campaign") == 1
+    assert not (tmp_path / "state").exists() and not (tmp_path / "output").exists()
+
+
 def test_the_command_line_begins_a_new_campaign(spark, tmp_path, data_dir):
     (tmp_path / MARCH_BASELINE).write_text("Inventory MHE\n")
     folders = ["--data", data_dir, "--state", str(tmp_path), "--output", str(tmp_path)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bintally.errors import FeedError
+from bintally.functions.times import parse_date
 from bintally.plans.loads import import_batches
 from bintally.sources.bulk_import import export_import_batches
 from bintally.sources.csv_files import scan_csv, write_csv
@@ -14,7 +15,7 @@ from bintally.sources.layouts import INVENTORY, STATUS_REPORT, TASK_LIST
 from tests.support import bag, csv_rows, records, table, write_feeds
 
 NAMES = ["007", "NA", "null", " pad ", 'x "y", z', '"']
-NAMES += ["a\nb", "a\r\nb", "a\rb", "\\", "#", "", None]
+NAMES += ["a\nb", "a\r\nb", "a\rb", "\\", "#", "\uffff", "", None]
 
 
 def test_names_survive_a_round_trip(spark, folder, tmp_path):
@@ -64,6 +65,34 @@ def test_a_missing_file_or_column_is_refused(folder, tmp_path):
         scan_csv(folder / "other.csv", INVENTORY)
 
 
+def test_empty_repeated_and_clashing_headers_load_and_are_written_back(folder, tmp_path):
+    header = "Inventory MHE,Site,Inventory container,Inventory quantity,Inventory container,"
+    (tmp_path / "stock").mkdir()
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / "stock" / name).write_text(f"{header}\nS,north,first,1,second,last\n")
+    lines = scan_csv(folder / "stock", INVENTORY)
+    assert bag(lines.select("site", "bin", "`Site (2)`")) == bag([("S", "first", "north")] * 2)
+
+    write_csv(lines, folder, INVENTORY)
+    written, line, _ = csv_rows(tmp_path / INVENTORY.file_name)
+    assert written[:6] == [*header.split(",")[:4], "Inventory container (5)", ""]
+    assert line[:6] == ["S", "north", "first", "1.000", "second", "last"]
+
+    (tmp_path / "stock" / "c.csv").write_text("Inventory container\nB\n")
+    with pytest.raises(FeedError, match="differ in their headers"):
+        scan_csv(folder / "stock", INVENTORY)
+
+
+def test_only_whole_dates_in_the_stated_forms_are_read(spark):
+    readable = ["2024-03-05", "2024/3/5", "3/5/2024", "\u30002024-3-05 9:07 ", "3/05/2024 23:59:59"]
+    other = ["45356", "2024", "2024-03", "3/5", "2024-03-05 not counted", "2024-03-05T10:00", ""]
+    other += ["2024-3/5", "3-5-2024", "2024/2/30", "2024/3/5 24:00", "2100-01-01", "２024-03-05"]
+    texts = table(spark, "text string", zip(readable + other))
+    assert dict(texts.select("text", parse_date("text")).collect()) == (
+        dict.fromkeys(readable, date(2024, 3, 5)) | dict.fromkeys(other)
+    )
+
+
 def test_unreadable_dates_in_a_report_are_null(folder, tmp_path):
     header = ",".join(STATUS_REPORT.headers.values())
     text = f"{header}\nB1,T,1,0,0,2024/1/5,2024-02-30,A,soon,B\n"

@@ -42,6 +42,40 @@ def test_fetches_merge_in_steps_and_again(spark, folder, data_dir, early_fetches
         assert_matches_sql(merge(spark, data_dir, folder=folder.path), data_dir, sql)
 
 
+@pytest.mark.parametrize(
+    "merge, sql",
+    [
+        (upkeep.merge_containers, upkeep_sql.MERGED_CONTAINERS_SQL),
+        (upkeep.merge_audit_statuses, upkeep_sql.STATUS_HISTORY_SQL),
+    ],
+    ids=["containers", "audit_statuses"],
+)
+def test_pages_may_come_in_any_order_and_fetches_complete_late(
+    spark, folder, tmp_path, data_dir, merge, sql
+):
+    def delivery(fetch_id: int, page_no: int) -> int:
+        return 2 if page_no == 1 and fetch_id % 3 == 0 else int(fetch_id < 10)
+
+    for number in range(3):
+        pages = [page for page in FEEDS["api_pages"] if delivery(page[1], page[3]) == number]
+        delivered = write_feeds(tmp_path / str(number), **FEEDS | {"api_pages": pages})
+        merged = merge(spark, delivered, folder=folder.path).drop("outcome")
+    assert bag(merged) == bag(run_sql(data_dir, sql).select(merged.columns).to_pylist())
+
+
+def test_a_load_of_activity_reads_only_what_has_landed_since_the_last(spark, folder, tmp_path):
+    def load(*rows: tuple[str, str, str]) -> dict:
+        moves = [(0, "MOVE", name, "ASRS-1", utc(ts), utc(landed)) for name, ts, landed in rows]
+        feeds = write_feeds(tmp_path / str(len(rows)), container_txns=moves)
+        stored = upkeep.merge_activity_state(spark, feeds, folder=folder.path)
+        return dict(stored.select("bin", "changed_in_load").collect())
+
+    first = [("A", "2024-03-01", "2024-03-02"), ("B", "2024-03-01", "2024-03-02")]
+    assert load(*first) == {"A": 1, "B": 1}
+    later = [("A", "2024-02-01", "2024-04-01"), ("B", "2024-03-02", "2024-03-02")]
+    assert load(*first, *later, ("unread", "2024-01-01", "2024-01-01")) == {"A": 1, "B": 2}
+
+
 def test_merging_containers_again_changes_none(spark, folder, data_dir):
     first = upkeep.merge_containers(spark, data_dir, folder.path)
     again = upkeep.merge_containers(spark, data_dir, folder.path)

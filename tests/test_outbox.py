@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from bintally.errors import PublishError
 from bintally.plans.warehouse import DEFAULT_CONFIG
-from bintally.sources.outbox import Outbox, publish_tasks
+from bintally.sources.outbox import UNPUBLISHED, Outbox, publish_tasks
 from tests.support import bag
 
 PUBLISHING = replace(DEFAULT_CONFIG, publish=True)
@@ -29,6 +30,23 @@ def test_a_payload_holds_its_bins_as_text_in_the_order_of_the_list(folder, tmp_p
     }
 
 
+def test_an_amended_list_sends_no_bin_twice_and_reports_what_it_leaves(spark, folder, tmp_path):
+    odd_name = "_再/../" + "x" * 300
+    write_task_list(tmp_path, ",A", "Z,B", "T,", 'T,""', "T,A", "T,B", f"{odd_name},b", "Z,C")
+    sent = []
+
+    def send(payload, target):
+        payload.move_to(target)
+        request = json.loads(Path(target.path).read_text(encoding="utf-8"))
+        sent.append((request["name"], [entry["name"] for entry in request["containers"]]))
+
+    assert publish_tasks(folder, PUBLISHING, send).payloads().count() == 3
+    assert sent == [("Z", ["B", "C"]), ("T", ["A"]), (odd_name, ["b"])]
+    left_out = spark.read.parquet(str(tmp_path / UNPUBLISHED)).select("record_no", "reason")
+    reasons = {1: "no_task_name", 3: "no_bin", 4: "no_bin", 6: "repeated_bin"}
+    assert dict(left_out.collect()) == reasons
+
+
 def test_nothing_is_published_while_publishing_is_off(folder, tmp_path):
     write_task_list(tmp_path, "T_01,A")
     assert publish_tasks(folder, DEFAULT_CONFIG).payloads().isEmpty()

@@ -30,6 +30,7 @@ def land(folder, bodies: dict[str, str]) -> None:
 def test_only_one_whole_object_with_an_array_of_items_is_a_good_page(spark):
     good = ['{"items":[],"pages":1}', ' {\n"pages":1,"items":[1,null,{}]}\r\n']
     bad = [
+        *(f'{{"items":[],"pages":1}},{{"end_mark":{mark}}}]}} junk' for mark in ("true", 0)),
         *(None, "", "null", "[]", '{"items":"[]","pages":1}', "{'items':[],'pages':1}"),
         *('{"items":[],"pages":1} x', '{"items":[],"pages":1}]', '{"items":[],"pages":1},{}'),
         *('{"items":[NaN],"pages":1}', '{"items":[1,],"pages":1}', '{"Items":[],"pages":1}'),

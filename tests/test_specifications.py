@@ -10,6 +10,7 @@ from bintally.plans import (
     checks_sql,
     findings_sql,
     handling_sql,
+    incremental_sql,
     loads_sql,
     progress_sql,
     reports_sql,
@@ -24,6 +25,8 @@ from tests.support import assert_matches_sql, sample_data, write_feeds
 
 JOB_SQL = {
     "campaign_first_run": campaign_sql.FIRST_RUN_TASKS_SQL,
+    "campaign_incremental_run": incremental_sql.REPORT_AFTER_FETCHES_SQL,
+    "campaign_count_statement": findings_sql.COUNT_STATEMENT_SQL,
     "inventory_snapshot": reports_sql.INVENTORY_SNAPSHOT_SQL,
     "bin_list": reports_sql.BIN_LIST_SQL,
     "stock_report": reports_sql.STOCK_REPORT_SQL,
@@ -45,7 +48,7 @@ JOB_SQL = {
     "merge_containers": upkeep_sql.MERGED_CONTAINERS_SQL,
     "merge_stow_times": upkeep_sql.MERGED_STOW_TIMES_SQL,
     "merge_audit_statuses": upkeep_sql.STATUS_HISTORY_SQL,
-    "merge_activity_state": upkeep_sql.ACTIVITY_STATE_SQL,
+    "merge_activity_state": upkeep_sql.FIRST_ACTIVITY_LOAD_SQL,
     "refresh_status_report": upkeep_sql.REPORT_CHANGES_SQL,
     "merge_stock_history": upkeep_sql.STOCK_HISTORY_SQL,
     "ongoing_audits": checks_sql.ONGOING_AUDITS_SQL,

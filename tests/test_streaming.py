@@ -24,7 +24,7 @@ from bintally.streaming.job import feed_stream
 from bintally.streaming.movements import BinVisits, HourlyMovements, MovementLanding
 from bintally.vocabulary import MOVEMENT_TYPES
 from bintally.workspace.tables import DatedLog, KeyedTable
-from tests.support import assert_matches_sql, bag, read_feed, run_sql
+from tests.support import assert_matches_sql, bag, read_feed, run_sql, table, utc, write_feeds
 
 DAY = timedelta(hours=24)
 
@@ -160,7 +160,8 @@ def test_bin_visits(folder, warehouse, query, run_with_a_crash):
     assert bag(job.visits()) == bag(visits)
 
 
-def test_count_interference(folder, warehouse, query, run_with_a_crash):
+def test_count_interference(folder, warehouse, query, run_with_a_crash, monkeypatch):
+    monkeypatch.setattr("bintally.streaming.interference.PAIRS_PER_LANE", 20)
     job = CountInterference(folder, warehouse)
     run_with_a_crash(job, "audit_lines", "inventory_txns")
     lines = query(f"FROM ({warehouse_sql.TYPED_LINES_SQL}) WHERE ts IS NOT NULL")
@@ -185,3 +186,65 @@ def test_page_assembly(folder, awkward_data, query, run_with_a_crash):
         times = [page["fetched_at"] for page in pages[fetch]]
         expected.append((*fetch, state, len(times), max(times), verdict["record_count"]))
     assert bag(job.fetches.read()) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    "make_job, feeds",
+    [
+        (CycleStatus, ["audit_lines"]),
+        (NextBins, ["inventory_txns", "container_txns", "audit_lines"]),
+        (lambda folder, site: HourlyMovements(folder, site.config), ["inventory_txns"]),
+        (BinVisits, ["inventory_txns"]),
+        (CountInterference, ["audit_lines", "inventory_txns"]),
+        (lambda folder, site: PageAssembly(folder), ["api_pages"]),
+    ],
+    ids=["cycle_status", "next_bins", "hourly", "visits", "interference", "pages"],
+)
+def test_a_small_batch_reads_little_of_a_long_history(
+    spark, folder, tmp_path, monkeypatch, make_job, feeds
+):
+    def deliver(numbers: range) -> None:
+        """Rows of 200 bins, each with a day and a fetch of its own."""
+        rows = [(n, n % 200, f"B{n % 200}", utc("2024-03-02") + n % 200 * DAY) for n in numbers]
+        write_feeds(
+            tmp_path / "inbox" / str(numbers.start),
+            inventory_txns=[(n, "SHIPPING", b, None, "i", None, at, at) for n, _, b, at in rows],
+            audit_lines=[(n, None, "A", str(at), b) for n, _, b, at in rows],
+            api_pages=[(n, fetch, "audits", 1, at, "{}") for n, fetch, _, at in rows],
+        )
+        streams = [feed_stream(spark, feed, f"{tmp_path}/inbox/*/{feed}.parquet") for feed in feeds]
+        job.start(*streams).awaitTermination()
+
+    def counting(stored, part=None, read=KeyedTable.read):
+        rows_read.append(read(stored, part).count())
+        return read(stored, part)
+
+    site = write_feeds(
+        tmp_path / "site",
+        containers=[(f"B{number}", {"name": "T"}, "ASRS-1") for number in range(200)],
+        bin_groups=[(0, "書籍", ["T"], 2)],
+        audits=[("1", "A", None, "CONTAINER", utc("2024-03-02"))],
+    )
+    config, rows_read = replace(DEFAULT_CONFIG, bin_count=3), []
+    job = make_job(folder / "job", Warehouse.open(spark, site, config))
+    deliver(range(200))
+    monkeypatch.setattr(KeyedTable, "read", counting)
+    deliver(range(300, 301))
+    assert 0 < max(rows_read) <= 3
+
+
+def test_a_bin_that_is_handled_leaves_the_list_and_one_that_gets_a_date_enters(
+    spark, folder, tmp_path
+):
+    def listed_after(*touches: tuple[str, str]) -> list[str]:
+        schema = "bin string, last_movement_ts timestamp, stow_ts timestamp, "
+        schema += "audit_name string, line_no bigint, ts_raw string"
+        job.apply(table(spark, schema, [(name, utc(day)) for name, day in touches]))
+        return [row.bin for row in job.read().orderBy("priority_rank").collect()]
+
+    containers = [(name, {"name": "T"}, "ASRS-1") for name in "ABCD"]
+    site = write_feeds(tmp_path / "site", containers=containers, bin_groups=[(0, "書籍", ["T"], 1)])
+    job = NextBins(folder, Warehouse.open(spark, site, replace(DEFAULT_CONFIG, bin_count=2)))
+    assert listed_after(("A", "2024-02-01"), ("B", "2024-03-01"), ("C", "2024-04-01")) == [*"AB"]
+    assert listed_after(("D", "2024-01-01"), ("unlisted", "2023-01-01")) == [*"DA"]
+    assert listed_after(("A", "2024-05-01")) == [*"DB"]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bintally.errors import CampaignError
+from bintally.workspace.locations import Location
 from bintally.workspace.scratch import scratch_folder, stashed
-from bintally.workspace.tables import DatedLog, KeyedTable
+from bintally.workspace.tables import DatedLog, KeyedTable, write_table
 from tests.support import arrow_table, bag, table
 
 PAIRS = "value string, id int"
@@ -29,6 +31,48 @@ def test_upserts_replace_by_key_also_across_a_compaction(spark, folder):
     assert stored.expired_commits() and all(c.path not in needed for c in stored.expired_commits())
 
 
+def test_small_commits_are_merged_without_rewriting_a_large_one(spark, folder):
+    stored = KeyedTable(folder, PAIRS, ["id"], compact_after=2)
+    large = stored.replace(spark.range(50_000).selectExpr("int(id) id", "md5(string(id)) value"))
+    for step in range(5):
+        stored.upsert(table(spark, PAIRS, [(f"step {step}", step // 2)]))
+    assert set(large.inputFiles()) < set(stored.read().inputFiles())
+    assert len(folder.names()) - len(stored.expired_commits()) == 3
+    assert bag(stored.read(F.col("id") < 3)) == bag([("step 1", 0), ("step 3", 1), ("step 4", 2)])
+
+
+def test_the_scan_of_a_part_skips_the_rest_of_the_files(spark, folder):
+    stored = KeyedTable(folder, PAIRS, ["id"])
+    rows = spark.range(0, 400_000, 1, 1).selectExpr("int(id * 7919 % 400000) id", "'' value")
+    stored.replace(rows)
+    part = stored.read(stored.part_with(table(spark, "id int", [(5,), (399_999,), (None,)])))
+    assert sorted(row.id for row in part.collect()) == [5, 399_999]
+    scan = part._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
+@pytest.mark.parametrize("moves_made, survivor", [(0, "old"), (1, "old"), (2, "new")])
+def test_an_output_outlives_a_stop_at_any_step(spark, folder, monkeypatch, moves_made, survivor):
+    def write(value: str) -> None:
+        write_table(table(spark, PAIRS, [(value, 1)]), folder, "out")
+
+    def read() -> list[str]:
+        return [row.value for row in spark.read.parquet(folder.output("out").path).collect()]
+
+    def move_or_die(source, target, move=Location.move_to, made=count()):
+        if next(made) == moves_made:
+            raise OSError("power cut")
+        move(source, target)
+
+    write("old")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "move_to", move_or_die)
+        write("new")
+    assert read() == [survivor]
+    write("newer")
+    assert read() == ["newer"]
+
+
 def test_a_failed_commit_leaves_the_previous_state(spark, folder, tmp_path):
     stored = KeyedTable(folder, PAIRS, ["id"])
     before = stored.replace(table(spark, PAIRS, [("old", 1)]))
