@@ -230,7 +230,8 @@ def test_a_small_batch_reads_little_of_a_long_history(
     deliver(range(200))
     monkeypatch.setattr(KeyedTable, "read", counting)
     deliver(range(300, 301))
-    assert 0 < max(rows_read) <= 3
+    # The most is a quiet period's two days, on each of which two stored periods are listed.
+    assert 0 < max(rows_read) <= 4
 
 
 def test_a_bin_that_is_handled_leaves_the_list_and_one_that_gets_a_date_enters(
