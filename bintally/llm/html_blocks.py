@@ -49,6 +49,8 @@ class Block(NamedTuple):
     zone: str
     # The element whose running text the block is part of; null for text that lies loose in one.
     container: int | None
+    # Whether it is a title, or follows one inside the element that holds that title.
+    under_title: bool
 
 
 class _Element(NamedTuple):
@@ -78,6 +80,7 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._stop_words = stop_words
         self._open, self._open_tags, self._containers = [_Element()], Counter(), 0
+        self._titled: set[int] = set()
         self._parts: list[str] = []
         self._link_chars, self._after_break = 0, False
 
@@ -101,7 +104,10 @@ class _BlockReader(HTMLParser):
         while count and self._open_tags[tag] == count:
             if self._open[-1].tag == self._open[-1].block_tag and not self._open[-1].unseen:
                 self.end_block()
-            self._open_tags[self._open.pop().tag] -= 1
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in _CONTAINERS:
+                self._titled.discard(closed.container)
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].unseen:
@@ -116,13 +122,15 @@ class _BlockReader(HTMLParser):
             words = [word.strip(_EDGE_PUNCTUATION) for word in text.lower().split(" ")]
             stops = sum(map(self._stop_words.__contains__, words))
             _, tag, zone, container, _, _ = self._open[-1]
-            flow = container if tag in _PROSE else None
-            self.blocks.append(Block(text, len(words), stops, self._link_chars, tag, zone, flow))
+            place = (tag, zone, container if tag in _PROSE else None, bool(self._titled))
+            self.blocks.append(Block(text, len(words), stops, self._link_chars, *place))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _enter(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> None:
         parent = self._open[-1]
         self._containers += tag in _CONTAINERS
+        if tag == "h1":
+            self._titled.add(parent.container)
         style = (attributes.get("style") or "").replace(" ", "").lower()
         element = _Element(
             tag,

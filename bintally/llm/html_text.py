@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from bintally.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, page_blocks
+from bintally.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, UNMARKED, page_blocks
 from bintally.llm.text import STOP_WORDS, text_of
 from bintally.llm.workers import portions, ship_library
 
@@ -27,7 +27,7 @@ _GOOD, _BAD, _NEAR_GOOD, _SHORT = "G", "B", "N", "S"
 
 _BLOCKS = (
     "array<struct<text: string, n_words: int, n_stop_words: int, link_chars: int,"
-    " tag: string, zone: string, container: int>>"
+    " tag: string, zone: string, container: int, under_title: boolean>>"
 )
 
 
@@ -137,9 +137,12 @@ def _cut_into_blocks(pages: DataFrame, stop_words: frozenset[str]) -> DataFrame:
     return rows.mapInArrow(cut, schema).withColumn("n_blocks", F.size("blocks"))
 
 
-def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
-    """Label each block, and let the structure of the page say which doubtful ones are prose."""
-    blocks = F.col("blocks")
+def _survey(blocks: Column) -> Column:
+    """What the labelled blocks say about their page.
+
+    That is its ``heart``, the containers in which prose ``flows``, and whether it ``is_titled``,
+    which is to have most of its prose under a title.
+    """
 
     def claim(block: Column, index: Column) -> Column:
         """A block's claim to be the heart of the page. An article's title or prose has the best."""
@@ -154,23 +157,35 @@ def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
         )
         return F.when(block["label"].isin(_GOOD, _NEAR_GOOD), merits)
 
+    def towards_title(block: Column) -> Column:
+        return F.when(block["under_title"], 1).otherwise(-1) * F.length(block["text"])
+
+    heart = F.array_max(F.transform(blocks, claim))
+    good = F.filter(blocks, lambda block: block["label"] == _GOOD)
+    flows = F.array_distinct(F.array_append(good["container"], heart["container"]))
+    is_titled = F.aggregate(good, F.lit(0), lambda lead, block: lead + towards_title(block)) > 0
+    return F.struct(heart.alias("heart"), flows.alias("flows"), is_titled.alias("is_titled"))
+
+
+def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
+    """Label each block, and let the structure of the page say which doubtful ones are prose."""
+    blocks = F.col("blocks")
     labelled = pages.withColumn(
         "blocks", F.transform(blocks, lambda block: block.withField("label", rules.label(block)))
     )
-    heart = F.array_max(F.transform(blocks, claim))
-    good_flows = F.filter(blocks, lambda block: block["label"] == _GOOD)["container"]
-    flows = F.array_distinct(F.array_append(good_flows, heart["container"]))
     # Generated columns are not inlined into the lambdas below, to be computed for every block.
-    surveyed = labelled.select(
-        "*", F.inline_outer(F.array(F.struct(heart.alias("heart"), flows.alias("flows"))))
-    )
+    surveyed = labelled.select("*", F.inline_outer(F.array(_survey(blocks))))
 
     def in_context(block: Column, index: Column) -> Column:
         following = F.get(blocks, index + 1)["label"]
         is_title = block["tag"].isin(*HEADINGS) & (following != _BAD)
         is_prose = F.array_contains("flows", block["container"]) | is_title
+        # Where most prose stands under a title, that is good and the rest needs good neighbours.
+        goes_by_title = F.col("is_titled") & (block["zone"] == UNMARKED) & (block["label"] != _BAD)
         label = (
-            F.when((index == -F.col("heart.earliness")) | (block["label"] == _GOOD), _GOOD)
+            F.when(goes_by_title & ~block["under_title"], _SHORT)
+            .when(goes_by_title & (block["tag"] == "h1") & ~F.col("heart.in_article"), _GOOD)
+            .when((index == -F.col("heart.earliness")) | (block["label"] == _GOOD), _GOOD)
             .when(is_prose & ~rules.is_boilerplate(block), _NEAR_GOOD)
             .otherwise(block["label"])
         )

@@ -41,6 +41,11 @@ CASES = {
         f"{MENU}<div><p>First.</p><p>{ONE}</p><p>Last.</p></div><div><p>Buy now</p></div>",
         ["First.", ONE, "Last."],
     ),
+    "unnamed notices and comments around a titled text": (
+        f"""<div><p>{OTHER}</p></div><div><h1>Fog</h1>{MENU}<p>{ONE}</p><div>Yes.</div>
+        <p>{TWO} {TWO}</p></div><div><h3>Replies</h3><p>{OTHER}</p><div>{OTHER}</div></div>""",
+        ["Fog", ONE, "Yes.", f"{TWO} {TWO}"],
+    ),
     "a table layout with breaks": (
         f"<table><tr><td>{MENU}<td>{ONE}<br> <br>{TWO}<br>More.</table>",
         [ONE, f"{TWO} More."],
