@@ -49,12 +49,6 @@ def standard_mix(docs: DataFrame) -> Mix:
     )
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024, with a checksum of its ids."""
-    pieces, checksum = cut_documents(docs), F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents that are probably good, unless they are very short or mostly repeats."""
     scored, _ = score_quality(read_table(spark, data_dir, "documents"))
@@ -136,5 +130,7 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packing manifest of all documents."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 1,024, with a checksum of its ids."""
+    pieces = cut_documents(read_table(spark, data_dir, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bintally.llm.language import fit_languages
 from bintally.llm.minhash import drop_near_duplicates
-from bintally.llm.queries import is_held_out, packing_manifest, read_table, standard_mix
+from bintally.llm.packing import cut_documents, pack_pieces
+from bintally.llm.queries import is_held_out, read_table, standard_mix
 from bintally.llm.toxicity import fit_toxicity
 from bintally.workspace.scratch import stashed
 
@@ -37,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence. A document that was taken twice is packed twice."""
-    return packing_manifest(docs)
+    """The token ids in pieces, each placed in a sequence. A repeated document is packed again."""
+    return pack_pieces(cut_documents(docs))
 
 
 STAGES = [
