@@ -6,13 +6,18 @@ where the last ends.
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+# Arrays over characters take some tens of bytes for each, so a longer text goes in segments.
+SEGMENT_CHARS = 1 << 18
+
 _CODE_POINT_BITS = 21
+_SPACE_OR_END = re.compile(r"\s|\Z", re.ASCII)
 
 
 def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -35,6 +40,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def segments(text: str) -> Iterator[str]:
+    """The whole text in consecutive parts of about ``SEGMENT_CHARS``, cut between words."""
+    start = 0
+    while (end := _SPACE_OR_END.search(text, start + SEGMENT_CHARS).start()) < len(text):
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 class Characters(NamedTuple):
     """The code points of some texts, each text between two spaces of its own."""
 
@@ -65,26 +79,37 @@ def letter_words(texts: Sequence[str]) -> Characters:
     return Characters(codes, is_letter.take(codes), bounds)
 
 
-class WordHashes:
-    """64-bit hashes of the words of some texts; ``bounds`` divides the words by text.
+class WordHashes(NamedTuple):
+    """64-bit hashes of the words of some texts and of their stems, divided by text."""
 
-    A hash is the sum of one pseudo-random value for each character and its place in the word.
-    """
-
-    def __init__(self, characters: Characters) -> None:
-        edges = np.flatnonzero(np.diff(characters.in_word, prepend=False))
-        starts, self._lengths = edges[::2], edges[1::2] - edges[::2]
-        self.bounds = np.searchsorted(starts, characters.bounds)
-        self._firsts = bounds_of(self._lengths)[:-1]
-        placed = places_in(self._lengths) << _CODE_POINT_BITS | characters.codes[characters.in_word]
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(placed))])
-
-    def whole(self) -> np.ndarray:
-        return self._of_first(self._lengths)
+    whole: np.ndarray
+    stems: np.ndarray
+    bounds: np.ndarray
 
-    def stems(self, length: int) -> np.ndarray:
-        """The hashes of the first ``length`` characters of each word."""
-        return self._of_first(np.minimum(self._lengths, length))
 
-    def _of_first(self, lengths: np.ndarray) -> np.ndarray:
-        return self._sums[self._firsts + lengths] - self._sums[self._firsts]
+def hash_words(
+    texts: Sequence[str], split: Callable[[Sequence[str]], Characters], stem_length: int = 0
+) -> WordHashes:
+    """Hash each word, and its first characters as its stem."""
+    if max(map(len, texts)) <= SEGMENT_CHARS:
+        return _hashed(split(texts), stem_length)
+    parts = [[_hashed(split([part]), stem_length) for part in segments(text)] for text in texts]
+    return WordHashes(
+        np.concatenate([part.whole for own in parts for part in own]),
+        np.concatenate([part.stems for own in parts for part in own]),
+        bounds_of([sum(len(part.whole) for part in own) for own in parts]),
+    )
+
+
+def _hashed(characters: Characters, stem_length: int) -> WordHashes:
+    """A hash is the sum of one pseudo-random value for each character and its place in the word."""
+    edges = np.flatnonzero(np.diff(characters.in_word, prepend=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    placed = places_in(lengths) << _CODE_POINT_BITS | characters.codes[characters.in_word]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(placed))])
+    firsts = bounds_of(lengths)[:-1]
+    return WordHashes(
+        sums[firsts + lengths] - sums[firsts],
+        sums[firsts + np.minimum(lengths, stem_length)] - sums[firsts],
+        np.searchsorted(starts, characters.bounds),
+    )

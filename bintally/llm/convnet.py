@@ -15,12 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from bintally.llm.arrays import WordHashes, letter_words, scramble
+from bintally.llm.arrays import hash_words, letter_words, scramble
 
 # Among so many words, only a share this many standard deviations above chance is evidence. Beyond
 # that it saturates quickly, so that the words of a small language weigh as much as any.
 _EVIDENCE_Z, _EVIDENCE_GAIN = 4.0, 8.0
 
+# The filters are applied at this many places at a time, however long the text.
+_PLACES_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class ConvSettings:
@@ -47,15 +50,14 @@ class ConvSettings:
 
     def word_rows(self, texts: Sequence[str]) -> list[np.ndarray]:
         """For each text, the three rows of the embedding table for each of its words."""
-        words = WordHashes(letter_words(texts))
-        whole = words.whole()
-        hashes = np.stack([whole, whole >> np.uint64(32), scramble(words.stems(self.stem_letters))])
+        words = hash_words(texts, letter_words, self.stem_letters)
+        hashes = np.stack([words.whole, words.whole >> np.uint64(32), scramble(words.stems)])
         rows = (hashes.astype(np.uint32) % np.uint32(self.buckets)).astype(np.int32)
         return np.split(rows, words.bounds[1:-1], axis=1)
 
 
 class _Pass(NamedTuple):
-    """What a text leaves in the network: its windows, and each filter's largest responses."""
+    """Each filter's largest responses to a text, with the windows and places that gave them."""
 
     windows: np.ndarray
     places: np.ndarray
@@ -102,35 +104,46 @@ class ConvNet:
                 np.subtract.at(self.embeddings, rows[:, places], settings.embedding_rate * by_word)
 
     def forward(self, rows: np.ndarray) -> _Pass:
-        settings, count = self.settings, rows.shape[1]
-        reach, positions = max(settings.widths), count + settings.pooled
-        words = np.zeros((positions + reach, settings.dimensions), np.float32)
-        words[:count] = self.embeddings.take(rows, axis=0).mean(axis=0)
-        windows = np.concatenate([words[tap : tap + positions] for tap in range(reach)], axis=1)
-        responses = self.kernels @ windows.T
-
-        each, places, peaks = np.arange(len(responses)), [], []
-        for _ in range(settings.pooled):
-            places.append(responses.argmax(axis=1))
-            peaks.append(responses[each, places[-1]])
-            responses[each, places[-1]] = -np.inf
+        pooled, each = self.settings.pooled, np.arange(len(self.kernels))
+        # A text runs on into blank words, so that even the shortest has enough places to pool.
+        place_count, found = rows.shape[1] + pooled, []
+        for first in range(0, place_count, _PLACES_AT_ONCE):
+            windows = self._windows(rows[:, first:], min(place_count - first, _PLACES_AT_ONCE))
+            responses = self.kernels @ windows.T
+            for _ in range(pooled):
+                best = responses.argmax(axis=1)
+                found.append((windows[best], first + best, responses[each, best]))
+                responses[each, best] = -np.inf
+        windows, places, peaks = map(np.array, zip(*found))
+        if len(found) > pooled:
+            largest = np.argsort(-peaks, axis=0, kind="stable")[:pooled], each
+            windows, places, peaks = windows[largest], places[largest], peaks[largest]
+
         # The bias and the rectifier keep the order, so they need only be applied to the peaks.
-        peaks = np.maximum(np.array(peaks) + self.biases, 0)
+        peaks = np.maximum(peaks + self.biases, 0)
         log_odds = float(np.vdot(self.output, peaks) + self.intercept[0])
-        return _Pass(windows, np.array(places), peaks, (1 + math.tanh(log_odds / 2)) / 2)
+        return _Pass(windows, places, peaks, (1 + math.tanh(log_odds / 2)) / 2)
 
     def gradients(self, rows: np.ndarray, label: int) -> tuple[tuple, np.ndarray, np.ndarray]:
         """The slopes of one text's loss: by the dense weights, and by the words at some places."""
         seen = self.forward(rows)
         error = np.float32(seen.probability - label)
         by_peak = error * self.output * (seen.peaks > 0)
-        by_kernel = np.einsum("pf,pfw->fw", by_peak, seen.windows[seen.places]) * self._in_width
+        by_kernel = np.einsum("pf,pfw->fw", by_peak, seen.windows) * self._in_width
         by_word = (by_peak[:, :, None] * self.kernels).reshape(-1, self.settings.dimensions)
         places = (seen.places[:, :, None] + np.arange(max(self.settings.widths))).ravel()
         used = (places < rows.shape[1]) & by_word.any(axis=1)
         slopes = (by_kernel, by_peak.sum(axis=0), error * seen.peaks, error)
         return slopes, places[used], by_word[used]
 
+    def _windows(self, rows: np.ndarray, count: int) -> np.ndarray:
+        """For the first places of a text, the embeddings of the words that a filter sees there."""
+        reach = max(self.settings.widths)
+        seen = self.embeddings.take(rows[:, : count + reach], axis=0).mean(axis=0)
+        words = np.zeros((count + reach, self.settings.dimensions), np.float32)
+        words[: len(seen)] = seen
+        return np.concatenate([words[tap : tap + count] for tap in range(reach)], axis=1)
+
 
 def _class_evidence(examples: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
     """How surely each row of the table marks the positive class, from 0 to 1.

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bintally.llm.arrays import letter_words
+from bintally.llm.arrays import SEGMENT_CHARS, letter_words, segments
 from bintally.llm.ftrl import Ftrl, SoftmaxLearner, log_softmax
 from bintally.llm.sampling import draw_sample, for_calibration
 from bintally.llm.text import has_letter, text_of
@@ -36,8 +36,21 @@ _TEMPERATURES = np.geomspace(1 / 8, 8, 49)
 def ngram_counts(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct hashed n-grams of 1 to 3 characters and how often each occurs.
 
-    Letters are taken in lower case, and all that stands between two words as one space.
+    Letters are taken in lower case, and all that stands between two words as one space. A very
+    long text has the summed counts of its segments.
     """
+    if max(map(len, texts)) <= SEGMENT_CHARS:
+        yield from _counted_at_once(texts)
+        return
+    for text in texts:
+        total = np.zeros(_FEATURES, np.int64)
+        for part in segments(text):
+            features, counts = next(_counted_at_once([part]))
+            total[features] += counts
+        yield np.flatnonzero(total), total[total > 0]
+
+
+def _counted_at_once(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     codes, in_word, bounds = letter_words(texts)
     kept = in_word | np.roll(in_word, 1)
     kept[bounds[:-1]] = True

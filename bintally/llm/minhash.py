@@ -7,8 +7,11 @@
 3. Inside a task, two nodes are linked if a band agrees, enough of their minima agree, and their
    full sets are similar enough. Tasks return spanning links only.
 4. A bucket too large for a task is first compared tile by tile, which joins up true copies. If it
-   still holds several components, all outside the largest are compared with all its members. No
-   bucket is capped, and no candidate is skipped unless it is already connected.
+   still holds several components, all outside the largest are compared with all its members.
+5. A passage that very many documents share fills buckets with documents that are not alike. There,
+   counting shingles first rules out those with too many of their own to be linked with any.
+
+No bucket is capped, and no candidate is skipped unless it is connected already or cannot be.
 """
 
 from __future__ import annotations
@@ -26,9 +29,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bintally.llm.arrays import WordHashes, bounds_of, scramble, spaced_words
+from bintally.llm.arrays import bounds_of, hash_words, scramble, spaced_words
 from bintally.llm.components import connected_components
-from bintally.llm.tables import lookup_side
+from bintally.llm.tables import lookup_side, totals_by
 from bintally.llm.text import text_of
 from bintally.llm.tiles import MEETING, meetings
 from bintally.llm.workers import portions, ship_library
@@ -47,6 +50,8 @@ class MinHash:
         miss_rate: The greatest chance that banding, and again that the signature test, loses a
             pair exactly at the threshold. The bands and the test follow from it.
         tile_documents, tile_shingles: About the most that one side of a comparison holds.
+        screened_from: The unconnected documents from which a group has its shingles counted before
+            it is compared. This changes the cost, and never the result.
     """
 
     threshold: float = 0.8
@@ -55,6 +60,7 @@ class MinHash:
     miss_rate: float = 5e-6
     tile_documents: int = 256
     tile_shingles: int = 1 << 20
+    screened_from: int = 4096
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -80,9 +86,8 @@ class MinHash:
 
     def shingle_sets(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The sorted, distinct 64-bit hashes of each text's shingles."""
-        words = WordHashes(spaced_words(texts))
-        hashes = words.whole()
-        placed = [scramble(hashes + np.uint64(place)) for place in range(self.shingle_words)]
+        words = hash_words(texts, spaced_words)
+        placed = [scramble(words.whole + np.uint64(place)) for place in range(self.shingle_words)]
         sets = []
         for first, end in pairwise(words.bounds):
             width = max(min(self.shingle_words, end - first), 1)
@@ -248,7 +253,7 @@ def _components(nodes: DataFrame, texts: DataFrame, method: MinHash) -> DataFram
     if split.isEmpty():
         return components
     undecided = _around_largest(members.join(split, "group", "left_semi"), components)
-    further = stashed(_links(undecided, sets, method))
+    further = stashed(_links(_without_loners(undecided, sets, method), sets, method))
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
@@ -269,6 +274,40 @@ def _around_largest(members: DataFrame, components: DataFrame) -> DataFrame:
     return stashed(regrouped.distinct())
 
 
+def _without_loners(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """Drop from large groups the members that share too few shingles with its other components.
+
+    A link needs the threshold's share of each of its two sets. The count is linear in the shingles
+    of the group, where comparing its members is quadratic.
+    """
+
+    def unpacked(packed: pa.Array) -> pa.Array:
+        shingles = [np.frombuffer(own, np.int64) for own in packed.to_pylist()]
+        return pa.array(shingles, pa.list_(pa.int64()))
+
+    sizes = members.where(~F.col("settled")).groupBy("group").count()
+    large = stashed(sizes.where(F.col("count") >= method.screened_from).select("group"))
+    if large.isEmpty():
+        return members
+    # An id that several texts share has several sets, which are counted apart.
+    set_id = F.xxhash64("shingles").alias("set_id")
+    shingle = F.explode(F.arrow_udf(unpacked, "array<long>")("shingles")).alias("shingle")
+    screened = members.join(large, "group").join(sets.select("node", "shingles", set_id), "node")
+    shingles = screened.select("group", "node", "set_id", "label", "settled", shingle)
+    spread = totals_by(shingles, ["group", "shingle"], is_shared=F.min("label") < F.max("label"))
+    enough = F.count_if("is_shared") >= F.floor(F.count("*") * method.threshold)
+    loners = (
+        shingles.where(~F.col("settled"))
+        .join(spread, ["group", "shingle"])
+        .groupBy("group", "node", "set_id")
+        .agg(enough.alias("enough"))
+        .groupBy("group", "node")
+        .agg(F.some("enough").alias("enough"))
+        .where(~F.col("enough"))
+    )
+    return stashed(members.join(loners, ["group", "node"], "left_anti"))
+
+
 def _links(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     """Pairs of labels that span the confirmed links among the members of each group."""
 
@@ -285,8 +324,5 @@ def _links(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
         return pa.table({"label": labels[moved], "merged": merged[moved]})
 
     seated = meetings(members, F.col("weight"), method.tile_shingles).join(sets, "node")
-    return (
-        seated.select(*MEETING, "label", "shingles", "signature")
-        .groupBy(*MEETING)
-        .applyInArrow(compare, "label long, merged long")
-    )
+    needed = seated.select(*MEETING, "label", "shingles", "signature")
+    return needed.groupBy(*MEETING).applyInArrow(compare, "label long, merged long")

@@ -49,7 +49,7 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(definition.value)
         for rows, texts in portions(batches):
-            encoded = [ids.astype(ID_TYPE).tobytes() + end for ids in encoder.ids(texts)]
+            encoded = [encoder.ids(text).astype(ID_TYPE).tobytes() + end for text in texts]
             tokens = np.array([len(ids) // ID_TYPE.itemsize for ids in encoded])
             piece_counts = -(-tokens // capacity)
             owners = np.repeat(np.arange(len(texts)), piece_counts)

@@ -75,10 +75,9 @@ def attribute_tokens(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(definition.value)
         for rows, texts in portions(batches):
-            listed = rows["sections"].to_pylist()
             counted = [
-                _counts(*spans, _disjoint(own or [], len(text)), rule)
-                for text, own, spans in zip(texts, listed, encoder.spans(texts))
+                _counts(*encoder.spans(text), _disjoint(own or [], len(text)), rule)
+                for text, own in zip(texts, rows["sections"].to_pylist())
             ]
             owners = np.repeat(np.arange(len(texts)), [len(own) for own in counted])
             flat = pa.array([row for own in counted for row in own], _COUNTS)

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -20,8 +17,6 @@ from tokenizers import Encoding, Tokenizer
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # In its vocabulary these bytes stand for themselves, and the others follow on from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-# A run of bytes without a space, or without visible ASCII, on which tiktoken may stall or fail.
-_LONG_RUN = r"[^ ]{1000}|[^!-~]{1000}"
 
 
 def default_tokenizer_file() -> str:
@@ -44,40 +39,37 @@ class Encoder:
     """Encodes whole texts as ``tokenizers`` does, without adding special tokens or truncating.
 
     A plain byte-level BPE vocabulary is run by tiktoken, which gives the same ids five times as
-    fast. Other vocabularies, and texts with very long unbroken runs, go through ``tokenizers``.
+    fast. Other vocabularies, and texts that tiktoken gives up on, go through ``tokenizers``.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
         self._fast = _as_tiktoken(json.loads(definition))
 
-    def ids(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
-        for text, is_plain in zip(texts, self._are_plain(texts)):
-            yield self._fast_ids(text) if is_plain else np.array(self._encode(text).ids, np.uint32)
+    def ids(self, text: str) -> np.ndarray:
+        ids = self._fast_ids(text)
+        return np.array(self._encode(text).ids, np.uint32) if ids is None else ids
 
-    def spans(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text, the code point at which each token starts and that before which it ends.
+    def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The code point at which each token starts, and that before which it ends.
 
         A token that holds only some bytes of a character spans that whole character.
         """
-        for text, is_plain in zip(texts, self._are_plain(texts)):
-            if is_plain:
-                widths = self._token_bytes[self._fast_ids(text)]
-                ends = np.cumsum(widths)
-                characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) >> 6 != 2)
-                yield characters_begun[ends - widths] - 1, characters_begun[ends - 1]
-            else:
-                offsets = np.array(self._encode(text).offsets, np.int64).reshape(-1, 2)
-                yield offsets[:, 0], offsets[:, 1]
-
-    def _are_plain(self, texts: Sequence[str]) -> list[bool]:
-        if self._fast is None:
-            return [False] * len(texts)
-        as_bytes = pa.array(texts, pa.large_binary())
-        return pc.invert(pc.match_substring_regex(as_bytes, _LONG_RUN)).to_pylist()
-
-    def _fast_ids(self, text: str) -> np.ndarray:
-        return self._fast.encode_to_numpy(text, allowed_special="all")
+        ids = self._fast_ids(text)
+        if ids is None:
+            starts, ends = np.array(self._encode(text).offsets, np.int64).reshape(-1, 2).T
+            return starts, ends
+        widths = self._token_bytes[ids]
+        ends = np.cumsum(widths)
+        characters_begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) >> 6 != 2)
+        return characters_begun[ends - widths] - 1, characters_begun[ends - 1]
+
+    def _fast_ids(self, text: str) -> np.ndarray | None:
+        try:
+            return self._fast and self._fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # Its pattern matcher runs out of stack on about a million spaces in a row.
+            return None
 
     def _encode(self, text: str) -> Encoding:
         return self._general.encode(text, add_special_tokens=False)

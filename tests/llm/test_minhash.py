@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from bintally.llm import minhash
 from bintally.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -64,6 +65,21 @@ def test_buckets_larger_than_a_tile_lose_no_link(spark, rows, like_a_cluster):
     assert bag(found) == bag(all_pairs_result(rows, 85))
 
 
+def test_documents_that_only_share_a_passage_are_screened_out(spark, rows, monkeypatch):
+    def counting(members, *rest, links=minhash._links):
+        compared.append(members.where("node >= 1000").count())
+        return links(members, *rest)
+
+    chance, compared = random.Random(1), []
+    passage = sentence_words(chance, 100)
+    sharing = [(1000 + n, " ".join(passage + sentence_words(chance, 40))) for n in range(200)]
+    monkeypatch.setattr(minhash, "_links", counting)
+    method = MinHash(tile_documents=8, screened_from=1)
+    found = near_duplicates(documents(spark, rows + sharing), method)
+    assert bag(found) == bag(all_pairs_result(rows + sharing, 80))
+    assert compared[0] > 150 and compared[1] < compared[0] / 10
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     lengths = {1: ("a", 104), 2: ("a", 89), 3: ("b", 104), 4: ("b", 88)}
     rows = [(n, " ".join(f"{stem}{i}" for i in range(size))) for n, (stem, size) in lengths.items()]

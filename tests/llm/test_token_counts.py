@@ -26,10 +26,11 @@ ENCODER = Encoder(Path(default_tokenizer_file()).read_text("utf-8"))
 @settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.text(max_size=6) | st.sampled_from([" ", "\n", "'s", "<|endoftext|>", "the"])))
 @example(["a" * 5000, " " * 5000, "語" * 400])
+@example([" " * 1_100_000, "a"])
 def test_ids_and_spans_are_those_of_the_tokenizers_library(parts):
     text = "".join(parts)
     expected = TOKENIZER.encode(text, add_special_tokens=False)
-    (ids,), (spans,) = ENCODER.ids([text]), ENCODER.spans([text])
+    ids, spans = ENCODER.ids(text), ENCODER.spans(text)
     assert (ids.tolist(), list(zip(*spans))) == (expected.ids, expected.offsets)
 
 
