@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from bintally.llm.components import connected_components
 from bintally.llm.tables import with_totals
 from bintally.llm.tiles import MEETING, meetings
-from bintally.llm.workers import ship_library
+from bintally.llm.workers import prepare_workers
 from bintally.operators.ordering import first_rows
 from bintally.workspace.scratch import stashed
 
@@ -102,7 +102,7 @@ def embedding_duplicates(rows: DataFrame, method: Descent = Descent()) -> Embedd
     that is null or not finite. Rows that share an id, null included, are one row: a linkable one
     if there is any, and always the same. Equally close neighbours are listed by id.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     items = stashed(_items(rows))
     copies = items.dropna().groupBy("block", "vector")
     points = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))

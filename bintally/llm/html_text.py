@@ -20,7 +20,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from bintally.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, UNMARKED, page_blocks
 from bintally.llm.text import STOP_WORDS, text_of
-from bintally.llm.workers import portions, ship_library
+from bintally.llm.workers import portions, prepare_workers
 
 # The labels of the first pass. Those of a page are spelt as one string.
 _GOOD, _BAD, _NEAR_GOOD, _SHORT = "G", "B", "N", "S"
@@ -123,7 +123,7 @@ def inherit_labels(labels: Column) -> Column:
 
 
 def _cut_into_blocks(pages: DataFrame, stop_words: frozenset[str]) -> DataFrame:
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     blocks_type = DataType.fromDDL(_BLOCKS)
     arrow_type = to_arrow_type(blocks_type)
 

@@ -21,7 +21,7 @@ from bintally.llm.arrays import SEGMENT_CHARS, letter_words, segments
 from bintally.llm.ftrl import Ftrl, SoftmaxLearner, log_softmax
 from bintally.llm.sampling import draw_sample, for_calibration
 from bintally.llm.text import has_letter, text_of
-from bintally.llm.workers import per_text, portions, ship_library
+from bintally.llm.workers import per_text, portions, prepare_workers
 
 UNDETERMINED = "und"
 
@@ -150,7 +150,7 @@ def fit_languages(
     ``max_training_chars`` bounds the sample that the weights are fitted on, and is shared equally
     by the languages. The model judges every row alone, whether its id is null or repeats.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(text_of().alias("text"), F.col("lang").cast("string").alias("label"))
     examples = rows.where((F.col("label") != UNDETERMINED) & has_letter(F.col("text")))
     sample = draw_sample(examples, max_training_chars, seed).examples

@@ -34,7 +34,7 @@ from bintally.llm.components import connected_components
 from bintally.llm.tables import lookup_side, totals_by
 from bintally.llm.text import text_of
 from bintally.llm.tiles import MEETING, meetings
-from bintally.llm.workers import portions, ship_library
+from bintally.llm.workers import portions, prepare_workers
 from bintally.session import split_skewed_joins
 from bintally.workspace.scratch import stashed
 
@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     A row without words or without an id is linked with nothing and is kept. Rows that share an id
     are each judged by their own text, but an id is a single node wherever it stands for a text.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     split_skewed_joins(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     sketches = stashed(_sketches(texts, method))

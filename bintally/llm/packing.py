@@ -21,7 +21,7 @@ from bintally.llm.arrays import places_in
 from bintally.llm.tables import few_rows
 from bintally.llm.text import text_of
 from bintally.llm.tokenizer import encoder_of, share_tokenizer
-from bintally.llm.workers import portions, ship_library
+from bintally.llm.workers import portions, prepare_workers
 from bintally.operators.ordering import numbered
 from bintally.workspace.scratch import stashed
 
@@ -42,7 +42,7 @@ def cut_documents(
     A null or empty text is the end id alone. Every row is a document of its own, whether its id is
     null or repeats.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
     end, step = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 

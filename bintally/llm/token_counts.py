@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bintally.llm.arrays import places_in
 from bintally.llm.text import text_of
 from bintally.llm.tokenizer import encoder_of, share_tokenizer
-from bintally.llm.workers import portions, ship_library
+from bintally.llm.workers import portions, prepare_workers
 
 # Which of the sections that a token overlaps gets it. A tie for the majority goes to the earlier.
 RULES = ("majority", "first", "last")
@@ -69,7 +69,7 @@ def attribute_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {RULES}")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from bintally.llm.convnet import ConvNet, ConvSettings
 from bintally.llm.sampling import Sample, draw_sample, for_calibration
 from bintally.llm.tables import few_rows, lookup_side
 from bintally.llm.text import has_letter, text_of
-from bintally.llm.workers import per_text, portions, ship_library
+from bintally.llm.workers import per_text, portions, prepare_workers
 
 MAX_THRESHOLDS = 10_000
 
@@ -85,7 +85,7 @@ def fit_toxicity(
     Labels with a null id or value are ignored, and of several labels for one id a toxic one wins.
     The model judges every row alone, whether its id is null or repeats.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     marks = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
     texts = docs.select("doc_id", text_of().alias("text"), F.col("lang").cast("string"))

@@ -21,7 +21,7 @@ _PORTION_BYTES = 1 << 18
 _ROW_BYTES = 64
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable on all executors, present and future.
 
     A library that itself came as an archive was already distributed by ``--py-files``.
