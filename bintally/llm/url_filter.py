@@ -6,7 +6,8 @@ pages the tree learns which shapes of path are bad, and so judges the pages with
 1. Numbers and long hexadecimal ids in a segment become wildcards, and equal shapes are counted
    together.
 2. Level by level, the branches of a node merge into ``*``, subtrees included, unless the share of
-   bad labels sets a branch apart from its siblings.
+   bad labels sets a branch apart from its siblings. Those set apart on one side merge in the same
+   way, into ``{worse}`` or ``{cleaner}``.
 3. A template is rejected if its share of bad labels is high after smoothing towards the rest of
    its host, which in turn is smoothed towards all labels.
 
@@ -174,11 +175,8 @@ def _beside_the_rest(shapes: DataFrame, parent: list[str], child: str) -> DataFr
     )
 
 
-def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
-    """Lengthen the templates by one segment: its own name if it stands alone, and else ``*``."""
-    shapes = shapes.withColumn("segment", F.get("shape", level))
-    branches = _beside_the_rest(shapes.dropna(subset="segment"), ["host", "template"], "segment")
-
+def _differs(tree: TemplateTree) -> Column:
+    """Whether a branch's labels differ from its siblings', by Pearson's chi-squared test."""
     labels, bad, other_labels, other_bad = (
         F.col(name).cast("double") for name in ("labels", "bad", "other_labels", "other_bad")
     )
@@ -187,13 +185,24 @@ def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
         all_labels * (bad * other_labels - other_bad * labels) ** 2,
         labels * other_labels * all_bad * (all_labels - all_bad),
     )
-    differs = (labels >= tree.least_labels) & (chi_squared >= tree.distinct_at)
-    named = branches.where(differs | (F.col("siblings") == 0)).select(
-        "host", "template", "segment", F.col("segment").alias("name")
-    )
+    return (labels >= tree.least_labels) & (chi_squared >= tree.distinct_at)
+
+
+def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
+    """Lengthen the templates by a segment: its own name if it stands alone, and else a wildcard."""
+    node, stands_alone = ["host", "template"], _differs(tree) | (F.col("siblings") == 0)
+    shapes = shapes.withColumn("segment", F.get("shape", level))
+    branches = _beside_the_rest(shapes.dropna(subset="segment"), node, "segment")
+
+    is_worse = F.try_divide("bad", "labels") > F.try_divide("other_bad", "other_labels")
+    side = F.when(is_worse, "{worse}").otherwise("{cleaner}")
+    apart = branches.where(stands_alone).withColumn("side", side)
+    name = F.when(stands_alone, F.col("segment")).otherwise(F.col("side")).alias("name")
+    named = _beside_the_rest(apart, [*node, "side"], "segment").select(*node, "segment", name)
+
     step = F.when(F.isnotnull("segment"), F.coalesce("name", F.lit("*")))
     return (
-        shapes.join(named, ["host", "template", "segment"], "left")
+        shapes.join(named, [*node, "segment"], "left")
         .withColumn("template", F.concat_ws("/", "template", step))
         .drop("segment", "name")
     )

@@ -36,22 +36,23 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 def test_unlabelled_pages_are_judged_by_the_templates_of_their_host(spark, like_a_cluster):
     sections = {
-        "a.test/news/{n}/{word}": (0.05, "/*/{n}/*", "allow"),
-        "a.test/blog/{n}/{word}": (0.05, "/*/{n}/*", "allow"),
-        "a.test/wiki/{n}/{word}": (0.05, "/*/{n}/*", "allow"),
+        "a.test/news/{n}/{word}": (0.05, "/{cleaner}/{n}/*", "allow"),
+        "a.test/blog/{n}/{word}": (0.05, "/{cleaner}/{n}/*", "allow"),
+        "a.test/wiki/{n}/{word}": (0.05, "/{cleaner}/{n}/*", "allow"),
         "a.test/tag/{word}": (0.95, "/tag/*", "block"),
         "b.test/tag/{word}": (0.05, "/tag/*", "allow"),
         "c.test/{word}/about": (0.05, "/*/about", "allow"),
         "c.test/{word}/login": (0.95, "/*/login", "block"),
         "d.test/{word}": (0.95, "/*", "block"),
     }
-    chance, forms, rows = random.Random(0), [*sections] * 80, []
+    chance, forms, rows = random.Random(0), [*sections] * 160, []
     for number, form in enumerate(forms):
         url = form.format(n=chance.randrange(9999), word="-".join(sentence_words(chance, 2)))
         label = chance.random() < sections[form][0] if chance.random() < 0.5 else None
         rows.append((number, f"http://{url}", label))
-    found = {(forms[row["page_id"]], row["verdict"]) for row in records(judged(spark, rows))}
-    assert found == {(form, verdict) for form, (_, _, verdict) in sections.items()}
+    result = records(judged(spark, rows))
+    found = {(forms[row["page_id"]], row["template"], row["verdict"]) for row in result}
+    assert found == {(form, *outcome) for form, (_, *outcome) in sections.items()}
 
 
 def test_similar_branches_pool_their_labels_and_one_label_alone_rejects_nothing(spark):
