@@ -100,27 +100,30 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Other columns
     are carried along, and any of the two new names is replaced. Pieces of one length are placed in
-    the order of id and start, and then of a hash of the row, so reruns agree. Only those are
-    ranked: the token ids are shuffled once at most.
+    the order of id and start, and then of a hash of the row, so reruns agree.
+
+    Token ids are larger than their text, so they are shuffled once and never stored. Instead
+    ``pieces`` is evaluated twice; write it first where storage is cheaper than encoding again.
     """
+    turn = F.struct("piece.doc_id", "piece.start", F.xxhash64("piece").alias("hash"))
     boxed = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
-    turn = F.struct("piece.doc_id", "piece.start", F.xxhash64("piece").alias("hash")).alias("turn")
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    stored = stashed(boxed.select("piece", "piece.length", turn, row_no))
+    boxed = boxed.withColumn("turn", turn)
+    stored = stashed(boxed.select("piece.length", "turn"))
     histogram = dict(few_rows(stored.groupBy("length").count(), capacity, "lengths of pieces"))
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"a piece must have from 1 to {capacity} tokens")
 
-    ranked = numbered(stored.drop("piece"), ["length"], ["turn", "row_no"], "rank")
+    ranked = numbered(stored, ["length"], ["turn"], "rank")
     # The length of a sequence bounds both the number of patterns and the lengths in each.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(histogram, capacity)))
     fills = F.expr("length = slot_length and rank >= first_rank and rank < end_rank")
     places = ranked.join(slots, fills).select(
-        "row_no",
+        "turn",
         F.expr("first_sequence + (rank - first_rank) % packs").alias("sequence_id"),
         F.expr("first_offset + (rank - first_rank) div packs * length").alias("offset"),
     )
-    return stored.join(places, "row_no").select("piece.*", "sequence_id", "offset")
+    placed = boxed.dropDuplicates(["turn"]).join(places, "turn")
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

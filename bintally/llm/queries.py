@@ -23,6 +23,7 @@ from bintally.llm.text import text_of
 from bintally.llm.token_counts import attribute_tokens, paragraphs
 from bintally.llm.toxicity import fit_toxicity
 from bintally.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, url_path
+from bintally.workspace.scratch import stashed
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -133,4 +134,4 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024, with a checksum of its ids."""
     pieces = cut_documents(read_table(spark, data_dir, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pack_pieces(stashed(pieces.select("doc_id", "start", "length", checksum, "doc_tokens")))
