@@ -31,8 +31,9 @@ def test_every_open_pair_of_a_group_meets_once_in_a_small_meeting(spark):
         (group, *sorted((one["node"], other["node"])))
         for (group, low, high), present in met.items()
         for one, other in combinations(present, 2)
-        if (low == high or one["tile"] != other["tile"]) and not (one["settled"] and other["settled"])
+        if low == high or one["tile"] != other["tile"]
+        if not (one["settled"] and other["settled"])
     )
-    pairs = combinations(rows, 2)
-    assert faced == bag((a[0], a[1], b[1]) for a, b in pairs if a[0] == b[0] and not (a[2] and b[2]))
+    pairs = [(a, b) for a, b in combinations(rows, 2) if a[0] == b[0]]
+    assert faced == bag((a[0], a[1], b[1]) for a, b in pairs if not (a[2] and b[2]))
     assert max(map(len, met.values())) <= 60

@@ -12,7 +12,8 @@ from tests.support import bag, table
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(table(spark, "vec_id long, embedding array<double>, label int", rows))
+    schema = "vec_id long, embedding array<double>, label int"
+    return with_clashing_columns(table(spark, schema, rows))
 
 
 def all_pairs_result(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:

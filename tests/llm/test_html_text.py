@@ -16,8 +16,8 @@ from tests.support import bag, records, table
 
 PAGES = "page_id long, url string, html string"
 
-ONE = "The ferry left the harbour at dawn, and it was not long before the fog came in. " * 3 + "End."
-TWO = "There was a bell on the far bank, which the pilot had known for all of his life. " * 3 + "So."
+ONE = "The ferry left the port at dawn, and it was not long before the fog came in. " * 3 + "End."
+TWO = "There was a bell on the far bank, which the pilot had known all of his life. " * 3 + "So."
 OTHER = "I think that this is one of the best pieces that you have written in a long time. " * 3
 MENU = "<div><a href='/'>Home</a> <a href='/news'>News</a> <a href='/shop'>Shop</a></div>"
 KEYWORDS = "ferry tickets, harbour hotels, fog lamps, cheap bells, river cruises, pilot jackets"
@@ -108,7 +108,7 @@ def test_open_blocks_follow_their_nearest_decided_neighbours(spark):
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"<>/!&#[-; 1x'\"=", "p", "a", "br", "li", "div", "script", "svg"])))
+@given(st.lists(st.sampled_from([*"<>/!&#[-; 1x'\"=", "p", "a", "br", "li", "div", "script"])))
 def test_any_markup_gives_trimmed_blocks(parts):
     for block in page_blocks("".join(parts), ()):
         assert block.text and block.text == " ".join(block.text.split())

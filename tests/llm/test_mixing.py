@@ -68,9 +68,12 @@ def test_whole_documents_come_within_one_document_of_the_target(docs):
     mix, words = mix_sources(docs, WEIGHTS), Counter()
     mixed = records(mix.whole_documents(docs))
     assert set(bag(mixed)) <= set(bag(docs)) and max(bag(mixed).values()) == 2
+    planned = records(mix.documents)
+    rounded = {row["doc_id"]: int(row["taken"] / max(row["size"], 1) + 0.5) for row in planned}
+    assert Counter(row["doc_id"] for row in mixed) == +Counter(rounded)
     for row in mixed:
         words[row["source"]] += len(split_words(row["text"]))
-    assert all(abs(words[row["source"]] - row["target"]) < 80 for row in records(mix.documents))
+    assert all(abs(words[row["source"]] - row["target"]) < 80 for row in planned)
 
 
 def test_odd_rows_and_no_rows(spark):

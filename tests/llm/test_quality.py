@@ -29,7 +29,7 @@ def prose(chance: random.Random, sentences: int = 15) -> str:
 
 
 def test_the_signals_equal_a_plain_count(spark):
-    chance, parts = random.Random(0), ["a", "b", "é😀", "#|", " ", " ", " ", "\n", "\r\n", "\t", "\u2003"]
+    chance, parts = random.Random(0), [*"ab   \n\t\u2003", "é😀", "#|", "\r\n"]
     rows = [(n, "".join(chance.choices(parts, k=n))) for n in range(150)]
     rows += [(200, "a a a a"), (201, "x y z " * 20_000), *ODD_DOCUMENTS]
     signals = quality_signals(documents(spark, rows)).select("doc_id", *SIGNALS)

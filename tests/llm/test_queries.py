@@ -38,7 +38,7 @@ def labels(data_dir) -> dict[int, dict]:
 @pytest.fixture(scope="module")
 def token_ids(docs) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
-    return {n: tokenizer.encode(row["text"], add_special_tokens=False).ids for n, row in docs.items()}
+    return {n: tokenizer.encode(d["text"], add_special_tokens=False).ids for n, d in docs.items()}
 
 
 def is_held_out(doc_id: int) -> bool:

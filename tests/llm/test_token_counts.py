@@ -48,12 +48,12 @@ def test_each_token_goes_where_the_rule_says(spark, rule):
             order = {"majority": overlaps.get, "first": lambda i: -i, "last": lambda i: i}[rule]
             expected[number, str(max(touched, key=order)) if touched else None] += 1
     counted = records(attribute_tokens(table(spark, SECTIONED, rows), F.col("parts"), rule))
-    assert +Counter({(row["doc_id"], row["section"]): row["n_tokens"] for row in counted}) == expected
+    assert +Counter({(r["doc_id"], r["section"]): r["n_tokens"] for r in counted}) == expected
     assert any(row["n_crossing"] for row in counted)
 
 
 def test_fields_share_the_tokens_of_their_joined_text(spark):
-    rows = table(spark, "doc_id long, a string, b string, c string", [(1, "inter", "national", None)])
+    rows = table(spark, "doc_id long, a string, b string, c string", [(1, "inter", "national")])
     counted = attribute_tokens(joined_fields(rows, ["a", "b", "c"], ""), F.col("sections"))
     assert bag(counted.drop("doc_id")) == bag(
         [("a", 0, 5, 0, 0, 1), ("b", 5, 13, 1, 1, 1), ("c", 13, 13, 0, 0, 1)]
