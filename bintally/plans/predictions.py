@@ -6,7 +6,7 @@ beside their predictions, so that every result shows how good the model is.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ from bintally.operators.progress import idle_days
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
 from bintally.workspace.scratch import work_folder
 
-DEFAULT_TRAINING_END = datetime(2024, 5, 15, tzinfo=timezone.utc)
-
 
 def _count_examples(warehouse: Warehouse) -> DataFrame:
     return error_risk.count_examples(warehouse.all_lines, warehouse.audits, warehouse.movements)
@@ -33,11 +31,14 @@ def count_error_risk(
     data_dir: str,
     config: CampaignConfig = DEFAULT_CONFIG,
     folder: str | None = None,
-    training_end: datetime = DEFAULT_TRAINING_END,
+    held_out: timedelta = timedelta(days=47),
 ) -> DataFrame:
-    """Learn which counts find a wrong record, save the model, and score later counts with it."""
+    """Learn which counts find a wrong record, save the model, and score later counts with it.
+
+    Those are the counts of the ``held_out`` time before the run.
+    """
     examples = _count_examples(Warehouse.open(spark, data_dir, config))
-    earlier = F.col("count_ts") < training_end
+    earlier = F.col("count_ts") < config.run_time - held_out
     saved = error_risk.fit(examples.where(earlier)).save(work_folder(spark, folder), "error_risk")
     risk = Classifier.load(saved, error_risk.FEATURES).probability().alias("risk")
     return examples.where(~earlier).select("bin", "audit_name", "line_count", "was_wrong", risk)
