@@ -67,8 +67,8 @@ def next_tasks(
     warehouse, output = Warehouse.open(spark, data_dir, config), work_folder(spark, folder)
     if report_csv:
         listed = scan_csv(Location(spark, report_csv), STATUS_REPORT, line_numbers=True)
-        filled = listed.select("line_no", *STATUS_REPORT.headers).replace("", None, "bin")
-        rows = planning.with_rejections(stashed(filled), ["bin"])
+        known = stashed(listed.select("line_no", *STATUS_REPORT.headers))
+        rows = planning.with_rejections(known, ["bin"])
         set_aside(rows.dropna(subset="reason").drop("line_no"), output, "unused_report_rows")
         pending = pending_in_report(rows.where(F.isnull("reason")), warehouse)
     else:

@@ -96,7 +96,7 @@ def publish_tasks(
         log.warning("run %s keeps the payloads of its first attempt", config.stamp)
     else:
         listed = scan_csv(output.output(TASK_LIST.file_name), TASK_LIST, line_numbers=True)
-        filled = listed.select("line_no", *TASK_LIST.headers).replace("", None)
+        filled = listed.select("line_no", *TASK_LIST.headers).replace("", None, "task_name")
         tasks = checkpointed(with_rejections(filled, TASK_LIST.headers))
         _refuse_other_runs(tasks, config.stamp)
         set_aside(tasks.dropna(subset="reason").drop("line_no"), output, UNPUBLISHED)

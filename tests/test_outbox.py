@@ -32,7 +32,7 @@ def test_a_payload_holds_its_bins_as_text_in_the_order_of_the_list(folder, tmp_p
 
 def test_an_amended_list_sends_no_bin_twice_and_reports_what_it_leaves(spark, folder, tmp_path):
     odd_name = "_再/../" + "x" * 300
-    write_task_list(tmp_path, ",A", "Z,B", "T,", 'T,""', "T,A", "T,B", f"{odd_name},b", "Z,C")
+    write_task_list(tmp_path, ",A", "Z,B", "T,", '"",D', "T,A", "T,B", f"{odd_name},b", "Z,C")
     sent = []
 
     def send(payload, target):
@@ -43,7 +43,7 @@ def test_an_amended_list_sends_no_bin_twice_and_reports_what_it_leaves(spark, fo
     assert publish_tasks(folder, PUBLISHING, send).payloads().count() == 3
     assert sent == [("Z", ["B", "C"]), ("T", ["A"]), (odd_name, ["b"])]
     left_out = spark.read.parquet(str(tmp_path / UNPUBLISHED)).select("record_no", "reason")
-    reasons = {1: "no_task_name", 3: "no_bin", 4: "no_bin", 6: "repeated_bin"}
+    reasons = {1: "no_task_name", 3: "no_bin", 4: "no_task_name", 6: "repeated_bin"}
     assert dict(left_out.collect()) == reasons
 
 
