@@ -32,6 +32,8 @@ _FURNITURE_WORDS = set(
     complementary cookie cookies consent notice alert popup modal dialog newsletter subscribe
     signup share social related comment comments reply replies""".split()
 )
+# Those by which they name the article itself.
+_ARTICLE_WORDS = {"article", "post", "entry", "story", "content", "main"}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A name such as "has-sidebar" or "tag-social" tells about an element, but not what it is.
 _DESCRIBING_WORDS = {"has", "with", "no", "tag", "category"}
@@ -49,6 +51,8 @@ class Block(NamedTuple):
     zone: str
     # The element whose running text the block is part of; null for text that lies loose in one.
     container: int | None
+    # The innermost article element around it, if any.
+    article: int | None
     # Whether it is a title, or follows one inside the element that holds that title.
     under_title: bool
 
@@ -60,6 +64,7 @@ class _Element(NamedTuple):
     block_tag: str = "body"
     zone: str = UNMARKED
     container: int = 0
+    article: int | None = None
     in_link: bool = False
     unseen: bool = False
 
@@ -121,8 +126,8 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             words = [word.strip(_EDGE_PUNCTUATION) for word in text.lower().split(" ")]
             stops = sum(map(self._stop_words.__contains__, words))
-            _, tag, zone, container, _, _ = self._open[-1]
-            place = (tag, zone, container if tag in _PROSE else None, bool(self._titled))
+            _, tag, zone, container, article, _, _ = self._open[-1]
+            place = (tag, zone, container if tag in _PROSE else None, article, bool(self._titled))
             self.blocks.append(Block(text, len(words), stops, self._link_chars, *place))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
@@ -137,6 +142,7 @@ class _BlockReader(HTMLParser):
             tag if is_block or tag in _UNSEEN else parent.block_tag,
             _zone(tag, attributes, parent.zone) if is_block else parent.zone,
             self._containers if tag in _CONTAINERS else parent.container,
+            self._containers if tag == "article" else parent.article,
             parent.in_link or (tag == "a" and "href" in attributes),
             parent.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style,
         )
@@ -149,12 +155,14 @@ def _zone(tag: str, attributes: dict[str, str | None], around: str) -> str:
         return around
     if tag == "main" or attributes.get("role") == "main":
         return ARTICLE
-    roles = {tag} & _FURNITURE
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
+    roles, is_article = {tag} & _FURNITURE, tag == "article" or around == ARTICLE
+    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+    for name in names.split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)} - {"body", "text"}
+        is_article |= tag in _CONTAINERS and bool(words) and words <= _ARTICLE_WORDS
         if not words & _DESCRIBING_WORDS:
             roles |= words & _FURNITURE_WORDS
     # An article's own header holds its title.
     if around == FURNITURE or roles - ({"header"} if around == ARTICLE else set()):
         return FURNITURE
-    return ARTICLE if tag == "article" or attributes.get("itemprop") == "articleBody" else around
+    return ARTICLE if is_article else UNMARKED

@@ -27,7 +27,7 @@ _GOOD, _BAD, _NEAR_GOOD, _SHORT = "G", "B", "N", "S"
 
 _BLOCKS = (
     "array<struct<text: string, n_words: int, n_stop_words: int, link_chars: int,"
-    " tag: string, zone: string, container: int, under_title: boolean>>"
+    " tag: string, zone: string, container: int, article: int, under_title: boolean>>"
 )
 
 
@@ -137,25 +137,30 @@ def _cut_into_blocks(pages: DataFrame, stop_words: frozenset[str]) -> DataFrame:
     return rows.mapInArrow(cut, schema).withColumn("n_blocks", F.size("blocks"))
 
 
+def _is_title(block: Column) -> Column:
+    return (block["tag"] == "h1") & (block["label"] != _BAD)
+
+
 def _survey(blocks: Column) -> Column:
     """What the labelled blocks say about their page.
 
-    That is its ``heart``, the containers in which prose ``flows``, and whether it ``is_titled``,
-    which is to have most of its prose under a title.
+    That is its ``heart``, the containers in which prose ``flows``, the ``articles`` that have a
+    title, and whether it ``is_titled``, with most of its prose or several good blocks under one.
     """
 
     def claim(block: Column, index: Column) -> Column:
         """A block's claim to be the heart of the page. An article's title or prose has the best."""
         is_good, in_article = block["label"] == _GOOD, block["zone"] == ARTICLE
         merits = F.struct(
-            (in_article & (is_good | (block["tag"] == "h1"))).alias("is_no_teaser"),
+            (in_article & (is_good | _is_title(block))).alias("is_no_teaser"),
             is_good.alias("is_good"),
             in_article.alias("in_article"),
+            _is_title(block).alias("is_title"),
             F.length(block["text"]).alias("length"),
             (-index).alias("earliness"),
             block["container"].alias("container"),
         )
-        return F.when(block["label"].isin(_GOOD, _NEAR_GOOD), merits)
+        return F.when(block["label"].isin(_GOOD, _NEAR_GOOD) | _is_title(block), merits)
 
     def towards_title(block: Column) -> Column:
         return F.when(block["under_title"], 1).otherwise(-1) * F.length(block["text"])
@@ -163,8 +168,14 @@ def _survey(blocks: Column) -> Column:
     heart = F.array_max(F.transform(blocks, claim))
     good = F.filter(blocks, lambda block: block["label"] == _GOOD)
     flows = F.array_distinct(F.array_append(good["container"], heart["container"]))
-    is_titled = F.aggregate(good, F.lit(0), lambda lead, block: lead + towards_title(block)) > 0
-    return F.struct(heart.alias("heart"), flows.alias("flows"), is_titled.alias("is_titled"))
+    lead = F.aggregate(good, F.lit(0), lambda chars, block: chars + towards_title(block))
+    is_titled = (lead > 0) | (F.size(F.filter(good, lambda block: block["under_title"])) > 1)
+    return F.struct(
+        heart.alias("heart"),
+        flows.alias("flows"),
+        F.array_compact(F.filter(blocks, _is_title)["article"]).alias("articles"),
+        is_titled.alias("is_titled"),
+    )
 
 
 def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
@@ -178,19 +189,24 @@ def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
 
     def in_context(block: Column, index: Column) -> Column:
         following = F.get(blocks, index + 1)["label"]
-        is_title = block["tag"].isin(*HEADINGS) & (following != _BAD)
-        is_prose = F.array_contains("flows", block["container"]) | is_title
-        # Where most prose stands under a title, that is good and the rest needs good neighbours.
+        heads_text = block["tag"].isin(*HEADINGS) & (following != _BAD)
+        is_prose = F.array_contains("flows", block["container"]) | heads_text
+        # On a titled page the title is good, and what is not under it needs good neighbours.
         goes_by_title = F.col("is_titled") & (block["zone"] == UNMARKED) & (block["label"] != _BAD)
         label = (
             F.when(goes_by_title & ~block["under_title"], _SHORT)
-            .when(goes_by_title & (block["tag"] == "h1") & ~F.col("heart.in_article"), _GOOD)
+            .when(goes_by_title & _is_title(block) & ~F.col("heart.in_article"), _GOOD)
             .when((index == -F.col("heart.earliness")) | (block["label"] == _GOOD), _GOOD)
             .when(is_prose & ~rules.is_boilerplate(block), _NEAR_GOOD)
             .otherwise(block["label"])
         )
-        is_aside = F.col("heart.in_article") & (block["zone"] != ARTICLE) & (block["tag"] != "h1")
-        return block.withField("label", F.when(is_aside, _BAD).otherwise(label))
+        return block.withField("label", F.when(is_aside(block), _BAD).otherwise(label))
+
+    def is_aside(block: Column) -> Column:
+        """Whether the markup puts the page's article somewhere else."""
+        elsewhere = ~F.array_contains("articles", F.coalesce(block["article"], F.lit(-1)))
+        outside = F.col("heart.in_article") & (block["zone"] != ARTICLE) & ~_is_title(block)
+        return F.when(F.size("articles") > 0, elsewhere).otherwise(outside)
 
     def interrupts(block: Column) -> Column:
         """Whether a block is dropped without parting the text around it, as an inset advert is."""

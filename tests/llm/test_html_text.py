@@ -46,6 +46,19 @@ CASES = {
         <p>{TWO} {TWO}</p></div><div><h3>Replies</h3><p>{OTHER}</p><div>{OTHER}</div></div>""",
         ["Fog", ONE, "Yes.", f"{TWO} {TWO}"],
     ),
+    "unnamed articles beside the titled one": (
+        f"""<div><h1>Site</h1></div><main><p>{OTHER}</p><article><h1>Fog</h1><p>{ONE}</p>
+        <article><p>{OTHER * 2}</p></article></article><article><p>{OTHER}</p></article></main>""",
+        ["Fog", ONE],
+    ),
+    "a named container without prose": (
+        f"{MENU}<div id='mainContent'><div>{KEYWORDS}</div><p>Yes.</p></div><div>Print</div>",
+        [KEYWORDS, "Yes."],
+    ),
+    "a title and no prose": (
+        f"{MENU}<div><h1>Fog</h1><p>{KEYWORDS}</p><p>Yes.</p></div><div>Print</div>",
+        ["Fog", KEYWORDS, "Yes."],
+    ),
     "a table layout with breaks": (
         f"<table><tr><td>{MENU}<td>{ONE}<br> <br>{TWO}<br>More.</table>",
         [ONE, f"{TWO} More."],
