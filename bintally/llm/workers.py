@@ -17,11 +17,23 @@ from pyspark.sql import functions as F
 from bintally.workspace.scratch import scratch_folder
 
 _ARCHIVE = "bintally-workers.zip"
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 21
 _PORTION_BYTES = 1 << 18
 _ROW_BYTES = 64
 
 
 def prepare_workers(spark: SparkSession) -> None:
+    """Make the session ready to run this library's Python on its executors.
+
+    Both the executor and its workers keep the memory of their largest Arrow batch, so batches are
+    made small, unless the session has its own limit.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on all executors, present and future.
 
     A library that itself came as an archive was already distributed by ``--py-files``.
