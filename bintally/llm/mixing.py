@@ -151,16 +151,18 @@ def _apportion(sources: DataFrame, total: int, max_epochs: int, shard_blocks: in
     last = F.col("blocks") * max_epochs - 1
     firsts = F.sequence(F.lit(0), last, F.lit(_BIDS_PER_ROW))
     seats = F.sequence("first", F.least(last, F.col("first") + _BIDS_PER_ROW - 1))
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bids = (
         sources.where("votes > 0")
         .withColumn("first", F.explode(firsts))
-        .repartition("source_no", "first")
+        .repartition(tasks, "source_no", "first")
         .select("source_no", "name", "blocks", "votes", F.explode(seats).alias("seat"))
     )
     quotient = F.col("votes") / (2 * F.col("seat") + 1)
     ranked = numbered(bids, [], [quotient.desc(), "source_no"], "rank")
     shard = F.expr(f"(rank - 1) div {shard_blocks}")
-    return ranked.where(F.col("rank") <= total).withColumn("shard", shard)
+    # Until the seats are written, Spark takes them to be as few as the sources and broadcasts them.
+    return stashed(ranked.where(F.col("rank") <= total).withColumn("shard", shard))
 
 
 def _select_blocks(seats: DataFrame, seed: int) -> DataFrame:
