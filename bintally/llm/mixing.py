@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bintally.llm.tables import few_rows, lookup_side
-from bintally.llm.text import text_of, word_count
+from bintally.llm.tables import few_rows
+from bintally.llm.text import WORD, text_of, word_count
 from bintally.operators.ordering import numbered, scan_groups
 from bintally.workspace.scratch import stashed
 
@@ -55,11 +55,25 @@ class Mix:
 
         The two documents of a source that it takes in part are rounded to the nearest whole.
         Rows that agree in id, source and text are all repeated equally often.
+
+        What a source gives once more than the rest is one run of lots, which may wrap around. So
+        two ranges for each source tell every row its number of copies, and no text is shuffled.
         """
-        copies = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies")
-        taken = lookup_side(self.documents.groupBy("lot").agg(copies).where("copies > 0"))
-        rows = docs.select(_lot(self.seed), F.struct("*").alias("row")).join(taken, "lot")
-        return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        copies = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")
+        lots = self.documents.where("size > 0").groupBy("source", "lot").agg(copies)
+        span = F.struct(F.min("lot").alias("first"), F.max("lot").alias("last"), "copies")
+        inner_first = F.sort_array(F.collect_list("span"), asc=False).alias("ranges")
+        spans = lots.groupBy(F.col("source").alias("name"), "copies").agg(span.alias("span"))
+        # There are at most MAX_SOURCES of these.
+        sources = F.broadcast(stashed(spans.groupBy("name").agg(inner_first)))
+
+        rows = docs.where(text_of().rlike(WORD)).select(
+            F.col("source").cast("string"), _lot(self.seed), F.struct("*").alias("row")
+        )
+        holding = F.filter("ranges", lambda own: F.col("lot").between(own["first"], own["last"]))
+        repeats = F.explode(F.array_repeat(F.lit(0), F.get(holding, 0)["copies"]))
+        joined = rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
+        return joined.select("row", repeats).select("row.*")
 
 
 def capped_targets(
