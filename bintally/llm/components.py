@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes, in either order; repeats, loops and null ends are ignored.
     Only nodes that reach a smaller one are returned.
 
-    An edge points from its larger end to its smaller. Each round rewires the edges towards
-    minima, without adding to their number, until they form stars. Rounds are written to shared
+    An edge points from its larger end to its smaller. Each pass rewires the edges towards
+    minima, without adding to their number, until they form stars. Passes are written to shared
     storage and are not limited in number. No neighbourhood is ever gathered in one task.
     """
     ends = links.toDF("one", "other")

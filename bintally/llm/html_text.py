@@ -141,7 +141,7 @@ def _is_title(block: Column) -> Column:
     return (block["tag"] == "h1") & (block["label"] != _BAD)
 
 
-def _survey(blocks: Column) -> Column:
+def _page_facts(blocks: Column) -> Column:
     """What the labelled blocks say about their page.
 
     That is its ``heart``, the containers in which prose ``flows``, the ``articles`` that have a
@@ -185,7 +185,7 @@ def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
         "blocks", F.transform(blocks, lambda block: block.withField("label", rules.label(block)))
     )
     # Generated columns are not inlined into the lambdas below, to be computed for every block.
-    surveyed = labelled.select("*", F.inline_outer(F.array(_survey(blocks))))
+    with_facts = labelled.select("*", F.inline_outer(F.array(_page_facts(blocks))))
 
     def in_context(block: Column, index: Column) -> Column:
         following = F.get(blocks, index + 1)["label"]
@@ -213,4 +213,4 @@ def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
         return (block["label"] == _BAD) & F.coalesce("heart.in_article", F.lit(False))
 
     revised = F.transform(blocks, in_context)
-    return surveyed.withColumn("blocks", F.filter(revised, lambda block: ~interrupts(block)))
+    return with_facts.withColumn("blocks", F.filter(revised, lambda block: ~interrupts(block)))
