@@ -33,17 +33,22 @@ def for_calibration(text: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("calibration"), text), F.lit(_CALIBRATION_PERIOD)) == 0
 
 
-def draw_sample(examples: DataFrame, max_chars: int, seed: int) -> Sample:
-    """Draw whole texts of at most ``max_chars`` in all from rows of ``text`` and ``label``.
+def draw_sample(
+    texts: DataFrame, max_chars: int, seed: int, labels: DataFrame | None = None
+) -> Sample:
+    """Draw whole texts of at most ``max_chars`` in all from rows with a ``text``.
 
-    Each label has an equal share of the budget, filled in the order of a seeded hash; a text that
-    would take over half a share is not drawn. Texts ``for_calibration`` are drawn only for a label
-    with very few. Copies count once, under their greatest label. Only hashes and lengths are
-    shuffled to choose, and the result does not depend on partitioning.
+    The rows have their own ``label``, or else ``labels`` gives it by ``doc_id``. Each label has an
+    equal share of the budget, filled in the order of a seeded hash; a text that would take over
+    half a share is not drawn. Texts ``for_calibration`` are drawn only for a label with very few.
+    Copies count once, under their greatest label. Only hashes and lengths are shuffled to choose,
+    and the result does not depend on partitioning.
     """
     lot = F.xxhash64(F.lit(seed), "text").alias("lot")
     cost, spare = F.length("text") + _ROW_CHARS, for_calibration(F.col("text"))
-    priced = examples.select(lot, cost.alias("cost"), spare.alias("spare"), "label")
+    priced = texts.withColumns({"lot": lot, "cost": cost, "spare": spare})
+    if labels is not None:
+        priced = priced.join(labels, "doc_id")
     distinct = stashed(priced.groupBy("lot", "cost", "spare").agg(F.max("label").alias("label")))
     population = dict(few_rows(distinct.groupBy("label").count(), MAX_LABELS, "labels"))
     share = max_chars // max(len(population), 1)
@@ -56,5 +61,5 @@ def draw_sample(examples: DataFrame, max_chars: int, seed: int) -> Sample:
     )
     # The budget leaves at most max_chars / _ROW_CHARS rows.
     drawn = F.broadcast(spent.where(F.col("spent") <= share).select("lot", "label"))
-    texts = examples.select(lot, "text").join(drawn, "lot").distinct()
-    return Sample(texts.toArrow().sort_by("lot"), population)
+    examples = texts.select(lot, "text").join(drawn, "lot").distinct()
+    return Sample(examples.toArrow().sort_by("lot"), population)

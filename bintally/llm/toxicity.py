@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bintally.llm.convnet import ConvNet, ConvSettings
 from bintally.llm.sampling import Sample, draw_sample, for_calibration
-from bintally.llm.tables import few_rows, lookup_side
+from bintally.llm.tables import few_rows, totals_by
 from bintally.llm.text import has_letter, text_of
 from bintally.llm.workers import per_text, portions, prepare_workers
 
@@ -86,18 +86,18 @@ def fit_toxicity(
     The model judges every row alone, whether its id is null or repeats.
     """
     prepare_workers(docs.sparkSession)
-    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
-    marks = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
-    texts = docs.select("doc_id", text_of().alias("text"), F.col("lang").cast("string"))
-    examples = texts.join(lookup_side(marks), "doc_id").where(has_letter(F.col("text")))
+    is_toxic = F.max(F.col("toxic").cast("boolean")).cast("int")
+    marks = totals_by(labels.select("doc_id", "toxic").dropna(), ["doc_id"], label=is_toxic)
+    rows = docs.select("doc_id", text_of().alias("text"), F.col("lang").cast("string"))
+    texts = rows.where(has_letter(F.col("text")))
 
-    sample = draw_sample(examples, max_training_chars, settings.seed)
+    sample = draw_sample(texts, max_training_chars, settings.seed, marks)
     if len(sample.examples["label"].unique()) < 2:
         return ToxicityModel(None, default_threshold, {})
     network = docs.sparkSession.sparkContext.broadcast(_fitted_network(sample, settings))
     model = ToxicityModel(network, default_threshold, {})
-    set_aside = examples.where(for_calibration(F.col("text")))
-    scored = set_aside.withColumn("score", model.score(F.col("text")))
+    set_aside = texts.where(for_calibration(F.col("text")))
+    scored = set_aside.withColumn("score", model.score(F.col("text"))).join(marks, "doc_id")
     return replace(model, thresholds=calibrate_thresholds(scored, default_threshold))
 
 
