@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
 1. Equal vectors go on as one node. Random projections give each node its first neighbours.
-2. In each round the neighbours of a node, in both directions, are compared with each other, and
+2. In each pass the neighbours of a node, in both directions, are compared with each other, and
    every list keeps its best. A list is saturated when it holds nothing below the threshold; it is
    then doubled. The descent ends when no list has gained a close neighbour.
 3. A node that saturates even the longest list is crowded. Listing all pairs of a crowd would take
@@ -9,7 +9,7 @@
 4. Some vectors are compared with all rows to audit the recall. If that is too low, the descent
    goes on from further projections.
 
-Every round is written to shared storage.
+Every pass is written to shared storage.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from bintally.llm.components import connected_components
 from bintally.llm.tables import with_totals
-from bintally.llm.tiles import MEETING, meetings
+from bintally.llm.tiles import MEETING, grouped_apart, meetings
 from bintally.llm.workers import prepare_workers
 from bintally.operators.ordering import first_rows
 from bintally.workspace.scratch import stashed
@@ -105,9 +105,7 @@ def embedding_duplicates(rows: DataFrame, method: Descent = Descent()) -> Embedd
     prepare_workers(rows.sparkSession)
     items = stashed(_items(rows))
     copies = items.dropna().groupBy("block", "vector")
-    points = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    halvings = F.ceil(F.log2(F.count("*") / (method.leaf_size / 2)))
-    points = stashed(with_totals(points, ["block"], bits=F.greatest(halvings, F.lit(0))))
+    points = stashed(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     graph, spans = None, []
     for attempt in range(method.attempts):
@@ -175,7 +173,9 @@ def _projection_pools(points: DataFrame, method: Descent, attempt: int) -> DataF
                     codes = sides @ (1 << np.arange(bits)) + (index << bits)
                     yield rows.select(["block", "node"]).append_column("code", pa.array(codes))
 
-    coded = points.mapInArrow(project, "block long, node long, code long")
+    halvings = F.ceil(F.log2(F.count("*") / (method.leaf_size / 2)))
+    bits = stashed(points.groupBy("block").agg(F.greatest(halvings, F.lit(0)).alias("bits")))
+    coded = points.join(bits, "block").mapInArrow(project, "block long, node long, code long")
     return stashed(coded.select(F.xxhash64(F.lit(attempt), "block", "code").alias("pool"), "node"))
 
 
@@ -238,7 +238,7 @@ def _compare(pools: DataFrame, vectors: DataFrame, method: Descent) -> DataFrame
     leaf = F.pmod(F.xxhash64("pool", "node"), F.ceil(F.col("size") / method.leaf_size))
     leaves = sized.select("pool", leaf.alias("leaf"), "node").join(vectors, "node")
     edges = "node long, other long, cosine double"
-    return leaves.groupBy("pool", "leaf").applyInArrow(compare, edges)
+    return grouped_apart(leaves, "pool", "leaf").applyInArrow(compare, edges)
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -313,7 +313,7 @@ def _crowd_links(crowded: DataFrame, method: Descent) -> DataFrame:
     group = F.col("component").alias("group")
     members = stashed(led.select(group, "node", "vector", "copies", is_central.alias("settled")))
     central = with_totals(members.where("settled"), ["group"], total=F.sum("copies"))
-    compared = meetings(members, F.lit(1), method.leaf_size).groupBy(*MEETING)
+    compared = grouped_apart(meetings(members, F.lit(1), method.leaf_size), *MEETING)
     return compared.applyInArrow(count, "node long, linked long").union(
         central.select("node", F.col("total") - F.col("copies"))
     )

@@ -33,7 +33,7 @@ from bintally.llm.arrays import bounds_of, hash_words, scramble, spaced_words
 from bintally.llm.components import connected_components
 from bintally.llm.tables import lookup_side, totals_by
 from bintally.llm.text import text_of
-from bintally.llm.tiles import MEETING, meetings
+from bintally.llm.tiles import MEETING, grouped_apart, meetings
 from bintally.llm.workers import portions, prepare_workers
 from bintally.session import split_skewed_joins
 from bintally.workspace.scratch import stashed
@@ -325,4 +325,4 @@ def _links(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
 
     seated = meetings(members, F.col("weight"), method.tile_shingles).join(sets, "node")
     needed = seated.select(*MEETING, "label", "shingles", "signature")
-    return needed.groupBy(*MEETING).applyInArrow(compare, "label long, merged long")
+    return grouped_apart(needed, *MEETING).applyInArrow(compare, "label long, merged long")

@@ -7,7 +7,7 @@ settled, so its cost grows with its size and not with the square.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bintally.llm.tables import with_totals
@@ -15,6 +15,14 @@ from bintally.llm.tables import with_totals
 MEETING = ("group", "low_tile", "high_tile")
 
 
+def grouped_apart(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group the parts of split groups so that they spread over the tasks.
+
+    Left alone, Spark would keep a partitioning by the whole group, which also serves its parts.
+    """
+    return rows.repartition(*keys).groupBy(*keys)
+
+
 def meetings(members: DataFrame, weight: Column, tile_weight: int) -> DataFrame:
     """Repeat rows of ``group``, ``node`` and ``settled`` for each meeting that they attend.
 
