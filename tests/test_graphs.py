@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 
+from bintally.operators import transfers
 from bintally.operators.places import root_locations
 from bintally.operators.transfers import shortage_trace, transfer_clusters
 from tests.support import bag, table, utc
@@ -65,3 +66,17 @@ def test_a_trace_moves_forward_in_time_and_may_arrive_earlier_by_a_longer_way(sp
             ("item", "late", at(60), 2),
         ]
     )
+
+
+def test_a_long_trace_goes_on_without_the_transfers_of_items_at_rest(spark, monkeypatch):
+    def counting(reached, arrivals, improved=transfers._improved):
+        rows_read.append(spark.read.parquet(*reached.inputFiles()).count())
+        return improved(reached, arrivals)
+
+    legs = [(f"item {n}", 0) for n in range(100)] + [("far", hop) for hop in range(4)]
+    log = [(0, "TRANSFER_USABLE", f"b{n}", f"b{n + 1}", item, None, at(n)) for item, n in legs]
+    short = [(item, "b0", -1) for item, _ in legs]
+    lines, rows_read = table(spark, "item_code string, bin string, variance_qty int", short), []
+    monkeypatch.setattr(transfers, "_improved", counting)
+    assert shortage_trace(lines, table(spark, "inventory_txns", log)).count() == 104
+    assert rows_read[2:] == [5, 5, 5]
