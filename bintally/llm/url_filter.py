@@ -12,6 +12,7 @@ pages the tree learns which shapes of path are bad, and so judges the pages with
    its host, which in turn is smoothed towards all labels.
 
 Everything is a partial aggregate or a join that can be split, so one host may have most pages.
+Paths count whole, however deep: the tree takes a pass for each fork on a path, not each segment.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bintally.llm.tables import with_totals
+from bintally.llm.tables import totals_by, with_totals
 from bintally.llm.text import text_of
 from bintally.workspace.scratch import stashed
 
@@ -51,7 +53,6 @@ class TemplateTree:
     """How templates are formed and judged.
 
     Attributes:
-        levels: The segments that the tree tells apart. All deeper ones are the wildcard ``**``.
         distinct_at: The chi-squared value from which a branch differs from its siblings. The
             default is a chance of one in a thousand.
         least_labels: The labels that a branch needs to stand alone.
@@ -59,7 +60,6 @@ class TemplateTree:
         reject_at: The smoothed share of bad labels from which a template is rejected.
     """
 
-    levels: int = 5
     distinct_at: float = 10.83
     least_labels: int = 5
     smoothing: float = 8.0
@@ -77,12 +77,10 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(url, _HOST_AND_PATH, 2)
 
 
-def path_shape(path: Column, levels: int) -> Column:
+def path_shape(path: Column) -> Column:
     """The segments of a path that are not empty, with wildcards for their variable parts."""
     general = F.regexp_replace(F.regexp_replace(path, _HEX_ID, "{id}"), "[0-9]+", "{n}")
-    segments = F.regexp_extract_all(general, F.lit("[^/]+"), 0)
-    shortened = F.array_append(F.slice(segments, 1, levels), "**")
-    return F.when(F.size(segments) > levels, shortened).otherwise(segments)
+    return F.regexp_extract_all(general, F.lit("[^/]+"), 0)
 
 
 def learn_templates(shaped: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -90,15 +88,13 @@ def learn_templates(shaped: DataFrame, tree: TemplateTree = TemplateTree()) -> D
 
     ``shaped`` has a row for each page, with ``is_bad`` null where there is no label.
     """
-    shapes = stashed(
-        shaped.groupBy("host", "shape").agg(
-            F.count("is_bad").alias("labels"), F.count_if("is_bad").alias("bad")
-        )
+    counted = shaped.groupBy("host", "shape").agg(
+        F.count("is_bad").alias("labels"), F.count_if("is_bad").alias("bad")
     )
-    depth, labels, bad = shapes.agg(F.max(F.size("shape")), F.sum("labels"), F.sum("bad")).first()
-    shapes = shapes.withColumn("template", F.lit(""))
-    for level in range(depth or 0):
-        shapes = stashed(_descend(shapes, level, tree))
+    root = {"node": _digest("host"), "template": F.lit(""), "depth": F.lit(0)}
+    at_root = stashed(counted.withColumns({"shape_id": _digest("host", "shape"), **root}))
+    labels, bad = at_root.agg(F.sum("labels"), F.sum("bad")).first()
+    shapes = _grow(at_root, tree)
 
     def smoothed(bad: Column, labels: Column, prior: Column | float) -> Column:
         return (bad + tree.smoothing * prior) / (labels + tree.smoothing)
@@ -139,7 +135,7 @@ def filter_urls(
             url_host(url).alias("host"),
             url_path(url).alias("path"),
             is_bad.cast("boolean").alias("is_bad"),
-        ).withColumn("shape", path_shape(path, tree.levels))
+        ).withColumn("shape", path_shape(path))
     )
     fitting = [
         F.when(rule.fits(host, path), F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)))
@@ -188,21 +184,55 @@ def _differs(tree: TemplateTree) -> Column:
     return (labels >= tree.least_labels) & (chi_squared >= tree.distinct_at)
 
 
-def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
-    """Lengthen the templates by a segment: its own name if it stands alone, and else a wildcard."""
-    node, stands_alone = ["host", "template"], _differs(tree) | (F.col("siblings") == 0)
-    shapes = shapes.withColumn("segment", F.get("shape", level))
-    branches = _beside_the_rest(shapes.dropna(subset="segment"), node, "segment")
+def _digest(*parts: str) -> Column:
+    """A short name for a path on a host, so that a long one is not repeated with each segment."""
+    return F.unhex(F.md5(F.concat_ws("/", *parts)))
 
+
+def _grow(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Descend until every template is as long as its shape. Finished shapes are put aside."""
+    finished, is_whole = [], F.col("depth") == F.size("shape")
+    while not finished or not shapes.isEmpty():
+        descended = stashed(_descend(shapes, tree))
+        finished.append(descended.where(is_whole))
+        shapes = descended.where(~is_whole)
+    return reduce(DataFrame.unionByName, finished)
+
+
+def _descend(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Lengthen the templates of each node down to its next fork, or to their end if it has none.
+
+    A node's shapes stay together until a branch differs, so all its levels are tested at once.
+    """
+    segments = F.posexplode("shape").alias("level", "segment")
+    steps = shapes.select("shape_id", "node", "depth", "labels", "bad", segments)
+    ahead = steps.where(F.col("level") >= F.col("depth"))
+    branches = _beside_the_rest(ahead, ["node", "level"], "segment")
+    forks = totals_by(branches.where(_differs(tree)), ["node"], fork=F.min("level"))
+
+    step = F.struct("level", F.coalesce("name", F.lit("*")).alias("name"))
+    names = (
+        ahead.join(stashed(forks), "node", "left")
+        .where(F.isnull("fork") | (F.col("level") <= F.col("fork")))
+        .join(_named_branches(branches, tree), ["node", "level", "segment"], "left")
+        .groupBy("shape_id")
+        .agg(F.sort_array(F.collect_list(step))["name"].alias("names"))
+    )
+    return (
+        shapes.join(names, "shape_id", "left")
+        .withColumn("template", F.concat_ws("/", "template", "names"))
+        .withColumn("depth", F.col("depth") + F.zeroifnull(F.array_size("names")))
+        .withColumn("node", _digest("host", "template"))
+        .drop("names")
+    )
+
+
+def _named_branches(branches: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The branches that do not merge into ``*``, with their own ``name`` or that of their side."""
+    stands_alone = _differs(tree) | (F.col("siblings") == 0)
     is_worse = F.try_divide("bad", "labels") > F.try_divide("other_bad", "other_labels")
     side = F.when(is_worse, "{worse}").otherwise("{cleaner}")
     apart = branches.where(stands_alone).withColumn("side", side)
     name = F.when(stands_alone, F.col("segment")).otherwise(F.col("side")).alias("name")
-    named = _beside_the_rest(apart, [*node, "side"], "segment").select(*node, "segment", name)
-
-    step = F.when(F.isnotnull("segment"), F.coalesce("name", F.lit("*")))
-    return (
-        shapes.join(named, [*node, "segment"], "left")
-        .withColumn("template", F.concat_ws("/", "template", step))
-        .drop("segment", "name")
-    )
+    by_side = _beside_the_rest(apart, ["node", "level", "side"], "segment")
+    return by_side.select("node", "level", "segment", name)

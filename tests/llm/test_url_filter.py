@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
+from bintally.llm import url_filter
 from bintally.llm.queries import URL_RULES
 from bintally.llm.url_filter import filter_urls, path_shape
 from tests.llm.corpus import sentence_words, with_clashing_columns
@@ -66,15 +68,32 @@ def test_similar_branches_pool_their_labels_and_one_label_alone_rejects_nothing(
     }
 
 
+def test_a_bad_section_is_found_at_any_depth_in_one_pass_for_each_fork(spark):
+    trunk = "/a" * 2000
+    rows = [
+        (number, f"http://deep.test{trunk}/{section}/{number}", is_bad if number < 40 else None)
+        for section, is_bad in (("tag", True), ("wiki", False))
+        for number in range(50)
+    ]
+    with patch.object(url_filter, "_descend", wraps=url_filter._descend) as descend:
+        result = judged(spark, [*rows, (0, "http://deep.test/a/a", None)])
+    assert descend.call_count == 2
+    assert set(bag(result.select("template", "verdict"))) == {
+        (trunk + "/tag/{n}", "block"),
+        (trunk + "/wiki/{n}", "allow"),
+        ("/a/a", "allow"),
+    }
+
+
 def test_variable_parts_become_wildcards(spark):
     shapes = {
         "/2024//p-17.html/": ["{n}", "p-{n}.html"],
         "/123e4567-E89B-12d3-a456-426614174000/0a1b2c3d4e5f.png": ["{id}", "{id}.png"],
-        "/a" * 50_000: ["a", "a", "**"],
+        "/a" * 50_000: ["a"] * 50_000,
         "": [],
     }
     paths = table(spark, "path string", zip(shapes))
-    assert dict(paths.select("path", path_shape(F.col("path"), 2)).collect()) == shapes
+    assert dict(paths.select("path", path_shape(F.col("path"))).collect()) == shapes
 
 
 def test_no_rows(spark):
