@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Collection
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -19,7 +20,8 @@ _CONTAINERS = set(
     """html body main article section div center table caption tr td th details summary fieldset
     address nav aside header footer form menu dialog hr""".split()
 )
-_FURNITURE = set("nav aside header footer form menu dialog".split())
+_LANDMARKS = set("nav aside header footer menu dialog".split())
+_FURNITURE = {*_LANDMARKS, "form"}
 _UNSEEN = set(
     "title script style noscript template svg canvas iframe object select textarea button".split()
 )
@@ -41,6 +43,11 @@ _EDGE_PUNCTUATION = ".,;:!?()\"'“”‘’«»"
 # Python refuses to read a number of thousands of digits, and any above seven is no character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
+# A block of so many words is more than a tagline.
+_PROSE_WORDS = 20
+# What wraps the article has over so many times the words that stand free of all furniture.
+_LAYOUT_LEAD = 3
+
 
 class Block(NamedTuple):
     text: str
@@ -57,12 +64,22 @@ class Block(NamedTuple):
     under_title: bool
 
 
+@dataclass(eq=False)
+class _Fixture:
+    """An element that is furniture by its tag or name; certainly so if it is a closed landmark."""
+
+    outer: _Fixture | None
+    is_certain: bool = False
+
+
 class _Element(NamedTuple):
     """An open element, with what its content inherits."""
 
     tag: str = ""
     block_tag: str = "body"
+    # Where the content stands unless the innermost fixture around it proves to be furniture.
     zone: str = UNMARKED
+    fixture: _Fixture | None = None
     container: int = 0
     article: int | None = None
     in_link: bool = False
@@ -76,13 +93,17 @@ def page_blocks(html: str, stop_words: Collection[str]) -> list[Block]:
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    free = {None, *_layout(reader.blocks)}
+    return [
+        block if fixture in free else block._replace(zone=FURNITURE)
+        for block, fixture in reader.blocks
+    ]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self, stop_words: Collection[str]) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
+        self.blocks: list[tuple[Block, _Fixture | None]] = []
         self._stop_words = stop_words
         self._open, self._open_tags, self._containers = [_Element()], Counter(), 0
         self._titled: set[int] = set()
@@ -113,6 +134,8 @@ class _BlockReader(HTMLParser):
             self._open_tags[closed.tag] -= 1
             if closed.tag in _CONTAINERS:
                 self._titled.discard(closed.container)
+            if closed.fixture not in (None, self._open[-1].fixture):
+                closed.fixture.is_certain = closed.tag == tag and tag in _LANDMARKS
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].unseen:
@@ -126,9 +149,9 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             words = [word.strip(_EDGE_PUNCTUATION) for word in text.lower().split(" ")]
             stops = sum(map(self._stop_words.__contains__, words))
-            _, tag, zone, container, article, _, _ = self._open[-1]
+            _, tag, zone, fixture, container, article, _, _ = self._open[-1]
             place = (tag, zone, container if tag in _PROSE else None, article, bool(self._titled))
-            self.blocks.append(Block(text, len(words), stops, self._link_chars, *place))
+            self.blocks.append((Block(text, len(words), stops, self._link_chars, *place), fixture))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _enter(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> None:
@@ -140,7 +163,7 @@ class _BlockReader(HTMLParser):
         element = _Element(
             tag,
             tag if is_block or tag in _UNSEEN else parent.block_tag,
-            _zone(tag, attributes, parent.zone) if is_block else parent.zone,
+            *(_place(tag, attributes, parent) if is_block else (parent.zone, parent.fixture)),
             self._containers if tag in _CONTAINERS else parent.container,
             self._containers if tag == "article" else parent.article,
             parent.in_link or (tag == "a" and "href" in attributes),
@@ -150,12 +173,15 @@ class _BlockReader(HTMLParser):
         self._open_tags[tag] += 1
 
 
-def _zone(tag: str, attributes: dict[str, str | None], around: str) -> str:
+def _place(
+    tag: str, attributes: dict[str, str | None], parent: _Element
+) -> tuple[str, _Fixture | None]:
+    """The ``zone`` and the ``fixture`` of a block element."""
     if tag in ("html", "body"):
-        return around
+        return parent.zone, parent.fixture
     if tag == "main" or attributes.get("role") == "main":
-        return ARTICLE
-    roles, is_article = {tag} & _FURNITURE, tag == "article" or around == ARTICLE
+        return ARTICLE, None
+    roles, is_article = {tag} & _FURNITURE, tag == "article" or parent.zone == ARTICLE
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
     for name in names.split():
         words = {word.lower() for word in _NAME_WORD.findall(name)} - {"body", "text"}
@@ -163,6 +189,32 @@ def _zone(tag: str, attributes: dict[str, str | None], around: str) -> str:
         if not words & _DESCRIBING_WORDS:
             roles |= words & _FURNITURE_WORDS
     # An article's own header holds its title.
-    if around == FURNITURE or roles - ({"header"} if around == ARTICLE else set()):
-        return FURNITURE
-    return ARTICLE if is_article else UNMARKED
+    if parent.zone == ARTICLE:
+        roles.discard("header")
+    fixture = _Fixture(parent.fixture) if roles else parent.fixture
+    return ARTICLE if is_article else UNMARKED, fixture
+
+
+def _layout(blocks: list[tuple[Block, _Fixture | None]]) -> set[_Fixture]:
+    """The fixtures that are really the layout around the article.
+
+    Pages come wrapped in a form, in a "content-sidebar-wrap" or in a menu that is never closed.
+    This shows when no titled text stands free, and a fixture with its own title has most text.
+    """
+    titled = {fixture for block, fixture in blocks if block.tag == "h1"}
+    if titled <= {None}:
+        return set()
+    words, holders = Counter(), []
+    for block, fixture in blocks:
+        if 2 * block.link_chars < len(block.text):
+            words[fixture] += block.n_words
+        is_text = block.zone == ARTICLE or block.n_words >= _PROSE_WORDS
+        if is_text and block.under_title and fixture in titled:
+            holders.append(fixture)
+    holder, around = max(holders, key=words.__getitem__, default=None), set()
+    if None in holders or words[holder] <= _LAYOUT_LEAD * words[None]:
+        return set()
+    while holder:
+        around.add(holder)
+        holder = holder.outer
+    return set() if any(fixture.is_certain for fixture in around) else around

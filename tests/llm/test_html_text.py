@@ -84,6 +84,40 @@ CASES = {
         "<div>" * 3000 + f"<p>{ONE}</p><p>Yes.</p>" * 3000,
         [ONE, "Yes."] * 3000,
     ),
+    "a form around the whole page": (
+        f"""<form id="page">{MENU}<div><h1>Fog</h1><p>{ONE}</p><p>{TWO}</p></div>
+        <div class="comments"><p>{OTHER}</p></div></form>""",
+        ["Fog", ONE, TWO],
+    ),
+    "layouts named for their sidebar": (
+        f"""<div class="nav-open"><div class="content-sidebar-wrap"><article><h1>Fog</h1>
+        <p>No ferry today.</p></article><div class="sidebar"><p>{OTHER}</p></div></div></div>""",
+        ["Fog", "No ferry today."],
+    ),
+    "an article named for its comments": (
+        f"""<article class="post comments-open"><h1>Fog</h1><p>{ONE}</p></article>
+        <div class="comments"><p>{OTHER * 3}</p></div>""",
+        ["Fog", ONE],
+    ),
+    "a menu that is never closed": (
+        f"<body><nav>{MENU}<article><h1>Fog</h1><p>{ONE}</p></article><footer>{OTHER}</body>",
+        ["Fog", ONE],
+    ),
+    "titles in the furniture of a page without an article": (
+        f"""<div class="header"><h1>Site</h1></div><header><h1>Site</h1><p>{OTHER}</p></header>
+        <aside><article><h1>Teaser</h1><p>{OTHER}</p></article></aside>""",
+        [],
+    ),
+    "titled comments that outweigh the article": (
+        f"""<div><h1>Fog</h1><p>{ONE}</p></div>
+        <div id="comments"><h1>Replies</h1><p>{OTHER * 3}</p><p>{OTHER * 3}</p></div>""",
+        ["Fog", ONE],
+    ),
+    "a titled teaser beside an untitled text": (
+        f"""<div><p>{ONE}</p></div>
+        <div class="related"><article><h1>Teaser</h1><p>{OTHER}</p></article></div>""",
+        [ONE],
+    ),
     "only a menu": (MENU, []),
     "empty": ("", []),
     "null": (None, []),
