@@ -32,13 +32,23 @@ _FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar
     navigation menu breadcrumb breadcrumbs pagination header masthead footer contentinfo sidebar
     complementary cookie cookies consent notice alert popup modal dialog newsletter subscribe
-    signup share social related comment comments reply replies""".split()
+    signup search share social related comment comments reply replies""".split()
 )
-# Those by which they name the article itself.
-_ARTICLE_WORDS = {"article", "post", "entry", "story", "content", "main"}
+# What is often written in one word with them, as in "topnav" and "commentlist".
+_AFFIX = re.compile("^(?:top|main|site|sub|left|right)|(?:bar|box|list|area|form|slot|links|wrap)$")
+# Those by which they name the article itself, or else the place for it.
+_POST_WORDS = {"article", "post", "entry", "story"}
+_ARTICLE_WORDS = {*_POST_WORDS, "content", "main"}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A name such as "has-sidebar" or "tag-social" tells about an element, but not what it is.
 _DESCRIBING_WORDS = {"has", "with", "no", "tag", "category"}
+# The headings under which readers' comments stand, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|leave a (?:reply|comment)"
+    r"|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _EDGE_PUNCTUATION = ".,;:!?()\"'“”‘’«»"
 # Python refuses to read a number of thousands of digits, and any above seven is no character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -94,10 +104,15 @@ def page_blocks(html: str, stop_words: Collection[str]) -> list[Block]:
     reader.close()
     reader.end_block()
     free = {None, *_layout(reader.blocks)}
-    return [
+    blocks = [
         block if fixture in free else block._replace(zone=FURNITURE)
         for block, fixture in reader.blocks
     ]
+    # The only title of a page links to the page itself, where one of several is a teaser's.
+    titles = [i for i, block in enumerate(blocks) if block.tag == "h1" and block.zone != FURNITURE]
+    if len(titles) == 1 and (title := blocks[titles[0]]).zone == ARTICLE:
+        blocks[titles[0]] = title._replace(link_chars=0)
+    return blocks
 
 
 class _BlockReader(HTMLParser):
@@ -107,6 +122,8 @@ class _BlockReader(HTMLParser):
         self._stop_words = stop_words
         self._open, self._open_tags, self._containers = [_Element()], Counter(), 0
         self._titled: set[int] = set()
+        # The heading of the readers' comments, as long as its section lasts.
+        self._comments: _Element | None = None
         self._parts: list[str] = []
         self._link_chars, self._after_break = 0, False
 
@@ -118,6 +135,8 @@ class _BlockReader(HTMLParser):
             self.handle_endtag("p")
         if tag in ("li", "dt", "dd", "td", "th") and self._open[-1].block_tag == tag:
             self.handle_endtag(tag)
+        if tag == "a" == self._open[-1].tag:
+            self.handle_endtag(tag)
         if tag == "br":
             self._parts.append(" ")
             self._after_break = True
@@ -134,6 +153,8 @@ class _BlockReader(HTMLParser):
             self._open_tags[closed.tag] -= 1
             if closed.tag in _CONTAINERS:
                 self._titled.discard(closed.container)
+                if self._comments and self._comments.container == closed.container:
+                    self._comments = None
             if closed.fixture not in (None, self._open[-1].fixture):
                 closed.fixture.is_certain = closed.tag == tag and tag in _LANDMARKS
 
@@ -150,24 +171,38 @@ class _BlockReader(HTMLParser):
             words = [word.strip(_EDGE_PUNCTUATION) for word in text.lower().split(" ")]
             stops = sum(map(self._stop_words.__contains__, words))
             _, tag, zone, fixture, container, article, _, _ = self._open[-1]
+            if tag in HEADINGS:
+                self._begin_section(self._open[-1], text)
+            if self._comments:
+                fixture = _Fixture(fixture, is_certain=True)
             place = (tag, zone, container if tag in _PROSE else None, article, bool(self._titled))
             self.blocks.append((Block(text, len(words), stops, self._link_chars, *place), fixture))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
+    def _begin_section(self, heading: _Element, text: str) -> None:
+        """A section lasts until its container ends or has a heading of the same rank or higher."""
+        before = self._comments
+        if not before or (heading.container == before.container and heading.tag <= before.tag):
+            heads_comments = heading.tag != "h1" and _COMMENTS_HEADING.fullmatch(text)
+            self._comments = heading if heads_comments else None
+
     def _enter(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> None:
         parent = self._open[-1]
         self._containers += tag in _CONTAINERS
         if tag == "h1":
             self._titled.add(parent.container)
-        style = (attributes.get("style") or "").replace(" ", "").lower()
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        # Inline furniture outside of running text counts against its block as a link does.
+        is_loose = not is_block and parent.block_tag in _CONTAINERS
+        is_link = (tag == "a" and "href" in attributes) or (is_loose and _roles(tag, attributes)[0])
         element = _Element(
             tag,
             tag if is_block or tag in _UNSEEN else parent.block_tag,
             *(_place(tag, attributes, parent) if is_block else (parent.zone, parent.fixture)),
             self._containers if tag in _CONTAINERS else parent.container,
             self._containers if tag == "article" else parent.article,
-            parent.in_link or (tag == "a" and "href" in attributes),
-            parent.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style,
+            parent.in_link or bool(is_link),
+            parent.unseen or tag in _UNSEEN or bool(is_hidden),
         )
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -181,18 +216,31 @@ def _place(
         return parent.zone, parent.fixture
     if tag == "main" or attributes.get("role") == "main":
         return ARTICLE, None
-    roles, is_article = {tag} & _FURNITURE, tag == "article" or parent.zone == ARTICLE
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-    for name in names.split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)} - {"body", "text"}
-        is_article |= tag in _CONTAINERS and bool(words) and words <= _ARTICLE_WORDS
-        if not words & _DESCRIBING_WORDS:
-            roles |= words & _FURNITURE_WORDS
+    roles, is_article = _roles(tag, attributes)
     # An article's own header holds its title.
     if parent.zone == ARTICLE:
         roles.discard("header")
     fixture = _Fixture(parent.fixture) if roles else parent.fixture
-    return ARTICLE if is_article else UNMARKED, fixture
+    return ARTICLE if is_article else parent.zone, fixture
+
+
+def _roles(tag: str, attributes: dict[str, str | None]) -> tuple[set[str], bool]:
+    """The kinds of furniture that an element says it is, and whether it says it is an article."""
+    roles, is_article = {tag} & _FURNITURE, tag == "article"
+    if not attributes:
+        return roles, is_article
+    if attributes.get("aria-hidden") == "true":
+        roles.add("hidden")
+    # A heading's id only repeats its text.
+    keys = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    for name in " ".join(attributes.get(key) or "" for key in keys).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)} - {"body", "text"}
+        if words & _POST_WORDS:
+            words.discard("header")
+        is_article |= tag in _CONTAINERS and bool(words) and words <= _ARTICLE_WORDS
+        if not words & _DESCRIBING_WORDS:
+            roles |= {*words, *(_AFFIX.sub("", word) for word in words)} & _FURNITURE_WORDS
+    return roles, is_article
 
 
 def _layout(blocks: list[tuple[Block, _Fixture | None]]) -> set[_Fixture]:

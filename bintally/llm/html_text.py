@@ -145,7 +145,8 @@ def _page_facts(blocks: Column) -> Column:
     """What the labelled blocks say about their page.
 
     That is its ``heart``, the containers in which prose ``flows``, the ``articles`` that have a
-    title, and whether it ``is_titled``, with most of its prose or several good blocks under one.
+    title, whether it ``is_titled``, with most of its prose or several good blocks under one, and
+    the index of its ``last_good`` block.
     """
 
     def claim(block: Column, index: Column) -> Column:
@@ -165,6 +166,9 @@ def _page_facts(blocks: Column) -> Column:
     def towards_title(block: Column) -> Column:
         return F.when(block["under_title"], 1).otherwise(-1) * F.length(block["text"])
 
+    def index_if_good(block: Column, index: Column) -> Column:
+        return F.when(block["label"] == _GOOD, index)
+
     heart = F.array_max(F.transform(blocks, claim))
     good = F.filter(blocks, lambda block: block["label"] == _GOOD)
     flows = F.array_distinct(F.array_append(good["container"], heart["container"]))
@@ -175,6 +179,7 @@ def _page_facts(blocks: Column) -> Column:
         flows.alias("flows"),
         F.array_compact(F.filter(blocks, _is_title)["article"]).alias("articles"),
         is_titled.alias("is_titled"),
+        F.zeroifnull(F.array_max(F.transform(blocks, index_if_good))).alias("last_good"),
     )
 
 
@@ -208,9 +213,12 @@ def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
         outside = F.col("heart.in_article") & (block["zone"] != ARTICLE) & ~_is_title(block)
         return F.when(F.size("articles") > 0, elsewhere).otherwise(outside)
 
-    def interrupts(block: Column) -> Column:
+    def interrupts(block: Column, index: Column) -> Column:
         """Whether a block is dropped without parting the text around it, as an inset advert is."""
-        return (block["label"] == _BAD) & F.coalesce("heart.in_article", F.lit(False))
+        amid_prose = block["under_title"] & (index < F.col("last_good"))
+        is_inset = amid_prose & (block["zone"] == FURNITURE)
+        return (block["label"] == _BAD) & (is_inset | F.coalesce("heart.in_article", F.lit(False)))
 
     revised = F.transform(blocks, in_context)
-    return with_facts.withColumn("blocks", F.filter(revised, lambda block: ~interrupts(block)))
+    running = F.filter(revised, lambda block, index: ~interrupts(block, index))
+    return with_facts.withColumn("blocks", running)

@@ -118,6 +118,38 @@ CASES = {
         <div class="related"><article><h1>Teaser</h1><p>{OTHER}</p></article></div>""",
         [ONE],
     ),
+    "comments known only by their heading": (
+        f"""<article><h1>Fog</h1><p>{ONE}</p><section><h3>3 Comments</h3><div><h3>Ann</h3>
+        <p>{OTHER}</p></div></section><h2>Kommentare (1)</h2><p>{OTHER}</p>
+        <h2 id="social-history">Past</h2><p>{TWO}</p></article>""",
+        ["Fog", ONE, "Past", TWO],
+    ),
+    "names that are run together": (
+        f"""<div id="content"><div id="topnav">Welcome</div><div role="search">Find</div>
+        <h1>Fog</h1><p class="commentary">{ONE}</p><div class="adbox">Buy now</div>
+        <ol class="commentlist"><li>{OTHER}</ol></div>""",
+        ["Fog", ONE],
+    ),
+    "inline adverts and invisible blocks": (
+        """<article><p>Use <span class="menu">File, Open, Recent</span>.</p>
+        <span class="ad">Buy now</span><div aria-hidden="true">No</div>
+        <div style="visibility: hidden">No</div></article>""",
+        ["Use File, Open, Recent."],
+    ),
+    "a short paragraph between two adverts": (
+        f"""<div><h1>Fog</h1><div>{ONE}</div><div class="ad">Buy</div><div>Yes.</div>
+        <div class="ad">Buy</div><div>{TWO}</div><footer>Us</footer>{OTHER[:90]}</div>""",
+        ["Fog", ONE, "Yes.", TWO],
+    ),
+    "a linked title in the header of a post": (
+        f"""<div class="post-header"><h1><a href="/fog">Fog</a></h1></div>
+        <div class="post-body"><p>{ONE}</p></div>""",
+        ["Fog", ONE],
+    ),
+    "a link that is never closed": (
+        f"<div><a href='/'>Home<a href='/news'>News</a><h1>Fog</h1><p>{ONE}</p></div>",
+        ["Fog", ONE],
+    ),
     "only a menu": (MENU, []),
     "empty": ("", []),
     "null": (None, []),
