@@ -6,12 +6,13 @@ from itertools import combinations
 
 import pytest
 
-from bintally.llm import minhash
+from bintally.llm import minhash, tables
 from bintally.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_DOCUMENTS,
     documents,
+    plan_of,
     sentence_words,
     smallest_reachable,
     split_words,
@@ -65,6 +66,13 @@ def test_buckets_larger_than_a_tile_lose_no_link(spark, rows, like_a_cluster):
     assert bag(found) == bag(all_pairs_result(rows, 85))
 
 
+def test_too_many_ids_to_broadcast_keep_the_same_rows(spark, rows, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    kept = drop_near_duplicates(documents(spark, rows + rows[:20])).select("doc_id")
+    assert bag(kept) == bag([n] for n, *_, is_kept in all_pairs_result(rows, 80) if is_kept)
+    assert "Broadcast" not in plan_of(kept)
+
+
 def test_documents_that_only_share_a_passage_are_screened_out(spark, rows, monkeypatch):
     def counting(members, *rest, links=minhash._links):
         compared.append(members.where("node >= 1000").count())
