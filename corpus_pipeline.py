@@ -2,10 +2,15 @@
 
 Each stage takes the documents that the one before has kept. All but the last return those columns
 unchanged, extra ones included. What becomes of nulls and repeated rows is as each operator states.
+
+    python corpus_pipeline.py --data /lake/corpus --folder /lake/corpus/run-1
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bintally.llm.language import fit_languages
@@ -13,7 +18,10 @@ from bintally.llm.minhash import drop_near_duplicates
 from bintally.llm.packing import cut_documents, pack_pieces
 from bintally.llm.queries import is_held_out, read_table, standard_mix
 from bintally.llm.toxicity import fit_toxicity
+from bintally.session import build_session
+from bintally.workspace.locations import Location
 from bintally.workspace.scratch import stashed
+from bintally.workspace.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +65,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stashed(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_in(folder: Location, sf_dir: str) -> dict[str, DataFrame]:
+    """As ``run``, but keep each stage's result in the folder under its name, and return them all.
+
+    A run that was stopped goes on at its first unfinished stage, and repeats all after it. Finished
+    stages are not compared with the input, so new input needs a new folder.
+    """
+    spark, results, is_resuming = folder.spark, {}, True
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        is_resuming = is_resuming and folder.output(name).is_finished()
+        if is_resuming:
+            docs = spark.read.parquet((folder / name).path)
+        else:
+            docs = write_table(stage(spark, docs, sf_dir), folder, name)
+        results[name] = docs
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print the number of rows after each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="a folder with documents and labels")
+    parser.add_argument("--folder", required=True, help="where the stages keep their results")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, rows in run_in(Location(spark, args.folder), args.data).items():
+        print(f"{name:16}{rows.count():>16,}")
+
+
+if __name__ == "__main__":
+    main()

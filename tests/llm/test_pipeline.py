@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from bintally.workspace.scratch import stashed
@@ -39,6 +40,26 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert Counter(row["doc_id"] for row in records(packed.where("start = 0"))) == ids["mixing"]
 
 
+def test_a_stopped_run_goes_on_at_its_first_unfinished_stage(tmp_path, monkeypatch, capsys):
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [0, 1]:
+                raise OSError("power cut")
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    started, argv = [], ["--data", str(tmp_path), "--folder", str(tmp_path / "run")]
+    pq.write_table(arrow_table(DOCUMENTS, zip(range(4))), tmp_path / "documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(dropping, range(3))])
+    with pytest.raises(OSError, match="power cut"):
+        corpus_pipeline.main(argv)
+    corpus_pipeline.main(argv)
+    assert started == [0, 1, 1, 2]
+    assert capsys.readouterr().out.split() == "without_0 3 without_1 2 without_2 1".split()
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     pq.write_table(arrow_table(LABELS, []), tmp_path / "labels.parquet")
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
