@@ -96,7 +96,7 @@ def add_first_seen(log: DatedLog, records: DataFrame, order: Sequence[str]) -> N
     values = [name for name in records.columns if name not in (*log.key, *order)]
     first = F.min(F.struct(*order, *values)).alias("first")
     fetched = stashed(records.groupBy(log.key).agg(first).select(*log.key, "first.*"))
-    known = log.read().join(fetched, log.key, "left_semi")
+    known = log.compact().join(fetched, log.key, "left_semi")
     log.append(fetched.join(known, log.key, "left_anti"))
 
 

@@ -115,9 +115,9 @@ class Location:
         return self / name
 
     def recover(self) -> None:
-        """Restore all entries that a stopped job was replacing."""
+        """Complete all replacements that a stopped job had written to the end."""
         for ready in (self / _DRAFTS).names(f"*{_READY}"):
-            self.output(ready.removesuffix(_READY))
+            self._install(ready.removesuffix(_READY))
 
     def _install(self, name: str) -> None:
         ready, target = self / _DRAFTS / (name + _READY), self / name

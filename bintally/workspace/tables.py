@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import secrets
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -26,6 +27,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # So many values of a key are turned into a filter, of at most so many ranges.
 _MOST_VALUES, _MOST_RANGES = 4096, 32
 
+# A date's files are merged into ones of the second size while they average less than the first.
+_SMALL_FILE_BYTES, _MERGED_FILE_BYTES = 16 << 20, 128 << 20
+
 
 def write_table(rows: DataFrame, folder: Location, name: str) -> DataFrame:
     """Replace the Parquet table ``name`` in the folder, and return its rows."""
@@ -159,13 +163,24 @@ class DatedLog:
     Rows with the same ``key`` are copies of each other, and so have the same date. To store each
     just once, new rows need only be compared with the folders of their own dates, however long
     the log has become.
+
+    Args:
+        compact_after: The number of small files beyond which those of a date are merged.
     """
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], divided_by: str) -> None:
+    def __init__(
+        self,
+        folder: Location,
+        schema: str,
+        key: Sequence[str],
+        divided_by: str,
+        compact_after: int = 16,
+    ) -> None:
         self.folder = folder
         self.key = list(key)
         self._schema = StructType.fromDDL(schema)
         self._divided_by = divided_by
+        self._compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether a first write has run to its end."""
@@ -190,16 +205,18 @@ class DatedLog:
     def add(self, rows: DataFrame, dates: Dates | None = None) -> None:
         """Store the rows that are not stored yet. Repeating a stopped call completes it.
 
-        A caller that knows the rows' dates saves a pass over them by giving them.
+        A caller that knows the rows' dates saves a pass over them by giving them. These dates are
+        compacted first.
         """
         new = rows.select(self._schema.names).distinct()
         if self._date_folders():
-            stored = self.read(self.dates_of(rows) if dates is None else dates)
+            stored = self.compact(self.dates_of(rows) if dates is None else dates)
             new = new.join(stored, self.key, "left_anti")
         self.append(new)
 
     def append(self, rows: DataFrame) -> None:
         """Store rows that are known to be new. A busy date is spread over several tasks."""
+        self.folder.recover()
         balanced = rows.select(self._schema.names).hint("rebalance", self._divided_by)
         options = {
             # Under a shared attempt id, this write would commit what a crashed one left behind.
@@ -209,5 +226,24 @@ class DatedLog:
         writer = balanced.write.options(**options).partitionBy(self._divided_by)
         writer.mode("append").parquet(self.folder.path)
 
+    def compact(self, dates: Dates | None = None) -> DataFrame:
+        """Merge the files of each date that has many small ones, and return the rows as ``read``.
+
+        A large date needs more files to be merged again, so that each appended file costs a
+        bounded number of rewritten bytes. What was read from a merged date must be read anew.
+        """
+        stored = self.read(dates)
+        files = Counter(path.rsplit("/", 2)[1] for path in stored.inputFiles())
+        many = (name for name, count in files.items() if count > self._compact_after)
+        sizes = {name: (self.folder / name).size() for name in many}
+        scattered = [name for name in sizes if sizes[name] < files[name] * _SMALL_FILE_BYTES]
+        for name in scattered:
+            rows = self.folder.spark.read.schema(self._schema).parquet(f"{self.folder}/{name}")
+            file_count = math.ceil(sizes[name] / _MERGED_FILE_BYTES)
+            merged = rows.drop(self._divided_by).coalesce(file_count)
+            self.folder.put(name, merged.write.format("parquet"))
+        return self.read(dates) if scattered else stored
+
     def _date_folders(self) -> list[str]:
+        self.folder.recover()
         return self.folder.names(f"{self._divided_by}=*")

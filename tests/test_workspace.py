@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date
 from itertools import count
 from types import SimpleNamespace
@@ -19,6 +20,20 @@ EVENTS = "id int, day date"
 MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
 
 
+@contextmanager
+def stopping_after(moves_made: int):
+    """Expect a block to fail, as it is cut off after moving so many entries."""
+
+    def move_or_die(source, target, move=Location.move_to, made=count()):
+        if next(made) == moves_made:
+            raise OSError("power cut")
+        move(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "move_to", move_or_die)
+        yield
+
+
 def test_upserts_replace_by_key_also_across_a_compaction(spark, folder):
     stored, expected = KeyedTable(folder, PAIRS, ["id"], compact_after=3), {}
     assert not stored.exists() and stored.read().isEmpty()
@@ -52,21 +67,15 @@ def test_the_scan_of_a_part_skips_the_rest_of_the_files(spark, folder):
 
 
 @pytest.mark.parametrize("moves_made, survivor", [(0, "old"), (1, "old"), (2, "new")])
-def test_an_output_outlives_a_stop_at_any_step(spark, folder, monkeypatch, moves_made, survivor):
+def test_an_output_outlives_a_stop_at_any_step(spark, folder, moves_made, survivor):
     def write(value: str) -> None:
         write_table(table(spark, PAIRS, [(value, 1)]), folder, "out")
 
     def read() -> list[str]:
         return [row.value for row in spark.read.parquet(folder.output("out").path).collect()]
 
-    def move_or_die(source, target, move=Location.move_to, made=count()):
-        if next(made) == moves_made:
-            raise OSError("power cut")
-        move(source, target)
-
     write("old")
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(Location, "move_to", move_or_die)
+    with stopping_after(moves_made):
         write("new")
     assert read() == [survivor]
     write("newer")
@@ -96,6 +105,31 @@ def test_a_log_stores_each_row_once_and_reads_only_the_dates_asked_for(spark, fo
     assert all("day=2024-07-02" in path for path in log.read({TUESDAY}).inputFiles())
 
 
+def test_a_log_merges_the_small_files_of_the_dates_that_it_adds_to(spark, folder):
+    log, rows = DatedLog(folder, EVENTS, ["id"], "day", compact_after=2), [(0, TUESDAY)]
+    log.add(table(spark, EVENTS, rows))
+    untouched = log.read().inputFiles()
+    for number in range(1, 5):
+        rows += [(number, MONDAY), (-number, None)]
+        log.add(table(spark, EVENTS, rows[1:]))
+    assert bag(log.read()) == bag(spark.read.parquet(folder.path)) == bag(rows)
+    assert [len(log.read({day}).inputFiles()) for day in (MONDAY, None)] == [2, 2]
+    assert log.read({TUESDAY}).inputFiles() == untouched
+
+
+@pytest.mark.parametrize("moves_made", [0, 1, 2])
+def test_a_log_loses_no_row_when_a_compaction_stops_at_any_step(spark, folder, moves_made):
+    log = DatedLog(folder, EVENTS, ["id"], "day", compact_after=1)
+    rows = [(number, MONDAY) for number in range(3)]
+    for row in rows[:2]:
+        log.append(table(spark, EVENTS, [row]))
+    with stopping_after(moves_made):
+        log.compact()
+    log.append(table(spark, EVENTS, rows[2:]))
+    assert bag(log.read()) == bag(rows)
+    assert bag(log.compact()) == bag(rows) and len(log.read().inputFiles()) == 1
+
+
 def test_a_log_does_not_pick_up_what_a_crashed_write_left_behind(spark, folder, tmp_path):
     leftover = tmp_path / "_temporary" / "0" / "task_1_0000_m_000000" / "day=2024-07-01"
     leftover.mkdir(parents=True)
