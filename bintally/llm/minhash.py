@@ -8,8 +8,8 @@
    full sets are similar enough. Tasks return spanning links only.
 4. A bucket too large for a task is first compared tile by tile, which joins up true copies. If it
    still holds several components, all outside the largest are compared with all its members.
-5. A passage that very many documents share fills buckets with documents that are not alike. There,
-   counting shingles first rules out those with too many of their own to be linked with any.
+5. A passage or template that very many documents share fills buckets with documents that are not
+   alike enough. There, counting shingles first rules out those with too many of their own.
 
 No bucket is capped, and no candidate is skipped unless it is connected already or cannot be.
 """
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from bintally.llm.arrays import bounds_of, hash_words, scramble, spaced_words
 from bintally.llm.components import connected_components
-from bintally.llm.tables import lookup_side, totals_by
+from bintally.llm.tables import lookup_side, totals_by, with_totals
 from bintally.llm.text import text_of
 from bintally.llm.tiles import MEETING, grouped_apart, meetings
 from bintally.llm.workers import portions, prepare_workers
@@ -67,6 +67,11 @@ class MinHash:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
 
+    @cached_property
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, so that no rounding decides a pair that meets it exactly."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     @cached_property
     def band_rows(self) -> int:
         """The most minima in a band at which a pair at the threshold still shares one."""
@@ -122,7 +127,7 @@ class MinHash:
         self, labels: np.ndarray, signatures: np.ndarray, shingles: np.ndarray, sizes: np.ndarray
     ) -> np.ndarray:
         """Give linked sets the smallest of their labels. Equal labels are not compared."""
-        ratio = Fraction(self.threshold).limit_denominator(10_000)
+        part, whole = self.ratio.as_integer_ratio()
         distinct, numbers = np.unique(shingles, return_inverse=True)
         sets = np.split(numbers, np.cumsum(sizes)[:-1])
         labels, in_own = labels.copy(), np.zeros(len(distinct), bool)
@@ -138,7 +143,7 @@ class MinHash:
             in_own[sets[own]] = False
             shared = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
             union = sizes[own] + sizes[others] - shared
-            linked = labels[[own, *others[shared * ratio.denominator >= union * ratio.numerator]]]
+            linked = labels[[own, *others[shared * whole >= union * part]]]
             labels[np.isin(labels, linked)] = linked.min()
         return labels
 
@@ -253,7 +258,7 @@ def _components(nodes: DataFrame, texts: DataFrame, method: MinHash) -> DataFram
     if split.isEmpty():
         return components
     undecided = _around_largest(members.join(split, "group", "left_semi"), components)
-    further = stashed(_links(_without_loners(undecided, sets, method), sets, method))
+    further = stashed(_links(_screened(undecided, sets, method), sets, method))
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
@@ -274,38 +279,58 @@ def _around_largest(members: DataFrame, components: DataFrame) -> DataFrame:
     return stashed(regrouped.distinct())
 
 
-def _without_loners(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
-    """Drop from large groups the members that share too few shingles with its other components.
+def _screened(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """Spare large groups the comparisons that the reach of their members rules out.
 
-    A link needs the threshold's share of each of its two sets. The count is linear in the shingles
-    of the group, where comparing its members is quadratic.
+    A member is dropped if it reaches no set that is large enough. Two members that each reach only
+    sets smaller than their own cannot be linked. Where such members, as the pages of one template
+    are, outnumber the largest component, they are settled in its place.
+    """
+    sizes = members.where(~F.col("settled")).groupBy("group").count()
+    large = stashed(sizes.where(F.col("count") >= method.screened_from).select("group"))
+    if large.isEmpty():
+        return members
+    reaches = _reaches(members.join(large, "group"), sets, method.ratio)
+    least_partner = F.greatest("smallest", F.floor(F.col("size") * float(method.ratio)))
+    measured = members.join(reaches, ["group", "node"], "left")
+    left = stashed(measured.where(F.isnull("reach") | (F.col("reach") >= least_partner)))
+
+    is_aloof = F.coalesce(F.col("reach") < F.col("size"), F.lit(False))
+    weighed = with_totals(left, ["group"], swaps=F.count_if(is_aloof) > F.count_if("settled"))
+    settled = F.when(F.col("swaps"), is_aloof).otherwise(F.col("settled"))
+    return stashed(weighed.withColumn("settled", settled).select(members.columns))
+
+
+def _reaches(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``size`` and ``reach`` of each unsettled member, and its group's ``smallest`` size.
+
+    A set that has s of its n shingles in other components can be linked with none there of more
+    than s + s / threshold - n, which is its reach. Counting this is linear in the shingles of the
+    group, where comparing its members is quadratic.
     """
 
     def unpacked(packed: pa.Array) -> pa.Array:
         shingles = [np.frombuffer(own, np.int64) for own in packed.to_pylist()]
         return pa.array(shingles, pa.list_(pa.int64()))
 
-    sizes = members.where(~F.col("settled")).groupBy("group").count()
-    large = stashed(sizes.where(F.col("count") >= method.screened_from).select("group"))
-    if large.isEmpty():
-        return members
     # An id that several texts share has several sets, which are counted apart.
     set_id = F.xxhash64("shingles").alias("set_id")
     shingle = F.explode(F.arrow_udf(unpacked, "array<long>")("shingles")).alias("shingle")
-    screened = members.join(large, "group").join(sets.select("node", "shingles", set_id), "node")
-    shingles = screened.select("group", "node", "set_id", "label", "settled", shingle)
+    with_sets = members.join(sets.select("node", "shingles", set_id), "node")
+    shingles = with_sets.select("group", "node", "set_id", "label", "settled", shingle)
     spread = totals_by(shingles, ["group", "shingle"], is_shared=F.min("label") < F.max("label"))
-    enough = F.count_if("is_shared") >= F.floor(F.count("*") * method.threshold)
-    loners = (
+    sizes = members.join(sets.select("node", (F.length("shingles") / 8).alias("size")), "node")
+    part, whole = threshold.as_integer_ratio()
+    reach = F.expr(f"count_if(is_shared) * {part + whole} div {part} - count(*)")
+    return (
         shingles.where(~F.col("settled"))
         .join(spread, ["group", "shingle"])
         .groupBy("group", "node", "set_id")
-        .agg(enough.alias("enough"))
+        .agg(F.count("*").alias("size"), reach.alias("reach"))
         .groupBy("group", "node")
-        .agg(F.some("enough").alias("enough"))
-        .where(~F.col("enough"))
+        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .join(totals_by(sizes, ["group"], smallest=F.min("size")), "group")
     )
-    return stashed(members.join(loners, ["group", "node"], "left_anti"))
 
 
 def _links(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:

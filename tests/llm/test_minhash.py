@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
@@ -88,6 +89,23 @@ def test_documents_that_only_share_a_passage_are_screened_out(spark, rows, monke
     assert compared[0] > 150 and compared[1] < compared[0] / 10
 
 
+def test_the_pages_of_a_template_are_not_compared_with_each_other(spark):
+    # Pages share 100 shingles of 130, and have just enough in common with the bare template.
+    template = [f"w{place}" for place in range(104)]
+    tails = {**dict.fromkeys(range(150), 15), 40: 25, 41: 26, 70: 0}
+    rows = [
+        (number, " ".join(template + [f"own{number}x{place}" for place in range(tail)]))
+        for number, tail in tails.items()
+    ]
+    method = MinHash(tile_documents=8, screened_from=1)
+    with patch.object(minhash, "_links", wraps=minhash._links) as links:
+        found = near_duplicates(documents(spark, rows), method)
+    assert bag(found) == bag(all_pairs_result(rows, 80))
+    assert bag(found.where("kept").select("doc_id")) == bag([[0], [41]])
+    members = links.call_args.args[0]
+    assert members.where("not settled").count() < members.count() / 3
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     lengths = {1: ("a", 104), 2: ("a", 89), 3: ("b", 104), 4: ("b", 88)}
     rows = [(n, " ".join(f"{stem}{i}" for i in range(size))) for n, (stem, size) in lengths.items()]
