@@ -108,7 +108,8 @@ def mix_sources(
             them from the sources, which it gets by code point with null last.
         budget: The words to take, as a multiple of all words.
         max_epochs: How often a word may be taken.
-        block_words: The words in a block. Only the last block of a source has fewer.
+        block_words: The words in a block; fewer where the average source would otherwise be due
+            under 512 blocks. All blocks are equal, but for the last of each source.
         shard_blocks: The blocks in a shard.
 
     Null is a source of its own. Nothing is taken of a text without words. Every row is a document,
