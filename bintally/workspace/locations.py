@@ -115,9 +115,17 @@ class Location:
         return self / name
 
     def recover(self) -> None:
-        """Complete all replacements that a stopped job had written to the end."""
-        for ready in (self / _DRAFTS).names(f"*{_READY}"):
-            self._install(ready.removesuffix(_READY))
+        """Restore all entries that a stopped job was replacing."""
+        for name in self._ready_names():
+            self.output(name)
+
+    def complete_replacements(self) -> None:
+        """Move all complete drafts into place, so that none can later undo a change to an entry."""
+        for name in self._ready_names():
+            self._install(name)
+
+    def _ready_names(self) -> list[str]:
+        return [ready.removesuffix(_READY) for ready in (self / _DRAFTS).names(f"*{_READY}")]
 
     def _install(self, name: str) -> None:
         ready, target = self / _DRAFTS / (name + _READY), self / name

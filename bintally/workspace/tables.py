@@ -216,7 +216,7 @@ class DatedLog:
 
     def append(self, rows: DataFrame) -> None:
         """Store rows that are known to be new. A busy date is spread over several tasks."""
-        self.folder.recover()
+        self.folder.complete_replacements()
         balanced = rows.select(self._schema.names).hint("rebalance", self._divided_by)
         options = {
             # Under a shared attempt id, this write would commit what a crashed one left behind.
@@ -245,5 +245,5 @@ class DatedLog:
         return self.read(dates) if scattered else stored
 
     def _date_folders(self) -> list[str]:
-        self.folder.recover()
+        self.folder.complete_replacements()
         return self.folder.names(f"{self._divided_by}=*")
