@@ -1,13 +1,14 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-1. Equal vectors go on as one node. Random projections give each node its first neighbours.
+1. Equal vectors go on as one node. Random projections give each node its first neighbours. A pool
+   too large for one task is dealt into leaves, which then meet to find the links between them.
 2. In each pass the neighbours of a node, in both directions, are compared with each other, and
    every list keeps its best. A list is saturated when it holds nothing below the threshold; it is
    then doubled. The descent ends when no list has gained a close neighbour.
 3. A node that saturates even the longest list is crowded. Listing all pairs of a crowd would take
    quadratic space, so its links are counted exactly, tile by tile, and never written out.
-4. Some vectors are compared with all rows to audit the recall. If that is too low, the descent
-   goes on from further projections.
+4. Some crowded vectors and some others are compared with all rows to audit the recall. If that of
+   either kind is too low, the descent goes on from further projections.
 
 Every pass is written to shared storage.
 """
@@ -39,6 +40,7 @@ _log = logging.getLogger(__name__)
 # Bounds that no cosine passes, rounding included.
 _BELOW_ALL, _ABOVE_ALL = -2.0, 2.0
 _AUDIT_BLOCK_ROWS = 2048
+_EDGES = "node long, other long, cosine double"
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class Descent:
         neighbours, max_neighbours: The length of a list at first, and after all doublings.
         leaf_size: About the most vectors that are compared with each other at once.
         seed_miss_rate: The chance that the projections alone part a pair at the threshold.
-        audit_queries: The bound on the vectors that are checked by brute force.
+        audit_queries: The bound on the crowded vectors checked by brute force, and on the others.
         min_recall: The audited recall that ends the search, which is tried ``attempts`` times.
     """
 
@@ -87,6 +89,7 @@ class EmbeddingDuplicates(NamedTuple):
         links: Pairs of ``node`` and ``other`` with their ``cosine``, in both directions. Equal
             vectors appear under their smallest id, and pairs within a crowd are only counted.
         recall: The mean share of its true links that an audited vector has; 1 if none has any.
+            Crowded vectors and the others each have a mean, and this is the lower.
     """
 
     vectors: DataFrame
@@ -111,7 +114,7 @@ def embedding_duplicates(rows: DataFrame, method: Descent = Descent()) -> Embedd
     for attempt in range(method.attempts):
         pools, reach = _projection_pools(points, method, attempt), _BELOW_ALL
         while graph is None or not pools.isEmpty():
-            found = stashed(_compare(pools, _with_floors(points, graph), method))
+            found = _search(pools, points, graph, method)
             spans.append(found.where(F.isnull("cosine")).select("node", "other"))
             graph = stashed(_best_lists(graph, found.dropna(), method))
             # All neighbourhoods are searched once, and then only those that come close to a link.
@@ -204,8 +207,31 @@ def _with_floors(points: DataFrame, graph: DataFrame | None) -> DataFrame:
     return points.select("node", "vector").join(floors, "node", "left").fillna(_BELOW_ALL, "floor")
 
 
+def _search(
+    pools: DataFrame, points: DataFrame, graph: DataFrame | None, method: Descent
+) -> DataFrame:
+    """Candidates and spanning pairs from pools of any size.
+
+    Any two nodes of a pool are compared, unless both are crowded: crowds are counted exactly later.
+    The leaves go first, as they show at little cost which nodes these are.
+    """
+    sized = stashed(with_totals(pools, ["pool"], size=F.count("*")).where("size > 1"))
+    found = stashed(_compare(sized, _with_floors(points, graph), method))
+    large = sized.where(F.col("size") > method.leaf_size)
+    if large.isEmpty():
+        return found
+    listed = found if graph is None else found.union(graph.select(found.columns))
+    partners = listed.where(F.col("cosine") >= method.threshold).select("node", "other").distinct()
+    is_crowded = (F.count("*") >= method.max_neighbours).alias("settled")
+    states = points.join(partners.groupBy("node").agg(is_crowded), "node", "left")
+    members = large.join(states.fillna(False, "settled"), "node").select(
+        F.col("pool").alias("group"), "node", "vector", "settled"
+    )
+    return found.union(stashed(_pool_links(stashed(members), method)))
+
+
 def _compare(pools: DataFrame, vectors: DataFrame, method: Descent) -> DataFrame:
-    """Compare the nodes of each pool, dealing a large pool into leaves at random.
+    """Compare the nodes of each leaf. A pool is dealt at random into as many as its ``size`` needs.
 
     Returns the candidates for each node's list, and with a null cosine, pairs that span what the
     links in a leaf connect. These keep a crowd connected whatever its lists hold.
@@ -222,23 +248,57 @@ def _compare(pools: DataFrame, vectors: DataFrame, method: Descent) -> DataFrame
         best = np.take_along_axis(cosines, order, axis=1)
         room = np.arange(order.shape[1]) < linked.sum(axis=1, keepdims=True) + method.neighbours
         own, rank = np.nonzero(room & (best > rows["floor"].to_numpy()[:, None]))
+        return _edges(nodes, cosines, linked, own, order[own, rank])
 
-        roots = _roots(linked)
-        joined = np.flatnonzero(roots != np.arange(len(nodes)))
-        values = np.concatenate([best[own, rank], np.full(len(joined), np.nan)])
-        return pa.table(
-            {
-                "node": nodes[np.concatenate([own, joined])],
-                "other": nodes[np.concatenate([order[own, rank], roots[joined]])],
-                "cosine": pa.array(values, mask=np.isnan(values)),
-            }
-        )
-
-    sized = with_totals(pools, ["pool"], size=F.count("*")).where("size > 1")
     leaf = F.pmod(F.xxhash64("pool", "node"), F.ceil(F.col("size") / method.leaf_size))
-    leaves = sized.select("pool", leaf.alias("leaf"), "node").join(vectors, "node")
-    edges = "node long, other long, cosine double"
-    return grouped_apart(leaves, "pool", "leaf").applyInArrow(compare, edges)
+    leaves = pools.select("pool", leaf.alias("leaf"), "node").join(vectors, "node")
+    return grouped_apart(leaves, "pool", "leaf").applyInArrow(compare, _EDGES)
+
+
+def _pool_links(members: DataFrame, method: Descent) -> DataFrame:
+    """As ``_compare``, but for whole pools, tile by tile, and with links as the only candidates.
+
+    A node that has more links in one meeting than a list holds is crowded, so all are counted.
+    """
+
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("node")
+        units = _unit_rows(rows["vector"])
+        cosines = units @ units.T
+        linked = (cosines >= method.threshold) & _facing(key, rows)
+        listing = np.flatnonzero(linked.any(axis=1) & ~rows["settled"].to_numpy())
+        closest = np.argsort(np.where(linked[listing], -cosines[listing], np.inf), kind="stable")
+        order = closest[:, : method.max_neighbours]
+        own, rank = np.nonzero(linked[listing[:, None], order])
+        return _edges(rows["node"].to_numpy(), cosines, linked, listing[own], order[own, rank])
+
+    compared = grouped_apart(meetings(members, F.lit(1), method.leaf_size), *MEETING)
+    return compared.applyInArrow(compare, _EDGES)
+
+
+def _facing(meeting: tuple, rows: pa.Table) -> np.ndarray:
+    """Which pairs of rows are for this meeting to compare, and for no other of their group."""
+    _, low_tile, high_tile = meeting
+    settled, tile = rows["settled"].to_numpy(), rows["tile"].to_numpy()
+    facing = ((tile[:, None] != tile) | (low_tile == high_tile)) & ~(settled[:, None] & settled)
+    np.fill_diagonal(facing, False)
+    return facing
+
+
+def _edges(
+    nodes: np.ndarray, cosines: np.ndarray, linked: np.ndarray, own: np.ndarray, other: np.ndarray
+) -> pa.Table:
+    """The pairs of rows ``own`` and ``other``, and with a null cosine, some that span the links."""
+    roots = _roots(linked)
+    joined = np.flatnonzero(roots != np.arange(len(nodes)))
+    values = np.concatenate([cosines[own, other], np.full(len(joined), np.nan)])
+    return pa.table(
+        {
+            "node": nodes[np.concatenate([own, joined])],
+            "other": nodes[np.concatenate([other, roots[joined]])],
+            "cosine": pa.array(values, mask=np.isnan(values)),
+        }
+    )
 
 
 def _roots(linked: np.ndarray) -> np.ndarray:
@@ -279,7 +339,7 @@ def _best_lists(graph: DataFrame | None, candidates: DataFrame, method: Descent)
 def _linked_nodes(
     points: DataFrame, graph: DataFrame, links: DataFrame, components: DataFrame, method: Descent
 ) -> DataFrame:
-    """The points with their ``component`` and the number of unequal vectors ``linked`` to each."""
+    """Each point's ``component``, the unequal vectors ``linked`` to it and if it is ``crowded``."""
     placed = points.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
@@ -289,7 +349,8 @@ def _linked_nodes(
     if not crowded.isEmpty():
         counts = counts.union(_crowd_links(stashed(placed.join(crowded, "node")), method))
     totals = counts.groupBy("node").agg(F.sum("linked").alias("linked"))
-    return placed.join(totals, "node", "left").fillna(0, "linked")
+    marked = placed.join(crowded.withColumn("crowded", F.lit(True)), "node", "left")
+    return marked.join(totals, "node", "left").fillna({"linked": 0, "crowded": False})
 
 
 def _crowd_links(crowded: DataFrame, method: Descent) -> DataFrame:
@@ -300,13 +361,9 @@ def _crowd_links(crowded: DataFrame, method: Descent) -> DataFrame:
     """
 
     def count(key: tuple, rows: pa.Table) -> pa.Table:
-        _, low_tile, high_tile = key
         units = _unit_rows(rows["vector"])
-        settled, tile, copies = (rows[name].to_numpy() for name in ("settled", "tile", "copies"))
-        facing = (tile[:, None] != tile) | (low_tile == high_tile)
-        linked = (units @ units.T >= method.threshold) & facing & ~(settled[:, None] & settled)
-        np.fill_diagonal(linked, False)
-        return pa.table({"node": rows["node"], "linked": linked @ copies})
+        linked = (units @ units.T >= method.threshold) & _facing(key, rows)
+        return pa.table({"node": rows["node"], "linked": linked @ rows["copies"].to_numpy()})
 
     led = with_totals(crowded, ["component"], leader=F.min_by("vector", "node"))
     is_central = _cosine(F.col("vector"), F.col("leader")) > method.cosine_at(0.5) + 1e-9
@@ -331,9 +388,15 @@ def _cosine(one: Column, other: Column) -> Column:
 
 
 def _audit(nodes: DataFrame, method: Descent) -> float:
-    """Compare a seeded, bounded choice of nodes with all others, a block of rows at a time."""
+    """Compare a seeded, bounded choice of nodes with all others, a block of rows at a time.
+
+    Crowded nodes are chosen and averaged apart, or their exact counts would hide what others miss.
+    """
     lot = F.xxhash64(F.lit(method.seed), "node")
-    chosen = nodes.orderBy(lot, "node").limit(method.audit_queries).toArrow()
+    chosen = pa.concat_tables(
+        nodes.where(kind).orderBy(lot, "node").limit(method.audit_queries).toArrow()
+        for kind in ("crowded", "not crowded")
+    )
     queries = nodes.sparkSession.sparkContext.broadcast(chosen.select(["block", "node", "vector"]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -355,5 +418,7 @@ def _audit(nodes: DataFrame, method: Descent) -> float:
         count, "query long, links long"
     )
     true = counts.groupBy("query").agg(F.sum("links").alias("links")).toArrow().sort_by("query")
-    found = chosen["linked"].to_numpy()[true["query"].to_numpy()]
-    return float(np.minimum(found / true["links"].to_numpy(), 1).mean()) if len(true) else 1.0
+    audited = chosen.take(true["query"])
+    shares = np.minimum(audited["linked"].to_numpy() / true["links"].to_numpy(), 1)
+    crowded = audited["crowded"].to_numpy()
+    return min((float(shares[crowded == kind].mean()) for kind in np.unique(crowded)), default=1.0)

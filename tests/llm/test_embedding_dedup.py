@@ -66,3 +66,14 @@ def test_odd_rows_and_no_rows(spark):
     found = embedding_duplicates(embeddings(spark, rows)).vectors
     assert bag(found) == bag(alone + [(n, 2, 30, n == 30) for n in (30, 31, 32)])
     assert embedding_duplicates(embeddings(spark, [])).vectors.isEmpty()
+
+
+def test_pairs_are_found_among_many_vectors_that_share_a_direction(spark):
+    random = np.random.default_rng(2)
+    alike = 4 + random.normal(size=(1200, 96))
+    vectors = np.concatenate([alike, alike[:200] + 0.6 * random.normal(size=(200, 96))])
+    rows = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    found = embedding_duplicates(rows, Descent(neighbours=1, leaf_size=32, attempts=1))
+    expected = all_pairs_result(vectors, np.zeros(len(vectors)))
+    assert found.links.count() == sum(row[1] for row in expected)
+    assert bag(found.vectors) == bag(expected)
