@@ -6,7 +6,8 @@
    every list keeps its best. A list is saturated when it holds nothing below the threshold; it is
    then doubled. The descent ends when no list has gained a close neighbour.
 3. A node that saturates even the longest list is crowded. Listing all pairs of a crowd would take
-   quadratic space, so its links are counted exactly, tile by tile, and never written out.
+   quadratic space, so its links are counted exactly, tile by tile, and never written out. So are
+   those between crowds that lie close enough to touch, and any such link joins the two.
 4. Some crowded vectors and some others are compared with all rows to audit the recall. If that of
    either kind is too low, the descent goes on from further projections.
 
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bintally.llm.components import connected_components
-from bintally.llm.tables import with_totals
+from bintally.llm.tables import totals_by, with_totals
 from bintally.llm.tiles import MEETING, grouped_apart, meetings
 from bintally.llm.workers import prepare_workers
 from bintally.operators.ordering import first_rows
@@ -39,6 +40,8 @@ _log = logging.getLogger(__name__)
 
 # Bounds that no cosine passes, rounding included.
 _BELOW_ALL, _ABOVE_ALL = -2.0, 2.0
+# More than rounding can change a sum of angles that were taken from cosines.
+_ANGLE_SLACK = 1e-5
 _AUDIT_BLOCK_ROWS = 2048
 _EDGES = "node long, other long, cosine double"
 
@@ -347,13 +350,28 @@ def _linked_nodes(
     counts = links.join(others, "other").select("node", "linked")
     crowded = stashed(graph.where("crowded").select("node").distinct())
     if not crowded.isEmpty():
-        counts = counts.union(_crowd_links(stashed(placed.join(crowded, "node")), method))
+        members = _crowds(stashed(placed.join(crowded, "node")))
+        counts = counts.union(_crowd_links(members, method))
+        close = stashed(_close_crowds(members, method))
+        if not close.isEmpty():
+            bridges = stashed(_bridges(members, close, method))
+            counts = counts.union(bridges.select("node", "linked"))
+            joined = connected_components(bridges.select("component", "reached"))
+            placed = placed.join(joined.toDF("component", "joined"), "component", "left").select(
+                *points.columns, F.coalesce("joined", "component").alias("component")
+            )
     totals = counts.groupBy("node").agg(F.sum("linked").alias("linked"))
     marked = placed.join(crowded.withColumn("crowded", F.lit(True)), "node", "left")
     return marked.join(totals, "node", "left").fillna({"linked": 0, "crowded": False})
 
 
-def _crowd_links(crowded: DataFrame, method: Descent) -> DataFrame:
+def _crowds(crowded: DataFrame) -> DataFrame:
+    """The crowded nodes with their ``angle`` to the leader, the first of them in the component."""
+    led = with_totals(crowded, ["component"], leader=F.min_by("vector", "node"))
+    return stashed(led.withColumn("angle", _angle("vector", "leader")).drop("leader"))
+
+
+def _crowd_links(crowds: DataFrame, method: Descent) -> DataFrame:
     """Partial counts of the links among the crowded nodes of each component, all of them exact.
 
     Nodes within half the threshold's angle of one leader are linked with each other for certain.
@@ -365,10 +383,9 @@ def _crowd_links(crowded: DataFrame, method: Descent) -> DataFrame:
         linked = (units @ units.T >= method.threshold) & _facing(key, rows)
         return pa.table({"node": rows["node"], "linked": linked @ rows["copies"].to_numpy()})
 
-    led = with_totals(crowded, ["component"], leader=F.min_by("vector", "node"))
-    is_central = _cosine(F.col("vector"), F.col("leader")) > method.cosine_at(0.5) + 1e-9
+    is_central = F.col("angle") < math.acos(method.threshold) / 2 - _ANGLE_SLACK
     group = F.col("component").alias("group")
-    members = stashed(led.select(group, "node", "vector", "copies", is_central.alias("settled")))
+    members = crowds.select(group, "node", "vector", "copies", is_central.alias("settled"))
     central = with_totals(members.where("settled"), ["group"], total=F.sum("copies"))
     compared = grouped_apart(meetings(members, F.lit(1), method.leaf_size), *MEETING)
     return compared.applyInArrow(count, "node long, linked long").union(
@@ -376,15 +393,67 @@ def _crowd_links(crowded: DataFrame, method: Descent) -> DataFrame:
     )
 
 
-def _cosine(one: Column, other: Column) -> Column:
-    """The cosine of two vectors, or 0 where their sizes are beyond double precision."""
+def _close_crowds(crowds: DataFrame, method: Descent) -> DataFrame:
+    """Each ``component`` with every ``other`` whose crowd may have a link to its own.
+
+    Whatever is linked to a crowd lies within its ``reach`` of its ``leader``: the crowd's radius
+    and the threshold's angle. Both are given for the other. Of the two, the larger is ``settled``.
+    """
+    margin = math.acos(method.threshold) + _ANGLE_SLACK
+
+    def pair(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("size", "ascending"), ("node", "ascending")])
+        units, radii = _unit_rows(rows["leader"]), rows["radius"].to_numpy()
+        gaps = np.arccos(np.clip(units @ units.T, -1, 1)) - (radii[:, None] + radii)
+        own, other = np.nonzero((gaps <= margin) & _facing(key, rows))
+        names = rows["node"].to_numpy()
+        return pa.table({"component": names[own], "other": names[other], "settled": own > other})
+
+    totals = {"leader": F.min_by("vector", "node"), "radius": F.max("angle"), "size": F.count("*")}
+    extents = totals_by(crowds, ["block", "component"], **totals)
+    leaders = extents.withColumnsRenamed({"block": "group", "component": "node"})
+    met = meetings(leaders.withColumn("settled", F.lit(False)), F.lit(1), method.leaf_size)
+    pairs = grouped_apart(met, *MEETING).applyInArrow(
+        pair, "component long, other long, settled boolean"
+    )
+    reach = (F.col("radius") + margin).alias("reach")
+    return pairs.join(extents.select(F.col("component").alias("other"), "leader", reach), "other")
+
+
+def _bridges(crowds: DataFrame, close: DataFrame, method: Descent) -> DataFrame:
+    """Partial counts of the links between close crowds, all of them exact.
+
+    Each row also has the node's ``component`` and one that it has ``reached``. These pairs span
+    the components that the links join.
+    """
+
+    def count(key: tuple, rows: pa.Table) -> pa.Table:
+        units, components = _unit_rows(rows["vector"]), rows["component"].to_numpy()
+        across = _facing(key, rows) & (components[:, None] != components)
+        linked = ((units @ units.T >= method.threshold) & across) @ rows["copies"].to_numpy()
+        counts = rows.select(["node", "component", "reached"])
+        return counts.append_column("linked", pa.array(linked)).filter(linked > 0)
+
+    both = F.concat_ws(" ", F.least("component", "other"), F.greatest("component", "other"))
+    near = crowds.join(close, "component").where(_angle("vector", "leader") <= F.col("reach"))
+    sides = (both.alias("group"), "component", F.col("other").alias("reached"), "settled")
+    members = stashed(near.select(*sides, "node", "vector", "copies"))
+    compared = grouped_apart(meetings(members, F.lit(1), method.leaf_size), *MEETING)
+    return compared.applyInArrow(count, "node long, component long, reached long, linked long")
+
+
+def _angle(one: str, other: str) -> Column:
+    """The angle between the vectors in two columns, however large or small their components."""
 
-    def dot(left: Column, right: Column) -> Column:
-        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y.cast("double"))
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    def between(ones: pa.Array, others: pa.Array) -> pa.Array:
+        lengths, cosines = pc.list_value_length(ones).to_numpy(), np.empty(len(ones))
+        for length in np.unique(lengths):
+            alike = lengths == length
+            products = _unit_rows(ones.filter(alike)) * _unit_rows(others.filter(alike))
+            cosines[alike] = products.sum(axis=1)
+        return pa.array(np.arccos(np.clip(cosines, -1, 1)))
 
-    ratio = F.try_divide(dot(one, other), F.sqrt(dot(one, one) * dot(other, other)))
-    return F.zeroifnull(F.nanvl(ratio, F.lit(0.0)))
+    return F.arrow_udf(between, "double")(one, other)
 
 
 def _audit(nodes: DataFrame, method: Descent) -> float:

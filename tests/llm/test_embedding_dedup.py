@@ -77,3 +77,29 @@ def test_pairs_are_found_among_many_vectors_that_share_a_direction(spark):
     expected = all_pairs_result(vectors, np.zeros(len(vectors)))
     assert found.links.count() == sum(row[1] for row in expected)
     assert bag(found.vectors) == bag(expected)
+
+
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    pairs = clusters(1, (100, 2, 0.1))
+    rows = [(n, vector, 0) for n, vector in enumerate(pairs.tolist())]
+    rows += [(n, vector, 1) for n, vector in enumerate(clusters(3, (1, 300, 1e-6)).tolist(), 200)]
+    hasty = Descent(neighbours=1, max_neighbours=2, leaf_size=4, seed_miss_rate=0.9, attempts=1)
+    found = embedding_duplicates(embeddings(spark, rows), hasty)
+    true_links = sum(row[1] for row in all_pairs_result(pairs, np.zeros(len(pairs))))
+    assert found.recall == pytest.approx(found.links.where("node < 200").count() / true_links)
+    assert found.recall < 1
+
+
+def test_crowds_that_touch_by_a_single_pair_are_joined(spark):
+    # In each plane, two crowds lie 0.3 apart. One member of each leans towards the other crowd:
+    # far enough for a link between the two, but for the last plane.
+    random, axes, groups = np.random.default_rng(4), np.eye(24), []
+    for plane, lean in enumerate([0.055, 0.055, 0.055, 0.055, 0.045]):
+        angles = np.array([0.0] * 150 + [lean, 0.3 - lean] + [0.3] * 120)[:, None]
+        arc = np.cos(angles) * axes[2 * plane] + np.sin(angles) * axes[2 * plane + 1]
+        groups.append(arc + 1e-4 * random.normal(size=arc.shape))
+    vectors = random.permutation(np.concatenate([*groups, groups[0][149:152]]))
+    rows = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    found = embedding_duplicates(rows, Descent(neighbours=4, max_neighbours=8, leaf_size=32))
+    assert found.vectors.where("kept").count() == 6
+    assert bag(found.vectors) == bag(all_pairs_result(vectors, np.zeros(len(vectors))))
