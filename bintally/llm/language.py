@@ -1,7 +1,7 @@
 """Language identification by logistic regression on TF-IDF character n-grams.
 
 Document frequencies are counted over all labelled texts. The weights are fitted on a bounded sample
-by follow-the-regularised-leader, and the temperature on the whole eighth that is set aside.
+by follow-the-regularised-leader, and the temperature on all the others, an eighth or more.
 Prediction and filtering are then one scan without a shuffle, and depend on the text alone.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bintally.llm.arrays import SEGMENT_CHARS, letter_words, segments
 from bintally.llm.ftrl import Ftrl, SoftmaxLearner, log_softmax
-from bintally.llm.sampling import draw_sample, for_calibration
+from bintally.llm.sampling import draw_sample
 from bintally.llm.text import has_letter, text_of
 from bintally.llm.workers import per_text, portions, prepare_workers
 
@@ -153,13 +153,14 @@ def fit_languages(
     prepare_workers(docs.sparkSession)
     rows = docs.select(text_of().alias("text"), F.col("lang").cast("string").alias("label"))
     examples = rows.where((F.col("label") != UNDETERMINED) & has_letter(F.col("text")))
-    sample = draw_sample(examples, max_training_chars, seed).examples
-    if not len(sample):
+    sample = draw_sample(examples, max_training_chars, seed)
+    if not len(sample.examples):
         return LanguageModel(None)
-    classifier = _fit(sample, inverse_document_frequencies(examples), epochs, settings, seed)
+    idf = inverse_document_frequencies(examples)
+    classifier = _fit(sample.examples, idf, epochs, settings, seed)
     model = LanguageModel(docs.sparkSession.sparkContext.broadcast(classifier))
-    set_aside = examples.where(for_calibration(F.col("text")))
-    return replace(model, temperature=_temperature(set_aside, model.classifier))
+    rest = sample.rest(examples).withColumn("weight", sample.weight(F.col("label")))
+    return replace(model, temperature=_temperature(rest, model.classifier))
 
 
 def inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
@@ -205,7 +206,7 @@ def _fit(sample: pa.Table, idf: np.ndarray, epochs: int, settings: Ftrl, seed: i
 
 
 def _temperature(examples: DataFrame, classifier: Broadcast) -> float:
-    """The temperature with the least log loss on the examples; 1 if there are none.
+    """The temperature with the least log loss on the examples by ``weight``; 1 if there are none.
 
     The labels are softened by one wrong label in all (Platt, 1999), or examples that are all
     classified rightly would drive the temperature to 0.
@@ -216,8 +217,9 @@ def _temperature(examples: DataFrame, classifier: Broadcast) -> float:
         for rows, texts in portions(batches):
             labels = [classifier.value.languages.index(x) for x in rows["label"].to_pylist()]
             loss = -log_softmax(classifier.value.logits(texts) / _TEMPERATURES[:, None, None])
-            on_label += loss[:, np.arange(len(texts)), labels].sum(axis=1)
-            on_any += loss.mean(axis=2).sum(axis=1)
+            weights = rows["weight"].to_numpy()
+            on_label += loss[:, np.arange(len(texts)), labels] @ weights
+            on_any += loss.mean(axis=2) @ weights
             count += len(texts)
         yield pa.record_batch(
             {"temperature": _TEMPERATURES, "on_label": on_label, "on_any": on_any, "texts": count}

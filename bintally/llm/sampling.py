@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,31 @@ class Sample(NamedTuple):
 
     examples: pa.Table
     population: dict
+    seed: int
+
+    def rest(self, texts: DataFrame) -> DataFrame:
+        """The rows to calibrate on: all whose ``text`` was not drawn, or is ``for_calibration``."""
+        used = F.broadcast(texts.sparkSession.createDataFrame(self._used().select(["lot"])))
+        return texts.join(used, _lot(self.seed) == used["lot"], "left_anti")
+
+    def weight(self, label: Column) -> Column:
+        """What a row of the ``rest`` counts for, at most 1, so that labels have their true shares.
+
+        The sample takes a greater part of a rare label than of a common one.
+        """
+        used = Counter(self._used()["label"].to_pylist())
+        ratios = {
+            name: count / (count - used[name])
+            for name, count in self.population.items()
+            if count > used[name]
+        }
+        if not ratios:
+            return F.lit(1.0)
+        own = F.create_map(*(F.lit(part) for entry in ratios.items() for part in entry))
+        return F.coalesce(own[label] / max(ratios.values()), F.lit(1.0))
+
+    def _used(self) -> pa.Table:
+        return self.examples.select(["lot", "label"]).filter(pc.invert(self.examples["spare"]))
 
 
 def for_calibration(text: Column) -> Column:
@@ -44,7 +71,7 @@ def draw_sample(
     Copies count once, under their greatest label. Only hashes and lengths are shuffled to choose,
     and the result does not depend on partitioning.
     """
-    lot = F.xxhash64(F.lit(seed), "text").alias("lot")
+    lot = _lot(seed).alias("lot")
     cost, spare = F.length("text") + _ROW_CHARS, for_calibration(F.col("text"))
     priced = texts.withColumns({"lot": lot, "cost": cost, "spare": spare})
     if labels is not None:
@@ -60,6 +87,10 @@ def draw_sample(
         totals={"spent": F.col("cost")},
     )
     # The budget leaves at most max_chars / _ROW_CHARS rows.
-    drawn = F.broadcast(spent.where(F.col("spent") <= share).select("lot", "label"))
+    drawn = F.broadcast(spent.where(F.col("spent") <= share).select("lot", "label", "spare"))
     examples = texts.select(lot, "text").join(drawn, "lot").distinct()
-    return Sample(examples.toArrow().sort_by("lot"), population)
+    return Sample(examples.toArrow().sort_by("lot"), population, seed)
+
+
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "text")

@@ -1,7 +1,7 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
 The network is fitted on a bounded sample of the labelled texts. The thresholds are calibrated on
-the whole eighth of them that is set aside. Scoring and filtering are then one scan without a
+all the others, which are an eighth or more. Scoring and filtering are then one scan without a
 shuffle. A score depends on the text alone; the language only picks the threshold.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bintally.llm.convnet import ConvNet, ConvSettings
-from bintally.llm.sampling import Sample, draw_sample, for_calibration
+from bintally.llm.sampling import Sample, draw_sample
 from bintally.llm.tables import few_rows, totals_by
 from bintally.llm.text import has_letter, text_of
 from bintally.llm.workers import per_text, portions, prepare_workers
@@ -27,6 +27,7 @@ MAX_THRESHOLDS = 10_000
 _CANDIDATE_THRESHOLDS = tuple(step / 20 for step in range(1, 20))
 # The errors that a language must save for its threshold to move across the whole scale.
 _INERTIA = 5.0
+_WEIGHT_PARTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -96,21 +97,28 @@ def fit_toxicity(
         return ToxicityModel(None, default_threshold, {})
     network = docs.sparkSession.sparkContext.broadcast(_fitted_network(sample, settings))
     model = ToxicityModel(network, default_threshold, {})
-    set_aside = texts.where(for_calibration(F.col("text")))
-    scored = set_aside.withColumn("score", model.score(F.col("text"))).join(marks, "doc_id")
-    return replace(model, thresholds=calibrate_thresholds(scored, default_threshold))
+    scored = sample.rest(texts).withColumn("score", model.score(F.col("text")))
+    labelled = scored.join(marks, "doc_id").withColumn("weight", sample.weight(F.col("label")))
+    return replace(model, thresholds=calibrate_thresholds(labelled, default_threshold))
 
 
 def calibrate_thresholds(scored: DataFrame, default: float) -> dict[str, float]:
     """The cheapest threshold for each ``lang``, from rows with a ``score`` and a 0 or 1 ``label``.
 
     Leaving the default has a cost too, so a language with few labels stays near it. Of equally
-    cheap thresholds the lowest is taken. Languages that keep the default are left out.
+    cheap thresholds the lowest is taken. Languages that keep the default are left out. If there is
+    a column ``weight``, each error counts for that much.
     """
+    weight = F.col("weight") if "weight" in scored.columns else F.lit(1)
+
+    def amount(chosen: Column) -> Column:
+        # Whole numbers sum to the same in any order, so equal costs stay equal.
+        parts = F.ceil(weight * _WEIGHT_PARTS)
+        return F.sum(F.when(chosen, parts).otherwise(0)) / _WEIGHT_PARTS
 
     def cost(threshold: float) -> Column:
         rejected, toxic = F.col("score") >= threshold, F.col("label") == 1
-        false_alarms, misses = F.count_if(rejected & ~toxic), F.count_if(~rejected & toxic)
+        false_alarms, misses = amount(rejected & ~toxic), amount(~rejected & toxic)
         errors = default * false_alarms + (1 - default) * misses
         total = errors + _INERTIA * abs(threshold - default)
         return F.struct(total.alias("cost"), F.lit(threshold).alias("threshold"))

@@ -96,3 +96,12 @@ def test_the_l1_penalty_leaves_idle_features_without_a_weight():
         learner.learn(np.array([label, chance.randrange(2, 200)]), np.ones(2, np.float32), label)
     features, weights = learner.sparse_weights()
     assert features.tolist() == weights.argmax(axis=1).tolist() == [0, 1]
+
+
+def test_the_temperature_is_chosen_on_all_texts_that_were_not_fitted_on(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(
+        "bintally.llm.language._temperature", lambda rows, _: seen.extend(records(rows))
+    )
+    fit_languages(documents(spark, rows_of(6, 600, 20)), max_training_chars=20_000)
+    assert 500 < len(seen) < 600

@@ -97,3 +97,22 @@ def test_a_wide_filter_learns_a_phrase_of_words_that_are_harmless_apart():
     network.fit(network.settings.word_rows(texts), labels)
     texts, labels = examples(1, 200)
     assert ((network.probabilities(texts) >= 0.5) == labels).mean() >= 0.95
+
+
+def test_thresholds_are_calibrated_on_all_texts_that_were_not_fitted_on(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(
+        "bintally.llm.toxicity.calibrate_thresholds", lambda rows, _: seen.extend(records(rows))
+    )
+    labels = table(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(400)])
+    fit_toxicity(documents(spark, labelled_rows(0, 400)), labels, max_training_chars=60_000)
+    assert 280 < len(seen) < 400
+    toxic = sum(row["weight"] for row in seen if row["label"])
+    assert toxic / sum(row["weight"] for row in seen) == pytest.approx(1 / 4)
+
+
+def test_errors_count_by_their_weight(spark):
+    rows = [("aa", 0.62, 0, 0.125)] * 160 + [("aa", 0.62, 1, 1.0)] * 20
+    scored = table(spark, "lang string, score double, label int, weight double", rows)
+    assert calibrate_thresholds(scored, 0.3) == {}
+    assert calibrate_thresholds(scored.drop("weight"), 0.3) == {"aa": 0.65}
