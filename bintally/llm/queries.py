@@ -11,12 +11,14 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bintally.llm.best_fit import BestFit, pack_best_fit
 from bintally.llm.embedding_dedup import Descent, embedding_duplicates
 from bintally.llm.html_text import extract_main_text
 from bintally.llm.language import fit_languages
 from bintally.llm.minhash import MinHash, near_duplicates
 from bintally.llm.mixing import Mix, mix_sources
-from bintally.llm.packing import cut_documents, pack_pieces
+from bintally.llm.packing import pack_pieces
+from bintally.llm.pieces import cut_documents
 from bintally.llm.quality import score_quality
 from bintally.llm.tables import totals_by
 from bintally.llm.text import text_of
@@ -135,3 +137,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = cut_documents(read_table(spark, data_dir, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(stashed(pieces.select("doc_id", "start", "length", checksum, "doc_tokens")))
+
+
+def best_fit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same without cutting any document that fits a sequence. Each ends with the id 2."""
+    docs, method = read_table(spark, data_dir, "documents"), BestFit(capacity=1024)
+    pieces = cut_documents(docs, method.capacity, end_id=2, short_piece_first=True).select(
+        "doc_id",
+        F.ceil(F.col("start") / method.capacity).cast("int").alias("piece"),
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+    )
+    return pack_best_fit(pieces, method, short_pieces=docs.count())

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from bintally.llm.packing import ID_TYPE, assemble_sequences, cut_documents, pack_pieces, plan_packs
+from bintally.llm.packing import pack_pieces, plan_packs
+from bintally.llm.pieces import ID_TYPE, assemble_sequences, cut_documents
 from bintally.llm.tokenizer import default_tokenizer_file
 from tests.llm.corpus import ODD_DOCUMENTS, documents, made_up_text, with_clashing_columns
 from tests.support import bag, records, table

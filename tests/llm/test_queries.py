@@ -6,6 +6,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -113,3 +114,14 @@ def test_packing_covers_every_token_with_little_padding(spark, data_dir, token_i
         covered[piece["doc_id"]] += piece["length"]
     assert covered == {n: len(ids) + 1 for n, ids in token_ids.items()}
     assert covered.total() >= 0.99 * 1024 * len({piece["sequence_id"] for piece in pieces})
+
+
+def test_best_fit_cuts_only_long_documents_and_wastes_little(spark, data_dir, token_ids):
+    pieces, expected = queries.best_fit_documents(spark, data_dir), []
+    for doc_id, own in token_ids.items():
+        ids = np.array([*own, 2], "<u4")
+        cuts = pairwise([0, *reversed(range(len(ids), 0, -1024))])
+        expected += [(doc_id, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(cuts)]
+    assert bag(pieces.drop("sequence_id", "offset")) == bag(expected)
+    sequences = pieces.select("sequence_id").distinct().count()
+    assert sum(piece[3] for piece in expected) >= 0.995 * 1024 * sequences
