@@ -9,6 +9,21 @@ class FeedError(CampaignError):
     """An input is incomplete or cannot be read."""
 
 
+class MalformedFileError(FeedError):
+    """A CSV file is damaged. ``record_no`` counts its records from 1 after the header."""
+
+    _FAULTS = {
+        "open_quote": "has a quote that is not closed at the end of its field",
+        "long_record": "has more fields than the header",
+        "other_header": "shows that the files differ in their headers",
+    }
+
+    def __init__(self, file: str, record_no: int, fault: str) -> None:
+        record = f"record {record_no}" if record_no else "the header"
+        super().__init__(f"{record} of {file} {self._FAULTS[fault]}")
+        self.file, self.record_no, self.fault = file, record_no, fault
+
+
 class EmptyInputError(CampaignError):
     """There is nothing to plan a count for."""
 
@@ -18,8 +33,20 @@ class OngoingAuditError(CampaignError):
 
 
 class BaselineError(CampaignError):
-    """The state folder does not tell when the campaign began."""
+    """A baseline is missing, in the way, or not what it should be."""
 
 
 class PublishError(CampaignError):
     """A task could not be handed over."""
+
+
+class StateBusyError(CampaignError):
+    """Another run is writing to the folder."""
+
+
+class SettingsError(CampaignError):
+    """The run's settings are not those with which the state was filled."""
+
+
+class BackupError(CampaignError):
+    """There is no backup to restore."""

@@ -1,32 +1,57 @@
 """Files and folders on any file system that Spark can reach.
 
-Only names pass through here, never rows. No output is ever deleted: one that is replaced
-moves to a ``_replaced`` folder beside it, where the site's retention rules can expire it.
+Only names and small records pass through here, never rows. No output is ever deleted: one that is
+replaced moves to a ``_replaced`` folder beside it, where the site's retention rules can expire it.
 """
 
 from __future__ import annotations
 
+import copy
+import json
 import uuid
 from collections.abc import Callable
+from contextlib import closing
+from datetime import datetime, timezone
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter, SparkSession
 
 # The file that marks a folder as written to the end, and the option that has a writer leave it.
 FINISHED_MARKER = "_SUCCESS"
 LEAVE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+DRAFTS, REPLACED = "_drafts", "_replaced"
+
 # A draft takes its output's name with this suffix once it is complete.
-_DRAFTS, _READY = "_drafts", ".ready"
+_READY = ".ready"
 
 
 class Location:
-    """A path on the session's Hadoop file systems, which need not exist yet."""
+    """A path on the session's Hadoop file systems, which need not exist yet.
+
+    Attributes:
+        guard: Called before any write at or below the path takes effect, which it may refuse.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, guard: Callable[[], None] = lambda: None
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.guard = guard
+
+    def guarded(self, guard: Callable[[], None]) -> Location:
+        """The same path under a further guard."""
+
+        def both() -> None:
+            self.guard()
+            guard()
+
+        same = copy.copy(self)
+        same.guard = both
+        return same
 
     @cached_property
     def hadoop_path(self) -> JavaObject:
@@ -36,8 +61,12 @@ class Location:
     def file_system(self) -> JavaObject:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self.guard)
 
     def __str__(self) -> str:
         return self.path
@@ -61,23 +90,61 @@ class Location:
         return (self / FINISHED_MARKER).exists()
 
     def mark_finished(self) -> None:
+        self.guard()
         self.file_system.createNewFile((self / FINISHED_MARKER).hadoop_path)
 
     def size(self) -> int:
         """The bytes in this file or folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
+    def modified_at(self) -> datetime:
+        """When this file was last written, on the storage's clock."""
+        millis = self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        try:
+            with closing(self.file_system.open(self.hadoop_path)) as stream:
+                return bytes(stream.readAllBytes())
+        except Py4JJavaError as error:
+            raise OSError(f"could not read {self}") from error
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create or overwrite a small file."""
+        self.guard()
+        with closing(self.file_system.create(self.hadoop_path, True)) as stream:
+            stream.write(content)
+
+    def read_json(self) -> dict | list:
+        return json.loads(self.read_bytes())
+
+    def write_json(self, value: dict | list) -> None:
+        self.write_bytes(json.dumps(value, ensure_ascii=False, indent=1).encode())
+
     def move_to(self, target: Location) -> None:
         """Rename this entry to a path that is still free."""
+        target.guard()
         if target.exists():
             raise FileExistsError(target.path)
         self.file_system.mkdirs(target.hadoop_path.getParent())
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
-    def put(self, name: str, writer: DataFrameWriter) -> Location:
-        """Make the writer's files the whole content of the entry ``name``."""
-        return self.put_with(name, writer.option(LEAVE_MARKER, False).save)
+    def put(
+        self, name: str, writer: DataFrameWriter, approve: Callable[[Location], None] | None = None
+    ) -> Location:
+        """Make the writer's files the whole content of the entry ``name``.
+
+        ``approve`` is shown the written draft first. It may add files to it, or raise to refuse it.
+        """
+
+        def save(path: str) -> None:
+            writer.option(LEAVE_MARKER, False).save(path)
+            if approve:
+                approve(Location(self.spark, path))
+
+        return self.put_with(name, save)
 
     def put_with(self, name: str, save: Callable[[str], None]) -> Location:
         """Make what ``save`` writes to a new path the whole content of the entry ``name``.
@@ -87,9 +154,9 @@ class Location:
         between the moves is completed by the next ``output`` or ``put``.
         """
         self._install(name)
-        draft = self / _DRAFTS / f"{name}.{uuid.uuid4().hex}"
+        draft = self / DRAFTS / f"{name}.{uuid.uuid4().hex}"
         save(draft.path)
-        draft.move_to(self / _DRAFTS / (name + _READY))
+        draft.move_to(self / DRAFTS / (name + _READY))
         self._install(name)
         return self / name
 
@@ -114,6 +181,11 @@ class Location:
             self._install(name)
         return self / name
 
+    def retire(self, name: str) -> None:
+        """Move the entry ``name`` out of the way, if there is one."""
+        if (self / name).exists():
+            (self / name).move_to(self / REPLACED / f"{name}.{uuid.uuid4().hex}")
+
     def recover(self) -> None:
         """Restore all entries that a stopped job was replacing."""
         for name in self._ready_names():
@@ -125,14 +197,13 @@ class Location:
             self._install(name)
 
     def _ready_names(self) -> list[str]:
-        return [ready.removesuffix(_READY) for ready in (self / _DRAFTS).names(f"*{_READY}")]
+        return [ready.removesuffix(_READY) for ready in (self / DRAFTS).names(f"*{_READY}")]
 
     def _install(self, name: str) -> None:
-        ready, target = self / _DRAFTS / (name + _READY), self / name
+        ready, target = self / DRAFTS / (name + _READY), self / name
         if not ready.exists():
             return
-        if target.exists():
-            target.move_to(self / "_replaced" / f"{name}.{uuid.uuid4().hex}")
+        self.retire(name)
         ready.move_to(target)
         if not target.is_file():
             target.mark_finished()

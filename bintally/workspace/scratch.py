@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bintally.errors import CampaignError
 from bintally.workspace.locations import Location
 
+# The table behind each DataFrame that ``stashed`` has returned.
+_stashes: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -49,9 +53,19 @@ def stashed(rows: DataFrame) -> DataFrame:
     """Compute the rows now into a scratch Parquet table, and read them from there.
 
     Unlike a checkpoint, the table can be read by column and has a true size, by which Spark
-    decides whether to broadcast it. It goes away when the application ends.
+    decides whether to broadcast it. It goes away when it is released or the application ends.
     """
     table = scratch_folder(rows.sparkSession)
     rows.write.mode("errorifexists").parquet(table.path)
     table.file_system.deleteOnExit(table.hadoop_path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+    stash = rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+    _stashes[stash] = table
+    return stash
+
+
+def release(*stashes: DataFrame) -> None:
+    """Remove tables that ``stashed`` made, once nothing that derives from them will be read."""
+    for stash in stashes:
+        table = _stashes.pop(stash)
+        table.file_system.cancelDeleteOnExit(table.hadoop_path)
+        table.file_system.delete(table.hadoop_path, True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bintally.errors import CampaignError
 from bintally.workspace.locations import Location
-from bintally.workspace.scratch import scratch_folder, stashed
+from bintally.workspace.scratch import release, scratch_folder, stashed
 from bintally.workspace.tables import DatedLog, KeyedTable, write_table
 from tests.support import arrow_table, bag, table
 
@@ -144,6 +144,15 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_a_scratch_table_can_be_released(spark, folder):
+    stash, output = stashed(spark.range(3)), write_table(spark.range(3), folder, "output")
+    files = [Location(spark, rows.inputFiles()[0]) for rows in (stash, output)]
+    release(stash)
+    with pytest.raises(KeyError):
+        release(output)
+    assert [file.exists() for file in files] == [False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
