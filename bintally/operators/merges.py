@@ -2,7 +2,7 @@
 
 Every merge writes only the rows that change, and changes nothing when it is run again, so a job
 that stopped can simply be repeated. ``order`` names the columns that tell which of two fetched
-records was received first, and ``part`` is a condition that confines the reading of a table.
+records was received first, and ``part`` names the keys to read if the caller has them at hand.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from bintally.functions.numbers import quantity_sum
 from bintally.operators.cycles import CYCLE_COLUMNS
 from bintally.operators.joins import having_key_in
 from bintally.operators.ordering import runs, scan_groups
+from bintally.workspace.key_index import Keys
 from bintally.workspace.scratch import stashed
 from bintally.workspace.tables import DatedLog, KeyedTable
 
@@ -42,6 +43,18 @@ def _stored_order(order: Sequence[str]) -> Column:
     return F.struct(*(F.col("stored")[name].alias(name) for name in order))
 
 
+def later_records(table: KeyedTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The last fetched record of each key, unless a later one is stored already.
+
+    The row that it would replace is given as the struct ``stored``.
+    """
+    values = [name for name in table.columns if name not in (*table.key, *order)]
+    last = F.max(F.struct(*order, *values)).alias("last")
+    latest = records.groupBy(table.key).agg(last).select(*table.key, "last.*")
+    compared = _beside_stored(latest, table.read(table.part_with(records)), table.key, "left")
+    return compared.where(F.struct(*order) > _stored_order(order))
+
+
 def upsert_latest(table: KeyedTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
     """Store the last fetched record of each key, unless a later one is stored already.
 
@@ -49,14 +62,10 @@ def upsert_latest(table: KeyedTable, records: DataFrame, order: Sequence[str]) -
     the keys whose values changed, with the ``outcome`` inserted or updated.
     """
     values = [name for name in table.columns if name not in (*table.key, *order)]
-    last = F.max(F.struct(*order, *values)).alias("last")
-    latest = records.groupBy(table.key).agg(last).select(*table.key, "last.*")
-    before = table.read()
-    compared = _beside_stored(latest, before, table.key, "left")
-    written = table.upsert(compared.where(F.struct(*order) > _stored_order(order)))
+    changes = stashed(later_records(table, records, order))
+    table.upsert(changes)
     outcome = F.when(F.isnull("stored"), "inserted").when(_differs(values), "updated")
-    outcomes = _beside_stored(written, before, table.key, "left")
-    return outcomes.select(*table.key, outcome.alias("outcome")).dropna(subset="outcome")
+    return changes.select(*table.key, outcome.alias("outcome")).dropna(subset="outcome")
 
 
 def earlier_records(table: KeyedTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -72,17 +81,19 @@ def earlier_records(table: KeyedTable, records: DataFrame, order: Sequence[str])
 
 
 def raise_times(
-    table: KeyedTable, rows: DataFrame, times: Sequence[str], part: Column | None = None
+    table: KeyedTable, rows: DataFrame, times: Sequence[str], part: Keys | None = None
 ) -> None:
     """Store each key's row if it has a later time in any of the columns. No time ever falls."""
     latest = {time: F.greatest(time, F.col("stored")[time]) for time in times}
-    raised = _beside_stored(rows, table.read(part), table.key, "left").withColumns(latest)
+    stored = table.read(part or table.part_with(rows))
+    raised = _beside_stored(rows, stored, table.key, "left").withColumns(latest)
     table.upsert(raised.where(_differs(times)))
 
 
-def keep_first_lines(table: KeyedTable, counts: DataFrame, part: Column | None = None) -> None:
+def keep_first_lines(table: KeyedTable, counts: DataFrame, part: Keys | None = None) -> None:
     """Store each count that is new, or that a line from earlier in the export now retimes."""
-    compared = _beside_stored(counts, table.read(part), table.key, "left")
+    stored = table.read(part or table.part_with(counts))
+    compared = _beside_stored(counts, stored, table.key, "left")
     is_earlier = F.col("first_line_no") < F.col("stored.first_line_no")
     table.upsert(compared.where(F.isnull("stored") | is_earlier))
 

@@ -20,6 +20,7 @@ from bintally.plans import (
     steps,
     stock,
     tasks,
+    timeline,
     upkeep,
 )
 
@@ -34,6 +35,7 @@ _MODULES = (
     progress,
     findings,
     stock,
+    timeline,
     handling,
     predictions,
     steps,

@@ -10,6 +10,7 @@ from bintally.operators import activity, cycles, groups, merges, planning
 from bintally.operators.joins import having_key_in
 from bintally.plans.warehouse import Warehouse
 from bintally.streaming.job import StreamJob
+from bintally.workspace.key_index import Keys
 from bintally.workspace.locations import Location
 from bintally.workspace.tables import KeyedTable
 
@@ -140,7 +141,7 @@ class NextBins(_SiteJob):
         """The list after the last batch."""
         return self._selection.read()
 
-    def _queued(self, members: DataFrame, part: Column | None) -> DataFrame:
+    def _queued(self, members: DataFrame, part: Keys | None) -> DataFrame:
         """Some bins of the group with their activity date and tier, which is null if not due."""
         times, all_counts = _activity_table(self.folder), _counts_table(self.folder)
         counts = cycles.lines_of_audits(all_counts.read(part), self._warehouse.audits)

@@ -1,4 +1,7 @@
-"""Parquet tables that jobs keep from one run or batch to the next. Each has a single writer."""
+"""Parquet tables that jobs keep from one run or batch to the next.
+
+Each must have one writer at a time, which a ``Lease`` on its folder ensures.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +11,13 @@ import secrets
 from collections import Counter
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
+from bintally.workspace import key_index
+from bintally.workspace.key_index import FileRange, Keys
 from bintally.workspace.locations import LEAVE_MARKER, Location
 
 log = logging.getLogger(__name__)
@@ -24,8 +27,10 @@ Dates = set[date | None]
 _WHOLE, _CHANGES, _SINCE = "whole", "changes", "since"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# So many values of a key are turned into a filter, of at most so many ranges.
-_MOST_VALUES, _MOST_RANGES = 4096, 32
+_INDEX = "_index.json"
+
+# A table below the first size is read whole, and a commit above the second gets an index.
+_LOOKUP_BYTES, _INDEX_BYTES = 1 << 20, 4 << 20
 
 # A date's files are merged into ones of the second size while they average less than the first.
 _SMALL_FILE_BYTES, _MERGED_FILE_BYTES = 16 << 20, 128 << 20
@@ -50,12 +55,14 @@ class KeyedTable:
     counts only once it is finished. A job that stops midway thus leaves the previous state
     readable, and a DataFrame from ``read`` keeps showing the state in which it was made.
 
-    Files are sorted by the first column of the key, so a filter on it skips the rest of them. It
-    should be a number or a name, for which Parquet always keeps statistics. Small commits are
-    merged with each other, and a large one is rewritten only when the later ones rival its size.
+    Rows can be looked up by the first column of the key, if that is an integer or a name. Files are
+    sorted by it, and those of a large commit hold separate ranges of it, as ``key_index`` needs.
+    Small commits are merged with each other, and a large one is rewritten only when the later ones
+    rival its size.
 
     Args:
         grows_only: Whether the caller never writes a key twice, so that reading needs no shuffle.
+        file_rows: The most rows in a file.
     """
 
     def __init__(
@@ -65,12 +72,14 @@ class KeyedTable:
         key: Sequence[str],
         compact_after: int = 10,
         grows_only: bool = False,
+        file_rows: int = 2_000_000,
     ) -> None:
         self.folder = folder
         self.key = list(key)
         self._schema = StructType.fromDDL(schema)
         self._compact_after = compact_after
         self._grows_only = grows_only
+        self._file_rows = file_rows
 
     @property
     def columns(self) -> list[str]:
@@ -79,23 +88,20 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._live_commits())
 
-    def read(self, part: Column | None = None) -> DataFrame:
-        """The present rows, or only those whose key meets a condition."""
-        return self._merged(self._live_commits(), F.lit(True) if part is None else part)
+    def read(self, part: Keys | Column | None = None) -> DataFrame:
+        """The present rows: all, those whose key meets a condition, or at least those of a part."""
+        commits = self._live_commits()
+        if isinstance(part, Keys) and all(self._is_tiny(commit) for commit in commits):
+            part = None
+        return self._merged(commits, part)
 
-    def part_with(self, rows: DataFrame) -> Column:
-        """A condition for ``read`` that holds at least for the keys of these rows.
+    def part_with(self, rows: DataFrame) -> Keys:
+        """The part, of this and any table whose key begins alike, with the keys of these rows."""
+        return Keys(rows, self.key[0])
 
-        It can be pushed into the scan. Rows with very many keys touch most of the table anyway,
-        and get a condition that always holds.
-        """
-        leading = F.col(self.key[0])
-        found = rows.select(leading).dropna().distinct().limit(_MOST_VALUES + 1).collect()
-        if len(found) > _MOST_VALUES:
-            return F.lit(True)
-        values, step = sorted(row[0] for row in found), math.ceil(len(found) / _MOST_RANGES)
-        runs = (values[at : at + step] for at in range(0, len(values), step or 1))
-        return reduce(or_, (leading.between(run[0], run[-1]) for run in runs), F.lit(False))
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """Exactly the present rows whose key begins as that of one of these."""
+        return self.read(self.part_with(rows)).join(rows, self.key[0], "left_semi")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
@@ -118,43 +124,71 @@ class KeyedTable:
         sizes, first = [(self.folder / commit).size() for commit in commits], len(commits) - 2
         while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
-        rows = self._merged(commits[first:], F.lit(True)).repartitionByRange(*self.key)
+        rows = self._merged(commits[first:], None).repartitionByRange(*self.key)
         self._commit(rows, f"{_SINCE}-{commits[first].partition('-')[0]}")
 
     def _live_commits(self) -> list[str]:
         """``<n>-whole`` supersedes all earlier commits, and ``<n>-since-<k>`` those from k on."""
         live = []
-        for name in self.folder.finished_names():
+        for name in self.folder.finished_names("[0-9]*"):
             _, kind, *since = name.split("-")
             if kind != _CHANGES:
                 live = [earlier for earlier in live if since and earlier < since[0]]
             live.append(name)
         return live
 
-    def _scan(self, *commits: str) -> DataFrame:
-        paths = [f"{self.folder}/{commit}" for commit in commits]
-        return self.folder.spark.read.schema(self._schema).parquet(*paths)
-
-    def _merged(self, commits: Sequence[str], part: Column) -> DataFrame:
+    def _is_tiny(self, commit: str) -> bool:
+        folder = self.folder / commit
+        return not (folder / _INDEX).exists() and folder.size() < _LOOKUP_BYTES
+
+    def _paths(self, commit: str, part: Keys | Column | None) -> list[str]:
+        folder = self.folder / commit
+        if not (isinstance(part, Keys) and (folder / _INDEX).exists()):
+            return [folder.path]
+        ranges = [FileRange(*entry) for entry in (folder / _INDEX).read_json()]
+        return [f"{folder}/{name}" for name in part.files_among(ranges)]
+
+    def _scan(self, commits: Sequence[str], part: Keys | Column | None = None) -> DataFrame:
+        paths = [path for commit in commits for path in self._paths(commit, part)]
+        reader = self.folder.spark.read.schema(self._schema).options(**key_index.READ_OPTIONS)
+        rows = reader.parquet(*paths)
+        if part is None:
+            return rows
+        return rows.where(part.condition if isinstance(part, Keys) else part)
+
+    def _merged(self, commits: Sequence[str], part: Keys | Column | None) -> DataFrame:
         """Each key's last row. Only the commits after the first are shuffled to find it."""
         if self._grows_only or len(commits) < 2:
-            return self._scan(*commits).where(part)
-        base, later = self._scan(commits[0]).where(part), self._scan(*commits[1:]).where(part)
-        changes = later if len(commits) == 2 else self._last_rows(commits[1:], part)
+            return self._scan(commits, part)
+        base, later = self._scan(commits[:1], part), self._scan(commits[1:], part)
+        changes = later if len(commits) == 2 else self._last_rows(later)
         return base.join(later, self.key, "left_anti").unionByName(changes).select(self.columns)
 
-    def _last_rows(self, commits: Sequence[str], part: Column) -> DataFrame:
-        tagged = (self._scan(commit).withColumn("_commit", F.lit(commit)) for commit in commits)
-        last = F.max_by(F.struct(*self.columns), "_commit").alias("row")
-        rows = reduce(DataFrame.unionByName, tagged).where(part)
-        return rows.groupBy(self.key).agg(last).select("row.*")
+    def _last_rows(self, scanned: DataFrame) -> DataFrame:
+        """Commits are numbered at a fixed width, so the path of a later one sorts last."""
+        last = F.max_by(F.struct(*self.columns), "_metadata.file_path").alias("row")
+        return scanned.groupBy(self.key).agg(last).select("row.*")
 
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
+        commit, leading = self._write(rows, kind), self._schema[self.key[0]]
+        can_index = isinstance(leading.dataType, IntegralType | StringType)
+        if can_index and (self.folder / commit).size() > _INDEX_BYTES:
+            ranges = key_index.file_ranges(self._scan([commit]), leading.name)
+            if key_index.overlap(ranges):
+                commit = self._write(self._scan([commit]).repartitionByRange(*self.key), kind)
+                ranges = key_index.file_ranges(self._scan([commit]), leading.name)
+            (self.folder / commit / _INDEX).write_json(ranges)
+        (self.folder / commit).mark_finished()
+        return self._scan([commit])
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        """Write the next commit, which does not count yet, and return its name."""
         taken = [int(name.partition("-")[0]) for name in self.folder.names("[0-9]*")]
         commit = f"{max(taken, default=0) + 1:010d}-{kind}"
         writer = rows.select(self.columns).to(self._schema).sortWithinPartitions(self.key[0]).write
-        writer.option(LEAVE_MARKER, True).parquet(f"{self.folder}/{commit}")
-        return self._scan(commit)
+        options = {LEAVE_MARKER: False, "maxRecordsPerFile": self._file_rows}
+        writer.options(**options, **key_index.WRITE_OPTIONS).parquet(f"{self.folder}/{commit}")
+        return commit
 
 
 class DatedLog:
@@ -216,6 +250,7 @@ class DatedLog:
 
     def append(self, rows: DataFrame) -> None:
         """Store rows that are known to be new. A busy date is spread over several tasks."""
+        self.folder.guard()
         self.folder.complete_replacements()
         balanced = rows.select(self._schema.names).hint("rebalance", self._divided_by)
         options = {

@@ -17,6 +17,7 @@ from bintally.plans import (
     steps_sql,
     stock_sql,
     tasks_sql,
+    timeline_sql,
     upkeep_sql,
     warehouse_sql,
 )
@@ -26,6 +27,8 @@ from tests.support import assert_matches_sql, sample_data, write_feeds
 JOB_SQL = {
     "campaign_first_run": campaign_sql.FIRST_RUN_TASKS_SQL,
     "campaign_incremental_run": incremental_sql.REPORT_AFTER_FETCHES_SQL,
+    "bin_timeline": timeline_sql.BIN_TIMELINE_SQL,
+    "selected_bin_timelines": timeline_sql.SELECTED_BIN_TIMELINES_SQL,
     "campaign_count_statement": findings_sql.COUNT_STATEMENT_SQL,
     "inventory_snapshot": reports_sql.INVENTORY_SNAPSHOT_SQL,
     "bin_list": reports_sql.BIN_LIST_SQL,
@@ -117,7 +120,7 @@ STEP_SQL = {
     "nest_task_bins": steps_sql.TASK_CONTAINERS_SQL,
 }
 
-NEED_INPUT = ("campaign_first_run", "bin_list", "activity_report")
+NEED_INPUT = ("campaign_first_run", "campaign_incremental_run", "bin_list", "activity_report")
 
 
 @pytest.mark.parametrize("name", JOB_SQL)
