@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bintally.functions.csv import field_text
 from bintally.functions.numbers import whole_count
 from bintally.functions.text import empty_as_null
-from bintally.sources.csv_files import csv_writer, scan_csv
-from bintally.sources.layouts import CsvLayout
+from bintally.sources.csv_files import csv_writer
+from bintally.sources.csv_records import read_records
 from bintally.workspace.locations import Location
 
 # The most rows that the import accepts in one file, for each kind of import.
@@ -32,14 +33,15 @@ def export_import_batches(rows: DataFrame, kind: str, folder: Location) -> Locat
 
 def import_manifest(kind: str, folder: Location) -> DataFrame:
     """One row of control totals, taken from the written files of a kind that has a ``bin``."""
-    records = scan_csv(folder / kind, CsvLayout(kind, {"bin": "bin"}))
-    per_file = records.groupBy(F.input_file_name()).count()
-    bin_count = records.agg(F.count_distinct(empty_as_null("bin"))).scalar()
+    headers, records, files = read_records(folder / kind, ["bin"])
+    per_file = records.groupBy("file_no").count()
+    bins = records.select(field_text(F.get("fields", headers.index("bin"))).alias("bin"))
+    bin_count = bins.agg(F.count_distinct(empty_as_null("bin"))).scalar()
     return per_file.agg(F.sum("count").alias("rows"), F.max("count").alias("most")).select(
         F.lit(kind).alias("import_kind"),
         F.lit(ROW_LIMITS[kind]).cast("long").alias("row_limit"),
         whole_count("rows").alias("row_count"),
         bin_count.alias("bin_count"),
-        F.lit(len(records.inputFiles())).cast("long").alias("file_count"),
+        F.lit(len(files)).cast("long").alias("file_count"),
         whole_count("most").alias("largest_file_rows"),
     )

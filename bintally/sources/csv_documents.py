@@ -2,8 +2,7 @@
 
 Every document has its own header and column order, and may be cut short or not be CSV at all, so
 Spark's CSV reader does not apply. The documents are split by regular expressions where they lie,
-without a shuffle. All quantifiers are possessive: matching takes linear time and constant stack,
-however long a document or a field is.
+without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bintally.functions.csv import FIELD, IN_QUOTES, split_fields
 from bintally.functions.numbers import parse_quantity
 from bintally.functions.text import stripped
 from bintally.functions.times import parse_instant
@@ -20,22 +20,13 @@ from bintally.sources.layouts import AUDIT_EXPORT, INVENTORY, CsvLayout
 AUDIT_KIND = "Audit"
 INVENTORY_KIND = "Container Inventory"
 
-# A quote opens a field only as its first character; elsewhere it is text, as a lone CR is.
-_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z'
-
-
-def _fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quoted_way = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted_way).otherwise(F.split(record, ","))
+_RECORD = rf"(?:\A\x{{FEFF}})?+({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+_ENDS_IN_QUOTES = rf'\A(?:{FIELD},)*+"{IN_QUOTES}\z'
 
 
 def _value(field: Column) -> Column:
     """The text that a field stands for, or null if it is empty."""
-    parts = rf'(?s)\A"({_IN_QUOTES})"?(.*)'
+    parts = rf'(?s)\A"({IN_QUOTES})"?(.*)'
     in_quotes = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(in_quotes, F.regexp_extract(field, parts, 2))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
@@ -47,7 +38,7 @@ def _examined(documents: DataFrame) -> DataFrame:
     required = F.when(
         F.col("export_kind") == AUDIT_KIND, F.lit(AUDIT_EXPORT.required_headers)
     ).otherwise(F.lit(INVENTORY.required_headers))
-    widest = F.array_max(F.transform(records, lambda record: F.array_size(_fields(record))))
+    widest = F.array_max(F.transform(records, lambda record: F.array_size(split_fields(record))))
     verdict = (
         F.when(header.isNull(), "empty")
         .when(F.try_element_at(records, F.lit(-1)).rlike(_ENDS_IN_QUOTES), "open_quote")
@@ -58,7 +49,7 @@ def _examined(documents: DataFrame) -> DataFrame:
     lines = F.regexp_extract_all("body", F.lit(_RECORD), 1)
     return (
         documents.withColumn("records", F.array_remove(lines, ""))
-        .withColumn("header", F.transform(_fields(F.get(records, 0)), _value))
+        .withColumn("header", F.transform(split_fields(F.get(records, 0)), _value))
         .withColumn("verdict", verdict)
     )
 
@@ -91,7 +82,7 @@ def document_records(documents: DataFrame, kind: str, layout: CsvLayout) -> Data
         .select("document_id", "verdict", "records", *places)
         .select("*", F.posexplode(sound_records).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", split_fields(F.col("record")))
         .select(
             "document_id",
             F.col("record_no").cast("long"),

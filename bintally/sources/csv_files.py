@@ -3,23 +3,23 @@
 Nothing is inferred or trimmed: ``007`` and ``NA`` stay names, and padding, quotes and line breaks
 survive. An empty field is null and a quoted empty field is the empty text.
 
-A path is a file or a folder of files with the same header. Since a field may hold a line break, a
-file is read by one task; large tables must come as many files, as Spark writes them.
+A path is a file or a folder of files with the same header. What comes from outside is read through
+``csv_records``, which refuses a damaged file and spreads a large one over many tasks.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from bintally.errors import FeedError
+from bintally.functions.csv import field_text
 from bintally.functions.numbers import QUANTITY, parse_quantity
 from bintally.functions.times import parse_date
+from bintally.sources.csv_records import read_records
 from bintally.sources.layouts import AUDIT_EXPORT, CsvLayout
 from bintally.workspace.locations import Location
 
@@ -33,27 +33,36 @@ _WRITE_OPTIONS = {
 # With a null marker that no file holds, the reader no longer takes a quoted empty field for null.
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
 
-# monotonically_increasing_id counts the rows of a task in its lower 33 bits.
-_ROW_BITS = 33
-
 
 def csv_writer(rows: DataFrame, layout: CsvLayout | None = None) -> DataFrameWriter:
     """A writer for the rows under the layout's headers. Other columns keep their names."""
     return rows.toDF(*_headers_of(rows, layout)).write.format("csv").options(**_WRITE_OPTIONS)
 
 
-def write_csv(rows: DataFrame, folder: Location, layout: CsvLayout) -> DataFrame:
+def write_csv(
+    rows: DataFrame,
+    folder: Location,
+    layout: CsvLayout,
+    approve: Callable[[Location, DataFrame], None] | None = None,
+) -> DataFrame:
     """Replace the layout's file in the folder, and return the rows as they now stand in it.
 
-    A table without rows gives a file with its header alone.
+    A table without rows gives a file with its header alone. ``approve`` is shown the draft and the
+    rows in it before it replaces anything, and may raise to refuse it.
     """
-    text = _text(folder.put(layout.file_name, csv_writer(rows, layout)), _headers_of(rows, layout))
-    return text.select(
-        *(
-            text[place].try_cast(field.dataType).alias(field.name, metadata=field.metadata)
-            for place, field in enumerate(rows.schema)
+
+    def read_back(written: Location) -> DataFrame:
+        places = [StructField(f"_c{place}", StringType()) for place in range(len(rows.schema))]
+        text = folder.spark.read.options(**_READ_OPTIONS).csv(written.path, StructType(places))
+        return text.select(
+            *(
+                text[place].try_cast(field.dataType).alias(field.name, metadata=field.metadata)
+                for place, field in enumerate(rows.schema)
+            )
         )
-    )
+
+    check = approve and (lambda draft: approve(draft, read_back(draft)))
+    return read_back(folder.put(layout.file_name, csv_writer(rows, layout), check))
 
 
 def scan_csv(
@@ -63,19 +72,15 @@ def scan_csv(
 
     Unreadable numbers and dates give null, and so do optional columns that are missing. Columns
     that the layout does not know pass through as text; where the name is empty or taken, its place
-    is added, as in ``Site (8)``. ``line_numbers`` adds ``line_no``, which counts a file's records
-    from 0 and rises from file to file by name, with gaps. ``verbatim`` keeps all values as text
-    and adds no column that the file lacks.
+    is added, as in ``Site (8)``. ``line_numbers`` adds ``line_no``, which counts the records from
+    0, through the files by name. ``verbatim`` keeps all values as text and adds no column that the
+    file lacks.
+
+    Raises:
+        FeedError: The file or a column is missing, or a record is malformed.
     """
-    if not source.exists():
-        raise FeedError(f"{source} does not exist")
-    headers = [header or "" for header in _records(source).first() or ()]
-    missing = [header for header in layout.required_headers if header not in headers]
-    if missing:
-        raise FeedError(f"{source} lacks the columns {missing}")
-    text = _text(source, headers)
-    if line_numbers:
-        text = _with_line_numbers(text)
+    headers, records, _ = read_records(source, layout.required_headers)
+    text = [field_text(F.get("fields", place)) for place in range(len(headers))]
 
     wanted = {header: name for name, header in layout.headers.items()}
     taken, columns = {"", "line_no", *layout.headers}, []
@@ -93,7 +98,7 @@ def scan_csv(
         taken.add(name.lower())
     for name in () if verbatim else wanted.values():
         columns.append(F.lit(None).cast(layout.types.get(name, "string")).alias(name))
-    return text.select(*columns, "line_no") if line_numbers else text.select(columns)
+    return records.select(*columns, "line_no") if line_numbers else records.select(columns)
 
 
 def scan_audit_export(source: Location) -> DataFrame:
@@ -112,46 +117,6 @@ def _headers_of(rows: DataFrame, layout: CsvLayout | None) -> list[str]:
     return [known.get(f.name, f.metadata.get("header", f.name)) for f in rows.schema]
 
 
-def _records(source: Location, schema: StructType | None = None) -> DataFrame:
-    """All records as text, those of the headers included."""
-    return source.spark.read.options(**_READ_OPTIONS).csv(source.path, schema, header=False)
-
-
-def _text(source: Location, headers: Sequence[str]) -> DataFrame:
-    """All columns as text, named by their places. Every file must have these headers."""
-    places = [f"_c{place}" for place in range(len(headers))]
-    reader = source.spark.read.options(**_READ_OPTIONS)
-    if all(headers) and len({header.lower() for header in headers}) == len(headers):
-        return reader.csv(source.path, _all_text(headers), enforceSchema=False).toDF(*places)
-
-    # Spark checks headers only if it can use them as names, so these take a pass of their own.
-    text = reader.csv(source.path, _all_text(places))
-    if len(text.inputFiles()) > 1:
-        fields = F.array(*(F.coalesce(place, F.lit("")) for place in places))
-        files = _records(source, text.schema).groupBy("_metadata.file_path")
-        headed = files.agg(F.some(fields == F.lit(list(headers))).alias("has_header"))
-        if not headed.where(~F.col("has_header")).isEmpty():
-            raise FeedError(f"the files in {source} differ in their headers")
-    return text
-
-
-def _all_text(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
-
-
 def _parsed(text: Column, spark_type: str) -> Column:
     parsers = {QUANTITY: parse_quantity, "date": parse_date}
     return parsers[spark_type](text) if spark_type in parsers else text.try_cast(spark_type)
-
-
-def _with_line_numbers(text: DataFrame) -> DataFrame:
-    files = sorted(text.inputFiles())
-    file_numbers = pa.table({"_file": files, "_file_no": range(len(files))})
-    row_no = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    file_no = F.coalesce("_file_no", F.raise_error(F.concat(F.lit("unlisted file "), "_file")))
-    return (
-        text.withColumns({"_file": F.input_file_name(), "_row_no": row_no})
-        .join(text.sparkSession.createDataFrame(file_numbers), "_file", "left")
-        .withColumn("line_no", F.shiftleft(file_no, _ROW_BITS) + F.col("_row_no"))
-        .drop("_file", "_file_no", "_row_no")
-    )
