@@ -15,6 +15,8 @@ from bintally.config import CampaignConfig, parse_stamp
 from bintally.errors import CampaignError
 from bintally.plans.campaign import begin_campaign, run_campaign
 from bintally.plans.catalog import JOBS
+from bintally.plans.recovery import back_up_state, restore_state
+from bintally.plans.timeline import look_up_timeline
 from bintally.session import build_session
 from bintally.sources.feeds import Feeds, parquet_feeds
 from bintally.sources.landing import landed_feeds, scan_bin_groups
@@ -38,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "publish" and not args.stamp:
         parser.error("publish needs the --stamp of the run that wrote the task list")
     try:
-        config = _config(args)
+        config = _config(args) if "site" in args else None
     except ValueError as error:
         parser.error(str(error))
 
@@ -84,6 +86,26 @@ def _job(spark: SparkSession, config: CampaignConfig, args: argparse.Namespace)
     write_table(job(spark, args.data, **taken), Location(spark, args.folder) / "results", args.name)
 
 
+def _backup(spark: SparkSession, _: None, args: argparse.Namespace) -> None:
+    """Add a verified copy of the state folder to the backups."""
+    number = back_up_state(Location(spark, args.state), Location(spark, args.backups))
+    log.info("backup %d is complete", number)
+
+
+def _restore(spark: SparkSession, _: None, args: argparse.Namespace) -> None:
+    """Restore the newest intact backup into a state folder that has lost its baseline."""
+    restored = restore_state(Location(spark, args.backups), Location(spark, args.state))
+    log.info("backup %d was restored", restored.number)
+
+
+def _history(spark: SparkSession, _: None, args: argparse.Namespace) -> None:
+    """Print the events of some containers as JSON lines, from the stored timeline."""
+    bins = spark.createDataFrame(zip(args.bins), "bin string")
+    events = look_up_timeline(Location(spark, args.folder), bins).orderBy("bin", "event_no")
+    for (line,) in events.selectExpr("to_json(struct(*))").toLocalIterator():
+        print(line)
+
+
 def _feeds(spark: SparkSession, args: argparse.Namespace) -> Feeds:
     if args.landing:
         feeds = landed_feeds(Location(spark, args.landing), args.time_format)
@@ -154,5 +176,16 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--previous-run", help="the stamp that a first refresh compares with")
     job.add_argument("--publish", action="store_true", help="let the job fill the outbox")
 
+    for name, action in {"backup": _backup, "restore": _restore}.items():
+        copying = commands.add_parser(name, help=action.__doc__)
+        copying.add_argument("--state", required=True, help="the folder to keep between runs")
+        copying.add_argument("--backups", required=True, help="the folder of numbered backups")
+        copying.set_defaults(action=action)
+
+    history = commands.add_parser("history", help=_history.__doc__)
+    history.add_argument("bins", nargs="+", metavar="BIN")
+    history.add_argument("--folder", required=True, help="the folder of the job bin_timeline")
+    history.set_defaults(action=_history)
+
     commands.add_parser("jobs", help="List the ready-made jobs.")
     return parser

@@ -2,7 +2,8 @@
 
 The first run of a campaign keeps the site's stock as a baseline. The stamp in the newest
 baseline's name is the only record of when the campaign began, so a baseline is never replaced,
-and adding a newer one begins a new campaign.
+and adding a newer one begins a new campaign. It is committed only if it reconciles with its export,
+and keeps the control totals by which it can be verified later.
 """
 
 from __future__ import annotations
@@ -10,14 +11,18 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bintally.config import STAMP_PATTERN, CampaignConfig, parse_stamp
-from bintally.errors import BaselineError
+from bintally.errors import BaselineError, FeedError
 from bintally.functions.text import empty_as_null
 from bintally.operators.stock import site_inventory
+from bintally.session import at_once
 from bintally.sources.csv_files import scan_csv, write_csv
 from bintally.sources.layouts import INVENTORY
 from bintally.workspace.locations import Location
@@ -32,6 +37,22 @@ SNAPSHOT = replace(
     optional=(*INVENTORY.optional, "line_status"),
 )
 
+_TOTALS_FILE = "_control_totals.json"
+
+
+class ControlTotals(NamedTuple):
+    """What a baseline was made of.
+
+    Attributes:
+        export_records: The records read, of whatever site. Repeats count.
+        kept_records: The lines of the baseline.
+        checksum: The sum of a hash of each line's text, which does not depend on their order.
+    """
+
+    export_records: int
+    kept_records: int
+    checksum: str
+
 
 def baselines(state: Location) -> list[str]:
     """The sorted names of the baselines: single files, and folders that were written to the end."""
@@ -70,15 +91,59 @@ def _snapshot_lines(inventory: DataFrame, site: str) -> DataFrame:
     return site_inventory(inventory, site).withColumns({name: empty_as_null(name) for name in text})
 
 
+def _line_totals(lines: DataFrame) -> tuple[int, str]:
+    """The number and the checksum of lines whose columns are all text."""
+    hashes = lines.select(F.xxhash64(F.to_json(F.array("*"))).cast("decimal(19,0)").alias("hash"))
+    count, total = hashes.agg(F.count("*"), F.sum("hash")).first()
+    return count, f"{int(total or 0) % 2**64:016x}"
+
+
 def take_baseline(inventory: DataFrame, config: CampaignConfig, state: Location) -> DataFrame:
-    """Begin a campaign at the run's time by adding a baseline, and return its lines."""
+    """Begin a campaign at the run's time by adding a baseline, and return its lines as text.
+
+    Raises:
+        BaselineError: There is one as new already, or the written lines, when read back, differ
+            in number or checksum from those of the export. No baseline is added then.
+    """
     name = BASELINE_NAME.format(config.stamp)
     if any(existing >= name for existing in baselines(state)):
         raise BaselineError(f"{state} already has a baseline from {config.stamp} or later")
     lines = _snapshot_lines(inventory, config.site)
     # The mark takes the place of a status column that the export may have of its own.
     marked = lines.drop("status").withColumn("line_status", F.lit(BASELINE_STATUS))
-    return write_csv(marked, state, replace(SNAPSHOT, file_name=name))
+    as_text = [StructField(own.name, StringType(), metadata=own.metadata) for own in marked.schema]
+    text = marked.to(StructType(as_text))
+
+    def reconcile(draft: Location, written: DataFrame) -> None:
+        records, due, found = at_once(
+            state.spark, inventory.count, *(partial(_line_totals, rows) for rows in (text, written))
+        )
+        if found != due:
+            raise BaselineError(f"{name} does not reconcile with its export: {found}, not {due}")
+        (draft / _TOTALS_FILE).write_json(ControlTotals(records, *found)._asdict())
+
+    return write_csv(text, state, replace(SNAPSHOT, file_name=name), reconcile)
+
+
+def control_totals(state: Location) -> ControlTotals | None:
+    """The totals of the baseline in force. One that was put there by hand has none."""
+    baseline = state / latest_baseline(state)
+    if baseline.is_file() or not (baseline / _TOTALS_FILE).exists():
+        return None
+    return ControlTotals(**(baseline / _TOTALS_FILE).read_json())
+
+
+def verify_baseline(state: Location) -> None:
+    """Read the baseline in force, and raise ``BaselineError`` unless it has its control totals."""
+    totals, baseline = control_totals(state), state / latest_baseline(state)
+    if totals is None:
+        return
+    try:
+        found = _line_totals(scan_csv(baseline, SNAPSHOT, verbatim=True))
+    except FeedError as error:
+        raise BaselineError(f"the baseline is damaged: {error}") from error
+    if found != (totals.kept_records, totals.checksum):
+        raise BaselineError(f"{baseline} does not agree with its control totals")
 
 
 def snapshot_inventory(inventory: DataFrame, config: CampaignConfig, state: Location) -> None:
