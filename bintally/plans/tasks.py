@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from bintally.config import CampaignConfig
 from bintally.operators import activity, bins, groups, planning
 from bintally.plans.reports import status_report
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
+from bintally.session import at_once
 from bintally.sources import outbox
 from bintally.sources.csv_files import csv_writer, scan_csv
 from bintally.sources.layouts import STATUS_REPORT, TASK_LIST
@@ -28,13 +30,20 @@ _QUEUE_COLUMNS = ("bin", "tier", "last_activity_date", "priority_rank")
 
 
 def write_task_list(pending: DataFrame, config: CampaignConfig, output: Location) -> DataFrame:
-    """Plan one run from a group's pending bins and write its task list as one plain file."""
+    """Plan one run from a group's pending bins and write its task list as one plain file.
+
+    The plan is also recorded apart from that file, to account for what staff change in it.
+    """
     tasks = checkpointed(planning.plan_tasks(pending, config))
-    selected = tasks.count()
+    in_order = tasks.coalesce(1).sortWithinPartitions("position").select(*TASK_LIST.headers)
+    selected, *_ = at_once(
+        output.spark,
+        tasks.count,
+        partial(outbox.Outbox(output, config.stamp).keep_plan, tasks),
+        partial(output.put_file, TASK_LIST.file_name, csv_writer(in_order, TASK_LIST)),
+    )
     if selected < config.bin_count:
         log.warning("%d bins were asked for, but only %d are pending", config.bin_count, selected)
-    in_order = tasks.coalesce(1).sortWithinPartitions("position")
-    output.put_file(TASK_LIST.file_name, csv_writer(in_order.select(*TASK_LIST.headers), TASK_LIST))
     return tasks.select(*_QUEUE_COLUMNS, "task_name", "task_position")
 
 

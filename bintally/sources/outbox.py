@@ -4,12 +4,16 @@ A file may be posted as soon as it appears, and cannot be taken back. So all pay
 first fixed in a pending folder, and then moved into the outbox one by one. After a failure, the
 next attempt moves those that are left: no task is lost and no bin is sent twice, even if the
 feeds have changed meanwhile.
+
+Staff may edit the task list before it goes out. The list as planned is therefore kept apart, in
+``<output>/plans/<stamp>``, and what was sent is reconciled with it.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +22,28 @@ from bintally.config import CampaignConfig
 from bintally.errors import PublishError
 from bintally.functions.tasks import TASK_NAME_PATTERN
 from bintally.operators.planning import task_payloads, with_rejections
+from bintally.operators.reconciliation import plan_against_list, with_outcomes
+from bintally.session import at_once
 from bintally.sources.csv_files import scan_csv
 from bintally.sources.layouts import TASK_LIST
+from bintally.workspace.leases import Lease
 from bintally.workspace.locations import Location
-from bintally.workspace.scratch import checkpointed
-from bintally.workspace.tables import set_aside
+from bintally.workspace.scratch import checkpointed, stashed
+from bintally.workspace.tables import set_aside, write_table
 
 log = logging.getLogger(__name__)
 
 HandOver = Callable[[Location, Location], None]
 
 UNPUBLISHED = "unpublished_rows"
-
-_PENDING = "_pending"
+RECONCILIATION = "task_reconciliation"
+
+_OUTBOX, _PENDING = "outbox", "_pending"
+_PLANNED, _ACCOUNTS = "planned", "accounts"
+_PLAN_TABLES = {
+    _PLANNED: "bin string, priority_rank bigint, task_name string, task_position int",
+    _ACCOUNTS: "bin string, file_rows bigint, priority_rank bigint, planned_task string",
+}
 # Staff may call a task anything. One whose name would not do for a file goes under its hash.
 _FILE_NAME = r"\A[A-Za-z0-9][\w-]{0,99}\z"
 
@@ -39,8 +52,23 @@ class Outbox:
     """The payloads of one run, in ``<output>/outbox/<stamp>``."""
 
     def __init__(self, output: Location, stamp: str) -> None:
-        self.folder = output / "outbox" / stamp
+        self.folder = output / _OUTBOX / stamp
         self._pending = self.folder / _PENDING
+        self._plan = output / "plans" / stamp
+
+    def keep_plan(self, tasks: DataFrame) -> None:
+        """Record the run's tasks as they were planned."""
+        columns = ("bin", "priority_rank", "task_name", "task_position")
+        self._plan.put(_PLANNED, tasks.select(*columns).write.format("parquet"))
+
+    def keep_accounts(self, listed: DataFrame) -> None:
+        """Record how the list differs from the plan. Without a plan, all its bins are added."""
+        accounts = plan_against_list(self._kept(_PLANNED), listed)
+        self._plan.put(_ACCOUNTS, accounts.write.format("parquet"))
+
+    def reconciliation(self) -> DataFrame:
+        """What has become of each bin that was planned or listed when the payloads were fixed."""
+        return with_outcomes(self._kept(_ACCOUNTS), self.payloads())
 
     def is_prepared(self) -> bool:
         """Whether the run's payloads are fixed."""
@@ -79,6 +107,11 @@ class Outbox:
             F.col("value").alias("payload"),
         )
 
+    def _kept(self, name: str) -> DataFrame:
+        table = self._plan.output(name)
+        paths = [table.path] if table.exists() else []
+        return self.folder.spark.read.schema(_PLAN_TABLES[name]).parquet(*paths)
+
 
 def publish_tasks(
     output: Location, config: CampaignConfig, hand_over: HandOver = Location.move_to
@@ -88,23 +121,42 @@ def publish_tasks(
     The list is read from its file, so that staff can amend it before it goes out. Rows without a
     task or a bin are left out, and of the other rows with one bin all but the first. They are
     listed in the table ``UNPUBLISHED``, each with its ``record_no`` from 1 and the ``reason``.
+    Once all is sent, the table ``RECONCILIATION`` accounts for every planned or listed bin.
+
+    Raises:
+        FeedError: The list is malformed. Nothing of it is sent.
+        PublishError: It belongs to another run, or a payload could not be handed over.
+        StateBusyError: Another hand-over is in progress.
     """
-    outbox = Outbox(output, config.stamp)
     if not config.publish:
-        return outbox
-    if outbox.is_prepared():
-        log.warning("run %s keeps the payloads of its first attempt", config.stamp)
-    else:
-        listed = scan_csv(output.output(TASK_LIST.file_name), TASK_LIST, line_numbers=True)
-        filled = listed.select("line_no", *TASK_LIST.headers).replace("", None, "task_name")
-        tasks = checkpointed(with_rejections(filled, TASK_LIST.headers))
-        _refuse_other_runs(tasks, config.stamp)
-        set_aside(tasks.dropna(subset="reason").drop("line_no"), output, UNPUBLISHED)
-        outbox.prepare(task_payloads(tasks.where(F.isnull("reason")), "line_no"))
-    outbox.deliver(hand_over)
+        return Outbox(output, config.stamp)
+    is_retry = Outbox(output, config.stamp).is_prepared()
+    tasks = None if is_retry else _listed_tasks(output, config.stamp)
+    with Lease(output / _OUTBOX) as held:
+        output = output.guarded(held.guard)
+        outbox = Outbox(output, config.stamp)
+        if outbox.is_prepared():
+            log.warning("run %s keeps the payloads of its first attempt", config.stamp)
+        else:
+            left_out = tasks.dropna(subset="reason").drop("line_no")
+            report = partial(set_aside, left_out, output, UNPUBLISHED)
+            at_once(output.spark, report, partial(outbox.keep_accounts, tasks))
+            outbox.prepare(task_payloads(tasks.where(F.isnull("reason")), "line_no"))
+        outbox.deliver(hand_over)
+        outcomes = write_table(outbox.reconciliation(), output, RECONCILIATION)
+    if not outcomes.where(F.col("outcome") == "vanished").isEmpty():
+        log.warning("planned bins vanished from the task list; see %s", output / RECONCILIATION)
     return outbox
 
 
+def _listed_tasks(output: Location, stamp: str) -> DataFrame:
+    listed = scan_csv(output.output(TASK_LIST.file_name), TASK_LIST, line_numbers=True)
+    filled = listed.select("line_no", *TASK_LIST.headers).replace("", None, "task_name")
+    tasks = checkpointed(with_rejections(stashed(filled), TASK_LIST.headers))
+    _refuse_other_runs(tasks, stamp)
+    return tasks
+
+
 def _refuse_other_runs(tasks: DataFrame, stamp: str) -> None:
     """A run that fails early leaves the previous list in place, which must not go out again."""
     named_for = F.regexp_extract("task_name", TASK_NAME_PATTERN, 1)

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from bintally.errors import PublishError
+from bintally.errors import MalformedFileError, PublishError, StateBusyError
 from bintally.plans.warehouse import DEFAULT_CONFIG
-from bintally.sources.outbox import UNPUBLISHED, Outbox, publish_tasks
-from tests.support import bag
+from bintally.sources.outbox import RECONCILIATION, UNPUBLISHED, Outbox, publish_tasks
+from bintally.workspace.leases import Lease
+from tests.support import bag, table
 
 PUBLISHING = replace(DEFAULT_CONFIG, publish=True)
 
@@ -87,3 +88,37 @@ def test_a_retry_sends_the_rest_of_the_first_plan_and_nothing_twice(folder, tmp_
     assert bag(outbox.payloads().drop("payload")) == bag(
         (f"T_{number}", [f"B{number}"]) for number in range(98, 103)
     )
+    assert bag(outbox.reconciliation().select("outcome", "file_rows")) == {("added", 1): 5}
+
+
+def test_every_planned_or_listed_bin_is_accounted_for(spark, folder, tmp_path, caplog):
+    planned = [(name, rank, "T", rank) for rank, name in enumerate("ABCDE", start=1)]
+    columns = "bin string, priority_rank long, task_name string, task_position int"
+    Outbox(folder, PUBLISHING.stamp).keep_plan(table(spark, columns, planned))
+    write_task_list(tmp_path, "T,A", "U,A", ",C", "U,D", ",E", "T,E", "T,b", ",F", "T,")
+    publish_tasks(folder, PUBLISHING)
+    assert bag(spark.read.parquet(str(tmp_path / RECONCILIATION))) == bag(
+        [
+            ("A", "as_planned", 2, 1, "T", "T"),
+            ("B", "vanished", 0, 2, "T", None),
+            ("C", "set_aside", 1, 3, "T", None),
+            ("D", "moved", 1, 4, "T", "U"),
+            ("E", "as_planned", 2, 5, "T", "T"),
+            ("b", "added", 1, None, None, "T"),
+            ("F", "set_aside", 1, None, None, None),
+        ]
+    )
+    assert "vanished" in caplog.text
+
+
+def test_nothing_is_sent_of_a_broken_list_or_beside_another_hand_over(folder, tmp_path):
+    # The unclosed quote is made up for the test.
+    write_task_list(tmp_path, "T,A", 'T,"B', "T,C", "T,D")
+    with pytest.raises(MalformedFileError, match="record 2 of .*next_tasks.csv"):
+        publish_tasks(folder, PUBLISHING)
+    assert folder.names() == ["next_tasks.csv"]
+
+    write_task_list(tmp_path, "T,A")
+    with Lease(folder / "outbox"), pytest.raises(StateBusyError):
+        publish_tasks(folder, PUBLISHING)
+    assert not Outbox(folder, PUBLISHING.stamp).folder.exists()
