@@ -20,7 +20,7 @@ from bintally.operators.stock import site_inventory, unreadable_quantities
 from bintally.plans.reports import write_bin_list
 from bintally.plans.tasks import pending_in_report, write_task_list
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse
-from bintally.session import split_skewed_joins
+from bintally.session import at_once, split_skewed_joins
 from bintally.sources.csv_files import write_audit_export, write_csv
 from bintally.sources.feeds import Feeds, parquet_feeds
 from bintally.sources.layouts import STATUS_REPORT
@@ -31,6 +31,7 @@ from bintally.sources.snapshots import (
     snapshot_inventory,
     take_baseline,
 )
+from bintally.workspace.leases import Lease
 from bintally.workspace.locations import Location
 from bintally.workspace.scratch import checkpointed, work_folder
 from bintally.workspace.tables import set_aside
@@ -71,12 +72,18 @@ def run_campaign(
     receives the status report, the task list and the outbox.
 
     The run stops at the first stage that fails. Every file is replaced whole or not at all, so it
-    can then be started again on the same folders.
+    can then be started again on the same folders. It holds a lease on ``state`` while it writes.
 
     Raises:
-        CampaignError: A check or a stage failed.
+        CampaignError: A check or a stage failed, or another run is in progress.
     """
-    _prepare(feeds, config, state, output)
+    with _checked_and_held(feeds, config, state, output) as folders:
+        return _run_stages(feeds, config, *folders)
+
+
+def _run_stages(
+    feeds: Feeds, config: CampaignConfig, state: Location, output: Location
+) -> RunResult:
     with _stage("saving the stock"):
         snapshot_inventory(feeds["inventory"], config, state)
         if ("quantity", "string") in feeds["inventory"].dtypes:
@@ -90,10 +97,7 @@ def run_campaign(
         write_audit_export(warehouse.keep_audit_export(), state)
     with _stage("writing the status report"):
         report = write_csv(warehouse.with_status(stowed_bins), output, STATUS_REPORT)
-        warn_about_undated(bins_without_activity(report))
-        untimed = untimed_counts(warehouse.counts).join(stowed_bins, "bin", "left_semi")
-        if total := untimed.agg(F.sum("untimed_counts")).first()[0]:
-            log.warning("%d counts have no readable time and leave their bins pending", total)
+        untimed = warn_about_gaps(report, warehouse.counts, stowed_bins)
     with _stage("planning the tasks"):
         tasks = write_task_list(pending_in_report(report, warehouse), config, output)
     with _stage("publishing the tasks"):
@@ -106,11 +110,11 @@ def begin_campaign(feeds: Feeds, config: CampaignConfig, state: Location, output
 
     A baseline cannot be taken back, so the inputs must first pass the checks of a run.
     """
-    _prepare(feeds, config, state, output)
-    with _stage("saving the stock"):
-        take_baseline(feeds["inventory"], config, state)
-    with _stage("writing the status report"):
-        rebuild_report(feeds, config, state, output)
+    with _checked_and_held(feeds, config, state, output) as (state, output):
+        with _stage("saving the stock"):
+            take_baseline(feeds["inventory"], config, state)
+        with _stage("writing the status report"):
+            rebuild_report(feeds, config, state, output)
 
 
 def rebuild_report(
@@ -147,16 +151,37 @@ def warn_about_undated(undated_bins: DataFrame) -> None:
         log.warning("%d bins have no activity date and will be counted last", undated)
 
 
-def _prepare(feeds: Feeds, config: CampaignConfig, state: Location, output: Location) -> None:
+def warn_about_gaps(report: DataFrame, counts: DataFrame, bins: DataFrame) -> DataFrame:
+    """Log the bins without activity and the counts without a time. Returns the latter per bin."""
+    untimed = untimed_counts(counts).join(bins, "bin", "left_semi")
+    _, (total,) = at_once(
+        report.sparkSession,
+        lambda: warn_about_undated(bins_without_activity(report)),
+        untimed.agg(F.sum("untimed_counts")).first,
+    )
+    if total:
+        log.warning("%d counts have no readable time and leave their bins pending", total)
+    return untimed
+
+
+@contextmanager
+def _checked_and_held(
+    feeds: Feeds, config: CampaignConfig, state: Location, output: Location
+) -> Iterator[tuple[Location, Location]]:
+    """Check the inputs, and then give both folders under the lease on the state."""
     split_skewed_joins(state.spark)
     with _stage("checking the inputs"):
-        state.recover()
-        output.recover()
         feeds.open_now(state.spark, RUN_FEEDS)
-        _check_inputs(Warehouse(feeds, config))
+        check_inputs(Warehouse(feeds, config))
+    with Lease(state) as held:
+        folders = held, output.guarded(held.guard)
+        for folder in folders:
+            folder.recover()
+        yield folders
 
 
-def _check_inputs(warehouse: Warehouse) -> None:
+def check_inputs(warehouse: Warehouse) -> None:
+    """Stop a run that has nothing to plan for, or that ongoing audits are to block."""
     config, feeds = warehouse.config, warehouse.feeds
     if config.refuse_ongoing and not ongoing_audits(feeds["audits"]).isEmpty():
         raise OngoingAuditError("some audits are still in progress")

@@ -2,11 +2,16 @@
 
 The logs are read once, when the state is filled. What a report needs of them is each container's
 last movement and last stow, and the ids that a fetched transaction must not have.
+
+What is merged cannot be taken out again. So a run is refused, before it changes anything, if its
+settings are not the state's, if another run holds the state, or if the state as the delivery would
+leave it fails the input checks of a full run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -16,34 +21,44 @@ from pyspark.sql import functions as F
 from bintally.config import CampaignConfig
 from bintally.errors import CampaignError
 from bintally.operators import activity, merges
-from bintally.operators.joins import having_key_in
-from bintally.plans.loads import newly_fetched
+from bintally.plans.campaign import check_inputs, warn_about_gaps
+from bintally.plans.loads import Delivery
 from bintally.plans.tasks import pending_in_report, write_task_list
 from bintally.plans.warehouse import DEFAULT_CONFIG, Warehouse, open_feeds
 from bintally.session import at_once
-from bintally.sources import endpoints
 from bintally.sources.csv_files import write_csv
+from bintally.sources.endpoints import FEED_ENDPOINTS
 from bintally.sources.feeds import SCHEMAS, Feeds, parquet_feeds
 from bintally.sources.layouts import STATUS_REPORT
 from bintally.sources.pages import FETCH_ORDER, FETCH_ORDER_SCHEMA, unfetched
+from bintally.workspace.leases import Lease
 from bintally.workspace.locations import Location
 from bintally.workspace.scratch import stashed, work_folder
+from bintally.workspace.settings import SettingsRecord
 from bintally.workspace.tables import KeyedTable, write_table
 
 # The feeds that pages do not change.
 _AS_GIVEN = ("descriptors", "bin_groups", "inventory", "audit_lines")
 
+# The settings that have shaped what is stored.
+_FIXED_SETTINGS = ("site", "movement_types", "time_format")
+
 # Ids are looked up in ranges of 2 to this power, of which a delivery touches few.
 _ID_RANGE_BITS = 16
-_ID = "id_range bigint, txn_id bigint"
+_ID = "id_range bigint, txn_id bigint, txn_type string"
 
 
 def _with_id_range(txns: DataFrame) -> DataFrame:
     return txns.withColumn("id_range", F.shiftright("txn_id", _ID_RANGE_BITS))
 
 
+def _after(table: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The rows that a table would have after an upsert."""
+    return table.read().join(changes, table.key, "left_anti").union(changes.select(table.columns))
+
+
 class StoredState:
-    """What is known of a warehouse, in a folder with a single writer.
+    """What is known of a warehouse.
 
     The outcome does not depend on the order of deliveries, on where they divide a fetch, or on
     their being repeated. A delivery that stopped leaves all tables readable, and is applied again.
@@ -51,11 +66,12 @@ class StoredState:
 
     def __init__(self, folder: Location, config: CampaignConfig) -> None:
         self.folder, self.config = folder, config
+        self._settings = SettingsRecord(folder, config, _FIXED_SETTINGS)
 
         def table(name: str, schema: str, *key: str) -> KeyedTable:
             return KeyedTable(folder / name, schema, key)
 
-        ends = "txn_type string, src_bin string, dst_bin string, ts timestamp"
+        ends = "src_bin string, dst_bin string, ts timestamp"
         order = FETCH_ORDER_SCHEMA
         self._containers = table("containers", f"{SCHEMAS['containers']}, {order}", "bin")
         self._audits = table("audits", f"{SCHEMAS['audits']}, {order}", "audit_id")
@@ -70,12 +86,58 @@ class StoredState:
         return self.folder.is_finished()
 
     def fill(self, feeds: Feeds) -> None:
-        """Start from a complete set of feeds."""
+        """Start from a complete set of feeds, which must pass the input checks of a run."""
+        check_inputs(Warehouse(feeds, self.config))
+        with Lease(self.folder) as held:
+            StoredState(held, self.config)._fill(feeds)
+
+    @contextmanager
+    def applying(self, pages: DataFrame) -> Iterator[StoredState]:
+        """Merge the fetches that a delivery completes, and hold the state for the block.
+
+        Other fetches are reported, and wait.
+
+        Raises:
+            SettingsError: The site, movement types or time format are not the state's.
+            StateBusyError: Another run holds the state.
+            CampaignError: The merged state would fail the input checks.
+        """
+        if not self.is_filled():
+            raise CampaignError(f"{self.folder} holds no state to apply pages to")
+        self._settings.require_same()
+        with Lease(self.folder) as held:
+            state = StoredState(held, self.config)
+            state._apply(pages)
+            yield state
+
+    def transactions(self) -> DataFrame:
+        """The ``txn_id`` and ``txn_type`` of every known stock transaction, once each."""
+        return self._logged_ids.read().union(self._fetched.read().select(self._logged_ids.columns))
+
+    def stow_times(self) -> DataFrame:
+        """The latest ``stow_ts`` of every container that has one."""
+        return self._stows.read()
+
+    def warehouse(self) -> Warehouse:
+        """The present feeds, without the two logs."""
+        feeds = parquet_feeds(self.folder.spark, self.folder.path)
+        merged = feeds.replacing(containers=self._containers.read(), audits=self._audits.read())
+        return Warehouse(merged, self.config)
+
+    def with_activity(self, report: DataFrame) -> DataFrame:
+        """Add ``last_activity_date``."""
+        latest = F.greatest("logged_ts", "fetched_ts").alias("last_movement_ts")
+        moved = activity.attach_last_movement(report, self._movements.read().select("bin", latest))
+        timed = activity.attach_stow_time(moved, self.stow_times())
+        return activity.attach_activity_date(timed, self.config.zone).drop(*activity.ACTIVITY_TIMES)
+
+    def _fill(self, feeds: Feeds) -> None:
         if self.is_filled():
             raise CampaignError(f"{self.folder} already holds a state")
+        self._settings.write()
         logs = Warehouse(feeds, self.config)
         last = activity.last_movement_per_bin(activity.bin_touches(logs.movements))
-        ids = _with_id_range(feeds["inventory_txns"].select("txn_id").distinct())
+        ids = _with_id_range(feeds["inventory_txns"].select("txn_id", "txn_type").distinct())
         contents = {
             self._containers: unfetched(feeds["containers"]),
             self._audits: unfetched(feeds["audits"]),
@@ -90,61 +152,62 @@ class StoredState:
         )
         self.folder.mark_finished()
 
-    def apply(self, pages: DataFrame) -> None:
-        """Merge the fetches that a delivery completes. The others are reported, and wait."""
-        if not self.is_filled():
-            raise CampaignError(f"{self.folder} holds no state to apply pages to")
-
-        def load(endpoint: endpoints.Endpoint, merge: Callable[[DataFrame], None]) -> None:
-            endpoint = replace(endpoint, time_format=self.config.time_format)
-            with newly_fetched(pages, endpoint, self.folder) as records:
-                merge(records)
-
-        at_once(
-            self.folder.spark,
-            partial(load, endpoints.CONTAINERS, partial(self._upsert, self._containers)),
-            partial(load, endpoints.AUDITS, partial(self._upsert, self._audits)),
-            partial(load, endpoints.CONTAINER_TXNS, self._raise_stows),
-            partial(load, endpoints.INVENTORY_TXNS, self._add_transactions),
+    def _apply(self, pages: DataFrame) -> None:
+        # For each feed: what its records would change, and how to store that.
+        steps: dict[str, tuple[Callable, Callable]] = {
+            "containers": (partial(self._later, self._containers), self._containers.upsert),
+            "audits": (partial(self._later, self._audits), self._audits.upsert),
+            "container_txns": (self._last_stows, self._raise_stows),
+            "inventory_txns": (self._winning_transactions, self._add_transactions),
+        }
+        deliveries, changes = {}, {}
+
+        def look(feed: str) -> None:
+            endpoint = replace(FEED_ENDPOINTS[feed], time_format=self.config.time_format)
+            deliveries[feed] = Delivery(pages, endpoint, self.folder)
+            changes[feed] = stashed(steps[feed][0](deliveries[feed].records))
+
+        def store(feed: str) -> None:
+            steps[feed][1](changes[feed])
+            deliveries[feed].settle()
+
+        at_once(self.folder.spark, *(partial(look, feed) for feed in steps))
+        fetched = _after(self._fetched, changes["inventory_txns"])
+        merged = self.warehouse().feeds.replacing(
+            containers=_after(self._containers, changes["containers"]),
+            audits=_after(self._audits, changes["audits"]),
+            inventory_txns=self._logged_ids.read().unionByName(fetched, allowMissingColumns=True),
         )
-
-    def warehouse(self) -> Warehouse:
-        """The present feeds, without the two logs."""
-        feeds = parquet_feeds(self.folder.spark, self.folder.path)
-        merged = feeds.replacing(containers=self._containers.read(), audits=self._audits.read())
-        return Warehouse(merged, self.config)
-
-    def with_activity(self, report: DataFrame) -> DataFrame:
-        """Add ``last_activity_date``."""
-        latest = F.greatest("logged_ts", "fetched_ts").alias("last_movement_ts")
-        moved = activity.attach_last_movement(report, self._movements.read().select("bin", latest))
-        timed = activity.attach_stow_time(moved, self._stows.read())
-        return activity.attach_activity_date(timed, self.config.zone).drop(*activity.ACTIVITY_TIMES)
+        check_inputs(Warehouse(merged, self.config))
+        at_once(self.folder.spark, *(partial(store, feed) for feed in steps))
 
     @staticmethod
-    def _upsert(table: KeyedTable, records: DataFrame) -> None:
-        merges.upsert_latest(table, records.dropna(subset=table.key), FETCH_ORDER)
+    def _later(table: KeyedTable, records: DataFrame) -> DataFrame:
+        return merges.later_records(table, records.dropna(subset=table.key), FETCH_ORDER)
 
-    def _raise_stows(self, records: DataFrame) -> None:
-        stows = activity.last_stow_per_bin(activity.stow_moves(records, self.config.site))
-        merges.raise_times(self._stows, stows, ["stow_ts"])
+    def _last_stows(self, records: DataFrame) -> DataFrame:
+        return activity.last_stow_per_bin(activity.stow_moves(records, self.config.site))
 
-    def _add_transactions(self, records: DataFrame) -> None:
-        """Of the records with one id the log's own counts, and else the first in fetch order.
+    def _raise_stows(self, stows: DataFrame) -> None:
+        merges.raise_times(self._stows, stows, ["stow_ts"])
 
-        A fetch that is delivered late can thus displace a stored record and make a time fall. Only
-        then are the stored fetched transactions read, to work out the bins of that record anew.
-        """
+    def _winning_transactions(self, records: DataFrame) -> DataFrame:
+        """Of the records with one id the log's own counts, and else the first in fetch order."""
         identified = stashed(_with_id_range(records.dropna(subset="txn_id")))
         logged = self._logged_ids.read(self._logged_ids.part_with(identified))
         unlogged = identified.join(logged, self._logged_ids.key, "left_anti")
-        winners = stashed(merges.earlier_records(self._fetched, unlogged, FETCH_ORDER))
+        return merges.earlier_records(self._fetched, unlogged, FETCH_ORDER)
 
+    def _add_transactions(self, winners: DataFrame) -> None:
+        """A fetch that is delivered late can displace a stored record and make a time fall.
+
+        Only then are the stored fetched transactions read, to work out that record's bins anew.
+        """
         # Times are written first, so that the same records still win after a stop.
         displaced = activity.bin_touches(winners.select("stored.*")).select("bin")
         if not displaced.isEmpty():
             standing = self._fetched.read().join(winners, self._fetched.key, "left_anti")
-            affected = having_key_in(self._movements.read(), displaced, ["bin"]).drop("fetched_ts")
+            affected = self._movements.rows_of(displaced.distinct()).drop("fetched_ts")
             self._movements.upsert(affected.join(self._last_movements(standing), "bin", "left"))
         raised = self._last_movements(winners).withColumn("logged_ts", F.lit(None))
         merges.raise_times(self._movements, raised, ["logged_ts", "fetched_ts"])
@@ -158,14 +221,21 @@ class StoredState:
 def run_from_state(state: StoredState, pages: DataFrame, output: Location) -> DataFrame:
     """Apply a delivery of pages, and replace the status report and the task list.
 
-    Returns the report, with the ``priority_rank`` of the selected bins.
+    Returns the report, with the ``priority_rank`` of the selected bins. A run that is refused, as
+    ``StoredState.applying`` describes, leaves the state and both outputs as they were.
     """
-    output.recover()
-    state.apply(pages)
-    warehouse = state.warehouse()
-    dated = state.with_activity(warehouse.with_stock(warehouse.slotted_bins))
-    report = write_csv(warehouse.with_cycles(dated), output, STATUS_REPORT)
-    tasks = write_task_list(pending_in_report(report, warehouse), state.config, output)
+    with state.applying(pages) as held:
+        output = output.guarded(held.folder.guard)
+        output.recover()
+        warehouse = held.warehouse()
+        warehouse.keep_audit_export()
+        dated = held.with_activity(warehouse.with_stock(warehouse.slotted_bins))
+        report = write_csv(warehouse.with_cycles(dated), output, STATUS_REPORT)
+        tasks, _ = at_once(
+            output.spark,
+            partial(write_task_list, pending_in_report(report, warehouse), state.config, output),
+            partial(warn_about_gaps, report, warehouse.counts, warehouse.bins),
+        )
     return report.join(tasks.select("bin", "priority_rank"), "bin", "left")
 
 

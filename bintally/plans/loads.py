@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +22,48 @@ from bintally.workspace.scratch import checkpointed, work_folder
 from bintally.workspace.tables import KeyedTable, set_aside, write_table
 
 
-def load_pages(pages: DataFrame, endpoint: Endpoint, folder: Location) -> PageLoad:
-    """Parse the pages of an endpoint, and report the fetches that cannot be loaded."""
-    load = PageLoad(pages, endpoint)
-    set_aside(load.rejected_fetches(), folder, f"rejected_{endpoint.name}_fetches")
-    return load
+def _report_rejected(load: PageLoad, folder: Location) -> None:
+    set_aside(load.rejected_fetches(), folder, f"rejected_{load.endpoint.name}_fetches")
 
 
-@contextmanager
-def newly_fetched(pages: DataFrame, endpoint: Endpoint, state: Location) -> Iterator[DataFrame]:
-    """The records of the fetches that this delivery of pages completes, for a block to apply.
+class Delivery:
+    """The ``records`` of the fetches of one endpoint that some newly landed pages complete.
 
-    The pages of other fetches wait in the state folder for a later delivery. When the block ends
-    well its fetches are final, and any of their pages that come again are not even parsed.
+    Nothing is written to the state folder until the delivery is settled, so a job can first look
+    at what it would bring.
     """
-    applied = KeyedTable(state / f"applied_{endpoint.name}", "fetch_id bigint", ["fetch_id"])
-    waiting = KeyedTable(state / f"waiting_{endpoint.name}", SCHEMAS["api_pages"], ["page_id"])
-    pages = pages.where(F.col("endpoint") == endpoint.name)
-    if waiting.exists():
-        pages = pages.unionByName(waiting.read().join(pages, "page_id", "left_anti"))
-    if applied.exists():
-        pages = pages.join(applied.read(), "fetch_id", "left_anti")
-    load = load_pages(pages, endpoint, state)
-    yield load.records()
-    applied.upsert(load.verdicts.where(F.isnull("reason")))
-    waiting.replace(pages.join(load.rejected_fetches(), "fetch_id", "left_semi"))
+
+    def __init__(self, pages: DataFrame, endpoint: Endpoint, state: Location) -> None:
+        name, self._state = endpoint.name, state
+        self._applied = KeyedTable(state / f"applied_{name}", "fetch_id bigint", ["fetch_id"])
+        self._waiting = KeyedTable(state / f"waiting_{name}", SCHEMAS["api_pages"], ["page_id"])
+        pages = pages.where(F.col("endpoint") == name)
+        if self._waiting.exists():
+            pages = pages.unionByName(self._waiting.read().join(pages, "page_id", "left_anti"))
+        if self._applied.exists():
+            pages = pages.join(self._applied.read(), "fetch_id", "left_anti")
+        self._pages, self._load = pages, PageLoad(pages, endpoint)
+        self.records = self._load.records()
+
+    def settle(self) -> None:
+        """Make the applied fetches final: pages of theirs that come again are not even parsed.
+
+        The other fetches are reported, and their pages wait for a later delivery.
+        """
+        rejected = self._load.rejected_fetches()
+        _report_rejected(self._load, self._state)
+        self._applied.upsert(self._load.verdicts.where(F.isnull("reason")))
+        self._waiting.replace(self._pages.join(rejected, "fetch_id", "left_semi"))
+
+
+@contextmanager
+def newly_fetched(
+    pages: DataFrame, endpoint: Endpoint, state: Location, time_format: str | None = None
+) -> Iterator[DataFrame]:
+    """The records of a delivery for a block to apply. It is settled when the block ends well."""
+    delivery = Delivery(pages, replace(endpoint, time_format=time_format), state)
+    yield delivery.records
+    delivery.settle()
 
 
 def paged_fetch_check(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -60,10 +78,17 @@ def paged_fetch_check(spark: SparkSession, data_dir: str, folder: str | None = N
     )
 
 
-def load_movement_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def load_movement_pages(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    config: CampaignConfig = DEFAULT_CONFIG,
+) -> DataFrame:
     """Turn the fetched stock transactions into a typed table, each fetch whole or not at all."""
     output = work_folder(spark, folder)
-    load = load_pages(open_feeds(spark, data_dir)["api_pages"], INVENTORY_TXNS, output)
+    endpoint = replace(INVENTORY_TXNS, time_format=config.time_format)
+    load = PageLoad(open_feeds(spark, data_dir)["api_pages"], endpoint)
+    _report_rejected(load, output)
     return write_table(load.numbered_records(), output, "fetched_movements")
 
 

@@ -1,12 +1,16 @@
 """Jobs that keep a stored table current, so that a run need not fetch all history again.
 
-Each fills its table from the feeds when the folder is new, and from then on only merges. Pages may
-be delivered in any order, and a fetch may span deliveries.
+Each fills its table from the feeds when the folder is new, and from then on only merges. It holds a
+lease on the table meanwhile, and is refused if the table was filled under other settings.
+
+A fetch may span deliveries, and pages may come in any order. That order shows in one case only:
+where two fetches disagree on a stock transaction, the log keeps the one that was delivered first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +28,10 @@ from bintally.sources import endpoints
 from bintally.sources.feeds import SCHEMAS
 from bintally.sources.layouts import STATUS_REPORT
 from bintally.sources.pages import FETCH_ORDER, FETCH_ORDER_SCHEMA, unfetched
+from bintally.workspace.leases import Lease
 from bintally.workspace.locations import Location
-from bintally.workspace.scratch import checkpointed, work_folder
+from bintally.workspace.scratch import checkpointed, stashed, work_folder
+from bintally.workspace.settings import SettingsRecord
 from bintally.workspace.tables import DatedLog, KeyedTable, set_aside, write_table
 
 # The run before that of the default configuration.
@@ -48,6 +54,19 @@ _STOCK_HISTORY = (
 )
 
 
+@contextmanager
+def _holding(
+    state: Location, table: str, config: CampaignConfig = DEFAULT_CONFIG, *fixed_settings: str
+) -> Iterator[Location]:
+    """The state folder, for the sole writer of one table that depends on the named settings."""
+    with Lease(state / table) as held:
+        record = SettingsRecord(held, config, fixed_settings)
+        record.require_same()
+        if fixed_settings and not record.exists():
+            record.write()
+        yield state.guarded(held.guard)
+
+
 def merge_movement_log(
     spark: SparkSession,
     data_dir: str,
@@ -55,17 +74,18 @@ def merge_movement_log(
     folder: str | None = None,
 ) -> DataFrame:
     """Add the fetched stock transactions that the stored log lacks. Returns its daily totals."""
-    feeds, state = open_feeds(spark, data_dir), work_folder(spark, folder)
-    log = DatedLog(state / "movement_log", _MOVEMENT_LOG, ["txn_id"], "txn_date")
-    txn_date = local_date("ts", config.zone)
-    if not log.exists():
-        origin = {"fetch_id": F.lit(None).cast("long"), "txn_date": txn_date}
-        log.add(feeds["inventory_txns"].withColumns(origin))
-
-    with newly_fetched(feeds["api_pages"], endpoints.INVENTORY_TXNS, state) as records:
-        set_aside(records.where(F.isnull("txn_id")), state, "transactions_without_id")
-        dated = records.withColumns({"landed_at": F.col("fetched_at"), "txn_date": txn_date})
-        merges.add_first_seen(log, dated.where(F.isnotnull("txn_id")), FETCH_ORDER)
+    feeds, home = open_feeds(spark, data_dir), work_folder(spark, folder)
+    pages, txn_date = feeds["api_pages"], local_date("ts", config.zone)
+    with _holding(home, "movement_log", config, "zone") as state:
+        log = DatedLog(state / "movement_log", _MOVEMENT_LOG, ["txn_id"], "txn_date")
+        if not log.exists():
+            origin = {"fetch_id": F.lit(None).cast("long"), "txn_date": txn_date}
+            log.add(feeds["inventory_txns"].withColumns(origin))
+
+        with newly_fetched(pages, endpoints.INVENTORY_TXNS, state, config.time_format) as records:
+            set_aside(records.where(F.isnull("txn_id")), state, "transactions_without_id")
+            dated = records.withColumns({"landed_at": F.col("fetched_at"), "txn_date": txn_date})
+            merges.add_first_seen(log, dated.where(F.isnotnull("txn_id")), FETCH_ORDER)
     return (
         log.read()
         .groupBy("txn_date")
@@ -79,15 +99,16 @@ def merge_movement_log(
 
 def merge_containers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the fetched containers. Returns the table, with what this merge did to each row."""
-    feeds, state = open_feeds(spark, data_dir), work_folder(spark, folder)
-    table = KeyedTable(state / "containers", _CONTAINERS, ["bin"])
-    if not table.exists():
-        table.replace(unfetched(flatten_containers(feeds["containers"])))
-
-    with newly_fetched(feeds["api_pages"], endpoints.CONTAINERS, state) as records:
-        set_aside(records.where(F.isnull("bin")), state, "containers_without_name")
-        named = flatten_containers(records.where(F.isnotnull("bin")), *FETCH_ORDER)
-        outcomes = merges.upsert_latest(table, named, FETCH_ORDER)
+    feeds = open_feeds(spark, data_dir)
+    with _holding(work_folder(spark, folder), "containers") as state:
+        table = KeyedTable(state / "containers", _CONTAINERS, ["bin"])
+        if not table.exists():
+            table.replace(unfetched(flatten_containers(feeds["containers"])))
+
+        with newly_fetched(feeds["api_pages"], endpoints.CONTAINERS, state) as records:
+            set_aside(records.where(F.isnull("bin")), state, "containers_without_name")
+            named = flatten_containers(records.where(F.isnotnull("bin")), *FETCH_ORDER)
+            outcomes = merges.upsert_latest(table, named, FETCH_ORDER)
     merged = table.read().drop(*FETCH_ORDER)
     return merged.join(outcomes, "bin", "left").fillna("unchanged", "outcome")
 
@@ -99,15 +120,17 @@ def merge_stow_times(
     folder: str | None = None,
 ) -> DataFrame:
     """Raise the stored stow times from the fetched moves. Returns each before and after."""
-    warehouse, state = Warehouse.open(spark, data_dir, config), work_folder(spark, folder)
-    table = KeyedTable(state / "stow_times", _STOW_TIMES, ["bin"])
-    if not table.exists():
-        table.replace(activity.last_stow_per_bin(warehouse.stows))
-
-    before = table.read().withColumnRenamed("stow_ts", "previous_ts")
-    with newly_fetched(warehouse.feeds["api_pages"], endpoints.CONTAINER_TXNS, state) as records:
-        fetched = activity.last_stow_per_bin(activity.stow_moves(records, config.site))
-        merges.raise_times(table, fetched, ["stow_ts"])
+    warehouse = Warehouse.open(spark, data_dir, config)
+    pages = warehouse.feeds["api_pages"]
+    with _holding(work_folder(spark, folder), "stow_times", config, "site") as state:
+        table = KeyedTable(state / "stow_times", _STOW_TIMES, ["bin"])
+        if not table.exists():
+            table.replace(activity.last_stow_per_bin(warehouse.stows))
+
+        before = table.read().withColumnRenamed("stow_ts", "previous_ts")
+        with newly_fetched(pages, endpoints.CONTAINER_TXNS, state, config.time_format) as records:
+            fetched = activity.last_stow_per_bin(activity.stow_moves(records, config.site))
+            merges.raise_times(table, fetched, ["stow_ts"])
     return table.read().join(before, "bin", "left").select("bin", "previous_ts", "stow_ts")
 
 
@@ -115,17 +138,18 @@ def merge_audit_statuses(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Extend the history of every audit's status from the fetched audits. Returns the history."""
-    feeds, state = open_feeds(spark, data_dir), work_folder(spark, folder)
-    history = KeyedTable(state / "audit_statuses", _STATUS_HISTORY, ["audit_id", "version_no"])
-    observations = KeyedTable(state / "seen_statuses", _OBSERVATIONS, ["audit_id", *FETCH_ORDER])
-    if not history.exists():
-        open_ended = dict.fromkeys(("from_fetch_id", "to_fetch_id"), F.lit(None))
-        first_version = {"version_no": F.lit(1), "is_current": F.lit(True), **open_ended}
-        history.replace(feeds["audits"].withColumns(first_version))
-
-    with newly_fetched(feeds["api_pages"], endpoints.AUDITS, state) as records:
-        identified = records.where(F.isnotnull("audit_id"))
-        merges.extend_status_history(history, observations, identified, FETCH_ORDER)
+    feeds = open_feeds(spark, data_dir)
+    with _holding(work_folder(spark, folder), "audit_statuses") as state:
+        history = KeyedTable(state / "audit_statuses", _STATUS_HISTORY, ["audit_id", "version_no"])
+        seen = KeyedTable(state / "seen_statuses", _OBSERVATIONS, ["audit_id", *FETCH_ORDER])
+        if not history.exists():
+            open_ended = dict.fromkeys(("from_fetch_id", "to_fetch_id"), F.lit(None))
+            first_version = {"version_no": F.lit(1), "is_current": F.lit(True), **open_ended}
+            history.replace(feeds["audits"].withColumns(first_version))
+
+        with newly_fetched(feeds["api_pages"], endpoints.AUDITS, state) as records:
+            identified = records.where(F.isnotnull("audit_id"))
+            merges.extend_status_history(history, seen, identified, FETCH_ORDER)
     return history.read()
 
 
@@ -140,7 +164,11 @@ def merge_activity_state(
     Each call is a load, numbered from 1. The filter on ``landed_at`` reaches the scan, so files of
     older rows are skipped. Returns the stored table.
     """
-    warehouse, state = Warehouse.open(spark, data_dir, config), work_folder(spark, folder)
+    with _holding(work_folder(spark, folder), "loads") as state:
+        return _apply_next_load(Warehouse.open(spark, data_dir, config), state)
+
+
+def _apply_next_load(warehouse: Warehouse, state: Location) -> DataFrame:
     marks = KeyedTable(state / "loads", "log string, load_no int, landed_at timestamp", ["log"])
     earlier = {mark["log"]: mark for mark in marks.read().toArrow().to_pylist()}
     load_no = 1 + max((mark["load_no"] for mark in earlier.values()), default=0)
@@ -153,7 +181,7 @@ def merge_activity_state(
         latest = aggregate_instant(warehouse.feeds[name].where(is_new), F.max("landed_at"))
         since[name] = latest or since[name]
     reached = [(name, load_no, at) for name, at in since.items()]
-    marks.replace(spark.createDataFrame(reached, marks.read().schema))
+    marks.replace(state.spark.createDataFrame(reached, marks.read().schema))
     return stored
 
 
@@ -164,9 +192,10 @@ def apply_activity_load(
     logs = {name: warehouse.feeds[name].where(landed[name]) for name in _LOGS}
     load = Warehouse(warehouse.feeds.replacing(**logs), warehouse.config)
     times = activity.activity_per_bin(activity.activity_events(load.movements, load.stows))
-    table = KeyedTable(state / "activity", _ACTIVITY, ["bin"])
     tagged = times.withColumn("changed_in_load", F.lit(load_no))
-    merges.raise_times(table, tagged, activity.ACTIVITY_TIMES)
+    with _holding(state, "activity", warehouse.config, "site", "movement_types") as held:
+        table = KeyedTable(held / "activity", _ACTIVITY, ["bin"])
+        merges.raise_times(table, stashed(tagged), activity.ACTIVITY_TIMES)
     return table.read()
 
 
@@ -181,16 +210,17 @@ def refresh_status_report(
 
     A new folder starts from the report as it would have been at ``previous_run``.
     """
-    warehouse, state = Warehouse.open(spark, data_dir, config), work_folder(spark, folder)
-    table = KeyedTable(state / "status_report", STATUS_REPORT.schema, ["bin"])
-    if not table.exists():
-        then = _as_known_at(warehouse, previous_run)
-        table.replace(then.with_status(then.slotted_bins))
-
-    # The feed is written first, so that a stop in between repeats the changes and loses none.
-    present = checkpointed(warehouse.with_status(warehouse.slotted_bins))
-    changes = write_table(merges.report_changes(table.read(), present), state, "report_changes")
-    table.replace(present)
+    warehouse = Warehouse.open(spark, data_dir, config)
+    with _holding(work_folder(spark, folder), "status_report", config, "site", "zone") as state:
+        table = KeyedTable(state / "status_report", STATUS_REPORT.schema, ["bin"])
+        if not table.exists():
+            then = _as_known_at(warehouse, previous_run)
+            table.replace(then.with_status(then.slotted_bins))
+
+        # The feed is written first, so that a stop in between repeats the changes and loses none.
+        present = checkpointed(warehouse.with_status(warehouse.slotted_bins))
+        changes = write_table(merges.report_changes(table.read(), present), state, "report_changes")
+        table.replace(present)
     return changes.drop("change")
 
 
@@ -214,9 +244,10 @@ def merge_stock_history(
     """Fold the past and current stock exports into a history of what each bin held, and when."""
     feeds, now = open_feeds(spark, data_dir), F.lit(config.run_time).alias("exported_at")
     key = ["bin", "item_code", "valid_from"]
-    history = KeyedTable(work_folder(spark, folder) / "stock_history", _STOCK_HISTORY, key)
     past = feeds["past_inventory"].where(F.col("exported_at") < config.run_time)
     export_times = past.select("exported_at").unionByName(spark.range(1).select(now))
     lines = past.unionByName(feeds["inventory"].select(now, "*"))
-    merges.extend_stock_history(history, export_times, site_inventory(lines, config.site))
+    with _holding(work_folder(spark, folder), "stock_history", config, "site") as state:
+        history = KeyedTable(state / "stock_history", _STOCK_HISTORY, key)
+        merges.extend_stock_history(history, export_times, site_inventory(lines, config.site))
     return history.read()

@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from bintally.cli import main
-from bintally.errors import CampaignError, EmptyInputError, OngoingAuditError
+from bintally.errors import CampaignError, EmptyInputError, OngoingAuditError, StateBusyError
 from bintally.plans import reports, tasks
-from bintally.plans.campaign import run_campaign
+from bintally.plans.campaign import begin_campaign, run_campaign
 from bintally.plans.warehouse import DEFAULT_CONFIG
 from bintally.sources.endpoints import FEED_ENDPOINTS
 from bintally.sources.feeds import Feeds
 from bintally.sources.layouts import AUDIT_EXPORT, INVENTORY, STATUS_REPORT
 from bintally.sources.outbox import publish_tasks
+from bintally.workspace.leases import Lease
 from tests import small_site
 from tests.support import bag, csv_rows, fingerprint, read_feed, table, utc, write_feeds
 
@@ -224,6 +225,28 @@ def test_a_new_campaign_on_faulty_input_changes_no_file(spark, tmp_path, landing
     assert not (tmp_path / "state").exists() and not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize(
+    "command, name, damage",
+    [("run", "inventory.csv", '"x'), ("new-campaign", "audit_export.csv", "x," * 17)],
+)
+def test_a_damaged_export_stops_the_job_before_it_writes(
+    spark, tmp_path, landing, caplog, command, name, damage
+):
+    # The damage is made up for the test.
+    lines = (landing / name).read_text().splitlines()
+    (landing / name).write_text("\n".join([*lines[:3], damage, *lines[3:]]))
+    assert run_from(landing, tmp_path, command) == 1
+    assert re.search(f"record 3 of .*{name}", caplog.text)
+    assert not (tmp_path / "state").exists() and not (tmp_path / "output").exists()
+
+
+@pytest.mark.parametrize("job", [run_campaign, begin_campaign])
+def test_a_second_run_is_refused_while_one_holds_the_state(spark, folder, job):
+    with Lease(folder / "state"), pytest.raises(StateBusyError):
+        job(site_feeds(spark), DEFAULT_CONFIG, folder / "state", folder / "output")
+    assert folder.names() == ["state"] and (folder / "state").names() == ["_leases"]
+
+
 def test_the_command_line_begins_a_new_campaign(spark, tmp_path, data_dir):
     (tmp_path / MARCH_BASELINE).write_text("Inventory MHE\n")
     folders = ["--data", data_dir, "--state", str(tmp_path), "--output", str(tmp_path)]

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from bintally.errors import EmptyInputError, OngoingAuditError, SettingsError, StateBusyError
+from bintally.plans import loads, upkeep
 from bintally.plans.incremental import StoredState, campaign_incremental_run, run_from_state
 from bintally.plans.incremental_sql import REPORT_AFTER_FETCHES_SQL
 from bintally.plans.warehouse import DEFAULT_CONFIG, open_feeds
+from bintally.workspace.leases import Lease
 from bintally.workspace.tables import KeyedTable
 from tests import small_site
 from tests.awkward_feeds import awkward_feeds
@@ -59,3 +63,57 @@ def test_a_late_fetch_displaces_a_record_even_across_a_stop(spark, folder, tmp_p
         deliver(shipment(1, "B3"))
     assert fingerprint(tmp_path / "output") == outputs
     assert deliver(shipment(1, "B3")) == (date(2024, 1, 11), date(2024, 6, 10))
+
+
+def fetch(fetch_id: int, endpoint: str, items: list[dict]) -> tuple:
+    body = json.dumps({"items": items, "pages": 1})
+    return fetch_id, fetch_id, endpoint, 1, utc("2024-07-01"), body
+
+
+def test_a_refused_run_changes_neither_the_state_nor_the_outputs(spark, folder, tmp_path, caplog):
+    def run(*pages: tuple, **settings) -> None:
+        own = StoredState(folder / "state", replace(DEFAULT_CONFIG, **settings))
+        run_from_state(own, table(spark, "api_pages", pages), folder / "output")
+
+    def files() -> dict:
+        return {path: held for path, held in fingerprint(tmp_path).items() if "_leases" not in path}
+
+    def all_containers(**values) -> tuple:
+        return fetch(2, "containers", [{"name": f"B{number}", **values} for number in range(10)])
+
+    feeds = open_feeds(spark, write_feeds(tmp_path / "data", **small_site.FEEDS))
+    with pytest.raises(EmptyInputError, match="no containers"):
+        StoredState(folder / "state", replace(DEFAULT_CONFIG, site="ASRS-l")).fill(feeds)
+    StoredState(folder / "state", DEFAULT_CONFIG).fill(feeds)
+    run(movement_types=DEFAULT_CONFIG.movement_types[::-1], group="STD")
+    assert "2 bins have no activity date" in caplog.text and "1 counts have no" in caplog.text
+
+    before, shipped = files(), fetch(1, "inventoryTransactions", [{"id": 9, "type": "SHIPPING"}])
+    for name, value in {"site": "DOCK", "movement_types": ("OTHER",), "time_format": "y"}.items():
+        with pytest.raises(SettingsError, match=name):
+            run(shipped, **{name: value})
+    with Lease(folder / "state"), pytest.raises(StateBusyError):
+        run(shipped)
+    with pytest.raises(EmptyInputError, match="no stock bins"):
+        run(shipped, all_containers(parentName="ASRS-1", descriptor={"name": "Order Tote"}))
+    with pytest.raises(OngoingAuditError):
+        run(shipped, refuse_ongoing=True)
+    assert files() == before
+
+
+def test_the_readers_of_the_logs_keep_to_their_settings(spark, folder, tmp_path):
+    time = {"id": 9, "insertTime": "2024/06/30 15:00:00"}
+    move = {"type": "MOVE", "containerName": "B1", "parentContainer": "ASRS-1", **time}
+    pages = [fetch(1, "inventoryTransactions", [time]), fetch(2, "containerTransactions", [move])]
+    data_dir = write_feeds(tmp_path / "data", api_pages=pages)
+    config = replace(DEFAULT_CONFIG, time_format="yyyy/MM/dd HH:mm:ss")
+
+    stows = upkeep.merge_stow_times(spark, data_dir, config, folder.path)
+    assert bag(stows) == bag([("B1", None, utc("2024-06-30 15:00"))])
+    totals = upkeep.merge_movement_log(spark, data_dir, config, folder.path)
+    assert bag(totals) == bag([(date(2024, 7, 1), 1, 1, 0)])
+    assert loads.load_movement_pages(spark, data_dir, config=config).count() == 1
+    with pytest.raises(SettingsError, match="site 'ASRS-1', not 'ASRS-2'"):
+        upkeep.merge_stow_times(spark, data_dir, replace(config, site="ASRS-2"), folder.path)
+    with Lease(folder / "stow_times"), pytest.raises(StateBusyError):
+        upkeep.merge_stow_times(spark, data_dir, config, folder.path)
