@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from bintally.workspace.scratch import scratch_folder
+from bintally.workspace.workers import ship_library
 
-_ARCHIVE = "bintally-workers.zip"
 _BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 21
 _PORTION_BYTES = 1 << 18
 _ROW_BYTES = 64
@@ -30,26 +26,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Make this library importable on all executors, present and future.
-
-    A library that itself came as an archive was already distributed by ``--py-files``.
-    """
-    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = scratch_folder(spark) / _ARCHIVE
-    stream = target.file_system.create(target.hadoop_path, False)
-    stream.write(content.getvalue())
-    stream.close()
-    context.addPyFile(target.path)
+    ship_library(spark)
 
 
 def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

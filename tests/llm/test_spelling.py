@@ -24,7 +24,7 @@ def plain_variants(words: Iterable[str], min_length: int = 7, min_count: int = 2
                 near[word].add(other)
                 near[other].add(word)
             alike[before, after].append(word)
-    best = {word: min(others, key=lambda other: (-n[other], other)) for word, others in near.items()}
+    best = {word: min(own, key=lambda other: (-n[other], other)) for word, own in near.items()}
     form = {word: other for word, other in best.items() if n[other] >= 10 * n[word]}
 
     def root(word: str) -> str:
@@ -81,8 +81,9 @@ def test_odd_rows_very_long_words_and_no_rows(spark):
     long_word = "ab" * 100_000
     rows = [*ODD_DOCUMENTS, (1, f"{long_word} " * 20 + f"{long_word}c " * 2)]
     found = spelling_variants(letter_runs(documents(spark, rows)), min_length=6)
+    alone = {"katomi": 3, "rasune": 3, "hoyuka": 2}
     assert bag(found) == bag(
-        [(word, None, word, n, 0, None) for word, n in [("katomi", 3), ("rasune", 3), ("hoyuka", 2)]]
+        [(word, None, word, n, 0, None) for word, n in alone.items()]
         + [(long_word, None, long_word, 20, 1, None), (f"{long_word}c", *[long_word] * 2, 2, 1, 20)]
     )
     assert spelling_variants(occurrences(spark, [None, None, "", ""])).isEmpty()
