@@ -52,6 +52,9 @@ class Keys:
     def __init__(self, rows: DataFrame, column: str) -> None:
         self._column, self._values = column, rows.select(column).dropna()
 
+    def are_many(self) -> bool:
+        return self._listed is None or len(self._listed) > _LIST_LENGTH
+
     def files_among(self, ranges: list[FileRange]) -> list[str]:
         """The files that may hold any of the keys. Very many keys go by their own range."""
         if self._listed is None:

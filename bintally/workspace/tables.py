@@ -29,7 +29,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _INDEX = "_index.json"
 
-# A table below the first size is read whole, and a commit above the second gets an index.
+# Many keys touch all of a commit below the first size. One above the second gets an index.
 _LOOKUP_BYTES, _INDEX_BYTES = 1 << 20, 4 << 20
 
 # A date's files are merged into ones of the second size while they average less than the first.
@@ -91,7 +91,7 @@ class KeyedTable:
     def read(self, part: Keys | Column | None = None) -> DataFrame:
         """The present rows: all, those whose key meets a condition, or at least those of a part."""
         commits = self._live_commits()
-        if isinstance(part, Keys) and all(self._is_tiny(commit) for commit in commits):
+        if isinstance(part, Keys) and part.are_many() and all(map(self._is_tiny, commits)):
             part = None
         return self._merged(commits, part)
 
