@@ -148,7 +148,9 @@ def fit_languages(
     """Learn from rows of ``text`` and ``lang``. Those without a language or a letter are skipped.
 
     ``max_training_chars`` bounds the sample that the weights are fitted on, and is shared equally
-    by the languages. The model judges every row alone, whether its id is null or repeats.
+    by the languages, each of which is learned however long its texts are. The model judges every
+    row alone, whether its id is null or repeats. No rows give a model that has learned nothing,
+    and other columns, whatever their names, are not read.
     """
     prepare_workers(docs.sparkSession)
     rows = docs.select(text_of().alias("text"), F.col("lang").cast("string").alias("label"))

@@ -19,12 +19,13 @@ MAX_LABELS = 256
 # Every text is charged this many characters more, so that a budget bounds the rows as well.
 _ROW_CHARS = 200
 _CALIBRATION_PERIOD = 8
+_SEGMENTS = 16
 # A label with fewer texts can spare none for calibration alone.
 _PLENTY = 64
 
 
 class Sample(NamedTuple):
-    """Distinct texts with their ``label``, and how many each label had to draw from."""
+    """Distinct texts or segments with their ``label``, and the texts that each label had."""
 
     examples: pa.Table
     population: dict
@@ -52,7 +53,8 @@ class Sample(NamedTuple):
         return F.coalesce(own[label] / max(ratios.values()), F.lit(1.0))
 
     def _used(self) -> pa.Table:
-        return self.examples.select(["lot", "label"]).filter(pc.invert(self.examples["spare"]))
+        used = self.examples.select(["lot", "label"]).filter(pc.invert(self.examples["spare"]))
+        return used.group_by(["lot", "label"]).aggregate([])
 
 
 def for_calibration(text: Column) -> Column:
@@ -63,13 +65,16 @@ def for_calibration(text: Column) -> Column:
 def draw_sample(
     texts: DataFrame, max_chars: int, seed: int, labels: DataFrame | None = None
 ) -> Sample:
-    """Draw whole texts of at most ``max_chars`` in all from rows with a ``text``.
+    """Draw texts of at most ``max_chars`` in all from rows with a ``text``.
 
     The rows have their own ``label``, or else ``labels`` gives it by ``doc_id``. Each label has an
     equal share of the budget, filled in the order of a seeded hash; a text that would take over
-    half a share is not drawn. Texts ``for_calibration`` are drawn only for a label with very few.
-    Copies count once, under their greatest label. Only hashes and lengths are shuffled to choose,
-    and the result does not depend on partitioning.
+    half a share is drawn as seeded segments from all over it. Texts ``for_calibration`` are drawn
+    only for a label with very few. Copies count once, under their greatest label. Only hashes and
+    lengths are shuffled to choose, and the result does not depend on partitioning.
+
+    Raises:
+        ValueError: The budget is too small to give every label an example.
     """
     lot = _lot(seed).alias("lot")
     cost, spare = F.length("text") + _ROW_CHARS, for_calibration(F.col("text"))
@@ -79,17 +84,35 @@ def draw_sample(
     distinct = stashed(priced.groupBy("lot", "cost", "spare").agg(F.max("label").alias("label")))
     population = dict(few_rows(distinct.groupBy("label").count(), MAX_LABELS, "labels"))
     share = max_chars // max(len(population), 1)
+    longest = share // 2 - _ROW_CHARS
+    if longest < 2 * _SEGMENTS:
+        raise ValueError(f"{max_chars} characters are too few for {len(population)} labels")
     is_rare = F.col("label").isin([label for label, count in population.items() if count < _PLENTY])
     spent = scan_groups(
-        distinct.where((F.col("cost") <= share // 2) & (is_rare | ~F.col("spare"))),
+        distinct.where(is_rare | ~F.col("spare")),
         ["label"],
         ["lot"],
-        totals={"spent": F.col("cost")},
+        totals={"spent": F.least("cost", F.lit(longest + _ROW_CHARS))},
     )
     # The budget leaves at most max_chars / _ROW_CHARS rows.
     drawn = F.broadcast(spent.where(F.col("spent") <= share).select("lot", "label", "spare"))
-    examples = texts.select(lot, "text").join(drawn, "lot").distinct()
-    return Sample(examples.toArrow().sort_by("lot"), population, seed)
+    chosen = texts.select(lot, "text").join(drawn, "lot")
+    examples = chosen.withColumn("text", F.explode(_segments(longest))).distinct().toArrow()
+    if missing := population.keys() - set(examples["label"].to_pylist()):
+        raise ValueError(f"no example was drawn for the labels {sorted(missing)}")
+    return Sample(examples.sort_by([("lot", "ascending"), ("text", "ascending")]), population, seed)
+
+
+def _segments(longest: int) -> Column:
+    """The text alone, or if it is too long, a seeded segment of each of its equal parts."""
+    part, width = F.floor(F.length("text") / _SEGMENTS), longest // _SEGMENTS
+
+    def segment(number: int) -> Column:
+        first = number * part + F.pmod(F.xxhash64("lot", F.lit(number)), part - width + 1) + 1
+        return F.substring("text", first.cast("int"), width)
+
+    segments = F.array(*map(segment, range(_SEGMENTS)))
+    return F.when(F.length("text") <= longest, F.array("text")).otherwise(segments)
 
 
 def _lot(seed: int) -> Column:

@@ -84,7 +84,8 @@ def fit_toxicity(
             class. The scores are corrected for the classes' true shares.
 
     Labels with a null id or value are ignored, and of several labels for one id a toxic one wins.
-    The model judges every row alone, whether its id is null or repeats.
+    The model judges every row alone, whether its id is null or repeats. No rows give a model that
+    rejects nothing, and other columns, whatever their names, are not read.
     """
     prepare_workers(docs.sparkSession)
     is_toxic = F.max(F.col("toxic").cast("boolean")).cast("int")

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from bintally.llm import tables
+from bintally.llm.language import fit_languages
 from bintally.llm.sampling import draw_sample
-from tests.llm.corpus import plan_of
-from tests.support import table
+from tests.llm.corpus import documents, made_up_text, plan_of
+from tests.support import bag, table
 
 
 def test_a_sample_keeps_to_its_budget_whatever_the_partitioning(spark, like_a_cluster):
@@ -20,6 +23,18 @@ def test_a_sample_keeps_to_its_budget_whatever_the_partitioning(spark, like_a_cl
     assert draw_sample(examples.repartition(5), 20_000, seed=0).examples == sample.examples
 
 
+def test_a_language_with_only_very_long_texts_is_learned_and_kept(spark):
+    chance = random.Random(0)
+    sizes = [("aa", 40), ("bb", 40)] * 30 + [("cc", 20_000)] * 3
+    rows = [(n, made_up_text(chance, size, lang), lang) for n, (lang, size) in enumerate(sizes)]
+    docs = documents(spark, rows)
+    model = fit_languages(docs, max_training_chars=60_000)
+    assert bag(model.identify(docs).drop("score")) == bag((n, lang) for n, _, lang in rows)
+    assert model.recognised(docs).count() == len(rows)
+    with pytest.raises(ValueError, match="too few for 3 labels"):
+        fit_languages(docs, max_training_chars=1000)
+
+
 def test_only_a_small_table_is_broadcast_or_collected(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", 10)
     for count, is_broadcast in ((10, True), (11, False)):
