@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Where the markup puts a block: in navigation and the like, in an article, or neither.
-FURNITURE, ARTICLE, UNMARKED = "furniture", "article", "unmarked"
+# Where the markup puts a block: in navigation and the like; in an article; in some box within the
+# main area, which may hold the article or anything else; or nowhere in particular.
+FURNITURE, ARTICLE, MAIN, UNMARKED = "furniture", "article", "main", "unmarked"
 
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
@@ -27,12 +28,24 @@ _UNSEEN = set(
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
-# The words by which classes, ids and roles name what surrounds an article.
-_FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar
-    navigation menu breadcrumb breadcrumbs pagination header masthead footer contentinfo sidebar
-    complementary cookie cookies consent notice alert popup modal dialog newsletter subscribe
-    signup search share social related comment comments reply replies""".split()
+# The words by which classes, ids and roles name what surrounds an article: links and controls,
+# readers' comments, and other text.
+_CONTROL_WORDS = set(
+    """nav navbar navigation menu breadcrumb breadcrumbs pagination search share social
+    related""".split()
+)
+_COMMENT_WORDS = {"comment", "comments", "reply", "replies"}
+_FURNITURE_WORDS = {
+    *_CONTROL_WORDS,
+    *_COMMENT_WORDS,
+    *"""ad ads advert adverts advertisement advertising sponsor sponsored promo banner header
+    masthead footer contentinfo sidebar complementary cookie cookies consent notice alert popup
+    modal dialog newsletter subscribe signup""".split(),
+}
+# Those that add nothing to what a name says.
+_FILLER_WORDS = set(
+    """area articles bar block bottom box container form inner item items left links list outer
+    panel posts right section site slot stories top widget wrap wrapper""".split()
 )
 # What is often written in one word with them, as in "topnav" and "commentlist".
 _AFFIX = re.compile("^(?:top|main|site|sub|left|right)|(?:bar|box|list|area|form|slot|links|wrap)$")
@@ -49,18 +62,22 @@ _COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Kana, Han and Hangul, of which one character says about as much as three letters.
+_DENSE_SCRIPT = re.compile("[\u3040-\u9fff\uac00-\ud7af]")
 _EDGE_PUNCTUATION = ".,;:!?()\"'“”‘’«»"
 # Python refuses to read a number of thousands of digits, and any above seven is no character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# A block of so many words is more than a tagline.
-_PROSE_WORDS = 20
-# What wraps the article has over so many times the words that stand free of all furniture.
+# A block of this size is more than a tagline.
+_PROSE_SIZE = 100
+# What wraps the article has over so many times the text that stands free of all furniture.
 _LAYOUT_LEAD = 3
 
 
 class Block(NamedTuple):
     text: str
+    # The length in letters of an alphabet.
+    size: int
     n_words: int
     n_stop_words: int
     link_chars: int
@@ -73,13 +90,35 @@ class Block(NamedTuple):
     # Whether it is a title, or follows one inside the element that holds that title.
     under_title: bool
 
+    @property
+    def unlinked_size(self) -> int:
+        return self.size if 2 * self.link_chars < len(self.text) else 0
+
 
 @dataclass(eq=False)
 class _Fixture:
-    """An element that is furniture by its tag or name; certainly so if it is a closed landmark."""
+    """An element that is furniture by its tag or name, unless its text outweighs that.
+
+    Attributes:
+        is_certain: It is a closed landmark, or stands under the heading of the comments.
+        is_control: It is named only for links or controls, which prose would contradict.
+        is_doubtful: Its names say more, as "binary-search" does, and may mean something else.
+    """
 
     outer: _Fixture | None
     is_certain: bool = False
+    is_control: bool = False
+    is_doubtful: bool = False
+
+
+class _Claims(NamedTuple):
+    """What an element says of itself."""
+
+    # The kinds of furniture that it names, and those that it names with nothing else beside them.
+    roles: set[str]
+    plain_roles: set[str]
+    # The words by which it says that it is the article or the place for it.
+    article_words: set[str]
 
 
 class _Element(NamedTuple):
@@ -90,6 +129,8 @@ class _Element(NamedTuple):
     # Where the content stands unless the innermost fixture around it proves to be furniture.
     zone: str = UNMARKED
     fixture: _Fixture | None = None
+    # Whether an article is open, and not just the place for one.
+    in_post: bool = False
     container: int = 0
     article: int | None = None
     in_link: bool = False
@@ -104,6 +145,7 @@ def page_blocks(html: str, stop_words: Collection[str]) -> list[Block]:
     reader.close()
     reader.end_block()
     free = {None, *_layout(reader.blocks)}
+    free |= _misnamed(reader.blocks, free)
     blocks = [
         block if fixture in free else block._replace(zone=FURNITURE)
         for block, fixture in reader.blocks
@@ -170,13 +212,16 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             words = [word.strip(_EDGE_PUNCTUATION) for word in text.lower().split(" ")]
             stops = sum(map(self._stop_words.__contains__, words))
-            _, tag, zone, fixture, container, article, _, _ = self._open[-1]
+            _, tag, zone, fixture, _, container, article, _, _ = self._open[-1]
             if tag in HEADINGS:
                 self._begin_section(self._open[-1], text)
-            if self._comments:
+            is_label = tag in ("p", "div") and text.lower() in _FURNITURE_WORDS
+            if self._comments or is_label:
                 fixture = _Fixture(fixture, is_certain=True)
             place = (tag, zone, container if tag in _PROSE else None, article, bool(self._titled))
-            self.blocks.append((Block(text, len(words), stops, self._link_chars, *place), fixture))
+            size = len(text) + (0 if text.isascii() else 2 * len(_DENSE_SCRIPT.findall(text)))
+            measures = (size, len(words), stops, self._link_chars)
+            self.blocks.append((Block(text, *measures, *place), fixture))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _begin_section(self, heading: _Element, text: str) -> None:
@@ -194,11 +239,13 @@ class _BlockReader(HTMLParser):
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         # Inline furniture outside of running text counts against its block as a link does.
         is_loose = not is_block and parent.block_tag in _CONTAINERS
-        is_link = (tag == "a" and "href" in attributes) or (is_loose and _roles(tag, attributes)[0])
+        is_link = tag == "a" and "href" in attributes
+        is_link = is_link or (is_loose and _claims(tag, attributes).roles)
+        inherited = parent.zone, parent.fixture, parent.in_post
         element = _Element(
             tag,
             tag if is_block or tag in _UNSEEN else parent.block_tag,
-            *(_place(tag, attributes, parent) if is_block else (parent.zone, parent.fixture)),
+            *(_place(tag, attributes, parent) if is_block else inherited),
             self._containers if tag in _CONTAINERS else parent.container,
             self._containers if tag == "article" else parent.article,
             parent.in_link or bool(is_link),
@@ -210,59 +257,86 @@ class _BlockReader(HTMLParser):
 
 def _place(
     tag: str, attributes: dict[str, str | None], parent: _Element
-) -> tuple[str, _Fixture | None]:
-    """The ``zone`` and the ``fixture`` of a block element."""
+) -> tuple[str, _Fixture | None, bool]:
+    """The ``zone``, the ``fixture`` and ``in_post`` of a block element."""
     if tag in ("html", "body"):
-        return parent.zone, parent.fixture
+        return parent.zone, parent.fixture, parent.in_post
     if tag == "main" or attributes.get("role") == "main":
-        return ARTICLE, None
-    roles, is_article = _roles(tag, attributes)
+        return ARTICLE, None, parent.in_post
+    roles, plain_roles, article_words = _claims(tag, attributes)
+    is_post = not article_words.isdisjoint(_POST_WORDS)
     # An article's own header holds its title.
-    if parent.zone == ARTICLE:
+    if parent.zone != UNMARKED:
         roles.discard("header")
-    fixture = _Fixture(parent.fixture) if roles else parent.fixture
-    return ARTICLE if is_article else parent.zone, fixture
-
-
-def _roles(tag: str, attributes: dict[str, str | None]) -> tuple[set[str], bool]:
-    """The kinds of furniture that an element says it is, and whether it says it is an article."""
-    roles, is_article = {tag} & _FURNITURE, tag == "article"
+    fixture = parent.fixture
+    if roles:
+        is_control = roles <= {"form", *_CONTROL_WORDS}
+        is_chapter = tag == "section" and roles.isdisjoint(_COMMENT_WORDS)
+        is_doubtful = roles.isdisjoint(plain_roles) and (is_control or is_post or is_chapter)
+        fixture = _Fixture(fixture, is_control=is_control, is_doubtful=is_doubtful)
+    is_box = tag == "div" and parent.zone == ARTICLE and not parent.in_post
+    zone = ARTICLE if article_words else MAIN if is_box else parent.zone
+    return zone, fixture, parent.in_post or is_post
+
+
+def _claims(tag: str, attributes: dict[str, str | None]) -> _Claims:
+    plain = {tag} & _FURNITURE | ({"hidden"} if attributes.get("aria-hidden") == "true" else set())
+    claims = _Claims(set(plain), plain, {tag} & {"article"})
     if not attributes:
-        return roles, is_article
-    if attributes.get("aria-hidden") == "true":
-        roles.add("hidden")
+        return claims
     # A heading's id only repeats its text.
     keys = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop")
     for name in " ".join(attributes.get(key) or "" for key in keys).split():
         words = {word.lower() for word in _NAME_WORD.findall(name)} - {"body", "text"}
         if words & _POST_WORDS:
             words.discard("header")
-        is_article |= tag in _CONTAINERS and bool(words) and words <= _ARTICLE_WORDS
+        if tag in _CONTAINERS and words <= _ARTICLE_WORDS:
+            claims.article_words.update(words)
         if not words & _DESCRIBING_WORDS:
-            roles |= {*words, *(_AFFIX.sub("", word) for word in words)} & _FURNITURE_WORDS
-    return roles, is_article
+            telling = words - _FILLER_WORDS - _ARTICLE_WORDS
+            stems = {word if word in _FURNITURE_WORDS else _AFFIX.sub("", word) for word in telling}
+            claims.roles.update(stems & _FURNITURE_WORDS)
+            claims.plain_roles.update(stems if stems <= _FURNITURE_WORDS else ())
+    return claims
 
 
 def _layout(blocks: list[tuple[Block, _Fixture | None]]) -> set[_Fixture]:
     """The fixtures that are really the layout around the article.
 
     Pages come wrapped in a form, in a "content-sidebar-wrap" or in a menu that is never closed.
-    This shows when no titled text stands free, and a fixture with its own title has most text.
+    This shows when no titled text stands free, and most text is in a fixture that has its own title
+    or should have no prose at all.
     """
     titled = {fixture for block, fixture in blocks if block.tag == "h1"}
-    if titled <= {None}:
-        return set()
-    words, holders = Counter(), []
+    sizes, holders = Counter(), []
     for block, fixture in blocks:
-        if 2 * block.link_chars < len(block.text):
-            words[fixture] += block.n_words
-        is_text = block.zone == ARTICLE or block.n_words >= _PROSE_WORDS
-        if is_text and block.under_title and fixture in titled:
+        sizes[fixture] += block.unlinked_size
+        is_prose = block.unlinked_size >= _PROSE_SIZE
+        is_titled = (is_prose or block.zone != UNMARKED) and block.under_title and fixture in titled
+        if is_titled or (is_prose and fixture and fixture.is_control):
             holders.append(fixture)
-    holder, around = max(holders, key=words.__getitem__, default=None), set()
-    if None in holders or words[holder] <= _LAYOUT_LEAD * words[None]:
+    holder, around = max(holders, key=sizes.__getitem__, default=None), set()
+    if None in holders or sizes[holder] <= _LAYOUT_LEAD * sizes[None]:
         return set()
     while holder:
         around.add(holder)
         holder = holder.outer
     return set() if any(fixture.is_certain for fixture in around) else around
+
+
+def _misnamed(
+    blocks: list[tuple[Block, _Fixture | None]], free: set[_Fixture | None]
+) -> set[_Fixture]:
+    """The doubtful fixtures that stand where the article does and hold mostly prose."""
+    balance: Counter[_Fixture] = Counter()
+    for block, fixture in blocks:
+        if fixture and fixture.is_doubtful:
+            is_placed = block.under_title or block.zone != UNMARKED
+            is_prose = is_placed and block.unlinked_size >= _PROSE_SIZE
+            balance[fixture] += block.size if is_prose else -block.size
+            balance[fixture] -= _LAYOUT_LEAD * block.link_chars
+    found = set()
+    for fixture in +balance:
+        if fixture.outer in free or fixture.outer in found:
+            found.add(fixture)
+    return found

@@ -4,6 +4,9 @@ The first pass judges each block by its link density, length and stop-word densi
 clear cases and leaves short and doubtful blocks open. In the second, these take their label from
 the nearest decided blocks on both sides.
 
+The markup is further evidence, which prose can outweigh. On a page in a language whose stop words
+are not known, length and link density decide alone.
+
 Python only cuts a page into blocks. Both passes are array expressions, and nothing is shuffled.
 """
 
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from bintally.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, UNMARKED, page_blocks
+from bintally.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, MAIN, UNMARKED, page_blocks
 from bintally.llm.text import STOP_WORDS, text_of
 from bintally.llm.workers import portions, prepare_workers
 
@@ -26,7 +29,7 @@ from bintally.llm.workers import portions, prepare_workers
 _GOOD, _BAD, _NEAR_GOOD, _SHORT = "G", "B", "N", "S"
 
 _BLOCKS = (
-    "array<struct<text: string, n_words: int, n_stop_words: int, link_chars: int,"
+    "array<struct<text: string, size: int, n_words: int, n_stop_words: int, link_chars: int,"
     " tag: string, zone: string, container: int, article: int, under_title: boolean>>"
 )
 
@@ -52,28 +55,47 @@ class BlockRules:
     high_stop_density: float = 0.18
     stop_words: frozenset[str] = STOP_WORDS
 
-    def label(self, block: Column) -> Column:
-        """Judge a block alone. Inside an article element, only links make it bad."""
-        length, in_article = F.length(block["text"]), block["zone"] == ARTICLE
-        stop_density = block["n_stop_words"] / block["n_words"]
+    def label(self, block: Column, knows_language: Column) -> Column:
+        """Judge a block alone. In the text of an article element, only links make it bad."""
+        length, in_article = block["size"], block["zone"] == ARTICLE
+        stop_density = F.when(knows_language, _stop_density(block)).otherwise(1)
         is_prose = (length >= self.long_chars) & (stop_density >= self.high_stop_density)
         return (
             F.when(self.is_boilerplate(block), _BAD)
             .when(is_prose, _GOOD)
+            .when(_is_imprint(block), _BAD)
             .when(in_article, _NEAR_GOOD)
-            .when(block["text"].contains("©"), _BAD)
             .when((length < self.short_chars) | block["tag"].isin(*HEADINGS), _SHORT)
             .when(stop_density >= self.low_stop_density, _NEAR_GOOD)
             .otherwise(_BAD)
         )
 
+    def knows_language(self, blocks: Column) -> Column:
+        """Whether most of a page's longer text has the stop words of prose."""
+
+        def add_vote(total: Column, block: Column) -> Column:
+            is_telling = (block["size"] >= self.short_chars) & ~self.is_boilerplate(block)
+            side = F.when(_stop_density(block) >= self.low_stop_density, 1).otherwise(-1)
+            return total + F.when(is_telling, side * block["size"]).otherwise(0)
+
+        return F.aggregate(blocks, F.lit(0).cast("long"), add_vote) > 0
+
     def is_boilerplate(self, block: Column) -> Column:
-        in_article = block["zone"] == ARTICLE
+        in_article = block["zone"].isin(ARTICLE, MAIN)
         limit = F.when(in_article, self.max_article_link_density).otherwise(self.max_link_density)
         link_density = block["link_chars"] / F.length(block["text"])
         return (block["zone"] == FURNITURE) | (link_density > limit)
 
 
+def _stop_density(block: Column) -> Column:
+    return block["n_stop_words"] / block["n_words"]
+
+
+def _is_imprint(block: Column) -> Column:
+    """Whether a block is the page's copyright line, rather than one that an article quotes."""
+    return block["text"].contains("©") & (block["article"].isNull() | block["container"].isNull())
+
+
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Extract the article from rows of ``page_id``, ``url`` and ``html``.
 
@@ -83,7 +105,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Null, empty and broken pages give what text they have, which may be none. Each row is handled
     alone, whether its id is null or repeats. If no block is good by itself, the page's longest
-    doubtful block is taken to be, and of equally long ones the first.
+    doubtful block is taken to be, and of equally long ones the first. No rows give none, and other
+    columns, whatever their names, are not read.
     """
 
     def text_if_good(block: Column, label: Column) -> Column:
@@ -144,14 +167,14 @@ def _is_title(block: Column) -> Column:
 def _page_facts(blocks: Column) -> Column:
     """What the labelled blocks say about their page.
 
-    That is its ``heart``, the containers in which prose ``flows``, the ``articles`` that have a
-    title, whether it ``is_titled``, with most of its prose or several good blocks under one, and
-    the index of its ``last_good`` block.
+    That is its ``heart``, the containers in which prose ``flows``, whether the heart's container
+    ``gathers`` several blocks, the ``articles`` that have a title, whether the page ``is_titled``,
+    with most of its prose or several good blocks under one, and the index of its ``last_good``.
     """
 
     def claim(block: Column, index: Column) -> Column:
         """A block's claim to be the heart of the page. An article's title or prose has the best."""
-        is_good, in_article = block["label"] == _GOOD, block["zone"] == ARTICLE
+        is_good, in_article = block["label"] == _GOOD, block["zone"].isin(ARTICLE, MAIN)
         merits = F.struct(
             (in_article & (is_good | _is_title(block))).alias("is_no_teaser"),
             is_good.alias("is_good"),
@@ -174,9 +197,11 @@ def _page_facts(blocks: Column) -> Column:
     flows = F.array_distinct(F.array_append(good["container"], heart["container"]))
     lead = F.aggregate(good, F.lit(0), lambda chars, block: chars + towards_title(block))
     is_titled = (lead > 0) | (F.size(F.filter(good, lambda block: block["under_title"])) > 1)
+    apart = F.array_remove(blocks["container"], heart["container"])
     return F.struct(
         heart.alias("heart"),
         flows.alias("flows"),
+        (F.array_size(blocks) - F.array_size(apart) > 1).alias("gathers"),
         F.array_compact(F.filter(blocks, _is_title)["article"]).alias("articles"),
         is_titled.alias("is_titled"),
         F.zeroifnull(F.array_max(F.transform(blocks, index_if_good))).alias("last_good"),
@@ -186,23 +211,32 @@ def _page_facts(blocks: Column) -> Column:
 def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
     """Label each block, and let the structure of the page say which doubtful ones are prose."""
     blocks = F.col("blocks")
-    labelled = pages.withColumn(
-        "blocks", F.transform(blocks, lambda block: block.withField("label", rules.label(block)))
-    )
+
+    def with_label(block: Column) -> Column:
+        return block.withField("label", rules.label(block, F.col("knows_language")))
+
     # Generated columns are not inlined into the lambdas below, to be computed for every block.
+    surveyed = pages.withColumn("knows_language", F.explode(F.array(rules.knows_language(blocks))))
+    labelled = surveyed.withColumn("blocks", F.transform(blocks, with_label))
     with_facts = labelled.select("*", F.inline_outer(F.array(_page_facts(blocks))))
 
     def in_context(block: Column, index: Column) -> Column:
         following = F.get(blocks, index + 1)["label"]
-        heads_text = block["tag"].isin(*HEADINGS) & (following != _BAD)
+        # Where the prose is gathered in one place, doubtful text elsewhere needs good neighbours.
+        stands_apart = F.coalesce("gathers", F.lit(False)) & (block["zone"] != ARTICLE)
+        leads_on = F.when(stands_apart, following == _GOOD).otherwise(following != _BAD)
+        heads_text = block["tag"].isin(*HEADINGS) & leads_on
         is_prose = F.array_contains("flows", block["container"]) | heads_text
         # On a titled page the title is good, and what is not under it needs good neighbours.
-        goes_by_title = F.col("is_titled") & (block["zone"] == UNMARKED) & (block["label"] != _BAD)
+        is_unsure = block["zone"].isin(UNMARKED, MAIN) & (block["label"] != _BAD)
+        goes_by_title = F.col("is_titled") & is_unsure
+        titles_text = _is_title(block) & ((block["zone"] == MAIN) | ~F.col("heart.in_article"))
         label = (
             F.when(goes_by_title & ~block["under_title"], _SHORT)
-            .when(goes_by_title & _is_title(block) & ~F.col("heart.in_article"), _GOOD)
+            .when(goes_by_title & titles_text, _GOOD)
             .when((index == -F.col("heart.earliness")) | (block["label"] == _GOOD), _GOOD)
-            .when(is_prose & ~rules.is_boilerplate(block), _NEAR_GOOD)
+            .when(is_prose & ~rules.is_boilerplate(block) & ~_is_imprint(block), _NEAR_GOOD)
+            .when(stands_apart & (block["label"] == _NEAR_GOOD), _SHORT)
             .otherwise(block["label"])
         )
         return block.withField("label", F.when(is_aside(block), _BAD).otherwise(label))
@@ -210,7 +244,7 @@ def _first_pass(pages: DataFrame, rules: BlockRules) -> DataFrame:
     def is_aside(block: Column) -> Column:
         """Whether the markup puts the page's article somewhere else."""
         elsewhere = ~F.array_contains("articles", F.coalesce(block["article"], F.lit(-1)))
-        outside = F.col("heart.in_article") & (block["zone"] != ARTICLE) & ~_is_title(block)
+        outside = F.col("heart.in_article") & (block["zone"] == UNMARKED) & ~_is_title(block)
         return F.when(F.size("articles") > 0, elsewhere).otherwise(outside)
 
     def interrupts(block: Column, index: Column) -> Column:

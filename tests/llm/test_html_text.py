@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bintally.llm.html_blocks import page_blocks
-from bintally.llm.html_text import extract_main_text, inherit_labels
+from bintally.llm.html_text import BlockRules, extract_main_text, inherit_labels
 from tests.llm.corpus import plan_of, with_clashing_columns
 from tests.support import bag, records, table
 
@@ -21,8 +21,53 @@ TWO = "There was a bell on the far bank, which the pilot had known all of his li
 OTHER = "I think that this is one of the best pieces that you have written in a long time. " * 3
 MENU = "<div><a href='/'>Home</a> <a href='/news'>News</a> <a href='/shop'>Shop</a></div>"
 KEYWORDS = "ferry tickets, harbour hotels, fog lamps, cheap bells, river cruises, pilot jackets"
+NOTICE = "We use cookies to make this site work for you, and you agree to that if you stay on it."
+RUSSIAN = "Паром вышел из порта на рассвете, и вскоре над рекой поднялся густой туман. " * 3 + "Да."
+CHINESE = "渡船在黎明时分离开港口，不久江面上就起了浓雾。" * 4
+FINNISH = "Lautta lähti satamasta aamun koitteessa ja pian joelle nousi sakea sumu. " * 3 + "Niin."
+PROSE = f"<p>{ONE}</p><p>{TWO}</p>"
 
 CASES = {
+    **{
+        f"prose in {language}, whose stop words are not known": (
+            f"{MENU}<div><p>{text}</p><p>{text}</p></div>{MENU}<div>{text}</div><div>Print</div>",
+            [text] * 3,
+        )
+        for language, text in {"Russian": RUSSIAN, "Chinese": CHINESE, "Finnish": FINNISH}.items()
+    },
+    "unknown stop words under a title, beside a notice with known ones": (
+        f"<div>{NOTICE}</div><h1>雾</h1><div><p>{CHINESE}</p><p>{CHINESE[:30]}</p></div>",
+        ["雾", CHINESE, CHINESE[:30]],
+    ),
+    "an article named for its comments, after its title": (
+        f"""<h1>Fog</h1><article class="post comments-open">{PROSE}</article>
+        <section class="reader-comments"><article class="comment-body">{OTHER}</article>""",
+        ["Fog", ONE, TWO],
+    ),
+    "chapters whose names sound like furniture": (
+        f"""<article><h1>Fog</h1><section id="related-work"><h2>Earlier</h2><p>{ONE}</p></section>
+        <div id="binary-search"><p>{TWO}</p></div><div class="related-posts"><p>{OTHER}</p></div>
+        <div class="quick-search">Find</div></article>""",
+        ["Fog", "Earlier", ONE, TWO],
+    ),
+    "a form around a page with a lesser title": (
+        f"<form>{MENU}<div><h2>Fog</h2>{PROSE}</div></form>",
+        ["Fog", ONE, TWO],
+    ),
+    "unnamed adverts, notices and imprints in the main area": (
+        f"""<main><div>{NOTICE}</div><h1>Fog</h1><p>{ONE}</p><div>Advertisement</div><p>{TWO}</p>
+        <table><tr><td>1<td>2</table><div><p>{NOTICE}</p></div><p>&copy; 2024</p></main>""",
+        ["Fog", ONE, TWO, "1", "2"],
+    ),
+    "an unnamed sidebar and footer in the content": (
+        f"""<div id="content"><div><h1>Fog</h1>{PROSE}</div><div><h3>About</h3><p>{OTHER}</p>
+        <ul><li>Boats<li>Bells</ul></div><div>All rights reserved</div></div>""",
+        ["Fog", ONE, TWO],
+    ),
+    "an unnamed box below the prose of the content": (
+        f'<div id="content"><h1>Fog</h1>{PROSE}<div><h3>About</h3><p>{NOTICE}</p></div></div>',
+        ["Fog", ONE, TWO],
+    ),
     "semantic markup": (
         f"""<head><title>Site</title><style>p {{}}</style><script>a = "</p>";</script></head>
         <header><h1>Site</h1></header><nav>{MENU}</nav><div class="cookie-bar">{OTHER}</div>
@@ -168,6 +213,22 @@ def test_the_main_text(extracted, name):
     assert (extracted[name]["text"], extracted[name]["n_chars"]) == (text, len(text))
 
 
+@pytest.mark.parametrize(
+    "rules, let_in",
+    [
+        (BlockRules(), []),
+        (BlockRules(max_link_density=1), ["Home News Shop"]),
+        (BlockRules(low_stop_density=0), [KEYWORDS]),
+        (BlockRules(short_chars=0), ["Go to the top"]),
+    ],
+)
+def test_each_measure_keeps_something_out_of_a_page_without_markup(spark, rules, let_in):
+    blocks = [ONE, MENU, TWO, KEYWORDS, ONE, "Go to the top"]
+    pages = table(spark, PAGES, [(0, "", "".join(f"<div>{block}</div>" for block in blocks))])
+    kept = extract_main_text(pages, rules).first().text.split("\n\n")
+    assert sorted(kept) == sorted([ONE, TWO, ONE, *let_in])
+
+
 def test_open_blocks_follow_their_nearest_decided_neighbours(spark):
     def settled(labels: str, at: int) -> str:
         sides = (labels[:at][::-1] + "B", labels[at + 1 :] + "B")
