@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bintally.llm.tables import totals_by, with_totals
-from bintally.workspace.scratch import stashed
+from bintally.workspace.scratch import release, stashed
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        edges = stashed(_small_star(_large_star(edges)))
+        earlier, edges = edges, stashed(_small_star(_large_star(edges)))
+        release(earlier)
     return edges.withColumnRenamed("lower", "component")
 
 

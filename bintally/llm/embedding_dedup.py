@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-1. Equal vectors go on as one node. Random projections give each node its first neighbours. A pool
-   too large for one task is dealt into leaves, which then meet to find the links between them.
+1. Equal vectors go on as one node. Random projection trees give each node its first neighbours.
+   Their hyperplanes pass through the centre of the label's vectors, and their leaves are cut to a
+   fixed size, so vectors that share a direction cost no more comparisons in a tree than others.
 2. In each pass the neighbours of a node, in both directions, are compared with each other, and
    every list keeps its best. A list is saturated when it holds nothing below the threshold; it is
    then doubled. The descent ends when no list has gained a close neighbour.
@@ -9,9 +10,9 @@
    quadratic space, so its links are counted exactly, tile by tile, and never written out. So are
    those between crowds that lie close enough to touch, and any such link joins the two.
 4. Some crowded vectors and some others are compared with all rows to audit the recall. If that of
-   either kind is too low, the descent goes on from further projections.
+   either kind is too low, the descent goes on from further trees, and fails if these do not help.
 
-Every pass is written to shared storage.
+Every pass is written to shared storage, and released once the next is complete.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +35,8 @@ from bintally.llm.components import connected_components
 from bintally.llm.tables import totals_by, with_totals
 from bintally.llm.tiles import MEETING, grouped_apart, meetings
 from bintally.llm.workers import prepare_workers
-from bintally.operators.ordering import first_rows
-from bintally.workspace.scratch import stashed
+from bintally.operators.ordering import first_rows, numbered
+from bintally.workspace.scratch import release, stashed
 
 _log = logging.getLogger(__name__)
 
@@ -43,9 +45,16 @@ _BELOW_ALL, _ABOVE_ALL = -2.0, 2.0
 # More than rounding can change a sum of angles that were taken from cosines.
 _ANGLE_SLACK = 1e-5
 _AUDIT_BLOCK_ROWS = 2048
+_TREE_DEPTH = 62
+# Centres are summed in whole parts of this size, which add up alike in any order.
+_CENTRE_STEP = 2.0**-20
 _EDGES = "node long, other long, cosine double"
 
 
+class RecallError(RuntimeError):
+    """The search has missed too many links for its result to be used."""
+
+
 @dataclass(frozen=True)
 class Descent:
     """What makes two vectors near duplicates, and how they are found.
@@ -54,9 +63,13 @@ class Descent:
         threshold: The least cosine of a link.
         neighbours, max_neighbours: The length of a list at first, and after all doublings.
         leaf_size: About the most vectors that are compared with each other at once.
-        seed_miss_rate: The chance that the projections alone part a pair at the threshold.
-        audit_queries: The bound on the crowded vectors checked by brute force, and on the others.
+        seed_miss_rate: About the chance that the trees alone part a pair at the threshold, as far
+            as ``max_trees`` in one attempt can bring it down.
+        audit_queries: The crowded vectors, and the others, that one scan checks by brute force.
+        audit_linked: Scans go on until so many of either kind were found to have true links, or
+            until ``audit_share`` of that kind were checked.
         min_recall: The audited recall that ends the search, which is tried ``attempts`` times.
+        required_recall: The audited recall below which the search then fails.
     """
 
     threshold: float = 0.98
@@ -64,8 +77,12 @@ class Descent:
     max_neighbours: int = 64
     leaf_size: int = 256
     seed_miss_rate: float = 0.002
+    max_trees: int = 64
     audit_queries: int = 2000
+    audit_linked: int = 200
+    audit_share: float = 0.02
     min_recall: float = 0.99
+    required_recall: float = 0.9
     attempts: int = 4
     seed: int = 0
 
@@ -77,10 +94,16 @@ class Descent:
         """The cosine at a multiple of the threshold's angle."""
         return math.cos(angles * math.acos(self.threshold))
 
-    def projections(self, bits: int) -> int:
-        """How many codes of that many signs it takes to bring a pair at the threshold together."""
-        parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** bits
-        return math.ceil(math.log(self.seed_miss_rate) / math.log(parted)) if parted else 1
+    def trees(self, size: int, spread: float) -> int:
+        """How many trees bring a pair at the threshold together among that many vectors.
+
+        ``spread`` is their mean squared distance from their centre. The smaller it is, the wider
+        is the pair's angle as seen from there, unless the vectors are all linked anyway.
+        """
+        gap = 1 - self.threshold
+        angle = math.acos(1 - gap / spread if spread > gap else self.threshold)
+        parted = 1 - (1 - angle / math.pi) ** math.ceil(math.log2(2 * size / self.leaf_size))
+        return min(math.ceil(math.log(self.seed_miss_rate) / math.log(parted)), self.max_trees)
 
 
 class EmbeddingDuplicates(NamedTuple):
@@ -91,13 +114,15 @@ class EmbeddingDuplicates(NamedTuple):
             id that it reaches) and ``kept`` (whether that is its own).
         links: Pairs of ``node`` and ``other`` with their ``cosine``, in both directions. Equal
             vectors appear under their smallest id, and pairs within a crowd are only counted.
-        recall: The mean share of its true links that an audited vector has; 1 if none has any.
+        recall: The mean share of its true links that an audited vector has; None if none has any.
             Crowded vectors and the others each have a mean, and this is the lower.
+        audited_links: The true links by which that was measured.
     """
 
     vectors: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
+    audited_links: int
 
 
 def embedding_duplicates(rows: DataFrame, method: Descent = Descent()) -> EmbeddingDuplicates:
@@ -106,7 +131,11 @@ def embedding_duplicates(rows: DataFrame, method: Descent = Descent()) -> Embedd
     Only vectors with the same label and length are compared, in double precision. A row is linked
     with nothing if its id, label or vector is null, or if the vector is zero or has a component
     that is null or not finite. Rows that share an id, null included, are one row: a linkable one
-    if there is any, and always the same. Equally close neighbours are listed by id.
+    if there is any, and always the same. Equally close neighbours are listed by id. No rows give
+    none, and other columns, whatever their names, are not read.
+
+    Raises:
+        RecallError: The audited recall stays below the required one.
     """
     prepare_workers(rows.sparkSession)
     items = stashed(_items(rows))
@@ -115,20 +144,25 @@ def embedding_duplicates(rows: DataFrame, method: Descent = Descent()) -> Embedd
 
     graph, spans = None, []
     for attempt in range(method.attempts):
-        pools, reach = _projection_pools(points, method, attempt), _BELOW_ALL
+        pools, reach = _tree_leaves(points, method, attempt), _BELOW_ALL
         while graph is None or not pools.isEmpty():
             found = _search(pools, points, graph, method)
-            spans.append(found.where(F.isnull("cosine")).select("node", "other"))
-            graph = stashed(_best_lists(graph, found.dropna(), method))
+            spent = [pools, *found] if graph is None else [pools, *found, graph]
+            candidates = reduce(DataFrame.union, found)
+            spans.append(stashed(candidates.where(F.isnull("cosine")).select("node", "other")))
+            graph = stashed(_best_lists(graph, candidates.dropna(), method))
+            release(*spent)
             # All neighbourhoods are searched once, and then only those that come close to a link.
             pools, reach = stashed(_neighbourhoods(graph, reach)), method.cosine_at(2)
         components = connected_components(reduce(DataFrame.union, spans))
         links = _both_ways(graph.where(~F.col("crowded") & (F.col("cosine") >= method.threshold)))
         nodes = stashed(_linked_nodes(points, graph, links, components, method))
-        recall = _audit(nodes, method)
-        if recall >= method.min_recall:
+        recall, audited_links = _audit(nodes, method)
+        if recall is None or recall >= method.min_recall:
             break
     else:
+        if recall < method.required_recall:
+            raise RecallError(f"the recall is only {recall:.3f} after {method.attempts} attempts")
         _log.warning("the audited recall is %.3f after %d attempts", recall, method.attempts)
 
     component = F.coalesce("component", "vec_id")
@@ -138,7 +172,7 @@ def embedding_duplicates(rows: DataFrame, method: Descent = Descent()) -> Embedd
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
-    return EmbeddingDuplicates(vectors, links, recall)
+    return EmbeddingDuplicates(vectors, links, recall, audited_links)
 
 
 def _items(rows: DataFrame) -> DataFrame:
@@ -163,26 +197,63 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _projection_pools(points: DataFrame, method: Descent, attempt: int) -> DataFrame:
-    """Pools of the nodes of a block that lie on the same sides of some random hyperplanes."""
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.sort_by("block")
+        _, firsts = np.unique(rows["block"].to_numpy(), return_index=True)
+        for first, end in pairwise([*firsts, len(rows)]):
+            yield rows.slice(first, end - first)
+
+
+def _centres(points: DataFrame) -> DataFrame:
+    """The ``size`` of each block, and the ``centre`` of its vectors at length 1."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_block(batches):
+            steps = np.rint(_unit_rows(rows["vector"]) / _CENTRE_STEP).astype(np.int64).sum(axis=0)
+            own = {"block": rows["block"][:1], "size": [len(rows)], "steps": [steps]}
+            yield pa.record_batch(own)
+
+    sums = points.select("block", "vector").mapInArrow(
+        add_up, "block long, size long, steps array<long>"
+    )
+    axes = sums.select("block", "size", F.posexplode("steps").alias("axis", "steps"))
+    mean = (F.sum("steps") * _CENTRE_STEP / F.sum("size")).alias("mean")
+    means = axes.groupBy("block", "axis").agg(F.sum("size").alias("size"), mean)
+    centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
+    return means.groupBy("block", "size").agg(centre.alias("centre"))
+
+
+def _tree_leaves(points: DataFrame, method: Descent, attempt: int) -> DataFrame:
+    """Pools of at most a leaf's size. A block no larger than that is one pool.
+
+    A node's path in a tree tells on which sides of its hyperplanes it lies. The nodes are ranked by
+    path and cut into equal leaves, so the denser a region is, the deeper it is divided.
+    """
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["vector"])
-            shapes = np.stack([lengths.to_numpy(), batch["bits"].to_numpy()], axis=1)
-            for length, bits in np.unique(shapes, axis=0).tolist():
-                rows = batch.filter((shapes == (length, bits)).all(axis=1))
-                units = _unit_rows(rows["vector"])
-                for index in range(method.projections(bits)):
-                    random = np.random.default_rng([method.seed, attempt, index])
-                    sides = units @ random.normal(size=(length, bits)) > 0
-                    codes = sides @ (1 << np.arange(bits)) + (index << bits)
-                    yield rows.select(["block", "node"]).append_column("code", pa.array(codes))
-
-    halvings = F.ceil(F.log2(F.count("*") / (method.leaf_size / 2)))
-    bits = stashed(points.groupBy("block").agg(F.greatest(halvings, F.lit(0)).alias("bits")))
-    coded = points.join(bits, "block").mapInArrow(project, "block long, node long, code long")
-    return stashed(coded.select(F.xxhash64(F.lit(attempt), "block", "code").alias("pool"), "node"))
+        for rows in _by_block(batches):
+            centre = np.array(rows["centre"][0].as_py())
+            offsets = _unit_rows(rows["vector"]) - centre
+            for tree in range(method.trees(rows["size"][0].as_py(), 1 - centre @ centre)):
+                random = np.random.default_rng([method.seed, attempt, tree])
+                sides = offsets @ random.normal(size=(len(centre), _TREE_DEPTH)) > 0
+                paths = {"tree": np.full(len(rows), tree), "path": sides @ bit_values}
+                yield pa.record_batch({"block": rows["block"], "node": rows["node"], **paths})
+
+    bit_values = 1 << np.arange(_TREE_DEPTH)
+    sizes = points.groupBy("block").count()
+    large = stashed(sizes.where(F.col("count") > method.leaf_size).select("block"))
+    pools = points.join(large, "block", "left_anti").select(F.col("block").alias("pool"), "node")
+    if large.isEmpty():
+        return stashed(pools)
+    centred = points.join(stashed(_centres(points.join(large, "block"))), "block")
+    paths = stashed(centred.mapInArrow(project, "block long, node long, tree long, path long"))
+    ranked = numbered(paths, ["block", "tree"], ["path", F.xxhash64("tree", "node")], "rank")
+    leaf = F.xxhash64("block", "tree", F.ceil(F.col("rank") / method.leaf_size))
+    leaves = stashed(pools.union(ranked.select(leaf, "node")))
+    release(paths)
+    return leaves
 
 
 def _neighbourhoods(graph: DataFrame, reach: float) -> DataFrame:
@@ -212,8 +283,8 @@ def _with_floors(points: DataFrame, graph: DataFrame | None) -> DataFrame:
 
 def _search(
     pools: DataFrame, points: DataFrame, graph: DataFrame | None, method: Descent
-) -> DataFrame:
-    """Candidates and spanning pairs from pools of any size.
+) -> list[DataFrame]:
+    """Scratch tables of candidates and spanning pairs from pools of any size.
 
     Any two nodes of a pool are compared, unless both are crowded: crowds are counted exactly later.
     The leaves go first, as they show at little cost which nodes these are.
@@ -222,7 +293,8 @@ def _search(
     found = stashed(_compare(sized, _with_floors(points, graph), method))
     large = sized.where(F.col("size") > method.leaf_size)
     if large.isEmpty():
-        return found
+        release(sized)
+        return [found]
     listed = found if graph is None else found.union(graph.select(found.columns))
     partners = listed.where(F.col("cosine") >= method.threshold).select("node", "other").distinct()
     is_crowded = (F.count("*") >= method.max_neighbours).alias("settled")
@@ -230,7 +302,10 @@ def _search(
     members = large.join(states.fillna(False, "settled"), "node").select(
         F.col("pool").alias("group"), "node", "vector", "settled"
     )
-    return found.union(stashed(_pool_links(stashed(members), method)))
+    members = stashed(members)
+    between_leaves = stashed(_pool_links(members, method))
+    release(sized, members)
+    return [found, between_leaves]
 
 
 def _compare(pools: DataFrame, vectors: DataFrame, method: Descent) -> DataFrame:
@@ -456,16 +531,29 @@ def _angle(one: str, other: str) -> Column:
     return F.arrow_udf(between, "double")(one, other)
 
 
-def _audit(nodes: DataFrame, method: Descent) -> float:
-    """Compare a seeded, bounded choice of nodes with all others, a block of rows at a time.
+def _audit(nodes: DataFrame, method: Descent) -> tuple[float | None, int]:
+    """The recall of nodes taken in a seeded order, and the true links that they have.
 
-    Crowded nodes are chosen and averaged apart, or their exact counts would hide what others miss.
+    Crowded nodes are taken and averaged apart, or their exact counts would hide what others miss.
     """
-    lot = F.xxhash64(F.lit(method.seed), "node")
-    chosen = pa.concat_tables(
-        nodes.where(kind).orderBy(lot, "node").limit(method.audit_queries).toArrow()
-        for kind in ("crowded", "not crowded")
-    )
+    ordered = nodes.withColumn("lot", F.xxhash64(F.lit(method.seed), "node"))
+    recalls, links = [], 0
+    for crowded, size in nodes.groupBy("crowded").count().collect():
+        of_kind, shares, checked = ordered.where(F.col("crowded") == crowded), [], 0
+        waiting = of_kind
+        while len(shares) < method.audit_linked and checked < min(method.audit_share, 1) * size:
+            chosen = waiting.orderBy("lot").limit(method.audit_queries).toArrow()
+            true = _true_links(nodes, chosen, method)
+            found = chosen["linked"].take(true["query"]).to_numpy()
+            shares.extend(np.minimum(found / true["links"].to_numpy(), 1))
+            links, checked = links + int(true["links"].to_numpy().sum()), checked + len(chosen)
+            waiting = of_kind.where(F.col("lot") > chosen["lot"][-1].as_py())
+        recalls += [float(np.mean(shares))] if shares else []
+    return min(recalls, default=None), links
+
+
+def _true_links(nodes: DataFrame, chosen: pa.Table, method: Descent) -> pa.Table:
+    """Compare the chosen nodes with all others: the ``links`` of each ``query`` that has any."""
     queries = nodes.sparkSession.sparkContext.broadcast(chosen.select(["block", "node", "vector"]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -486,8 +574,4 @@ def _audit(nodes: DataFrame, method: Descent) -> float:
     counts = nodes.select("block", "node", "vector", "copies").mapInArrow(
         count, "query long, links long"
     )
-    true = counts.groupBy("query").agg(F.sum("links").alias("links")).toArrow().sort_by("query")
-    audited = chosen.take(true["query"])
-    shares = np.minimum(audited["linked"].to_numpy() / true["links"].to_numpy(), 1)
-    crowded = audited["crowded"].to_numpy()
-    return min((float(shares[crowded == kind].mean()) for kind in np.unique(crowded)), default=1.0)
+    return counts.groupBy("query").agg(F.sum("links").alias("links")).toArrow().sort_by("query")

@@ -5,8 +5,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from bintally.llm.embedding_dedup import Descent, embedding_duplicates
+from bintally.llm import embedding_dedup
+from bintally.llm.embedding_dedup import Descent, RecallError, embedding_duplicates
+from bintally.llm.workers import prepare_workers
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import bag, table
 
@@ -50,7 +53,10 @@ def test_the_audit_tells_the_true_recall_and_sends_the_search_on(spark, caplog):
     rows = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
     true_links = sum(row[1] for row in all_pairs_result(vectors, np.zeros(len(vectors))))
     hasty = Descent(neighbours=1, leaf_size=4, seed_miss_rate=0.9, min_recall=0.9)
-    once = embedding_duplicates(rows, replace(hasty, attempts=1))
+    with pytest.raises(RecallError, match="after 1 attempts"):
+        embedding_duplicates(rows, replace(hasty, attempts=1))
+    once = embedding_duplicates(rows, replace(hasty, attempts=1, required_recall=0))
+    assert once.audited_links == true_links
     assert once.recall == pytest.approx(once.links.count() / true_links) and once.recall < 0.9
     assert "audited recall" in caplog.text
     assert embedding_duplicates(rows, hasty).recall >= 0.9
@@ -84,7 +90,7 @@ def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
     rows = [(n, vector, 0) for n, vector in enumerate(pairs.tolist())]
     rows += [(n, vector, 1) for n, vector in enumerate(clusters(3, (1, 300, 1e-6)).tolist(), 200)]
     hasty = Descent(neighbours=1, max_neighbours=2, leaf_size=4, seed_miss_rate=0.9, attempts=1)
-    found = embedding_duplicates(embeddings(spark, rows), hasty)
+    found = embedding_duplicates(embeddings(spark, rows), replace(hasty, required_recall=0))
     true_links = sum(row[1] for row in all_pairs_result(pairs, np.zeros(len(pairs))))
     assert found.recall == pytest.approx(found.links.where("node < 200").count() / true_links)
     assert found.recall < 1
@@ -103,3 +109,23 @@ def test_crowds_that_touch_by_a_single_pair_are_joined(spark):
     found = embedding_duplicates(rows, Descent(neighbours=4, max_neighbours=8, leaf_size=32))
     assert found.vectors.where("kept").count() == 6
     assert bag(found.vectors) == bag(all_pairs_result(vectors, np.zeros(len(vectors))))
+
+
+def test_the_audit_grows_until_it_has_links_and_a_pair_at_the_threshold_is_one(spark):
+    rows = [(n, [1.0, float(n)], n) for n in range(12)] + [(12, [3.0, 4.0], 0)]
+    method = Descent(threshold=0.6, audit_queries=2, audit_linked=2, audit_share=1)
+    found = embedding_duplicates(embeddings(spark, rows), method)
+    assert (found.recall, found.audited_links) == (1, 2)
+
+
+def test_leaves_are_bounded_and_grow_with_the_vectors_that_share_a_direction(spark):
+    def rows_in_leaves(count: int) -> int:
+        vector = F.array(*(2 + F.randn(axis) for axis in range(64))).alias("vector")
+        points = spark.range(count).toDF("node").select("node", F.expr("0L block"), vector)
+        sizes = embedding_dedup._tree_leaves(points, Descent(), 0).groupBy("pool").count()
+        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+        assert largest <= Descent.leaf_size
+        return total
+
+    prepare_workers(spark)
+    assert rows_in_leaves(80_000) <= 14 * rows_in_leaves(10_000)
