@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,8 @@ Weights = Mapping[str | None, float]
 
 MAX_SOURCES = 100_000
 
-# Blocks shrink in a small corpus until the average source is due this many.
-_LEAST_BLOCKS = 512
+# Automatic blocks shrink from the first size until the average source is due the second number.
+_MOST_BLOCK_WORDS, _LEAST_BLOCKS = 1024, 512
 _BIDS_PER_ROW = 10_000
 
 
@@ -97,7 +98,7 @@ def mix_sources(
     *,
     budget: float = 1.0,
     max_epochs: int = 2,
-    block_words: int = 1024,
+    block_words: int | Literal["auto"] = "auto",
     shard_blocks: int = 8192,
     seed: int = 0,
 ) -> Mix:
@@ -108,13 +109,14 @@ def mix_sources(
             them from the sources, which it gets by code point with null last.
         budget: The words to take, as a multiple of all words.
         max_epochs: How often a word may be taken.
-        block_words: The words in a block; fewer where the average source would otherwise be due
-            under 512 blocks. All blocks are equal, but for the last of each source.
+        block_words: The words in a block, but for the last of each source. "auto" takes 1,024, or
+            fewer in a corpus so small that the average source would be due under 512 blocks.
         shard_blocks: The blocks in a shard.
 
     Null is a source of its own. Nothing is taken of a text without words. Every row is a document,
     whether its id is null or repeats. Of bids that are equal in double precision, that of the first
     source wins. The result depends on the seed, but not on the order or partitioning of the rows.
+    No rows give an empty mix, and other columns, whatever their names, are not read.
     """
     size = word_count(text_of()).alias("size")
     sized = stashed(docs.select("doc_id", F.col("source").cast("string"), size, _lot(seed)))
@@ -124,7 +126,9 @@ def mix_sources(
     sizes = [totals[name] for name in names]
     targets = capped_targets(sizes, [weight_of.get(name, 0) for name in names], budget, max_epochs)
 
-    block_words = max(1, min(block_words, sum(targets) // (_LEAST_BLOCKS * max(len(names), 1))))
+    if block_words == "auto":
+        fitting = sum(targets) // (_LEAST_BLOCKS * max(len(names), 1))
+        block_words = max(1, min(_MOST_BLOCK_WORDS, fitting))
     blocks = [math.ceil(Fraction(size, block_words)) for size in sizes]
     votes = [count * target / max(size, 1) for count, target, size in zip(blocks, targets, sizes)]
     sources = docs.sparkSession.createDataFrame(
