@@ -3,29 +3,37 @@
 The packs are planned on the histogram of piece lengths, whose size depends on the length of a
 sequence and not on the corpus. Each piece then finds its place in the plan by its rank among the
 pieces of its length.
+
+Some lengths do not pack well whole, such as those just over half a sequence. The emptiest packs
+are then laid end to end and cut into full sequences, as many of them as the padding requires.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Mapping
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bintally.llm.pieces import some_ids
 from bintally.llm.tables import few_rows
 from bintally.operators.ordering import numbered
 from bintally.workspace.scratch import stashed
 
-_SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "first_sequence", "packs", "first_offset")
+Plan = list[tuple[tuple[int, ...], int]]
+
+_SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "packs", "first_position", "pack_width")
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
-def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of lengths that fit a sequence, each with the number of packs that follow it.
+def plan_packs(histogram: Mapping[int, int], capacity: int) -> Plan:
+    """Patterns of lengths that fit a sequence, fullest first, each with its number of packs.
 
     Lengths are placed longest first, always into the shortest packs, and all packs of a pattern at
     once. A length that fits nowhere opens packs with as many of its pieces as they hold. Each
@@ -33,30 +41,53 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[tuple[tuple[
     """
     packs: list[tuple[int, tuple[int, ...], int]] = []
 
-    def add(pattern: tuple[int, ...], count: int) -> None:
-        if pattern and count:
-            heapq.heappush(packs, (sum(pattern), pattern, count))
+    def add(pattern: tuple[int, ...], number: int) -> None:
+        if pattern and number:
+            heapq.heappush(packs, (sum(pattern), pattern, number))
 
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
         while left and packs and packs[0][0] + length <= capacity:
-            _, pattern, count = heapq.heappop(packs)
-            placed = min(count, left)
-            add(pattern, count - placed)
+            _, pattern, number = heapq.heappop(packs)
+            placed = min(number, left)
+            add(pattern, number - placed)
             add((*pattern, length), placed)
             left -= placed
         per_pack = capacity // length
         add((length,) * per_pack, left // per_pack)
         add((length,) * (left % per_pack), 1)
-    return [(pattern, count) for _, pattern, count in sorted(packs, reverse=True)]
-
-
-def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Give each piece a ``sequence_id`` and its ``offset`` there, without gaps from 0.
-
-    ``pieces`` needs ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Other columns
-    are carried along, and any of the two new names is replaced. Pieces of one length are placed in
-    the order of id and start, and then of a hash of the row, so reruns agree.
+    return [(pattern, number) for _, pattern, number in sorted(packs, reverse=True)]
+
+
+def divide_plan(plan: Plan, capacity: int, max_padding: float) -> tuple[Plan, Plan]:
+    """The fullest packs, whose gaps stay within a share of all tokens, and the others."""
+    allowance = int(max_padding * sum(sum(pattern) * packs for pattern, packs in plan))
+    kept, loose = [], []
+    for pattern, packs in plan:
+        gap = capacity - sum(pattern)
+        affordable = min(packs, allowance // gap) if gap else packs
+        allowance -= affordable * gap
+        kept += [(pattern, affordable)] if affordable else []
+        loose += [(pattern, packs - affordable)] if affordable < packs else []
+    loose_gaps = sum((capacity - sum(pattern)) * packs for pattern, packs in loose)
+    return (kept, loose) if loose_gaps >= capacity else (plan, [])
+
+
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 1024, max_padding: float | None = None, seed: int = 0
+) -> DataFrame:
+    """Give each piece a ``sequence_id`` and its ``offset`` there, both without gaps from 0.
+
+    Args:
+        pieces: Rows with ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Other
+            columns are carried along, and any of the two new names is replaced.
+        max_padding: The padding allowed beyond that of one sequence, as a share of all tokens. To
+            keep to it, a piece may be cut in two rows, each with its own ``start``, ``length`` and,
+            if there is such a column, ``ids``. Without it no piece is cut.
+
+    Pieces of one length are placed in a seeded order in which repeated rows part, and the patterns
+    are spread evenly over the sequence ids. Any run of sequences is thus a fair sample of the
+    corpus and of its mix of sources. Reruns agree, and no rows give none.
 
     Token ids are larger than their text, so they are shuffled once and never stored. Instead
     ``pieces`` is evaluated twice; write it first where storage is cheaper than encoding again.
@@ -64,34 +95,67 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     turn = F.struct("piece.doc_id", "piece.start", F.xxhash64("piece").alias("hash"))
     boxed = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     boxed = boxed.withColumn("turn", turn)
-    stored = stashed(boxed.select("piece.length", "turn"))
-    histogram = dict(few_rows(stored.groupBy("length").count(), capacity, "lengths of pieces"))
+    stored = stashed(boxed.groupBy("piece.length", "turn").agg(F.count("*").alias("copies")))
+    totals = stored.groupBy("length").agg(F.sum("copies"))
+    histogram = dict(few_rows(totals, capacity, "lengths of pieces"))
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"a piece must have from 1 to {capacity} tokens")
+    plan = plan_packs(histogram, capacity)
+    kept, loose = (plan, []) if max_padding is None else divide_plan(plan, capacity, max_padding)
+    slot_table, sequence_count = _slots(kept, loose, capacity)
 
-    ranked = numbered(stored, ["length"], ["turn"], "rank")
+    copies = stored.selectExpr("length", "turn", "explode(sequence(1, copies)) as copy")
+    lot = F.xxhash64(F.lit(seed), "turn", "copy")
+    ranked = numbered(copies, ["length"], [lot, "turn", "copy"], "rank")
     # The length of a sequence bounds both the number of patterns and the lengths in each.
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(histogram, capacity)))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(slot_table))
     fills = F.expr("length = slot_length and rank >= first_rank and rank < end_rank")
-    places = ranked.join(slots, fills).select(
-        "turn",
-        F.expr("first_sequence + (rank - first_rank) % packs").alias("sequence_id"),
-        F.expr("first_offset + (rank - first_rank) div packs * length").alias("offset"),
+    position = F.expr(
+        "first_position + (rank - first_rank) % packs * pack_width"
+        " + (rank - first_rank) div packs * length"
     )
+    places = ranked.join(slots, fills).select("turn", position.alias("position"))
     placed = boxed.dropDuplicates(["turn"]).join(places, "turn")
-    return placed.select("piece.*", "sequence_id", "offset")
+    if loose:
+        placed = _cut_at_sequence_ends(placed, capacity, "ids" in pieces.columns)
+    sequence_id = _spread(F.expr(f"position div {capacity}"), sequence_count)
+    offset = F.col("position") % capacity
+    return placed.select("piece.*", sequence_id.alias("sequence_id"), offset.alias("offset"))
+
 
+def _slots(kept: Plan, loose: Plan, capacity: int) -> tuple[pa.Table, int]:
+    """For each length in each pattern, the ranks of the pieces that fill it and where they go.
 
-def _slots(histogram: Mapping[int, int], capacity: int) -> pa.Table:
-    """For each length in each pattern, the ranks of the pieces that fill it and where they go."""
-    slots, placed, sequence = [], Counter(), 0
-    for pattern, packs in plan_packs(histogram, capacity):
-        offset = 0
+    A position counts through all sequences laid end to end, whose number is returned too.
+    """
+    slots, placed, reached = [], Counter(), 0
+    widths = [capacity] * len(kept) + [sum(pattern) for pattern, _ in loose]
+    for (pattern, packs), width in zip(kept + loose, widths):
+        position = reached
         for length, run in groupby(pattern):
             repeats, first_rank = len(list(run)), placed[length] + 1
             placed[length] += repeats * packs
-            slots.append((length, first_rank, placed[length] + 1, sequence, packs, offset))
-            offset += repeats * length
-        sequence += packs
+            slots.append((length, first_rank, placed[length] + 1, packs, position, width))
+            position += repeats * length
+        reached += packs * width
     columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
-    return pa.table(dict(zip(_SLOT_COLUMNS, columns)))
+    return pa.table(dict(zip(_SLOT_COLUMNS, columns))), -(-reached // capacity)
+
+
+def _cut_at_sequence_ends(placed: DataFrame, capacity: int, has_ids: bool) -> DataFrame:
+    def part(skipped: Column, length: Column) -> Column:
+        piece = F.col("piece").withField("start", F.col("piece.start") + skipped)
+        piece = piece.withField("length", length)
+        if has_ids:
+            piece = piece.withField("ids", some_ids(F.col("piece.ids"), skipped, length))
+        return F.struct(piece.alias("piece"), (F.col("position") + skipped).alias("position"))
+
+    head = F.least("piece.length", capacity - F.col("position") % capacity)
+    parts = F.array(part(F.lit(0), head), part(head, F.col("piece.length") - head))
+    return placed.select(F.inline(parts)).where(F.col("piece.length") > 0)
+
+
+def _spread(number: Column, total: int) -> Column:
+    """A permutation of the numbers below ``total`` that scatters any run of them evenly."""
+    stride = next(n for n in count(int(total * _GOLDEN_SECTION)) if math.gcd(n, total) == 1)
+    return (number.cast("decimal(18,0)") * stride % max(total, 1)).cast("long")

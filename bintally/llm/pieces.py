@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bintally.llm.arrays import bounds_of, places_in
@@ -65,11 +65,21 @@ def cut_documents(
     return texts.mapInArrow(cut, _PIECES)
 
 
-def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
+def some_ids(ids: Column, skipped: Column, length: Column) -> Column:
+    """So many of a piece's ids, after its first ones."""
+    first, size = skipped * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize
+    return F.substring(ids, first.cast("int"), size.cast("int"))
+
+
+def assemble_sequences(
+    packed: DataFrame, capacity: int = 1024, pad_id: int = 0, unpadded: Collection[int] = ()
+) -> DataFrame:
     """One row per sequence: its ``ids`` padded to ``capacity``, ``n_tokens`` and its ``pieces``.
 
     The pieces are listed in order, from which a trainer can mask attention between documents.
+    ``unpadded`` are other lengths that the trainer takes as they are, such as the powers of two.
     """
+    width = F.when(F.col("n_tokens").isin(*unpadded), F.col("n_tokens")).otherwise(capacity)
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     gathered = packed.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens")
@@ -78,7 +88,7 @@ def assemble_sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0)
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
     return gathered.select(
         "sequence_id",
-        F.rpad(joined, capacity * ID_TYPE.itemsize, padding).alias("ids"),
+        F.rpad(joined, (width * ID_TYPE.itemsize).cast("int"), padding).alias("ids"),
         "n_tokens",
         F.transform("pieces", lambda each: each.dropFields("ids")).alias("pieces"),
     )

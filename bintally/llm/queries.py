@@ -18,15 +18,18 @@ from bintally.llm.language import fit_languages
 from bintally.llm.minhash import MinHash, near_duplicates
 from bintally.llm.mixing import Mix, mix_sources
 from bintally.llm.packing import pack_pieces
-from bintally.llm.pieces import cut_documents
+from bintally.llm.pieces import cut_documents, some_ids
 from bintally.llm.quality import score_quality
-from bintally.llm.tables import totals_by
+from bintally.llm.tables import lookup_side, totals_by
 from bintally.llm.text import text_of
 from bintally.llm.token_counts import attribute_tokens, paragraphs
 from bintally.llm.toxicity import fit_toxicity
 from bintally.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, url_path
 from bintally.workspace.scratch import stashed
 
+# The share of padding beyond which packing cuts documents that would fit a sequence.
+MAX_PADDING = 0.01
+
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -47,9 +50,11 @@ def is_held_out() -> Column:
 
 def standard_mix(docs: DataFrame) -> Mix:
     """Half as many words again as there are, from sources that weigh 3, 1 and 2 in turn."""
-    return mix_sources(
-        docs, lambda sources: dict(zip(sources, cycle((3, 1, 2)))), budget=1.5, max_epochs=2
-    )
+
+    def weights(sources: list[str | None]) -> dict[str | None, int]:
+        return dict(zip(sources, cycle((3, 1, 2))))
+
+    return mix_sources(docs, weights, budget=1.5, max_epochs=2, block_words="auto")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,8 @@ def paragraph_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors of one label that a cosine of 0.98 links, with the audited recall."""
     found = embedding_duplicates(read_table(spark, data_dir, "embeddings"), Descent(threshold=0.98))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    recall, links = F.lit(found.recall).cast("double"), F.lit(found.audited_links).cast("long")
+    return found.vectors.withColumns({"audited_recall": recall, "audited_links": links})
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +139,27 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024, with a checksum of its ids."""
-    pieces = cut_documents(read_table(spark, data_dir, "documents"))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(stashed(pieces.select("doc_id", "start", "length", checksum, "doc_tokens")))
+    """Where each piece of each document lies in sequences of 1,024, with a checksum of its ids.
+
+    Only checksums are shuffled. The documents of which packing cuts a piece are encoded again.
+    """
+    docs, checksum = read_table(spark, data_dir, "documents"), F.crc32("ids").alias("ids_crc32")
+    pieces = cut_documents(docs).select("doc_id", "start", "length", checksum, "doc_tokens")
+    placed = stashed(pack_pieces(stashed(pieces), max_padding=MAX_PADDING))
+    skipped = F.col("start") % 1024
+    is_cut = F.col("length") < F.least(F.col("doc_tokens") - F.col("start") + skipped, F.lit(1024))
+    parts = placed.where(is_cut)
+    if parts.isEmpty():
+        return placed
+
+    origin = F.struct("doc_id", (F.col("start") - skipped).alias("start"), "ids_crc32")
+    cut_ids = lookup_side(parts.select(F.col("doc_id").alias("cut_id")).distinct())
+    again = cut_documents(docs.join(cut_ids, docs.doc_id.eqNullSafe(cut_ids.cut_id), "left_semi"))
+    wholes = again.withColumn("ids_crc32", checksum).select(origin.alias("origin"), "ids")
+    own_checksum = F.crc32(some_ids(F.col("ids"), skipped, F.col("length")))
+    with_ids = parts.join(wholes.distinct(), origin == F.col("origin"))
+    summed = with_ids.withColumn("ids_crc32", own_checksum).select(placed.columns)
+    return placed.where(~is_cut).union(summed)
 
 
 def best_fit_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,40 @@ def test_a_plan_places_every_piece_once_in_few_patterns(histogram):
     assert placed == histogram and len(plan) <= 2 * len(histogram)
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(1, 16), max_size=80))
+def test_the_plan_is_that_of_placing_piece_by_piece(lengths):
+    packs = []
+    for length in sorted(lengths, reverse=True):
+        packs.sort(key=lambda pack: (sum(pack), pack))
+        if packs and sum(packs[0]) + length <= 16:
+            packs[0] += (length,)
+        else:
+            packs.append((length,))
+    plan = plan_packs(Counter(lengths), 16)
+    assert sorted(pattern for pattern, count in plan for _ in range(count)) == sorted(packs)
+
+
+def test_cut_pieces_keep_their_ids_and_some_lengths_need_no_padding(spark):
+    rows = [(n, 0, 9, np.arange(9 * n, 9 * n + 9, dtype=ID_TYPE).tobytes()) for n in range(20)]
+    packed = pack_pieces(table(spark, f"{PIECES}, ids binary", rows), 16, max_padding=0)
+    for piece in records(packed):
+        first = 9 * piece["doc_id"] + piece["start"]
+        assert piece["ids"] == np.arange(first, first + piece["length"], dtype=ID_TYPE).tobytes()
+    sequences = records(assemble_sequences(packed, 16, unpadded=(1, 2, 4, 8)))
+    ids = np.frombuffer(b"".join(sequence["ids"] for sequence in sequences), ID_TYPE)
+    assert len(sequences) == 12 and sorted(ids) == list(range(180))
+
+
+def test_copies_part_and_any_run_of_sequences_keeps_the_mix(spark):
+    rows = [(n, 0, 4) for n in range(500)] * 2 + [(n, 0, 8) for n in range(500, 1000)]
+    placed = pack_pieces(table(spark, PIECES, rows), 8).toArrow().to_pandas()
+    repeated = placed[placed.doc_id < 500].groupby("doc_id").sequence_id
+    assert (repeated.max() - repeated.min() <= 1).sum() <= 10
+    per_hundred = (placed[placed.doc_id >= 500].sequence_id // 100).value_counts()
+    assert len(per_hundred) == 10 and per_hundred.between(45, 55).all()
+
+
 def test_the_sequences_give_every_document_back(spark, like_a_cluster):
     chance, tokenizer = random.Random(0), Tokenizer.from_file(default_tokenizer_file())
     rows = [(n, made_up_text(chance, chance.randrange(60))) for n in range(300)] + ODD_DOCUMENTS

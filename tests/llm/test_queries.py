@@ -6,7 +6,8 @@ import html
 import re
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import cycle, islice, pairwise
+from operator import itemgetter
 
 import duckdb
 import numpy as np
@@ -71,7 +72,7 @@ def test_held_out_languages_are_identified(spark, data_dir, docs):
     assert np.mean([row["lang_pred"] == docs[row["doc_id"]]["lang"] for row in rows]) >= 0.99
 
 
-def test_the_text_of_each_page_is_its_article(spark, data_dir):
+def test_the_text_of_each_page_is_its_article_even_without_the_markup(spark, tmp_path, data_dir):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
         texts = (" ".join(html.unescape(re.sub("<[^>]*>", " ", block)).split()) for block in blocks)
@@ -80,6 +81,13 @@ def test_the_text_of_each_page_is_its_article(spark, data_dir):
     expected = [(page["page_id"], article(page["html"])) for page in read_feed(data_dir, "pages")]
     assert bag(queries.page_texts(spark, data_dir).select("page_id", "text")) == bag(expected)
 
+    def unmarked(page: str) -> str:
+        return re.sub("<(/?)(?:nav|article|footer|div)[^>]*>", r"<\1div>", page)
+
+    pages = [page | {"html": unmarked(page["html"])} for page in read_feed(data_dir, "pages")]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    assert bag(queries.page_texts(spark, str(tmp_path)).select("page_id", "text")) == bag(expected)
+
 
 def test_the_mix_is_half_as_large_again_and_near_its_targets(spark, data_dir):
     rows = queries.source_mix(spark, data_dir).toArrow().to_pandas()
@@ -116,6 +124,39 @@ def test_packing_covers_every_token_with_little_padding(spark, data_dir, token_i
     assert covered.total() >= 0.99 * 1024 * len({piece["sequence_id"] for piece in pieces})
 
 
+@pytest.mark.parametrize("lengths", [range(520, 700), [513] * 60])
+def test_lengths_that_do_not_pack_whole_are_cut(spark, tmp_path, lengths):
+    tokenizer = Tokenizer.from_file(default_tokenizer_file())
+    texts = ["".join(islice(cycle([" a", " b", " c"]), length - 1)) for length in lengths]
+    rows = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(rows, tmp_path / "documents.parquet")
+    pieces = records(queries.packed_documents(spark, str(tmp_path)))
+    covered, filled = Counter(), Counter()
+    for piece in sorted(pieces, key=itemgetter("start")):
+        ids = np.array([*tokenizer.encode(texts[piece["doc_id"]]).ids, 0], "<u4")
+        assert piece["ids_crc32"] == zlib.crc32(ids[piece["start"] :][: piece["length"]])
+        assert piece["start"] == covered[piece["doc_id"]]
+        covered[piece["doc_id"]] += piece["length"]
+    for piece in sorted(pieces, key=itemgetter("offset")):
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert covered == dict(enumerate(lengths)) and max(filled.values()) <= 1024
+    assert 1024 * (len(filled) - 1) <= 1.01 * sum(lengths)
+
+
+def test_planted_copies_of_vectors_are_linked_and_audited(spark, tmp_path, data_dir):
+    assert queries.duplicate_embeddings(spark, data_dir).first().audited_recall is None
+    vectors = np.random.default_rng(0).normal(size=(600, 32))
+    vectors[500:] = vectors[:100] + 0.05 * vectors[100:200]
+    labels = [0] * 550 + [1] * 50
+    rows = pa.table({"vec_id": range(600), "embedding": vectors.tolist(), "label": labels})
+    pq.write_table(rows, tmp_path / "embeddings.parquet")
+    linked = {n: n % 500 for n in range(600) if n % 500 < 50}
+    groups = [(n, int(n in linked), linked.get(n, n)) for n in range(600)]
+    expected = [(*group, group[0] == group[2], 1.0, 100) for group in groups]
+    assert bag(queries.duplicate_embeddings(spark, str(tmp_path))) == bag(expected)
+
+
 def test_best_fit_cuts_only_long_documents_and_wastes_little(spark, data_dir, token_ids):
     pieces, expected = queries.best_fit_documents(spark, data_dir), []
     for doc_id, own in token_ids.items():
