@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before has kept. All but the last return those columns
-unchanged, extra ones included. What becomes of nulls and repeated rows is as each operator states.
+unchanged, extra ones of any name included, and an empty table gives an empty one. What becomes of
+nulls and repeated rows is as each operator states.
 
     python corpus_pipeline.py --data /lake/corpus --folder /lake/corpus/run-1
 """
@@ -17,7 +18,7 @@ from bintally.llm.language import fit_languages
 from bintally.llm.minhash import drop_near_duplicates
 from bintally.llm.packing import pack_pieces
 from bintally.llm.pieces import cut_documents
-from bintally.llm.queries import is_held_out, read_table, standard_mix
+from bintally.llm.queries import MAX_PADDING, is_held_out, read_table, standard_mix
 from bintally.llm.toxicity import fit_toxicity
 from bintally.session import build_session
 from bintally.workspace.locations import Location
@@ -48,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids in pieces, each placed in a sequence. A repeated document is packed again."""
-    return pack_pieces(cut_documents(docs))
+    return pack_pieces(cut_documents(docs), max_padding=MAX_PADDING)
 
 
 STAGES = [
