@@ -159,6 +159,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
 
     A row without words or without an id is linked with nothing and is kept. Rows that share an id
     are each judged by their own text, but an id is a single node wherever it stands for a text.
+    No rows give none, and other columns, whatever their names, are not read.
     """
     prepare_workers(docs.sparkSession)
     split_skewed_joins(docs.sparkSession)

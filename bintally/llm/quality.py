@@ -220,6 +220,7 @@ def score_quality(
 
     Every row counts and is returned, whether its id is null or repeats. A text without words has a
     quality of 0. A row on which all rules abstain gets the share of good documents.
+    No rows give none, and other columns, whatever their names, are not read.
     """
     votes = F.array(*(rule.vote() for rule in rules))
     voted = stashed(quality_signals(docs, stop_words)).withColumn("votes", votes)

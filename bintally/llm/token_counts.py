@@ -65,7 +65,8 @@ def attribute_tokens(
     ``n_crossing`` (those of its tokens that reach beyond it) and ``doc_tokens``. One more row, with
     a null section and span, holds the tokens outside all sections if there are any; it is also the
     only row of a document without sections. A null text is empty. Rows are counted one by one,
-    whether their id is null or repeats.
+    whether their id is null or repeats. No rows give none, and columns that ``sections`` does not
+    name are not read, whatever they are called.
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {RULES}")

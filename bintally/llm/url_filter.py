@@ -124,7 +124,8 @@ def filter_urls(
     verdict is the rule's if there is one, and else the template's.
 
     A URL that is null or lacks ``://`` has an empty host and path. Every row counts and is
-    returned, whether its id is null or repeats. Without any label, only rules block.
+    returned, whether its id is null or repeats. Without any label, only rules block. No rows give
+    none, and columns that ``is_bad`` does not name are not read, whatever they are called.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
