@@ -93,9 +93,8 @@ def read_records(source: Location, required_headers: Sequence[str] = ()) -> CsvR
 
     # Few records differ in shape, and the first of each shape tells all that is wrong.
     header = F.when(F.col("is_header"), F.col("fields")).alias("header")
-    shapes = records.groupBy(header, F.array_size("fields").alias("width")).agg(
-        F.min("place").alias("place")
-    )
+    shape = (header, F.array_size("fields").alias("width"))
+    shapes = _with_fields(records).groupBy(*shape).agg(F.min("place").alias("place"))
     names = F.transform("header", lambda name: F.coalesce(field_text(name), F.lit("")))
     firsts = sorted(shapes.withColumn("header", names).collect(), key=itemgetter("place"))
     headers = firsts[0].header if firsts else []
@@ -112,11 +111,15 @@ def read_records(source: Location, required_headers: Sequence[str] = ()) -> CsvR
         raise chain.error_at(chain.unclosed_place, "open_quote")
 
     line_no = (F.col("place") - F.col("file_no") - 1).alias("line_no")
-    fields = F.when(~F.col("is_header"), F.col("fields")).alias("fields")
-    rows = records.where(~F.col("is_header")).select(fields, "file_no", line_no)
+    rows = _with_fields(records.where(~F.col("is_header"))).select("fields", "file_no", line_no)
     return CsvRecords(headers, rows, chain.files)
 
 
+def _with_fields(records: DataFrame) -> DataFrame:
+    """As a generated column, ``fields`` is split once, and no caller's filter gets below it."""
+    return records.withColumn("fields", F.explode(F.array(split_fields(F.col("text")))))
+
+
 def _line_end(source: Location) -> str:
     lines = source.spark.read.text(source.path, lineSep="\n")
     first = lines.select(F.col("value").rlike(_HAS_LONE_CR)).first()
@@ -210,7 +213,7 @@ def _chain_chunks(lines: DataFrame) -> _Chain:
 
 
 def _records(lines: DataFrame, chain: _Chain, line_end: str) -> DataFrame:
-    """The ``fields`` and ``place`` of the records before any that is not closed."""
+    """The ``text`` and ``place`` of the records before any that is not closed."""
     columns = np.array(chain.chunks, np.int64).reshape(-1, len(_CHUNK_COLUMNS)).T
     chunks = lines.sparkSession.createDataFrame(pa.table(dict(zip(_CHUNK_COLUMNS, columns))))
 
@@ -225,13 +228,11 @@ def _records(lines: DataFrame, chain: _Chain, line_end: str) -> DataFrame:
         placed = placed.where(F.col("place") < chain.unclosed_place)
 
     is_whole = (progress("before") == CLOSED) & (progress("after") == CLOSED)
-    # Spark may run a caller's filter ahead of this one, so other lines are also made null.
     text = F.col("text")
-    whole = placed.where(is_whole & ~text.isin("", "\r"))
-    texts = whole.select(*key, F.when(is_whole, text).alias("text"))
+    texts = placed.where(is_whole & ~text.isin("", "\r")).select(*key, "text")
     if chain.has_line_breaks:
         in_order = F.sort_array(F.collect_list(F.struct("offset", "line", "text")))["text"]
         parts = placed.where(~is_whole).groupBy(*key)
         texts = texts.union(parts.agg(F.array_join(in_order, line_end)))
     without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return texts.withColumn("text", without_cr).select(*key, split_fields(text).alias("fields"))
+    return texts.withColumn("text", without_cr)

@@ -28,7 +28,7 @@ from bintally.sources.csv_files import scan_csv
 from bintally.sources.layouts import TASK_LIST
 from bintally.workspace.leases import Lease
 from bintally.workspace.locations import Location
-from bintally.workspace.scratch import checkpointed, stashed
+from bintally.workspace.scratch import checkpointed
 from bintally.workspace.tables import set_aside, write_table
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ HandOver = Callable[[Location, Location], None]
 UNPUBLISHED = "unpublished_rows"
 RECONCILIATION = "task_reconciliation"
 
-_OUTBOX, _PENDING = "outbox", "_pending"
+_OUTBOX, _WRITTEN, _PENDING = "outbox", "_written", "_pending"
 _PLANNED, _ACCOUNTS = "planned", "accounts"
 _PLAN_TABLES = {
     _PLANNED: "bin string, priority_rank bigint, task_name string, task_position int",
@@ -78,13 +78,17 @@ class Outbox:
         """Whether all of them have been handed over."""
         return self.folder.is_finished()
 
-    def prepare(self, payloads: DataFrame) -> None:
-        """Fix the run's payloads, given as ``task_name``, ``first_line_no`` and ``payload``."""
+    def prepare(self, payloads: DataFrame, *along_with: Callable[[], None]) -> None:
+        """Fix the run's payloads, given as ``task_name``, ``first_line_no`` and ``payload``.
+
+        The other actions run while these are written, and nothing is fixed unless all succeed.
+        """
         name = F.col("task_name")
         file_name = F.when(name.rlike(_FILE_NAME), name).otherwise(F.sha2(name, 256))
         entry = F.format_string("%020d-%s", "first_line_no", file_name).alias("entry")
         writer = payloads.select(entry, "payload").write.partitionBy("entry").format("text")
-        self.folder.put(_PENDING, writer)
+        at_once(self.folder.spark, partial(self.folder.put, _WRITTEN, writer), *along_with)
+        (self.folder / _WRITTEN).move_to(self._pending)
 
     def deliver(self, hand_over: HandOver = Location.move_to) -> None:
         """Hand over the pending payloads in list order, and stop at the first that fails."""
@@ -139,9 +143,11 @@ def publish_tasks(
             log.warning("run %s keeps the payloads of its first attempt", config.stamp)
         else:
             left_out = tasks.dropna(subset="reason").drop("line_no")
-            report = partial(set_aside, left_out, output, UNPUBLISHED)
-            at_once(output.spark, report, partial(outbox.keep_accounts, tasks))
-            outbox.prepare(task_payloads(tasks.where(F.isnull("reason")), "line_no"))
+            outbox.prepare(
+                task_payloads(tasks.where(F.isnull("reason")), "line_no"),
+                partial(set_aside, left_out, output, UNPUBLISHED),
+                partial(outbox.keep_accounts, tasks),
+            )
         outbox.deliver(hand_over)
         outcomes = write_table(outbox.reconciliation(), output, RECONCILIATION)
     if not outcomes.where(F.col("outcome") == "vanished").isEmpty():
@@ -152,7 +158,7 @@ def publish_tasks(
 def _listed_tasks(output: Location, stamp: str) -> DataFrame:
     listed = scan_csv(output.output(TASK_LIST.file_name), TASK_LIST, line_numbers=True)
     filled = listed.select("line_no", *TASK_LIST.headers).replace("", None, "task_name")
-    tasks = checkpointed(with_rejections(stashed(filled), TASK_LIST.headers))
+    tasks = checkpointed(with_rejections(filled, TASK_LIST.headers))
     _refuse_other_runs(tasks, stamp)
     return tasks
 

@@ -111,6 +111,12 @@ def test_every_planned_or_listed_bin_is_accounted_for(spark, folder, tmp_path, c
     assert "vanished" in caplog.text
 
 
+def test_a_list_without_rows_sends_nothing_and_finishes(folder, tmp_path):
+    write_task_list(tmp_path)
+    outbox = publish_tasks(folder, PUBLISHING)
+    assert outbox.is_finished() and outbox.reconciliation().isEmpty()
+
+
 def test_nothing_is_sent_of_a_broken_list_or_beside_another_hand_over(folder, tmp_path):
     # The unclosed quote is made up for the test.
     write_task_list(tmp_path, "T,A", 'T,"B', "T,C", "T,D")
