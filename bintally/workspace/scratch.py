@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from bintally.workspace.locations import Location
 
 # The table behind each DataFrame that ``stashed`` has returned.
 _stashes: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+# The stashes that the innermost running ``stashed_result`` has to release.
+_intermediates: ContextVar[list[DataFrame]] = ContextVar("intermediates")
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -60,9 +64,28 @@ def stashed(rows: DataFrame) -> DataFrame:
     table.file_system.deleteOnExit(table.hadoop_path)
     stash = rows.sparkSession.read.schema(rows.schema).parquet(table.path)
     _stashes[stash] = table
+    _intermediates.get([]).append(stash)
     return stash
 
 
+def stashed_result(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Stash what a step returns, and release all that it stashed on the way, even if it fails.
+
+    The step must hand none of its stashes to anything that outlives it. Those of other threads
+    are left alone.
+    """
+    made: list[DataFrame] = []
+    try:
+        outer = _intermediates.set(made)
+        try:
+            rows = step(*arguments)
+        finally:
+            _intermediates.reset(outer)
+        return stashed(rows)
+    finally:
+        release(*(stash for stash in made if stash in _stashes))
+
+
 def release(*stashes: DataFrame) -> None:
     """Remove tables that ``stashed`` made, once nothing that derives from them will be read."""
     for stash in stashes:

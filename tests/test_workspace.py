@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bintally.errors import CampaignError
 from bintally.workspace.locations import Location
-from bintally.workspace.scratch import release, scratch_folder, stashed
+from bintally.workspace.scratch import release, scratch_folder, stashed, stashed_result
 from bintally.workspace.tables import DatedLog, KeyedTable, write_table
 from tests.support import arrow_table, bag, table
 
@@ -153,6 +153,26 @@ def test_only_a_scratch_table_can_be_released(spark, folder):
     assert [file.exists() for file in files] == [False, True]
 
 
+def test_a_step_leaves_only_its_result_and_nothing_if_it_fails(spark):
+    def doubled(rows):
+        release(stashed(rows))
+        return stashed(stashed(rows).union(rows))
+
+    def step(rows, fails):
+        inner = stashed_result(doubled, rows)
+        return inner.where(F.assert_true(F.col("id") >= int(fails), "bad row").isNull())
+
+    given = stashed(spark.range(2))
+    scratch = Location(spark, spark.sparkContext.getCheckpointDir())
+    before = set(scratch.names("work-*"))
+    with pytest.raises(Exception, match="bad row"):
+        stashed_result(step, given, True)
+    assert set(scratch.finished_names("work-*")) <= before
+    result = stashed_result(step, given, False)
+    assert len(set(scratch.finished_names("work-*")) - before) == 1
+    assert bag(result) == bag(given.union(given))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
