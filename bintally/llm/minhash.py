@@ -10,6 +10,8 @@
    still holds several components, all outside the largest are compared with all its members.
 5. A passage or template that very many documents share fills buckets with documents that are not
    alike enough. There, counting shingles first rules out those with too many of their own.
+6. What is left of such a crowd is sifted by small parity bitmaps, and full sets are fetched only
+   for the members that may have a partner.
 
 No bucket is capped, and no candidate is skipped unless it is connected already or cannot be.
 """
@@ -31,12 +33,16 @@ from pyspark.sql import functions as F
 
 from bintally.llm.arrays import bounds_of, hash_words, scramble, spaced_words
 from bintally.llm.components import connected_components
+from bintally.llm.parity_sieve import parity_bitmap, sieved
 from bintally.llm.tables import lookup_side, totals_by, with_totals
 from bintally.llm.text import text_of
 from bintally.llm.tiles import MEETING, grouped_apart, meetings
 from bintally.llm.workers import portions, prepare_workers
 from bintally.session import split_skewed_joins
-from bintally.workspace.scratch import stashed
+from bintally.workspace.scratch import stashed, stashed_result
+
+# A tile of bitmaps holds the members of this many tiles of full sets.
+_SIEVE_TILES = 32
 
 
 @dataclass(frozen=True)
@@ -171,7 +177,7 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
         .groupBy("fingerprint", "n_shingles", "bands")
         .agg(F.min("doc_id").alias("node"))
     )
-    groups = nodes.join(_components(nodes, texts, method), "node", "left").select(
+    groups = nodes.join(stashed_result(_components, nodes, texts, method), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("first_id")
     )
     component = F.when(linkable, F.col("first_id")).otherwise(F.col("doc_id"))
@@ -222,7 +228,7 @@ def _sketches(texts: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, method: MinHash) -> DataFrame:
-    """The sets and signatures of some nodes. Those of all would be larger than the corpus."""
+    """The sets, signatures and bitmaps of some nodes. Those of all would outweigh the corpus."""
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, some in portions(batches):
@@ -232,13 +238,15 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, method: MinHash) -> DataFram
                     "node": rows["doc_id"],
                     "shingles": [shingles.tobytes() for shingles in sets],
                     "signature": [minima.tobytes() for minima in method.signatures(sets)],
+                    "size": [len(shingles) for shingles in sets],
+                    "bitmap": [parity_bitmap(shingles) for shingles in sets],
                 }
             )
 
     ids = lookup_side(wanted.select(F.col("node").alias("doc_id")).distinct())
     chosen = texts.join(ids, "doc_id", "left_semi").distinct()
-    sets = chosen.mapInArrow(expand, "node long, shingles binary, signature binary")
-    return sets.where(F.length("shingles") > 0)
+    schema = "node long, shingles binary, signature binary, size long, bitmap binary"
+    return chosen.mapInArrow(expand, schema).where("size > 0")
 
 
 def _components(nodes: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
@@ -259,7 +267,8 @@ def _components(nodes: DataFrame, texts: DataFrame, method: MinHash) -> DataFram
     if split.isEmpty():
         return components
     undecided = _around_largest(members.join(split, "group", "left_semi"), components)
-    further = stashed(_links(_screened(undecided, sets, method), sets, method))
+    possible = _sifted(_screened(undecided, sets, method), sets, method)
+    further = stashed(_links(possible, sets, method))
     return components if further.isEmpty() else connected_components(components.union(further))
 
 
@@ -320,7 +329,7 @@ def _reaches(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     with_sets = members.join(sets.select("node", "shingles", set_id), "node")
     shingles = with_sets.select("group", "node", "set_id", "label", "settled", shingle)
     spread = totals_by(shingles, ["group", "shingle"], is_shared=F.min("label") < F.max("label"))
-    sizes = members.join(sets.select("node", (F.length("shingles") / 8).alias("size")), "node")
+    sizes = members.join(sets.select("node", "size"), "node")
     part, whole = threshold.as_integer_ratio()
     reach = F.expr(f"count_if(is_shared) * {part + whole} div {part} - count(*)")
     return (
@@ -334,6 +343,23 @@ def _reaches(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     )
 
 
+def _sifted(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """Put the groups whose open members fill several tiles through the parity sieve."""
+    loads = members.where(~F.col("settled")).groupBy("group").agg(F.sum("weight").alias("load"))
+    crowds = stashed(loads.where(F.col("load") > method.tile_shingles).select("group"))
+    if crowds.isEmpty():
+        return members
+    regrouped = sieved(
+        members.join(crowds, "group", "left_semi"),
+        sets.select("node", "size", "bitmap"),
+        method.ratio,
+        method.tile_shingles * _SIEVE_TILES,
+    )
+    seats = members.join(crowds, "group", "left_anti").unionByName(regrouped)
+    once_each = seats.groupBy("group", "node", "weight", "label")
+    return stashed(once_each.agg(F.bool_and("settled").alias("settled")))
+
+
 def _links(members: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     """Pairs of labels that span the confirmed links among the members of each group."""
 

@@ -3,12 +3,15 @@ from __future__ import annotations
 import random
 import re
 from itertools import combinations
+from operator import call
 from unittest.mock import patch
 
 import pytest
 
 from bintally.llm import minhash, tables
 from bintally.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from bintally.workspace.locations import Location
+from bintally.workspace.scratch import stashed
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_DOCUMENTS,
@@ -98,7 +101,10 @@ def test_the_pages_of_a_template_are_not_compared_with_each_other(spark):
         for number, tail in tails.items()
     ]
     method = MinHash(tile_documents=8, screened_from=1)
-    with patch.object(minhash, "_links", wraps=minhash._links) as links:
+    with (
+        patch.object(minhash, "_links", wraps=minhash._links) as links,
+        patch.object(minhash, "stashed_result", call),
+    ):
         found = near_duplicates(documents(spark, rows), method)
     assert bag(found) == bag(all_pairs_result(rows, 80))
     assert bag(found.where("kept").select("doc_id")) == bag([[0], [41]])
@@ -106,6 +112,35 @@ def test_the_pages_of_a_template_are_not_compared_with_each_other(spark):
     assert members.where("not settled").count() < members.count() / 3
 
 
+def test_a_similar_but_unlinked_crowd_ships_few_full_sets(spark):
+    # Every variant swaps 8 of 300 words for fixed others, so that no shingle is its own.
+    chance = random.Random(2)
+    swaps = [set(chance.sample(range(300), 8)) for _ in range(400)]
+    swaps += [own ^ set(chance.sample(range(300), chance.randrange(3, 7))) for own in swaps[:40]]
+    rows = [
+        (number, " ".join(f"{'x' if place in own else 'w'}{place}" for place in range(300)))
+        for number, own in enumerate(swaps)
+    ]
+    with (
+        patch.object(minhash, "_sifted", wraps=minhash._sifted) as sifted,
+        patch.object(minhash, "_links", wraps=minhash._links) as links,
+        patch.object(minhash, "stashed_result", call),
+    ):
+        found = near_duplicates(documents(spark, rows), MinHash(threshold=0.85, tile_documents=4))
+    assert bag(found) == bag(all_pairs_result(rows, 85))
+    assert 10 < found.where("not kept").count() < 40
+    assert links.call_args.args[0].count() < sifted.call_args.args[0].count() / 10
+
+
+def test_the_tables_of_the_comparisons_are_released(spark, rows):
+    docs = stashed(documents(spark, rows))
+    scratch = Location(spark, spark.sparkContext.getCheckpointDir())
+    before = len(scratch.names())
+    found = near_duplicates(docs)
+    assert len(scratch.names()) - before == 3
+    assert found.count() == len(rows)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     lengths = {1: ("a", 104), 2: ("a", 89), 3: ("b", 104), 4: ("b", 88)}
     rows = [(n, " ".join(f"{stem}{i}" for i in range(size))) for n, (stem, size) in lengths.items()]
