@@ -29,9 +29,8 @@ class _SiteJob(StreamJob):
     """A job that takes the configuration and the static feeds from a warehouse."""
 
     def __init__(self, folder: Location, warehouse: Warehouse, interval: str | None = None):
-        super().__init__(folder, interval)
+        super().__init__(folder, interval, warehouse.config)
         self._warehouse = warehouse
-        self._config = warehouse.config
 
     def _activity_events(self, inventory_txns: DataFrame, container_txns: DataFrame) -> DataFrame:
         return activity.activity_events(
@@ -50,6 +49,8 @@ class LastActivity(_SiteJob):
     Two times per container fit in the state store, which then emits just the rows to upsert.
     """
 
+    fixed_settings = ("site", "movement_types")
+
     def start(self, inventory_txns: DataFrame, container_txns: DataFrame) -> StreamingQuery:
         events = self._activity_events(inventory_txns, container_txns)
         return self._start(activity.activity_per_bin(events), "update")
@@ -71,6 +72,8 @@ class CycleStatus(_SiteJob):
     the bins in a batch are ranked anew.
     """
 
+    fixed_settings = ("start", "ignored_statuses", "time_format", "zone")
+
     def start(self, audit_lines: DataFrame) -> StreamingQuery:
         return self._start(self._count_lines(audit_lines))
 
@@ -107,6 +110,7 @@ class NextBins(_SiteJob):
     out the queue for all bins.
     """
 
+    fixed_settings = ("site", "movement_types", "time_format")
     _has_queue = False
 
     def start(

@@ -23,13 +23,13 @@ class PageAssembly(StreamJob):
     def __init__(self, folder: Location, interval: str | None = None):
         super().__init__(folder, interval)
         self._pages = KeyedTable(
-            folder / "pages",
+            self.folder / "pages",
             "page_id bigint, fetch_id bigint, endpoint string, page_no int, fetched_at timestamp, "
             "item_count int, pages int, bad_time boolean",
             ["fetch_id", "page_id"],
         )
         self.fetches = KeyedTable(
-            folder / "fetches",
+            self.folder / "fetches",
             "fetch_id bigint, endpoint string, fetch_state string, rows_received bigint, "
             "last_fetched_at timestamp, record_count bigint",
             FETCH,

@@ -34,23 +34,25 @@ class CountInterference(StreamJob):
     UTC day: a busy bin is spread over its days, and is only paired with audits near in time.
     """
 
+    fixed_settings = ("start", "ignored_statuses", "movement_types", "time_format")
+
     def __init__(self, folder: Location, warehouse: Warehouse, interval: str | None = None):
-        super().__init__(folder, interval)
+        super().__init__(folder, interval, warehouse.config)
         self._warehouse = warehouse
         self._touches = KeyedTable(
-            folder / "touches",
+            self.folder / "touches",
             "day_no bigint, bin string, txn_id bigint, txn_type string, ts timestamp",
             [*_MEETING, "txn_id"],
             grows_only=True,
         )
         self._periods = KeyedTable(
-            folder / "quiet_periods",
+            self.folder / "quiet_periods",
             "day_no bigint, bin string, audit_name string, opens timestamp, closes timestamp",
             [*_MEETING, "audit_name", "opens", "closes"],
             grows_only=True,
         )
         self._alerts = KeyedTable(
-            folder / "alerts",
+            self.folder / "alerts",
             "audit_name string, bin string, txn_id bigint, txn_type string, movement_ts timestamp",
             ["txn_id", "bin", "audit_name"],
         )

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from contextlib import ExitStack, suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bintally.config import CampaignConfig
 from bintally.functions.times import local_date
 from bintally.session import split_skewed_joins
 from bintally.sources.feeds import SCHEMAS
+from bintally.workspace.leases import Lease
 from bintally.workspace.locations import Location
+from bintally.workspace.settings import SettingsRecord
+
+log = logging.getLogger(__name__)
 
 
 def feed_stream(
@@ -32,13 +42,24 @@ def month_of(instant: Column | str) -> Column:
 class StreamJob(ABC):
     """A job whose tables and checkpoint lie in one folder.
 
+    It holds the folder's lease from its start until its query ends, for whatever reason. Starting
+    raises ``StateBusyError`` while another job holds it, and ``SettingsError`` if the tables were
+    filled with other ``fixed_settings``. A job that stalled and was replaced commits nothing more.
+
     Args:
         interval: How often to look for new rows, such as ``"5 minutes"``. Without it, a started
             job takes what has arrived and then ends, to be started again by a scheduler.
     """
 
-    def __init__(self, folder: Location, interval: str | None = None) -> None:
-        self.folder = folder
+    # The settings that shape what the job stores.
+    fixed_settings: tuple[str, ...] = ()
+
+    def __init__(
+        self, folder: Location, interval: str | None = None, config: CampaignConfig | None = None
+    ) -> None:
+        self._held = folder
+        self.folder = Location(folder.spark, folder.path, lambda: self._held.guard())
+        self._config = config
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @abstractmethod
@@ -47,17 +68,56 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, output_mode: str = "append") -> StreamingQuery:
         split_skewed_joins(self.folder.spark)
-        return (
-            stream.writeStream.outputMode(output_mode)
-            .foreachBatch(self._apply_cached)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .trigger(**self._trigger)
-            .start()
-        )
+        with ExitStack() as holding:
+            free, self._held = self._held, holding.enter_context(Lease(self._held))
+            holding.callback(setattr, self, "_held", free)
+            settings = SettingsRecord(self.folder, self._config, self.fixed_settings)
+            settings.require_same()
+            if self.fixed_settings and not settings.exists():
+                settings.write()
+            query = (
+                stream.writeStream.outputMode(output_mode)
+                .foreachBatch(self._apply_cached)
+                .option("checkpointLocation", (self.folder / "checkpoint").path)
+                .trigger(**self._trigger)
+                .start()
+            )
+            return _HoldingQuery(query, holding.pop_all().close)
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        self.folder.guard()
         batch.persist()
         try:
             self.apply(batch)
         finally:
             batch.unpersist()
+        # Spark records the batch as done next, which a replaced job must leave to its successor.
+        self.folder.guard()
+
+
+class _HoldingQuery(StreamingQuery):
+    """A query that lets go of its folder when it ends, and before it tells a caller so."""
+
+    def __init__(self, query: StreamingQuery, let_go: Callable[[], None]) -> None:
+        def watch() -> None:
+            try:
+                with suppress(StreamingQueryException):
+                    query.awaitTermination()
+                let_go()
+            except Exception:
+                log.warning("could not release the lease of a streaming job", exc_info=True)
+
+        super().__init__(query._jsq)
+        self._watcher = threading.Thread(target=watch, daemon=True)
+        self._watcher.start()
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        try:
+            return super().awaitTermination(timeout)
+        finally:
+            if not self.isActive:
+                self._watcher.join()
+
+    def stop(self) -> None:
+        super().stop()
+        self._watcher.join()

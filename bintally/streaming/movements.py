@@ -33,14 +33,18 @@ _HOUR, _DAY = timedelta(hours=1), timedelta(days=1)
 class MovementLanding(StreamJob):
     """Stores each transaction once: in ``movements`` if it can date a bin, else in quarantine."""
 
+    fixed_settings = ("movement_types", "zone")
+
     def __init__(self, folder: Location, config: CampaignConfig, interval: str | None = None):
-        super().__init__(folder, interval)
-        self._config = config
+        super().__init__(folder, interval, config)
         columns = f"{SCHEMAS['inventory_txns']}, txn_date date"
-        self.movements = DatedLog(folder / "movements", columns, ["txn_id"], "txn_date")
+        self.movements = DatedLog(self.folder / "movements", columns, ["txn_id"], "txn_date")
         # Quarantined rows may have no time, so they are divided by when they landed.
         self.quarantine = DatedLog(
-            folder / "quarantine", f"{columns}, outcome string, month date", ["txn_id"], "month"
+            self.folder / "quarantine",
+            f"{columns}, outcome string, month date",
+            ["txn_id"],
+            "month",
         )
 
     def start(self, inventory_txns: DataFrame) -> StreamingQuery:
@@ -80,18 +84,19 @@ def _all_rows_like(batch: DataFrame, seen: KeyedTable, key: Sequence[str]) -> Da
 class HourlyMovements(StreamJob):
     """Keeps totals per hour and movement type. A late row corrects the hour it belongs to."""
 
+    fixed_settings = ("movement_types",)
+
     def __init__(self, folder: Location, config: CampaignConfig, interval: str | None = None):
-        super().__init__(folder, interval)
-        self._config = config
+        super().__init__(folder, interval, config)
         self._seen = KeyedTable(
-            folder / "seen",
+            self.folder / "seen",
             "hour_no bigint, txn_id bigint, hour_start timestamp, txn_type string, "
             "quantity decimal(18,3), is_late boolean",
             ["hour_no", "txn_id"],
             grows_only=True,
         )
         self.hours = KeyedTable(
-            folder / "hours",
+            self.folder / "hours",
             "hour_start timestamp, txn_type string, movement_count bigint, "
             "total_quantity decimal(28,3), late_count bigint",
             ["hour_start", "txn_type"],
@@ -124,17 +129,19 @@ class BinVisits(StreamJob):
     the days that it touches, so a late row may join two visits but never reopens a whole history.
     """
 
+    fixed_settings = ("site", "movement_types")
+
     def __init__(self, folder: Location, warehouse: Warehouse, interval: str | None = None):
-        super().__init__(folder, interval)
+        super().__init__(folder, interval, warehouse.config)
         self._warehouse = warehouse
         self._seen = KeyedTable(
-            folder / "seen",
+            self.folder / "seen",
             "day_no bigint, bin string, txn_id bigint, ts timestamp",
             ["day_no", "bin", "txn_id"],
             grows_only=True,
         )
         self._days = KeyedTable(
-            folder / "days",
+            self.folder / "days",
             "day_no bigint, bin string, "
             "visits array<struct<first_ts timestamp, last_ts timestamp, movement_count bigint>>",
             ["day_no", "bin"],

@@ -7,6 +7,7 @@ would mix the two for good.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from bintally.config import CampaignConfig
 from bintally.errors import SettingsError
@@ -15,16 +16,18 @@ from bintally.workspace.locations import Location
 _FILE = "_settings.json"
 
 
+def _recordable(value: object) -> object:
+    if isinstance(value, datetime):
+        return value.astimezone(timezone.utc).isoformat()
+    return sorted(set(value)) if isinstance(value, tuple | list) else value
+
+
 class SettingsRecord:
     """The named settings of a run, and the file in a folder that keeps them."""
 
     def __init__(self, folder: Location, config: CampaignConfig, names: Sequence[str]) -> None:
         self._folder = folder
-        values = {name: getattr(config, name) for name in names}
-        self._values = {
-            name: sorted(set(value)) if isinstance(value, tuple | list) else value
-            for name, value in values.items()
-        }
+        self._values = {name: _recordable(getattr(config, name)) for name in names}
 
     def exists(self) -> bool:
         return (self._folder / _FILE).exists()
