@@ -2,13 +2,14 @@
 
 Document frequencies are counted over all labelled texts. The weights are fitted on a bounded sample
 by follow-the-regularised-leader, and the temperature on all the others, an eighth or more.
-Prediction and filtering are then one scan without a shuffle, and depend on the text alone.
+Prediction is one scan without a shuffle, and depends on the text alone. Its logits are stored, and
+serve both to calibrate and to identify.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from bintally.llm.arrays import SEGMENT_CHARS, letter_words, segments
 from bintally.llm.ftrl import Ftrl, SoftmaxLearner, log_softmax
 from bintally.llm.sampling import draw_sample
+from bintally.llm.stored_scores import StoredScores
 from bintally.llm.text import has_letter, text_of
 from bintally.llm.workers import per_text, portions, prepare_workers
 
@@ -31,6 +33,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _EXCERPT_CHARS = (12, 120)
 _TEMPERATURES = np.geomspace(1 / 8, 8, 49)
+_PREDICTION = "lang_pred string, score double"
 
 
 def ngram_counts(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,13 +94,26 @@ class Classifier:
         logits = [values @ self.weights.take(self.rows[own], axis=0) for own, values in vectors]
         return np.array(logits, np.float64)
 
+    def unpacked(self, logits: pa.Array) -> np.ndarray:
+        return logits.flatten().to_numpy().reshape(len(logits), len(self.languages))
+
+    def likeliest(self, logits: np.ndarray) -> pa.Array:
+        chances = np.exp(log_softmax(logits))
+        names = pa.array(self.languages).take(chances.argmax(axis=1))
+        return pa.StructArray.from_arrays([names, chances.max(axis=1)], ["lang_pred", "score"])
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A classifier, or none if there was nothing to learn from, and its temperature."""
+    """A classifier, or none if there was nothing to learn from, and its temperature.
+
+    Given no documents, ``identify`` and ``recognised`` take those of the fit, whose logits are kept
+    in ``corpus``.
+    """
 
     classifier: Broadcast | None
     temperature: float = 1.0
+    corpus: StoredScores | None = None
 
     def predict(self, text: Column) -> Column:
         """A struct of the likeliest language, ``lang_pred``, and its probability, ``score``.
@@ -105,64 +121,107 @@ class LanguageModel:
         Of equally likely languages the first by name is taken. A text without a letter, and any
         text if nothing was learned, is ``und`` with a score of 0.
         """
-        unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        if self.classifier is None:
-            return unknown
+        classifier, temperature = self.classifier, self.temperature
+        if classifier is None:
+            return _unknown()
 
         def likeliest(texts: list[str]) -> pa.Array:
-            classifier = self.classifier.value
-            chances = np.exp(log_softmax(classifier.logits(texts) / self.temperature))
-            names = pa.array(classifier.languages).take(chances.argmax(axis=1))
-            return pa.StructArray.from_arrays([names, chances.max(axis=1)], ["lang_pred", "score"])
+            return classifier.value.likeliest(classifier.value.logits(texts) / temperature)
 
-        found = per_text(likeliest, text, "lang_pred string, score double")
-        return F.when(has_letter(text), found).otherwise(unknown)
+        found = per_text(likeliest, text, _PREDICTION)
+        return F.when(has_letter(text), found).otherwise(_unknown())
 
-    def identify(self, docs: DataFrame) -> DataFrame:
+    def identify(self, docs: DataFrame | None = None) -> DataFrame:
         """For each row: ``doc_id``, ``lang_pred`` and ``score``."""
-        found = docs.select("doc_id", self.predict(text_of()).alias("found"))
+        if docs is None:
+            found = self.corpus.rows.withColumn("found", self._stored_prediction())
+        else:
+            found = docs.select("doc_id", self.predict(text_of()).alias("found"))
         return found.select("doc_id", "found.*")
 
     def recognised(
-        self, docs: DataFrame, min_score: float = 0.5, languages: Collection[str] | None = None
+        self,
+        docs: DataFrame | None = None,
+        min_score: float = 0.5,
+        languages: Collection[str] | None = None,
     ) -> DataFrame:
         """The rows surely enough in one of the languages, by default any, with all their columns.
 
         A model that has learned nothing rejects only the texts without a letter.
         """
         if self.classifier is None:
-            return docs.where(has_letter(text_of()))
+            return (self.corpus.docs if docs is None else docs).where(has_letter(text_of()))
         wanted = self.classifier.value.languages if languages is None else languages
-        found = self.predict(text_of())
-        return docs.where(found["lang_pred"].isin(*wanted) & (found["score"] >= min_score))
+
+        def is_sure(found: Column) -> Column:
+            return found["lang_pred"].isin(*wanted) & (found["score"] >= min_score)
+
+        def scanned(rows: DataFrame) -> DataFrame:
+            return rows.where(is_sure(self.predict(text_of())))
+
+        if docs is not None:
+            return scanned(docs)
+        rejected = self.corpus.rows.where(~is_sure(self._stored_prediction()))
+        return self.corpus.without(rejected, scanned)
+
+    def _stored_prediction(self) -> Column:
+        classifier, temperature = self.classifier, self.temperature
+        if classifier is None:
+            return _unknown()
+
+        def likeliest(logits: pa.Array) -> pa.Array:
+            return classifier.value.likeliest(classifier.value.unpacked(logits) / temperature)
+
+        found = F.arrow_udf(likeliest, _PREDICTION)("logits")
+        return F.when(F.isnotnull("lot"), found).otherwise(_unknown())
+
+
+def _unknown() -> Column:
+    return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
 
 def fit_languages(
     docs: DataFrame,
     *,
+    held_out: Column | None = None,
     max_training_chars: int = 8_000_000,
     epochs: int = 2,
     settings: Ftrl = Ftrl(),
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn from rows of ``text`` and ``lang``. Those without a language or a letter are skipped.
+    """Learn from rows of ``doc_id``, ``text`` and ``lang``.
 
+    Nothing is learned from those without a language or a letter, or for which ``held_out`` holds.
     ``max_training_chars`` bounds the sample that the weights are fitted on, and is shared equally
     by the languages, each of which is learned however long its texts are. The model judges every
     row alone, whether its id is null or repeats. No rows give a model that has learned nothing,
     and other columns, whatever their names, are not read.
     """
     prepare_workers(docs.sparkSession)
-    rows = docs.select(text_of().alias("text"), F.col("lang").cast("string").alias("label"))
+    label = F.col("lang").cast("string")
+    if held_out is not None:
+        label = F.when(held_out, None).otherwise(label)
+    rows = docs.select(text_of().alias("text"), label.alias("label"))
     examples = rows.where((F.col("label") != UNDETERMINED) & has_letter(F.col("text")))
     sample = draw_sample(examples, max_training_chars, seed)
     if not len(sample.examples):
-        return LanguageModel(None)
+        return LanguageModel(None, corpus=StoredScores.of(docs))
     idf = inverse_document_frequencies(examples)
-    classifier = _fit(sample.examples, idf, epochs, settings, seed)
-    model = LanguageModel(docs.sparkSession.sparkContext.broadcast(classifier))
-    rest = sample.rest(examples).withColumn("weight", sample.weight(F.col("label")))
-    return replace(model, temperature=_temperature(rest, model.classifier))
+    fitted = _fit(sample.examples, idf, epochs, settings, seed)
+    classifier = docs.sparkSession.sparkContext.broadcast(fitted)
+
+    def logits(texts: list[str]) -> pa.Array:
+        return pa.array(list(classifier.value.logits(texts)))
+
+    corpus = StoredScores.of(
+        docs,
+        label=label,
+        lot=F.when(has_letter(text_of()), sample.lot(text_of())),
+        logits=per_text(logits, text_of(), "array<double>"),
+    )
+    rest = sample.rest(corpus.rows.dropna(subset="lot"))
+    weighted = rest.withColumn("weight", sample.weight(F.col("label")))
+    return LanguageModel(classifier, _temperature(weighted, classifier), corpus)
 
 
 def inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
@@ -216,18 +275,21 @@ def _temperature(examples: DataFrame, classifier: Broadcast) -> float:
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         on_label, on_any, count = np.zeros((3, len(_TEMPERATURES)))
-        for rows, texts in portions(batches):
+        for rows in batches:
             labels = [classifier.value.languages.index(x) for x in rows["label"].to_pylist()]
-            loss = -log_softmax(classifier.value.logits(texts) / _TEMPERATURES[:, None, None])
-            weights = rows["weight"].to_numpy()
-            on_label += loss[:, np.arange(len(texts)), labels] @ weights
-            on_any += loss.mean(axis=2) @ weights
-            count += len(texts)
+            logits, weights = classifier.value.unpacked(rows["logits"]), rows["weight"].to_numpy()
+            own = np.arange(len(rows)), np.array(labels, np.intp)
+            for index, temperature in enumerate(_TEMPERATURES):
+                loss = -log_softmax(logits / temperature)
+                on_label[index] += loss[own] @ weights
+                on_any[index] += loss.mean(axis=1) @ weights
+            count += len(rows)
         yield pa.record_batch(
             {"temperature": _TEMPERATURES, "on_label": on_label, "on_any": on_any, "texts": count}
         )
 
-    known = examples.where(F.col("label").isin(*classifier.value.languages))
+    needed = examples.select("label", "weight", "logits")
+    known = needed.where(F.col("label").isin(*classifier.value.languages))
     schema = "temperature double, on_label double, on_any double, texts double"
     loss = F.sum("on_label") + F.sum("on_any") / F.sum("texts")
     by_temperature = known.mapInArrow(losses, schema).where("texts > 0").groupBy("temperature")

@@ -78,7 +78,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, and judge it by one threshold for all and by that of its language."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
-    return model.judge(docs).select(
+    return model.judge().select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
@@ -102,7 +102,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest language of every document."""
     docs = read_table(spark, data_dir, "documents")
-    found = fit_languages(docs.where(~is_held_out())).identify(docs)
+    found = fit_languages(docs, held_out=is_held_out()).identify()
     return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 

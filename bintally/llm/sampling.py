@@ -31,10 +31,14 @@ class Sample(NamedTuple):
     population: dict
     seed: int
 
-    def rest(self, texts: DataFrame) -> DataFrame:
-        """The rows to calibrate on: all whose ``text`` was not drawn, or is ``for_calibration``."""
-        used = F.broadcast(texts.sparkSession.createDataFrame(self._used().select(["lot"])))
-        return texts.join(used, _lot(self.seed) == used["lot"], "left_anti")
+    def lot(self, text: Column) -> Column:
+        """The number by which the draw knows a text."""
+        return _lot(self.seed, text)
+
+    def rest(self, rows: DataFrame) -> DataFrame:
+        """The rows to calibrate on: all whose ``lot`` was not drawn, or is ``for_calibration``."""
+        used = F.broadcast(rows.sparkSession.createDataFrame(self._used().select(["lot"])))
+        return rows.join(used, "lot", "left_anti")
 
     def weight(self, label: Column) -> Column:
         """What a row of the ``rest`` counts for, at most 1, so that labels have their true shares.
@@ -115,5 +119,5 @@ def _segments(longest: int) -> Column:
     return F.when(F.length("text") <= longest, F.array("text")).otherwise(segments)
 
 
-def _lot(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "text")
+def _lot(seed: int, text: Column | str = "text") -> Column:
+    return F.xxhash64(F.lit(seed), text)

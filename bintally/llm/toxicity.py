@@ -1,8 +1,9 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
 The network is fitted on a bounded sample of the labelled texts. The thresholds are calibrated on
-all the others, which are an eighth or more. Scoring and filtering are then one scan without a
-shuffle. A score depends on the text alone; the language only picks the threshold.
+all the others, which are an eighth or more. Scoring is one scan without a shuffle, whose stored
+result serves both to calibrate and to judge. A score depends on the text alone; the language only
+picks the threshold.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from bintally.llm.convnet import ConvNet, ConvSettings
 from bintally.llm.sampling import Sample, draw_sample
+from bintally.llm.stored_scores import StoredScores
 from bintally.llm.tables import few_rows, totals_by
 from bintally.llm.text import has_letter, text_of
 from bintally.llm.workers import per_text, portions, prepare_workers
@@ -34,12 +36,14 @@ _WEIGHT_PARTS = 1 << 20
 class ToxicityModel:
     """A fitted network, and the thresholds of the languages that depart from the default.
 
-    Without examples of both classes there is no network, and every text scores 0.
+    Without examples of both classes there is no network, and every text scores 0. Given no
+    documents, ``judge`` and ``clean`` take those of the fit, whose scores are kept in ``corpus``.
     """
 
     network: Broadcast | None
     default_threshold: float
     thresholds: dict[str, float]
+    corpus: StoredScores | None = None
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is toxic; 0 for one without a letter."""
@@ -54,17 +58,21 @@ class ToxicityModel:
         own = F.create_map(*(F.lit(part) for entry in self.thresholds.items() for part in entry))
         return F.coalesce(own[language.cast("string")], F.lit(self.default_threshold))
 
-    def judge(self, docs: DataFrame) -> DataFrame:
+    def judge(self, docs: DataFrame | None = None) -> DataFrame:
         """For each row: ``doc_id``, ``score``, its language's ``threshold`` and ``rejected``."""
-        return docs.select(
-            "doc_id",
-            self.score(text_of()).alias("score"),
-            self.threshold(F.col("lang")).alias("threshold"),
-        ).withColumn("rejected", F.col("score") >= F.col("threshold"))
-
-    def clean(self, docs: DataFrame) -> DataFrame:
+        if docs is None:
+            scored = self.corpus.rows
+        else:
+            scored = docs.select("doc_id", "lang", self.score(text_of()).alias("score"))
+        judged = scored.select("doc_id", "score", self.threshold(F.col("lang")).alias("threshold"))
+        return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
+
+    def clean(self, docs: DataFrame | None = None) -> DataFrame:
         """The rows that are not rejected, with all their columns."""
-        return docs.where(self.score(text_of()) < self.threshold(F.col("lang")))
+        threshold = self.threshold(F.col("lang"))
+        if docs is not None:
+            return docs.where(self.score(text_of()) < threshold)
+        return self.corpus.without(self.corpus.rows.where(F.col("score") >= threshold), self.clean)
 
 
 def fit_toxicity(
@@ -95,12 +103,20 @@ def fit_toxicity(
 
     sample = draw_sample(texts, max_training_chars, settings.seed, marks)
     if len(sample.examples["label"].unique()) < 2:
-        return ToxicityModel(None, default_threshold, {})
+        blank = StoredScores.of(docs, lang=F.col("lang"), score=F.lit(0.0))
+        return ToxicityModel(None, default_threshold, {}, blank)
     network = docs.sparkSession.sparkContext.broadcast(_fitted_network(sample, settings))
     model = ToxicityModel(network, default_threshold, {})
-    scored = sample.rest(texts).withColumn("score", model.score(F.col("text")))
-    labelled = scored.join(marks, "doc_id").withColumn("weight", sample.weight(F.col("label")))
-    return replace(model, thresholds=calibrate_thresholds(labelled, default_threshold))
+    corpus = StoredScores.of(
+        docs,
+        lang=F.col("lang").cast("string"),
+        lot=F.when(has_letter(text_of()), sample.lot(text_of())),
+        score=model.score(text_of()),
+    )
+    rest = sample.rest(corpus.rows.dropna(subset="lot")).join(marks, "doc_id")
+    labelled = rest.withColumn("weight", sample.weight(F.col("label")))
+    thresholds = calibrate_thresholds(labelled, default_threshold)
+    return replace(model, thresholds=thresholds, corpus=corpus)
 
 
 def calibrate_thresholds(scored: DataFrame, default: float) -> dict[str, float]:

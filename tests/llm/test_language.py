@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from bintally.llm import tables
 from bintally.llm.ftrl import Ftrl, SoftmaxLearner
 from bintally.llm.language import fit_languages, inverse_document_frequencies, ngram_counts
 from tests.llm.corpus import ODD_DOCUMENTS, VOCABULARY, documents, made_up_text, plan_of
@@ -43,6 +44,23 @@ def test_the_filter_keeps_the_wanted_languages_in_one_call(spark, model):
     assert plan_of(kept).count("apply(") == 1 and "Exchange" not in plan_of(kept)
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_the_fitted_corpus_is_identified_from_its_stored_logits(model, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+    docs, wanted = model.corpus.docs, ["aa", "cc"]
+    assert bag(model.identify()) == bag(model.identify(docs))
+    assert bag(model.recognised(languages=wanted)) == bag(model.recognised(docs, languages=wanted))
+    assert "text#" not in plan_of(model.identify())
+
+
+def test_held_out_rows_are_identified_and_teach_nothing(spark):
+    rows = [(n, text, "zz" if n % 4 == 0 else lang) for n, text, lang in rows_of(7, 120, 5)]
+    docs = documents(spark, rows)
+    held_out = docs.doc_id % 4 == 0
+    expected = fit_languages(docs.where(~held_out)).identify(docs)
+    assert bag(fit_languages(docs, held_out=held_out).identify()) == bag(expected)
+
+
 def test_odd_rows_and_no_rows(spark, model):
     found = records(model.identify(documents(spark, ODD_DOCUMENTS)))
     assert bag([row["doc_id"]] for row in found) == bag(row[:1] for row in ODD_DOCUMENTS)

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from bintally.llm import tables
 from bintally.llm.convnet import ConvNet, ConvSettings
 from bintally.llm.toxicity import calibrate_thresholds, fit_toxicity
 from tests.llm.corpus import ODD_DOCUMENTS, VOCABULARY, documents, made_up_text, plan_of
@@ -47,6 +48,20 @@ def test_scoring_is_one_call_without_a_shuffle(spark, model):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_the_fitted_corpus_is_judged_from_its_stored_scores(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
+    rows = labelled_rows(0, 400)
+    same_ids = [(number, *row[1:]) for number in (None, 7000) for row in rows[:2]]
+    docs = documents(spark, rows + same_ids + ODD_DOCUMENTS[:4]).selectExpr("*", "1 AS content")
+    model = fit_toxicity(docs, table(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(400)]))
+    assert bag(model.judge()) == bag(model.judge(docs))
+    assert bag(model.clean()) == bag(model.clean(docs))
+    assert model.clean().where("doc_id IS NULL OR doc_id = 7000").count() == 2
+    assert "Python" not in plan_of(model.judge())
+    assert ("ArrowEvalPython" in plan_of(model.clean())) == (broadcast_rows == 0)
+
+
 def test_odd_rows_and_no_rows(spark, model):
     judged = records(model.judge(documents(spark, ODD_DOCUMENTS)))
     assert bag([row["doc_id"]] for row in judged) == bag(row[:1] for row in ODD_DOCUMENTS)
