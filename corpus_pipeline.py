@@ -22,19 +22,19 @@ from bintally.llm.queries import MAX_PADDING, is_held_out, read_table, standard_
 from bintally.llm.toxicity import fit_toxicity
 from bintally.session import build_session
 from bintally.workspace.locations import Location
-from bintally.workspace.scratch import stashed
+from bintally.workspace.scratch import stashed_result
 from bintally.workspace.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach the toxicity threshold of their language."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
-    return fit_toxicity(docs, labels).clean(docs)
+    return fit_toxicity(docs, labels).clean()
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those for which no language is likelier than not."""
-    return fit_languages(docs.where(~is_held_out())).recognised(docs)
+    return fit_languages(docs, held_out=is_held_out()).recognised()
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to shared storage as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stashed(stage(spark, docs, sf_dir))
+        docs = stashed_result(stage, spark, docs, sf_dir)
     return docs
 
 
