@@ -1,4 +1,4 @@
-"""Each learning method against a version that is written out one document or weight at a time."""
+"""Each method against a version that is written out one document, block or weight at a time."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ import pytest
 from bintally.llm import convnet, queries
 from bintally.llm.convnet import ConvNet, ConvSettings
 from bintally.llm.ftrl import Ftrl, SoftmaxLearner
+from bintally.llm.html_text import BlockRules, extract_main_text
 from bintally.llm.quality import BAD, GOOD, LabelModel
 from bintally.llm.url_filter import TemplateTree, learn_templates
 from tests.support import bag, table
@@ -140,3 +141,71 @@ def test_the_url_job_blocks_a_planted_section_and_its_unlabelled_pages(spark, tm
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
     verdicts = queries.url_verdicts(spark, str(tmp_path)).select("page_id", "verdict")
     assert bag(verdicts) == bag((n, "allow" if n % 3 else "block") for n in range(300))
+
+
+def plain_block_labels(blocks: list[tuple[list[str], int]], rules: BlockRules) -> list[str]:
+    """The first pass over blocks, each given as its words and how many of them are links."""
+    sizes = [len(" ".join(words)) for words, _ in blocks]
+    stops = [sum(word in rules.stop_words for word in words) / len(words) for words, _ in blocks]
+    links = [len("".join(words[:n])) / size for (words, n), size in zip(blocks, sizes)]
+    measures = list(zip(sizes, stops, links))
+    votes = [
+        size if stop >= rules.low_stop_density else -size
+        for size, stop, link in measures
+        if size >= rules.short_chars and link <= rules.max_link_density
+    ]
+
+    def label(size: int, stop: float, link: float) -> str:
+        if link > rules.max_link_density:
+            return "bad"
+        if size < rules.short_chars:
+            return "short"
+        if size >= rules.long_chars and stop >= rules.high_stop_density:
+            return "good"
+        return "doubtful" if stop >= rules.low_stop_density else "bad"
+
+    labels = [label(size, stop if sum(votes) > 0 else 1, link) for size, stop, link in measures]
+    doubtful = [index for index, own in enumerate(labels) if own == "doubtful"]
+    if doubtful and "good" not in labels:
+        labels[max(doubtful, key=sizes.__getitem__)] = "good"
+    return labels
+
+
+def plain_main_text(blocks: list[tuple[list[str], int]], rules: BlockRules) -> str:
+    labels = plain_block_labels(blocks, rules)
+
+    def nearest(index: int, *skipped: str) -> list[str]:
+        sides = labels[index::-1], labels[index:]
+        return [next((own for own in side if own not in skipped), "bad") for side in sides]
+
+    return "\n\n".join(
+        " ".join(words)
+        for index, (words, _) in enumerate(blocks)
+        if "good" in nearest(index, "short", "doubtful") and "bad" not in nearest(index, "short")
+    )
+
+
+@pytest.mark.parametrize(
+    "rules",
+    [BlockRules(), BlockRules(0.4, short_chars=20, long_chars=60, high_stop_density=0.25)],
+    ids=["default limits", "other limits"],
+)
+def test_pages_without_markup_go_by_the_three_measures_and_the_neighbours(spark, rules):
+    def made_up_block() -> tuple[list[str], int]:
+        stop_share = chance.choice([0, 0.1, 0.2, 0.5])
+        weights = [stop_share] * 2 + [1 - stop_share] * 2
+        count = chance.choice([1, 4, 10, 14, 38, 50]) + chance.randrange(3)
+        words = chance.choices(["the", "of", "ferry", "bell"], weights, k=count)
+        return words, int(count * chance.choice([0, 0, 0, 0.3, 0.5]))
+
+    def as_html(words: list[str], linked: int) -> str:
+        links = [f"<a href='/'>{word}</a>" for word in words[:linked]]
+        return f"<div>{' '.join(links + words[linked:])}</div>"
+
+    chance = random.Random(0)
+    pages = [[made_up_block() for _ in range(chance.randrange(12))] for _ in range(1500)]
+    rows = [(n, None, "".join(as_html(*block) for block in own)) for n, own in enumerate(pages)]
+    found = extract_main_text(table(spark, "page_id long, url string, html string", rows), rules)
+    expected = [plain_main_text(blocks, rules) for blocks in pages]
+    assert 0 < expected.count("") < len(pages) / 2
+    assert bag(found.select("page_id", "text")) == bag(enumerate(expected))
