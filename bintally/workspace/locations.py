@@ -1,6 +1,7 @@
 """Files and folders on any file system that Spark can reach.
 
-Only names and small records pass through here, never rows. No output is ever deleted: one that is
+Only names and small records pass through here, never rows. The parts of a plain file are joined by
+the file system, or else copied as a stream of bytes. No output is ever deleted: one that is
 replaced moves to a ``_replaced`` folder beside it, where the site's retention rules can expire it.
 """
 
@@ -27,6 +28,8 @@ DRAFTS, REPLACED = "_drafts", "_replaced"
 # A draft takes its output's name with this suffix once it is complete.
 _READY = ".ready"
 
+_CAN_JOIN_FILES = "fs.capability.paths.concat"
+
 
 class Location:
     """A path on the session's Hadoop file systems, which need not exist yet.
@@ -80,6 +83,15 @@ class Location:
         markers = self._glob(f"{pattern}/{FINISHED_MARKER}")
         return sorted(marker.getParent().getName() for marker in markers)
 
+    def parts(self) -> list[Location]:
+        """The files that one write has left in this folder, in the order of their rows."""
+
+        # Their names differ only in numbers, which may outgrow their padding.
+        def place(name: str) -> tuple[int, int]:
+            return int(name.split("-")[1]), len(name)
+
+        return [self / name for name in sorted(self.names("part-*"), key=place)]
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -161,17 +173,22 @@ class Location:
         return self / name
 
     def put_file(self, name: str, writer: DataFrameWriter) -> Location:
-        """Make the entry ``name`` a plain file, from a writer of a single partition."""
+        """Make the entry ``name`` a plain file, which holds the writer's partitions end to end.
+
+        Many tasks can thus sort and write a large file. A writer that begins each partition with a
+        header must have a single one.
+        """
 
         def save(path: str) -> None:
             parts = Location(self.spark, f"{path}.parts")
             writer.save(parts.path)
-            (part,) = parts.names("part-*")
             # A checksum that moved along would make the file unreadable once it is edited by hand.
             files, gateway = self.file_system, self.spark.sparkContext._gateway
             if is_instance_of(gateway, files, "org.apache.hadoop.fs.ChecksumFileSystem"):
                 files = files.getRawFileSystem()
-            files.rename((parts / part).hadoop_path, Location(self.spark, path).hadoop_path)
+            if not files.rename(parts._joined(files), Location(self.spark, path).hadoop_path):
+                raise OSError(f"could not make one file of {parts}")
+            files.delete(parts.hadoop_path, True)
 
         return self.put_with(name, save)
 
@@ -196,6 +213,24 @@ class Location:
         for name in self._ready_names():
             self._install(name)
 
+    def _joined(self, files: JavaObject) -> JavaObject:
+        """The path of one file with the bytes of all the parts in this folder."""
+        filled = [part.hadoop_path for part in self.parts() if part.size()]
+        if len(filled) == 1:
+            return filled[0]
+        whole, gateway = (self / "whole").hadoop_path, self.spark.sparkContext._gateway
+        if filled and files.hasPathCapability(whole, _CAN_JOIN_FILES):
+            sources = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(filled))
+            sources[:] = filled
+            files.createNewFile(whole)
+            files.concat(whole, sources)
+        else:
+            with closing(files.create(whole)) as target:
+                for part in filled:
+                    with closing(files.open(part)) as source:
+                        source.transferTo(target)
+        return whole
+
     def _ready_names(self) -> list[str]:
         return [ready.removesuffix(_READY) for ready in (self / DRAFTS).names(f"*{_READY}")]
 

@@ -178,3 +178,25 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(CampaignError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("can_join", [True, False])
+@pytest.mark.parametrize("row_count", [0, 1, 500])
+def test_a_plain_file_is_written_by_many_tasks_in_order(
+    spark, folder, tmp_path, like_a_cluster, monkeypatch, row_count, can_join
+):
+    if not can_join:
+        monkeypatch.setattr("bintally.workspace.locations._CAN_JOIN_FILES", "no.such.capability")
+    lines = spark.range(row_count).orderBy(F.desc("id")).selectExpr("concat('棚', id)")
+    folder.put_file("list.txt", lines.write.format("text"))
+    expected = "".join(f"棚{number}\n" for number in reversed(range(row_count)))
+    assert (tmp_path / "list.txt").read_text(encoding="utf-8") == expected
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["list.txt"]
+
+
+def test_parts_keep_their_order_when_their_numbers_grow_longer(folder, tmp_path):
+    places = [(task, file) for task in (99_999, 100_000) for file in (998, 999, 1000)]
+    names = [f"part-{task}-job-c{file}.txt" for task, file in places]
+    for name in names:
+        (tmp_path / name).touch()
+    assert [part.path for part in folder.parts()] == [str(tmp_path / name) for name in names]
