@@ -86,26 +86,31 @@ class Outbox:
         name = F.col("task_name")
         file_name = F.when(name.rlike(_FILE_NAME), name).otherwise(F.sha2(name, 256))
         entry = F.format_string("%020d-%s", "first_line_no", file_name).alias("entry")
-        writer = payloads.select(entry, "payload").write.partitionBy("entry").format("text")
+        # The cost is per file. Going by their bytes, Spark would leave all payloads to one task.
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        spread = payloads.select(entry, "payload").repartition(cores, "entry")
+        writer = spread.write.partitionBy("entry").format("text")
         at_once(self.folder.spark, partial(self.folder.put, _WRITTEN, writer), *along_with)
         (self.folder / _WRITTEN).move_to(self._pending)
 
     def deliver(self, hand_over: HandOver = Location.move_to) -> None:
         """Hand over the pending payloads in list order, and stop at the first that fails."""
-        for task in self._pending.names("entry=*"):
+        for task, file in self._pending.nested_names("entry=*", "part-*"):
             name = task.partition("-")[2]
-            for file in (self._pending / task).names("part-*"):
-                try:
-                    hand_over(self._pending / task / file, self.folder / f"{name}.json")
-                except Exception as error:
-                    raise PublishError(f"{name} was not handed over; publish again") from error
+            try:
+                hand_over(self._pending / task / file, self.folder / f"{name}.json")
+            except Exception as error:
+                raise PublishError(f"{name} was not handed over; publish again") from error
         self.folder.mark_finished()
 
     def payloads(self) -> DataFrame:
         """What has been handed over: ``task_name``, ``bins`` and the ``payload`` itself."""
         request = F.from_json("value", "name string, containers array<struct<name:string>>")
         paths = [self.folder.path] if self.folder.exists() else []
-        return self.folder.spark.read.text(paths).select(
+        # Spark would otherwise start a task for every few dozen of these small files.
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        files = self.folder.spark.read.text(paths).coalesce(cores)
+        return files.select(
             request["name"].alias("task_name"),
             request["containers"]["name"].alias("bins"),
             F.col("value").alias("payload"),

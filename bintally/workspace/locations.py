@@ -13,9 +13,9 @@ import uuid
 from collections.abc import Callable
 from contextlib import closing
 from datetime import datetime, timezone
-from functools import cached_property
+from functools import cache, cached_property
 
-from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.java_gateway import JavaClass, JavaObject, JVMView, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -31,6 +31,12 @@ _READY = ".ready"
 _CAN_JOIN_FILES = "fs.capability.paths.concat"
 
 
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    """Finding the class takes far longer than making a path or renaming a file."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 class Location:
     """A path on the session's Hadoop file systems, which need not exist yet.
 
@@ -44,6 +50,7 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.guard = guard
+        self._parent: Location | None = None
 
     def guarded(self, guard: Callable[[], None]) -> Location:
         """The same path under a further guard."""
@@ -58,10 +65,12 @@ class Location:
 
     @cached_property
     def hadoop_path(self) -> JavaObject:
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return _path_class(self.spark._jvm)(self.path)
 
     @cached_property
     def file_system(self) -> JavaObject:
+        if self._parent:
+            return self._parent.file_system
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
@@ -69,7 +78,9 @@ class Location:
         return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}", self.guard)
+        entry = Location(self.spark, f"{self.path}/{name}", self.guard)
+        entry._parent = self
+        return entry
 
     def __str__(self) -> str:
         return self.path
@@ -83,6 +94,11 @@ class Location:
         markers = self._glob(f"{pattern}/{FINISHED_MARKER}")
         return sorted(marker.getParent().getName() for marker in markers)
 
+    def nested_names(self, folders: str, entries: str) -> list[tuple[str, str]]:
+        """The sorted pairs of a matching folder and a matching entry in it, from one listing."""
+        matches = self._glob(f"{folders}/{entries}")
+        return sorted(tuple(match.toString().split("/")[-2:]) for match in matches)
+
     def parts(self) -> list[Location]:
         """The files that one write has left in this folder, in the order of their rows."""
 
@@ -220,7 +236,7 @@ class Location:
             return filled[0]
         whole, gateway = (self / "whole").hadoop_path, self.spark.sparkContext._gateway
         if filled and files.hasPathCapability(whole, _CAN_JOIN_FILES):
-            sources = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(filled))
+            sources = gateway.new_array(_path_class(gateway.jvm), len(filled))
             sources[:] = filled
             files.createNewFile(whole)
             files.concat(whole, sources)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -128,3 +129,27 @@ def test_nothing_is_sent_of_a_broken_list_or_beside_another_hand_over(folder, tm
     with Lease(folder / "outbox"), pytest.raises(StateBusyError):
         publish_tasks(folder, PUBLISHING)
     assert not Outbox(folder, PUBLISHING.stamp).folder.exists()
+
+
+def test_many_payloads_are_written_by_several_tasks_and_sent_in_order_with_few_calls_each(
+    spark, folder, tmp_path, monkeypatch
+):
+    names = [f"T{number * 7 % 40}" for number in range(40)]
+    write_task_list(tmp_path, *(f"{name},B{name}" for name in names))
+    client, calls, sent = spark.sparkContext._gateway._gateway_client, [], []
+
+    def counting(*arguments, call=client.send_command, **options):
+        calls.append(threading.get_ident())
+        return call(*arguments, **options)
+
+    def send(payload, target):
+        payload.move_to(target)
+        writing_task = Path(payload.path).name.split("-")[1]
+        sent.append((Path(target.path).stem, writing_task, calls.count(threading.get_ident())))
+
+    monkeypatch.setattr(client, "send_command", counting)
+    publish_tasks(folder, PUBLISHING, send)
+    sent_names, writing_tasks, calls_so_far = zip(*sent)
+    assert list(sent_names) == names
+    assert calls_so_far[-1] - calls_so_far[0] <= 12 * len(names)
+    assert len(set(writing_tasks)) >= min(2, spark.sparkContext.defaultParallelism)
