@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from bintally.functions.times import parse_instant, period_no, shifted
 from bintally.operators.activity import bin_touches, stock_movements
 from bintally.operators.cycles import lines_of_audits
-from bintally.operators.joins import having_key_in
 from bintally.plans.warehouse import Warehouse
 from bintally.streaming.job import StreamJob
 from bintally.workspace.locations import Location
@@ -25,6 +24,8 @@ QUIET_PERIOD = timedelta(hours=24)
 PAIRS_PER_LANE = 1_000_000
 
 _MEETING = ["day_no", "bin"]
+_LANE = [*_MEETING, "lane"]
+_ALERT = "audit_name string, bin string, txn_id bigint, txn_type string, movement_ts timestamp"
 
 
 class CountInterference(StreamJob):
@@ -32,6 +33,10 @@ class CountInterference(StreamJob):
 
     Either side may arrive first and arbitrarily late, so both are logged. They meet by bin and
     UTC day: a busy bin is spread over its days, and is only paired with audits near in time.
+
+    Such a bin can have far more alerts than movements, so alerts are never shuffled or sorted: each
+    batch writes just its new ones, as one numbered load. Logged rows bear the number of that load,
+    and count as new until it is written, however often a stop makes the batch come again.
     """
 
     fixed_settings = ("start", "ignored_statuses", "movement_types", "time_format")
@@ -41,21 +46,18 @@ class CountInterference(StreamJob):
         self._warehouse = warehouse
         self._touches = KeyedTable(
             self.folder / "touches",
-            "day_no bigint, bin string, txn_id bigint, txn_type string, ts timestamp",
+            "day_no bigint, bin string, txn_id bigint, txn_type string, ts timestamp, load_no int",
             [*_MEETING, "txn_id"],
             grows_only=True,
         )
         self._periods = KeyedTable(
             self.folder / "quiet_periods",
-            "day_no bigint, bin string, audit_name string, opens timestamp, closes timestamp",
+            "day_no bigint, bin string, audit_name string, opens timestamp, closes timestamp, "
+            "load_no int",
             [*_MEETING, "audit_name", "opens", "closes"],
             grows_only=True,
         )
-        self._alerts = KeyedTable(
-            self.folder / "alerts",
-            "audit_name string, bin string, txn_id bigint, txn_type string, movement_ts timestamp",
-            ["txn_id", "bin", "audit_name"],
-        )
+        self._alerts = self.folder / "alerts"
 
     def start(self, audit_lines: DataFrame, inventory_txns: DataFrame) -> StreamingQuery:
         issued = parse_instant(F.col("ts_raw")).alias("ts")
@@ -66,27 +68,34 @@ class CountInterference(StreamJob):
         return self._start(both.withColumn("day_no", period_no("ts", QUIET_PERIOD)))
 
     def apply(self, batch: DataFrame) -> None:
-        touches = batch.where(F.isnotnull("txn_id")).select(self._touches.columns).distinct()
-        periods = _quiet_periods(lines_of_audits(batch, self._warehouse.audits))
-        met = checkpointed(touches.select(_MEETING).union(periods.select(_MEETING)).distinct())
-        part = self._touches.part_with(met)
-
-        def with_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
-            stored = having_key_in(table.read(part), met, _MEETING)
-            both = rows.withColumn("is_new", F.lit(True)).unionByName(
-                stored.withColumn("is_new", F.lit(False))
-            )
-            return checkpointed(both.groupBy(table.columns).agg(F.every("is_new").alias("is_new")))
-
-        # Rows are logged only after their alerts, so that they are still new after a stop.
-        touches, periods = with_stored(touches, self._touches), with_stored(periods, self._periods)
-        self._alerts.upsert(_new_clashes(periods, touches))
-        self._periods.upsert(periods.where("is_new"))
-        self._touches.upsert(touches.where("is_new"))
+        load_no = max((int(name.partition("-")[2]) for name in self._loads()), default=0) + 1
+
+        def logged(table: KeyedTable, rows: DataFrame, days: DataFrame) -> DataFrame:
+            """Add the rows to a log, and return what it then holds for the days, copies and all."""
+            part = table.part_with(days)
+            earlier = table.read(part)
+            added = rows.repartitionByRange(*table.key).withColumn("load_no", F.lit(load_no))
+            both = earlier.unionByName(table.upsert(added).where(part.condition))
+            return both.withColumn("is_new", F.col("load_no").eqNullSafe(load_no))
+
+        next_day = F.when(F.isnotnull("audit_name"), F.col("day_no") + 1)
+        days = batch.select(F.explode(F.array("day_no", next_day)).alias("day_no"))
+        lines = lines_of_audits(batch, self._warehouse.audits)
+        periods = logged(self._periods, _quiet_periods(lines), days)
+        touches = logged(self._touches, batch.where(F.isnotnull("txn_id")), periods)
+        writer = _new_clashes(periods, touches).write.format("parquet")
+        self._alerts.put(f"load-{load_no:010d}", writer)
 
     def alerts(self) -> DataFrame:
         """One row per audit, bin and interfering movement."""
-        return self._alerts.read()
+        paths = [(self._alerts / name).path for name in self._loads()]
+        alerts = self.folder.spark.read.schema(_ALERT).parquet(*paths)
+        # A folder that an earlier version began has its first alerts in a keyed table.
+        keyed = KeyedTable(self._alerts, _ALERT, ["txn_id", "bin", "audit_name"])
+        return alerts.unionByName(keyed.read()) if keyed.exists() else alerts
+
+    def _loads(self) -> list[str]:
+        return self._alerts.names("load-*")
 
 
 def _quiet_periods(lines: DataFrame) -> DataFrame:
@@ -102,30 +111,60 @@ def _quiet_periods(lines: DataFrame) -> DataFrame:
 
 
 def _new_clashes(periods: DataFrame, touches: DataFrame) -> DataFrame:
-    """The touches within periods, where either is new.
+    """Each touch with each audit that it disturbs, once, unless the old rows already showed that.
 
     Adaptive execution sees the size of a join's input but not of its output. So a busy meeting's
     touches are dealt over lanes here, each lane gets all its periods, and no lanes are coalesced.
+    Copies fall into one lane, where they are merged before the join.
     """
-    pairs = F.col("period_count") * F.col("touch_count")
-    lanes = checkpointed(
-        periods.groupBy(_MEETING)
-        .agg(F.count("*").alias("period_count"))
-        .join(touches.groupBy(_MEETING).agg(F.count("*").alias("touch_count")), _MEETING)
-        .select(*_MEETING, F.ceil(pairs / PAIRS_PER_LANE).alias("lanes"))
-    )
-    tasks = int(lanes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = F.broadcast(checkpointed(_busy_meetings(periods, touches)))
+    tasks = int(busy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def dealt(rows: DataFrame, lane: Column, side: str) -> DataFrame:
-        in_lanes = rows.join(lanes, _MEETING).withColumn("lane", lane)
-        return in_lanes.withColumnRenamed("is_new", side).repartition(tasks, *_MEETING, "lane")
+    def dealt(rows: DataFrame, lane: Column) -> DataFrame:
+        sized = rows.join(busy, _MEETING, "left").fillna({"lanes": 1, "has_changed": True})
+        return sized.where("has_changed").withColumn("lane", lane).repartition(tasks, *_LANE)
 
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    own_lane = F.pmod(F.xxhash64("txn_id"), "lanes")
+    audits = (
+        dealt(periods, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .groupBy(*_LANE, "audit_name")
+        .agg(_quiet_hours(F.lit(True)).alias("now"), _quiet_hours(~F.col("is_new")).alias("before"))
+    )
+    movements = (
+        dealt(touches, F.pmod(F.xxhash64("txn_id"), "lanes"))
+        .groupBy(*_LANE, "txn_id", "txn_type", "ts")
+        .agg(F.every("is_new").alias("is_new"))
+    )
     return (
-        dealt(periods, every_lane, "new_period")
-        .join(dealt(touches, own_lane, "new_touch"), [*_MEETING, "lane"])
-        .where("ts >= opens and ts < closes and (new_period or new_touch)")
+        movements.join(audits, _LANE)
+        .where(_falls_in("now") & (F.col("is_new") | ~_falls_in("before")))
         .select("audit_name", "bin", "txn_id", "txn_type", F.col("ts").alias("movement_ts"))
-        .distinct()
     )
+
+
+def _busy_meetings(periods: DataFrame, touches: DataFrame) -> DataFrame:
+    """The meetings that need several ``lanes``. They are few, as each takes thousands of rows."""
+    pairs = F.count("audit_name") * F.count("txn_id")
+    return (
+        periods.unionByName(touches, allowMissingColumns=True)
+        .groupBy(_MEETING)
+        .agg(F.ceil(pairs / PAIRS_PER_LANE).alias("lanes"), F.some("is_new").alias("has_changed"))
+        .where(F.col("lanes") > 1)
+    )
+
+
+def _quiet_hours(is_taken: Column) -> Column:
+    """Aggregate over one day's periods: the part of that day which those that are taken cover.
+
+    Periods of the day before cover it ``until`` the last closes, and its own cover all of it
+    ``since`` the first opens.
+    """
+    is_own = period_no("opens", QUIET_PERIOD) == F.col("day_no")
+    return F.struct(
+        F.max(F.when(is_taken & ~is_own, F.col("closes"))).alias("until"),
+        F.min(F.when(is_taken & is_own, F.col("opens"))).alias("since"),
+    )
+
+
+def _falls_in(hours: str) -> Column:
+    ts = F.col("ts")
+    return F.coalesce((ts < F.col(hours)["until"]) | (ts >= F.col(hours)["since"]), F.lit(False))

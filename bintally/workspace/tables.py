@@ -61,7 +61,8 @@ class KeyedTable:
     rival its size.
 
     Args:
-        grows_only: Whether the caller never writes a key twice, so that reading needs no shuffle.
+        grows_only: Whether rows are only ever added, so that reading needs no shuffle. A key that
+            is written twice is then read twice.
         file_rows: The most rows in a file.
     """
 

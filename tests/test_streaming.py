@@ -23,6 +23,7 @@ from bintally.streaming.interference import CountInterference
 from bintally.streaming.job import feed_stream
 from bintally.streaming.movements import BinVisits, HourlyMovements, MovementLanding
 from bintally.vocabulary import MOVEMENT_TYPES
+from bintally.workspace.locations import Location
 from bintally.workspace.tables import DatedLog, KeyedTable
 from tests.support import assert_matches_sql, bag, read_feed, run_sql, table, utc, write_feeds
 
@@ -174,6 +175,37 @@ def test_count_interference(folder, warehouse, query, run_with_a_crash, monkeypa
     assert expected and bag(job.alerts()) == bag(expected)
 
 
+def test_an_alert_is_written_once_whatever_comes_again(spark, folder, tmp_path, monkeypatch):
+    start = utc("2024-03-05")
+
+    def at(hour: int):
+        return start + timedelta(hours=hour)
+
+    def apply(line_hours: list[int], movement_hours: list[int]) -> None:
+        rows = [("B", at(hour), "A", None, None) for hour in line_hours]
+        rows += [("B", at(hour), None, hour, "SHIPPING") for hour in movement_hours]
+        schema = "bin string, ts timestamp, audit_name string, txn_id bigint, txn_type string"
+        dated = [(*row, (row[1] - utc("1970-01-01")).days) for row in rows]
+        job.apply(table(spark, f"{schema}, day_no bigint", dated))
+
+    def die(*arguments):
+        raise OSError("power cut")
+
+    site = write_feeds(tmp_path / "site", audits=[("1", "A", None, "CONTAINER", start)])
+    job = CountInterference(folder / "job", Warehouse.open(spark, site))
+    apply([10], [9, 10, 10, 20, 33, 34, 36, 39, 41])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "put", die)
+        apply([12, 40], [20, 21, 64])
+    apply([12, 40], [20, 21, 64])
+    apply([12, 40], [20, 21, 64])
+
+    hours = [10, 20, 21, 33, 34, 41]
+    files = (tmp_path / "job" / "alerts").rglob("part-*")
+    assert sorted(n for file in files for n in pq.read_table(file)["txn_id"].to_pylist()) == hours
+    assert bag(job.alerts()) == bag(("A", "B", hour, "SHIPPING", at(hour)) for hour in hours)
+
+
 def test_page_assembly(folder, awkward_data, query, run_with_a_crash):
     job = PageAssembly(folder)
     run_with_a_crash(job, "api_pages")
