@@ -10,7 +10,8 @@ A landing folder holds one fetch of everything::
     inventory.csv
     audit_export.csv
 
-A page's number is the last ``page-<n>``, ``page_<n>`` or ``page=<n>`` in its path.
+A page's number is the last ``page-<n>``, ``page_<n>`` or ``page=<n>`` in its path. Pages may be
+compressed, as ``page-1.json.gz``.
 """
 
 from __future__ import annotations
