@@ -87,7 +87,7 @@ def read_records(source: Location, required_headers: Sequence[str] = ()) -> CsvR
         raise FeedError(f"{source} does not exist")
     ship_library(source.spark)
     line_end = _line_end(source)
-    lines = stashed(_followed_lines(source, line_end))
+    lines = stashed(_followed_lines(source, line_end), dense=True)
     chain = _chain_chunks(lines)
     records = _records(lines, chain, line_end)
 

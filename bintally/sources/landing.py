@@ -92,9 +92,9 @@ def landed_feeds(landing: Location, time_format: str | None = None) -> Feeds:
             endpoint = replace(FEED_ENDPOINTS[name], time_format=time_format)
             return scan_paged_json(landing / endpoint.name, endpoint)
         if name == "inventory":
-            return stashed(scan_csv(landing / INVENTORY_FILE, INVENTORY, verbatim=True))
+            return stashed(scan_csv(landing / INVENTORY_FILE, INVENTORY, verbatim=True), dense=True)
         if name == "audit_lines":
-            return stashed(scan_audit_export(landing / AUDIT_EXPORT.file_name))
+            return stashed(scan_audit_export(landing / AUDIT_EXPORT.file_name), dense=True)
         raise FeedError(f"a landing folder has no {name}")
 
     return Feeds(open_table)

@@ -141,7 +141,7 @@ class PageLoad:
     def __init__(self, pages: DataFrame, endpoint: Endpoint) -> None:
         self.endpoint = endpoint
         own_pages = pages.where(F.col("endpoint") == endpoint.name)
-        self.parsed = stashed(_parsed_records(own_pages, endpoint))
+        self.parsed = stashed(_parsed_records(own_pages, endpoint), dense=True)
         facts = self.parsed.groupBy(*_PAGE, "item_count", "pages").agg(
             F.some("bad_time").alias("bad_time")
         )

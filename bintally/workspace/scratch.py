@@ -53,14 +53,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stashed(rows: DataFrame) -> DataFrame:
+def stashed(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Compute the rows now into a scratch Parquet table, and read them from there.
 
     Unlike a checkpoint, the table can be read by column and has a true size, by which Spark
     decides whether to broadcast it. It goes away when it is released or the application ends.
+    ``dense`` compresses it harder, which pays for a copy of a whole input.
     """
     table = scratch_folder(rows.sparkSession)
-    rows.write.mode("errorifexists").parquet(table.path)
+    rows.write.mode("errorifexists").parquet(table.path, compression="zstd" if dense else None)
     table.file_system.deleteOnExit(table.hadoop_path)
     stash = rows.sparkSession.read.schema(rows.schema).parquet(table.path)
     _stashes[stash] = table
