@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from bintally.sources.feeds import SCHEMAS
 
+_CORPUS_TABLES = ("documents", "conversations")
+
 
 def sample_data(scale: str) -> str:
     """The folder with the sample feeds of one size."""
@@ -89,10 +91,11 @@ def _frozen(value):
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run a statement in DuckDB, with the feeds of a folder as views."""
+    """Run a statement in DuckDB, with the feeds of a folder and its corpus, if any, as views."""
+    corpus = [name for name in _CORPUS_TABLES if Path(data_dir, f"{name}.parquet").exists()]
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in [*SCHEMAS, *corpus]:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
