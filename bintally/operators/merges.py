@@ -68,7 +68,9 @@ def upsert_latest(table: KeyedTable, records: DataFrame, order: Sequence[str]) -
     return changes.select(*table.key, outcome.alias("outcome")).dropna(subset="outcome")
 
 
-def earlier_records(table: KeyedTable, records: DataFrame, order: Sequence[str]) -> DataFrame:
+def earlier_records(
+    table: KeyedTable, records: DataFrame, order: Sequence[str], part: Keys | None = None
+) -> DataFrame:
     """The first fetched record of each key, where the table has none or only a later one.
 
     The row that it would displace is given as the struct ``stored``.
@@ -76,7 +78,8 @@ def earlier_records(table: KeyedTable, records: DataFrame, order: Sequence[str])
     values = [name for name in table.columns if name not in (*table.key, *order)]
     first = F.min(F.struct(*order, *values)).alias("first")
     earliest = records.groupBy(table.key).agg(first).select(*table.key, "first.*")
-    compared = _beside_stored(earliest, table.read(table.part_with(records)), table.key, "left")
+    stored = table.read(part or table.part_with(records))
+    compared = _beside_stored(earliest, stored, table.key, "left")
     return compared.where(F.isnull("stored") | (F.struct(*order) < _stored_order(order)))
 
 

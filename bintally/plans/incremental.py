@@ -183,7 +183,8 @@ class StoredState:
 
     @staticmethod
     def _later(table: KeyedTable, records: DataFrame) -> DataFrame:
-        return merges.later_records(table, records.dropna(subset=table.key), FETCH_ORDER)
+        keyed = stashed(records.dropna(subset=table.key).select(table.columns))
+        return merges.later_records(table, keyed, FETCH_ORDER)
 
     def _last_stows(self, records: DataFrame) -> DataFrame:
         return activity.last_stow_per_bin(activity.stow_moves(records, self.config.site))
@@ -194,9 +195,10 @@ class StoredState:
     def _winning_transactions(self, records: DataFrame) -> DataFrame:
         """Of the records with one id the log's own counts, and else the first in fetch order."""
         identified = stashed(_with_id_range(records.dropna(subset="txn_id")))
-        logged = self._logged_ids.read(self._logged_ids.part_with(identified))
-        unlogged = identified.join(logged, self._logged_ids.key, "left_anti")
-        return merges.earlier_records(self._fetched, unlogged, FETCH_ORDER)
+        # One list of ranges serves both tables. That of the unlogged records would cost their join.
+        ranges = self._logged_ids.part_with(identified)
+        unlogged = identified.join(self._logged_ids.read(ranges), self._logged_ids.key, "left_anti")
+        return merges.earlier_records(self._fetched, unlogged, FETCH_ORDER, ranges)
 
     def _add_transactions(self, winners: DataFrame) -> None:
         """A fetch that is delivered late can displace a stored record and make a time fall.
@@ -234,7 +236,7 @@ def run_from_state(state: StoredState, pages: DataFrame, output: Location) -> Da
         tasks, _ = at_once(
             output.spark,
             partial(write_task_list, pending_in_report(report, warehouse), state.config, output),
-            partial(warn_about_gaps, report, warehouse.counts, warehouse.bins),
+            partial(warn_about_gaps, report, warehouse.counts, report.select("bin")),
         )
     return report.join(tasks.select("bin", "priority_rank"), "bin", "left")
 

@@ -35,14 +35,18 @@ class Delivery:
 
     def __init__(self, pages: DataFrame, endpoint: Endpoint, state: Location) -> None:
         name, self._state = endpoint.name, state
-        self._applied = KeyedTable(state / f"applied_{name}", "fetch_id bigint", ["fetch_id"])
+        self._applied = KeyedTable(
+            state / f"applied_{name}", "fetch_id bigint", ["fetch_id"], grows_only=True
+        )
         self._waiting = KeyedTable(state / f"waiting_{name}", SCHEMAS["api_pages"], ["page_id"])
         pages = pages.where(F.col("endpoint") == name)
         if self._waiting.exists():
             pages = pages.unionByName(self._waiting.read().join(pages, "page_id", "left_anti"))
+        # No applied fetch is ever rejected, so picking the pages that wait needs no second look.
+        self._pages = pages
         if self._applied.exists():
             pages = pages.join(self._applied.read(), "fetch_id", "left_anti")
-        self._pages, self._load = pages, PageLoad(pages, endpoint)
+        self._load = PageLoad(pages, endpoint)
         self.records = self._load.records()
 
     def settle(self) -> None:

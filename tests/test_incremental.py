@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from bintally.errors import EmptyInputError, OngoingAuditError, SettingsError, StateBusyError
 from bintally.plans import loads, upkeep
@@ -70,6 +71,45 @@ def fetch(fetch_id: int, endpoint: str, items: list[dict]) -> tuple:
     return fetch_id, fetch_id, endpoint, 1, utc("2024-07-01"), body
 
 
+def filled_state(spark, folder, tmp_path) -> StoredState:
+    state = StoredState(folder / "state", DEFAULT_CONFIG)
+    state.fill(open_feeds(spark, write_feeds(tmp_path / "data", **small_site.FEEDS)))
+    return state
+
+
+def test_a_delivery_looks_up_the_logged_ids_and_applied_fetches_once(
+    spark, folder, tmp_path, monkeypatch
+):
+    def deliver(fetch_id: int, *ids: int | None) -> None:
+        item = {"type": "SHIPPING", "sourceContainerName": "B3"}
+        items = [item | {"id": n, "insertTime": f"2024-06-0{fetch_id} 00:00:00"} for n in ids]
+        pages = [fetch(fetch_id, "inventoryTransactions", items), waiting]
+        with state.applying(table(spark, "api_pages", pages)):
+            pass
+
+    def counted(stored, part=None, read=KeyedTable.read):
+        rows, name = read(stored, part), stored.folder.path.rpartition("/")[2]
+        if name not in seen or (name == "logged_ids" and part is None):
+            return rows
+        counter = seen[name]
+        count = F.udf(lambda: counter.add(1) is None, "boolean").asNondeterministic()
+        return rows.where(count())
+
+    state = filled_state(spark, folder, tmp_path)
+    waiting = (9, 9, "inventoryTransactions", 2, utc("2024-07-01"), None)
+    deliver(1, 1, 7)
+    names = ("logged_ids", "applied_inventoryTransactions")
+    seen = {name: spark.sparkContext.accumulator(0) for name in names}
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", counted)
+        deliver(2, 1, 7, 7, None, 70_000, 70_000)
+
+    assert [counter.value for counter in seen.values()] == [3, 1]
+    assert sorted(row.txn_id for row in state.transactions().collect()) == [1, 2, 3, 7, 70_000]
+    reported = spark.read.parquet(f"{state.folder}/rejected_inventoryTransactions_fetches")
+    assert bag(reported.drop("endpoint")) == bag([(9, "missing_page")])
+
+
 def test_a_refused_run_changes_neither_the_state_nor_the_outputs(spark, folder, tmp_path, caplog):
     def run(*pages: tuple, **settings) -> None:
         own = StoredState(folder / "state", replace(DEFAULT_CONFIG, **settings))
