Skip work on unchanged stored tables in campaign_state_guard

Symptom: campaign_state_guard counted the whole stored log and report again after every refused run, and every run merged and committed feeds that had no new page.
Evidence: On 0.09 GB, each recount of the same files read 3.7 million rows, and 7 of the 12 feed merges had nothing to merge.
Fix: Count again only when the stored files differ, and merge only the feeds a delivery has pages for; the others still report their waiting fetches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3818 -> 2815 s, shuffle 4.32 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 5.98 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 449 -> 436 MB; at 6 GB of input CPU 14911 -> 11000 s, shuffle 33.01 -> 25.40 GB, spill 10.29 -> 4.14 GB, read 40.18 -> 35.10 GB, longest task 62 -> 51 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 3310 -> 2720 s, shuffle 4.27 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 5.68 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 449 -> 436 MB.

@@ -52,8 +52,17 @@ def _with_id_range(txns: DataFrame) -> DataFrame:
     return txns.withColumn("id_range", F.shiftright("txn_id", _ID_RANGE_BITS))
 
 
-def _after(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    """The rows that a table would have after an upsert."""
+def _feeds_in(pages: DataFrame) -> set[str]:
+    """The feeds of which there is a page."""
+    feeds = {endpoint.name: feed for feed, endpoint in FEED_ENDPOINTS.items()}
+    named = pages.select("endpoint").where(F.col("endpoint").isin(*feeds)).distinct()
+    return {feeds[page.endpoint] for page in named.collect()}
+
+
+def _after(table: KeyedTable, changes: DataFrame | None) -> DataFrame:
+    """The rows that a table would have after an upsert of the changes, if there are any."""
+    if changes is None:
+        return table.read()
     return table.read().join(changes, table.key, "left_anti").union(changes.select(table.columns))
 
 
@@ -160,22 +169,26 @@ class StoredState:
             "container_txns": (self._last_stows, self._raise_stows),
             "inventory_txns": (self._winning_transactions, self._add_transactions),
         }
-        deliveries, changes = {}, {}
+        # Only a new page can complete a fetch. Other feeds just report the fetches that still wait:
+        # even an empty commit would have to be merged in by every later read of its table.
+        delivered, deliveries, changes = _feeds_in(pages), {}, {}
 
         def look(feed: str) -> None:
             endpoint = replace(FEED_ENDPOINTS[feed], time_format=self.config.time_format)
             deliveries[feed] = Delivery(pages, endpoint, self.folder)
-            changes[feed] = stashed(steps[feed][0](deliveries[feed].records))
+            if feed in delivered:
+                changes[feed] = stashed(steps[feed][0](deliveries[feed].records))
 
         def store(feed: str) -> None:
-            steps[feed][1](changes[feed])
+            if feed in delivered:
+                steps[feed][1](changes[feed])
             deliveries[feed].settle()
 
         at_once(self.folder.spark, *(partial(look, feed) for feed in steps))
-        fetched = _after(self._fetched, changes["inventory_txns"])
+        fetched = _after(self._fetched, changes.get("inventory_txns"))
         merged = self.warehouse().feeds.replacing(
-            containers=_after(self._containers, changes["containers"]),
-            audits=_after(self._audits, changes["audits"]),
+            containers=_after(self._containers, changes.get("containers")),
+            audits=_after(self._audits, changes.get("audits")),
             inventory_txns=self._logged_ids.read().unionByName(fetched, allowMissingColumns=True),
         )
         check_inputs(Warehouse(merged, self.config))

@@ -110,6 +110,24 @@ def test_a_delivery_looks_up_the_logged_ids_and_applied_fetches_once(
     assert bag(reported.drop("endpoint")) == bag([(9, "missing_page")])
 
 
+def test_a_feed_without_new_pages_gets_no_commit_and_still_reports(spark, folder, tmp_path):
+    def deliver(*pages: tuple) -> list[int]:
+        with state.applying(table(spark, "api_pages", pages)):
+            names = ("containers", "audits", "stow_times", "movement_times", "fetched_txns")
+            return [len((state.folder / name).finished_names()) for name in names]
+
+    state = filled_state(spark, folder, tmp_path)
+    waiting = (9, 9, "audits", 2, utc("2024-07-01"), None)
+    assert deliver(waiting, fetch(5, None, []), fetch(6, "unknown", [])) == [1, 2, 1, 1, 0]
+    shipped = fetch(1, "inventoryTransactions", [{"id": n, "type": None} for n in (7, 7, None)])
+    assert deliver(shipped, shipped) == deliver() == [1, 2, 1, 2, 1]
+
+    assert sorted(row.txn_id for row in state.transactions().collect()) == [1, 2, 3, 7]
+    reported = spark.read.parquet(f"{state.folder}/rejected_audits_fetches")
+    assert bag(reported.drop("endpoint")) == bag([(9, "missing_page")])
+    assert spark.read.parquet(f"{state.folder}/rejected_containers_fetches").isEmpty()
+
+
 def test_a_refused_run_changes_neither_the_state_nor_the_outputs(spark, folder, tmp_path, caplog):
     def run(*pages: tuple, **settings) -> None:
         own = StoredState(folder / "state", replace(DEFAULT_CONFIG, **settings))
