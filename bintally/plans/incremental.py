Reduce audit lines to counts once in campaign_incremental_run

Symptom: After every delivery, campaign_incremental_run shuffled and copied all 18 columns of the audit lines and grouped them into counts twice, although no page changes a line.
Evidence: On 0.10 GB, one delivery read 1.5 million audit rows and shuffled 44 MB just to pick the campaign's lines.
Fix: Group the lines into counts when the state is filled, and pick the campaign's counts from those after each delivery. A state filled earlier still works from its lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3754 -> 3240 s, shuffle 4.74 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 8.52 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14766 -> 10528 s, shuffle 38.86 -> 27.73 GB, spill 0.04 -> 0.00 GB, read 51.78 -> 49.58 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 3564 -> 3060 s, shuffle 4.61 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 8.16 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,7 +1,8 @@
 """The whole job from stored state and newly landed pages, without fetching all history again.
 
 The logs are read once, when the state is filled. What a report needs of them is each container's
-last movement and last stow, and the ids that a fetched transaction must not have.
+last movement and last stow, and the ids that a fetched transaction must not have. The audit lines
+are reduced to counts then too: pages change which audits are in the campaign, but not their lines.
 
 What is merged cannot be taken out again. So a run is refused, before it changes anything, if its
 settings are not the state's, if another run holds the state, or if the state as the delivery would
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bintally.config import CampaignConfig
 from bintally.errors import CampaignError
-from bintally.operators import activity, merges
+from bintally.operators import activity, cycles, merges
 from bintally.plans.campaign import check_inputs, warn_about_gaps
 from bintally.plans.loads import Delivery
 from bintally.plans.tasks import pending_in_report, write_task_list
@@ -47,6 +48,10 @@ _FIXED_SETTINGS = ("site", "movement_types", "time_format")
 _ID_RANGE_BITS = 16
 _ID = "id_range bigint, txn_id bigint, txn_type string"
 
+# The table with the counts of all audits, in the campaign or not.
+_COUNTS = "counts.parquet"
+_COUNT = "bin string, audit_name string, count_ts timestamp, first_line_no long, line_count long"
+
 
 def _with_id_range(txns: DataFrame) -> DataFrame:
     return txns.withColumn("id_range", F.shiftright("txn_id", _ID_RANGE_BITS))
@@ -133,6 +138,18 @@ class StoredState:
         merged = feeds.replacing(containers=self._containers.read(), audits=self._audits.read())
         return Warehouse(merged, self.config)
 
+    def counts(self) -> DataFrame:
+        """Pick out the counts of the audits that are in the campaign at present."""
+        warehouse, stored = self.warehouse(), self.folder / _COUNTS
+        if stored.exists():
+            counts = self.folder.spark.read.schema(_COUNT).parquet(stored.path)
+        else:
+            # An earlier version filled this state, and stored the lines alone.
+            counts = cycles.audits_per_bin(warehouse.all_lines)
+        # A count names its audit as each of its lines does, and is picked in the same way.
+        counted = Warehouse(warehouse.feeds.replacing(audit_lines=counts), self.config)
+        return counted.keep_audit_export()
+
     def with_activity(self, report: DataFrame) -> DataFrame:
         """Add ``last_activity_date``."""
         latest = F.greatest("logged_ts", "fetched_ts").alias("last_movement_ts")
@@ -159,6 +176,7 @@ class StoredState:
             *(partial(table.replace, rows) for table, rows in contents.items()),
             *(partial(write_table, feeds[n], self.folder, f"{n}.parquet") for n in _AS_GIVEN),
         )
+        write_table(cycles.audits_per_bin(self.warehouse().all_lines), self.folder, _COUNTS)
         self.folder.mark_finished()
 
     def _apply(self, pages: DataFrame) -> None:
@@ -243,7 +261,7 @@ def run_from_state(state: StoredState, pages: DataFrame, output: Location) -> Da
         output = output.guarded(held.folder.guard)
         output.recover()
         warehouse = held.warehouse()
-        warehouse.keep_audit_export()
+        warehouse.counts = held.counts()
         dated = held.with_activity(warehouse.with_stock(warehouse.slotted_bins))
         report = write_csv(warehouse.with_cycles(dated), output, STATUS_REPORT)
         tasks, _ = at_once(

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bintally.errors import EmptyInputError, OngoingAuditError, SettingsError, StateBusyError
-from bintally.plans import loads, upkeep
+from bintally.plans import incremental, loads, upkeep
 from bintally.plans.incremental import StoredState, campaign_incremental_run, run_from_state
 from bintally.plans.incremental_sql import REPORT_AFTER_FETCHES_SQL
 from bintally.plans.warehouse import DEFAULT_CONFIG, open_feeds
+from bintally.vocabulary import CONTAINER_AUDIT
 from bintally.workspace.leases import Lease
 from bintally.workspace.tables import KeyedTable
 from tests import small_site
@@ -128,6 +129,39 @@ def test_a_feed_without_new_pages_gets_no_commit_and_still_reports(spark, folder
     assert spark.read.parquet(f"{state.folder}/rejected_containers_fetches").isEmpty()
 
 
+def test_a_run_takes_its_counts_from_the_state_and_not_from_the_lines(
+    spark, folder, tmp_path, monkeypatch
+):
+    odd = [
+        (90, "ASRS-1", "Late", "2024-06-02 00:00:00", "B1"),
+        (91, "ASRS-1", "Late", "2024-06-01 00:00:00", "B1"),
+        (92, "ASRS-1", "Late", None, "B3"),
+        (93, "ASRS-1", "Late", "0001-01-01 00:00:00+09:00", "elsewhere"),
+        (94, "ASRS-1", "Late", "", None),
+        (95, "ASRS-1", None, "2024-06-01 00:00:00", "B1"),
+    ]
+    audit = {"name": "Late", "type": CONTAINER_AUDIT, "createTime": "2024-06-01 00:00:00"}
+    pages = [fetch(1, "audits", [audit | {"id": "late"}, audit | {"id": "namesake"}])]
+    lines = [*small_site.FEEDS["audit_lines"], *odd, *odd]
+    feeds = small_site.FEEDS | {"audit_lines": lines, "api_pages": pages}
+    data_dir = write_feeds(tmp_path / "data", **feeds)
+    state = StoredState(folder / "state", DEFAULT_CONFIG)
+    state.fill(open_feeds(spark, data_dir))
+
+    stored, aside = state.folder / "audit_lines.parquet", folder / "aside"
+    stored.move_to(aside)
+    report = run_from_state(state, table(spark, "api_pages", pages), folder / "output")
+    assert_matches_sql(report, data_dir, REPORT_AFTER_FETCHES_SQL)
+    late = report.where("cycle1_audit = 'Late' and bin = 'B1'").select("cycle1_date")
+    assert bag(late) == bag([(date(2024, 6, 2),)])
+
+    aside.move_to(stored)
+    from_lines = bag(state.warehouse().counts.selectExpr("to_json(struct(*))"))
+    for name in (incremental._COUNTS, "as_if_never_stored"):
+        monkeypatch.setattr(incremental, "_COUNTS", name)
+        assert bag(state.counts().selectExpr("to_json(struct(*))")) == from_lines
+
+
 def test_a_refused_run_changes_neither_the_state_nor_the_outputs(spark, folder, tmp_path, caplog):
     def run(*pages: tuple, **settings) -> None:
         own = StoredState(folder / "state", replace(DEFAULT_CONFIG, **settings))
