Find surplus CSV fields on the first read in campaign_damaged_files

Symptom: Every CSV file that campaign_damaged_files reads was scanned and split in full once more, twice if it had line breaks, only to look for a record with too many fields.
Evidence: On 0.09 GB, that pass read 1,225,516 rows for an intact audit export of 612,758 lines, and as many for each damaged one.
Fix: Count each record's separators while the file is first read, then split only the headers and the chunks that may hold a long record. Every line is still examined, and a refusal names the same record.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3206 -> 1413 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 8.14 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 11647 -> 6089 s, shuffle 9.01 -> 8.99 GB, spill 0.00 -> 0.00 GB, read 56.86 -> 48.42 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1403 -> 1369 s, shuffle 1.12 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 7.92 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 315 -> 315 MB.

@@ -43,3 +43,13 @@ def state_after(line: Column, state: int) -> Column:
         .otherwise(BROKEN)
         .cast("byte")
     )
+
+
+def separators_in(line: Column, state: int) -> Column:
+    """How many fields a comma ends in a line that begins in the state ``CLOSED`` or ``OPEN``."""
+    if state == OPEN:
+        text, plain_way = F.concat(F.lit('"'), line), F.lit(0)
+    else:
+        text, plain_way = line, F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    quoted_way = F.regexp_count(text, F.lit(rf"\G{_SOUND_FIELD},"))
+    return F.when(line.contains('"'), quoted_way).otherwise(plain_way)

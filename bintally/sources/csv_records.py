@@ -4,11 +4,12 @@ A field may hold line breaks, so a task that starts in the middle of a file cann
 is within quotes (Ge et al., 2019). Therefore:
 
 1. Spark splits the files into chunks by byte range. Each task follows the quotes through its lines
-   for both possible starts, and counts the records that begin.
+   for both possible starts, and counts the records that begin and the separators in each.
 2. The chunks' outcomes are chained in file order. That tells each chunk its true start and, as a
    prefix sum, the number of its first record. It also shows any quote that is never closed.
 3. A line that is a whole record is split where it lies. Only the lines of other records are
    shuffled, to be joined.
+4. The check splits just the headers and the chunks that may hold a record with a surplus field.
 
 The files are read once, into scratch storage, so what was checked is what is used even if someone
 saves over them meanwhile. The text stays in the JVM; only a few flags per line pass through NumPy.
@@ -30,14 +31,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bintally.errors import FeedError, MalformedFileError
-from bintally.functions.csv import BROKEN, CLOSED, OPEN, field_text, split_fields, state_after
+from bintally.functions.csv import (
+    BROKEN,
+    CLOSED,
+    OPEN,
+    field_text,
+    separators_in,
+    split_fields,
+    state_after,
+)
 from bintally.workspace.locations import Location
 from bintally.workspace.scratch import stashed
 from bintally.workspace.workers import ship_library
 
 # The columns that hold what follows from each state in which a chunk may begin.
 _STARTS = {CLOSED: "if_closed", OPEN: "if_open"}
-_PROGRESS = "struct<before:tinyint,after:tinyint,begun:bigint>"
+_PROGRESS = "struct<before:tinyint,after:tinyint,begun:bigint,separators:bigint>"
 _CHUNK_COLUMNS = ("chunk", "state", "earlier", "file_no", "header_place")
 
 _HAS_LONE_CR = r'(?s)\A(?:"[^"]*+"|[^"\r]++)*+\r.'
@@ -60,11 +69,19 @@ class CsvRecords(NamedTuple):
 
 @dataclass
 class _Chain:
-    """The chunks in order. A ``place`` numbers all records from 0, those of headers included."""
+    """The chunks in order. A ``place`` numbers all records from 0, those of headers included.
+
+    Attributes:
+        header_chunks: The chunks in which a file's header begins.
+        suspect_chunks: Those that hold a record with more separators than the first header, or a
+            record that is cut by the chunk's edge and so was not counted whole.
+    """
 
     chunks: list[tuple[int, ...]] = field(default_factory=list)
     files: list[str] = field(default_factory=list)
     header_places: list[int] = field(default_factory=list)
+    header_chunks: list[int] = field(default_factory=list)
+    suspect_chunks: set[int] = field(default_factory=set)
     unclosed_place: int | None = None
     has_line_breaks: bool = False
 
@@ -89,12 +106,12 @@ def read_records(source: Location, required_headers: Sequence[str] = ()) -> CsvR
     line_end = _line_end(source)
     lines = stashed(_followed_lines(source, line_end), dense=True)
     chain = _chain_chunks(lines)
-    records = _records(lines, chain, line_end)
+    suspects = _records(_lines_to_check(lines, chain, line_end), chain, line_end)
 
     # Few records differ in shape, and the first of each shape tells all that is wrong.
     header = F.when(F.col("is_header"), F.col("fields")).alias("header")
     shape = (header, F.array_size("fields").alias("width"))
-    shapes = _with_fields(records).groupBy(*shape).agg(F.min("place").alias("place"))
+    shapes = _with_fields(suspects).groupBy(*shape).agg(F.min("place").alias("place"))
     names = F.transform("header", lambda name: F.coalesce(field_text(name), F.lit("")))
     firsts = sorted(shapes.withColumn("header", names).collect(), key=itemgetter("place"))
     headers = firsts[0].header if firsts else []
@@ -110,11 +127,22 @@ def read_records(source: Location, required_headers: Sequence[str] = ()) -> CsvR
     if chain.unclosed_place is not None:
         raise chain.error_at(chain.unclosed_place, "open_quote")
 
+    records = _records(lines, chain, line_end)
     line_no = (F.col("place") - F.col("file_no") - 1).alias("line_no")
     rows = _with_fields(records.where(~F.col("is_header"))).select("fields", "file_no", line_no)
     return CsvRecords(headers, rows, chain.files)
 
 
+def _lines_to_check(lines: DataFrame, chain: _Chain, line_end: str) -> DataFrame:
+    """The lines of the headers and the suspect chunks. Parquet's statistics skip the others."""
+    if line_end == "\r":
+        # Such lines may hold a bare LF, after which they split otherwise than they were counted.
+        return lines
+    chunk = F.col("chunk")
+    in_header = chunk.isin(chain.header_chunks) & (F.col(f"{_STARTS[CLOSED]}.begun") == 1)
+    return lines.where(in_header | chunk.isin(chain.suspect_chunks))
+
+
 def _with_fields(records: DataFrame) -> DataFrame:
     """As a generated column, ``fields`` is split once, and no caller's filter gets below it."""
     return records.withColumn("fields", F.explode(F.array(split_fields(F.col("text")))))
@@ -134,6 +162,7 @@ def _followed_lines(source: Location, line_end: str) -> DataFrame:
         chunk,
         text.isin("", "\r").alias("is_empty"),
         *(state_after(text, state).alias(name) for state, name in _STARTS.items()),
+        *(separators_in(text, state).alias(f"commas_{name}") for state, name in _STARTS.items()),
     )
     outcomes = ",".join(f"{name}:{_PROGRESS}" for name in _STARTS.values())
     # Each result depends on the lines before it, so Spark must not move filters past this.
@@ -150,20 +179,28 @@ def _followed_lines(source: Location, line_end: str) -> DataFrame:
 
 
 def _follow_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """For each line and start: the state ``before`` and ``after`` it, and the records ``begun``."""
+    """For each line and start: the state ``before`` and ``after`` it, and the records ``begun``.
+
+    ``separators`` counts those of the line's record, as far as the chunk has come.
+    """
     current, reached = None, {}
     for batch in batches:
-        chunks, is_empty, *moves = (own.to_numpy(zero_copy_only=False) for own in batch.flatten())
+        chunks, is_empty, *flags = (own.to_numpy(zero_copy_only=False) for own in batch.flatten())
         results = []
         for first, end in pairwise([0, *np.flatnonzero(np.diff(chunks)) + 1, len(chunks)]):
             if chunks[first] != current:
-                current, reached = chunks[first], {state: (state, 0) for state in _STARTS}
+                current, reached = chunks[first], {state: (state, 0, 0) for state in _STARTS}
+            *moves, commas_if_closed, commas_if_open = (flag[first:end] for flag in flags)
             outcomes = []
-            for start, (state, count) in reached.items():
-                states = _states(state, moves[CLOSED][first:end], moves[OPEN][first:end])
-                begun = count + np.cumsum((states[:-1] == CLOSED) & ~is_empty[first:end])
-                reached[start] = states[-1], begun[-1]
-                progress = {"before": states[:-1], "after": states[1:], "begun": begun}
+            for start, (state, count, carried) in reached.items():
+                states = _states(state, *moves)
+                before, after = states[:-1], states[1:]
+                begins = (before == CLOSED) & ~is_empty[first:end]
+                begun = count + np.cumsum(begins)
+                commas = np.choose(before, [commas_if_closed, commas_if_open, 0])
+                separators = _sums_by_record(commas, begins, carried)
+                reached[start] = after[-1], begun[-1], separators[-1]
+                progress = dict(before=before, after=after, begun=begun, separators=separators)
                 outcomes.append(pa.record_batch(progress).to_struct_array())
             results.append(pa.StructArray.from_arrays(outcomes, list(_STARTS.values())))
         yield pa.concat_arrays(results)
@@ -177,6 +214,12 @@ def _states(state: int, if_closed: np.ndarray, if_open: np.ndarray) -> np.ndarra
     return passed[np.concatenate([[0], np.cumsum(turns)])]
 
 
+def _sums_by_record(counts: np.ndarray, begins: np.ndarray, carried: int) -> np.ndarray:
+    """A running sum that goes on from ``carried``, and starts anew wherever a record begins."""
+    total = carried + np.cumsum(counts, dtype=np.int64)
+    return total - np.maximum.accumulate(np.where(begins, total - counts, 0))
+
+
 def _chain_chunks(lines: DataFrame) -> _Chain:
     """Chain the chunks up to the first file that does not end between two records.
 
@@ -187,18 +230,32 @@ def _chain_chunks(lines: DataFrame) -> _Chain:
             F.max_by(f"{name}.after", "line"),
             F.max(f"{name}.begun"),
             F.some(F.col(f"{name}.after") == OPEN),
+            F.max(F.when(F.col(f"{name}.begun") == 1, F.col(f"{name}.separators"))),
+            F.max(f"{name}.separators"),
         ).alias(name)
         for name in _STARTS.values()
     )
     summaries = lines.groupBy("file", "offset", "chunk").agg(*endings).collect()
     summaries.sort(key=lambda summary: (unquote(summary.file), summary.offset))
 
-    chain, place = _Chain(), 0
+    chain, place, allowed = _Chain(), 0, 0
     for file, own in groupby(summaries, itemgetter("file")):
-        state, header_place = CLOSED, place
+        # ``cut`` lists the chunks that the record which is still open has run through.
+        state, header_place, cut = CLOSED, place, []
         for summary in own:
             chain.chunks.append((summary.chunk, state, place, len(chain.files), header_place))
-            state, begun, has_line_breaks = summary[_STARTS[state]]
+            state, begun, has_line_breaks, in_first, in_widest = summary[_STARTS[state]]
+            if begun and place == header_place:
+                chain.header_chunks.append(summary.chunk)
+            if begun and place == 0:
+                allowed = in_first
+            if in_widest > allowed:
+                chain.suspect_chunks.add(summary.chunk)
+            if cut and (begun or state == CLOSED):
+                chain.suspect_chunks.update([*cut, summary.chunk])
+                cut = []
+            if state == OPEN:
+                cut.append(summary.chunk)
             chain.has_line_breaks |= has_line_breaks
             place += begun
             if state == BROKEN:

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bintally.errors import FeedError, MalformedFileError
+from bintally.functions.csv import CLOSED, OPEN, separators_in
+from bintally.sources import csv_records
 from bintally.sources.csv_files import scan_csv
 from bintally.sources.layouts import CsvLayout
-from tests.support import records, session_settings
+from tests.support import records, session_settings, table
 
 PAIRS = CsvLayout("pairs.csv", {"left": "a", "right": "b"})
 
@@ -76,6 +78,55 @@ def test_the_first_bad_record_is_named(spark, folder, tmp_path, damage, rest, fa
     assert (seen.value.record_no, seen.value.fault) == (41, fault)
 
 
+def test_the_check_splits_only_the_header_and_suspect_chunks(spark, folder, tmp_path, monkeypatch):
+    def counted(rows, with_fields=csv_records._with_fields):
+        split.append(rows.count())
+        return with_fields(rows)
+
+    split, sound = [], 't,"x,y"\n,\n\nshort\n' * 1000
+    monkeypatch.setattr(csv_records, "_with_fields", counted)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        (tmp_path / "pairs.csv").write_text(f'a,b\n"two,\n,lines",t\n{sound}')
+        scan_csv(folder / "pairs.csv", PAIRS)
+        assert split == [1, 3001]
+        # A chunk holds at most 1,000 of the 6,001 records.
+        for damage, most in {"t,B,7\n": 1001, '"x\n': 1}.items():
+            (tmp_path / "pairs.csv").write_text(f"a,b\n{sound}{damage}" + "t,C\n" * 3000)
+            with pytest.raises(MalformedFileError, match="record 3001 of"):
+                scan_csv(folder / "pairs.csv", PAIRS)
+            assert split[-1] <= most
+
+
+@pytest.mark.parametrize("chunk_bytes", [40, 1 << 20])
+def test_fields_add_up_over_lines_batches_and_chunks(spark, folder, tmp_path, chunk_bytes):
+    tall = '"' + 'x,""\n\n' * 20 + '"'
+    header, sound = "\n" * 50 + f"a,{tall},b\n", f"{tall},{tall},\n,,\n,,\n"
+    (tmp_path / "1.csv").write_text(header + sound)
+    faults = {
+        "long_record": (4, f"{header}{sound}{tall},{tall},{tall},{tall}\n{sound}"),
+        "other_header": (0, header.replace("b", "c") + sound),
+    }
+    with in_chunks(spark, chunk_bytes):
+        assert read(folder) == [['x,"\n\n' * 20, ""], ["", ""], ["", ""]]
+        for fault, (record_no, text) in faults.items():
+            (tmp_path / "2.csv").write_text(text)
+            with pytest.raises(MalformedFileError, match="2.csv") as seen:
+                scan_csv(folder, PAIRS)
+            assert (seen.value.record_no, seen.value.fault) == (record_no, fault)
+
+
+@pytest.mark.parametrize(
+    "state, expected",
+    [
+        (CLOSED, {"": 0, ",書,\r": 2, '"a,"",",b': 1, '5" bin,"x",y': 2, 'a,"b,c,': 1}),
+        (OPEN, {"": 0, "a,b": 0, ',"",': 0, ',",b,': 2, '","c,d': 1}),
+    ],
+)
+def test_only_commas_outside_quotes_separate(spark, state, expected):
+    lines = table(spark, "line string", zip(expected))
+    assert dict(lines.select("line", separators_in(F.col("line"), state)).collect()) == expected
+
+
 def test_harmless_oddities_are_read(folder, tmp_path):
     (tmp_path / "1.csv").write_bytes(b'\r\n"a",b\r\n5" bin,x\ry\r\n\r\nshort\r\n,\r\nlast,"no end"')
     (tmp_path / "2.csv").write_bytes(b"")
